@@ -1,0 +1,56 @@
+"""Feeding a stored log to a streaming job, as if its records were arriving again."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from windrow.operators.joins import broadcast_if_small
+from windrow.session import scratch_dir
+from windrow.sources.folders import Folder
+from windrow.sources.stored import AppendTable
+from windrow.sources.topics import FolderTopic, partition_bounds
+
+
+class Replay:
+    """A copy of a log that fills up in instalments.
+
+    The files of a stored log are in no particular order. Each instalment holds the next range of
+    offsets of every partition, so a stream over the copy sees each partition in order.
+    """
+
+    def __init__(self, log: DataFrame, instalments: int = 2):
+        spark = log.sparkSession
+        bounds = broadcast_if_small(partition_bounds(log))
+        self.partitions = bounds.count()
+        self._home = Folder(spark, scratch_dir(spark, "replay"))
+        self._copy = AppendTable(spark, self._home.child("log"), log.schema)
+
+        first, end, offset = (
+            F.col(name).cast("double") for name in ("first_offset", "end_offset", "msg_offset")
+        )
+        progress = (offset - first) / F.greatest(end - first, F.lit(1))
+        number = F.least(F.floor(progress * instalments), F.lit(instalments - 1)).alias("number")
+        self._numbered = log.join(bounds, "partition_no").select(*log.columns, number)
+
+    def stream(self) -> DataFrame:
+        """The copy as a stream."""
+        return self._copy.stream()
+
+    def topic(self) -> FolderTopic:
+        """The copy as a topic, for a log of raw records."""
+        return FolderTopic(self._copy.spark, self._copy.folder.path, self.partitions)
+
+    def feed(self, start_job: Callable[[], StreamingQuery]) -> None:
+        """After each instalment, start a job that stops when it has caught up, and wait for it."""
+        waiting = Folder(self._copy.spark, self._home.child("waiting"))
+        try:
+            self._numbered.write.partitionBy("number").parquet(waiting.path)
+            names = [name for name in waiting.names() if name.startswith("number=")]
+            for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
+                self._copy.adopt(waiting.child(name))
+                start_job().awaitTermination()
+        finally:
+            self._home.remove("waiting")
+            self._home.remove("log")
