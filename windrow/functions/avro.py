@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 # The reader travels with the query, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ALL_BYTES = bytes(range(256))
 MAX_VARINT_BYTES = 10
 FIXED_SIZES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 # The well-formed byte sequences of RFC 3629.
@@ -33,12 +34,17 @@ UTF8 = (
 def encode_string(text: Column) -> Column:
     """An Avro string: its length in bytes as a zigzag varint, then its bytes."""
     zigzag = F.octet_length(text).cast("long") * 2
-    digits = []
-    for shift in range(0, 35, 7):
-        rest = F.shiftright(zigzag, shift)
-        byte = F.when(rest < 0x80, rest).otherwise(rest % 0x80 + 0x80)
-        digits.append(F.lpad(F.hex(byte if shift == 0 else F.when(rest > 0, byte)), 2, "0"))
-    return F.concat(F.unhex(F.concat_ws("", *digits)), text.cast("binary"))
+
+    def digit(rest: Column) -> Column:
+        byte = F.least(rest, rest % 0x80 + 0x80)
+        return F.substring(F.lit(ALL_BYTES), (byte + 1).cast("int"), 1)
+
+    def append_digit(digits: Column, shift: Column) -> Column:
+        rest = F.call_function("shiftright", zigzag, shift)
+        return F.when(rest > 0, F.concat(digits, digit(rest))).otherwise(digits)
+
+    several = F.aggregate(F.lit([0, 7, 14, 21, 28]), F.lit(b""), append_digit)
+    return F.concat(F.when(zigzag < 0x80, digit(zigzag)).otherwise(several), text.cast("binary"))
 
 
 def encode_optional_string(text: Column) -> Column:

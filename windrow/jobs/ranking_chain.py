@@ -39,6 +39,12 @@ def report_lines(records: DataFrame) -> DataFrame:
     return current_rankings(records).select(*RANKING_KEY, report_line().alias("line"))
 
 
+def print_lines(lines: DataFrame) -> None:
+    """Print every ``line``, fetching one partition at a time."""
+    for row in lines.select("line").toLocalIterator():
+        print(row["line"], flush=True)
+
+
 def publish_rank_and_report(
     views: DataFrame, view_topic: Topic, ranking_topic: Topic, quarantine: Quarantine
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.jobs import ticks
 from windrow.operators.lateness import POSITION, count_verdicts
 from windrow.operators.windows import WINDOW_START
-from windrow.plans.topics import as_hex, as_text
 from windrow.plans.workspace import Workspace
 from windrow.sources import tick_records
+from windrow.sources.records import as_hex, as_text
 from windrow.sources.replay import Replay
 from windrow.sources.schemas import TICKS
 from windrow.sources.tables import read_table, table_path

@@ -14,7 +14,7 @@ from windrow.sources.event_records import decode_timed_events, publish_timed_eve
 from windrow.sources.page_view_records import FIELDS, publish_page_views, read_page_view_topic
 from windrow.sources.quarantine import is_ok
 from windrow.sources.ranking_records import RANKING_KEY, decode_rankings, encode_rankings
-from windrow.sources.records import source_columns
+from windrow.sources.records import as_hex, as_text, source_columns
 from windrow.sources.schemas import TOPIC_TABLES
 from windrow.sources.tables import read_table
 from windrow.sources.tick_records import decode_ticks, publish_ticks
@@ -24,16 +24,6 @@ def _ts_ms() -> Column:
     return F.unix_millis("ts").alias("ts_ms")
 
 
-def as_hex() -> list[Column]:
-    """A record's key and value in upper-case hexadecimal."""
-    return [F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")]
-
-
-def as_text() -> list[Column]:
-    """A record's key and value as text."""
-    return [decode_text("msg_key").alias("key_text"), decode_text("msg_value").alias("value_text")]
-
-
 def write_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored page views as they were published: framed Avro with null keys."""
     topic = Workspace(spark, "write_page_views").topic("page_views")

@@ -83,7 +83,7 @@ def encode_page_views(views: DataFrame, schema_id: int = OWN_SCHEMA_ID) -> DataF
     A null user, page or industry fails the job, because the schema has no way to write it.
     """
     required = [
-        avro.encode_string(F.coalesce(name, F.raise_error(f"a page view needs its {name}")))
+        F.coalesce(avro.encode_string(F.col(name)), F.raise_error(f"a page view needs its {name}"))
         for name in REQUIRED_FIELDS.values()
     ]
     frame = F.lit(MAGIC + schema_id.to_bytes(ID_BYTES, "big", signed=True))

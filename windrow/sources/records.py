@@ -6,11 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.binary import decode_long, encode_long, encode_text, header, header_value
+from windrow.functions.binary import (
+    decode_long,
+    decode_text,
+    encode_long,
+    encode_text,
+    header,
+    header_value,
+)
 from windrow.operators.changelog import latest_per_key
 from windrow.sources.topics import Topic, event_time_header
 
 
+def as_hex() -> list[Column]:
+    """A record's key and value in upper-case hexadecimal."""
+    return [F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")]
+
+
+def as_text() -> list[Column]:
+    """A record's key and value as text."""
+    return [decode_text("msg_key").alias("key_text"), decode_text("msg_value").alias("value_text")]
+
+
 def source_headers(*columns: str) -> list[Column]:
     """Headers that trace a record back to its source row, through that row's integer ``columns``."""
     return [header(f"source_{name}", encode_long(name)) for name in columns]

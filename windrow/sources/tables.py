@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores. A large one is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def split_evenly(df: DataFrame, columns: Sequence[str], parts: int) -> list[DataFrame]:
