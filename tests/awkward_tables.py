@@ -48,7 +48,9 @@ TEXTS = [
 OPTIONAL = ["null", "string"]
 WRITER_FIELDS = {
     1: {"user": "string", "page": "string", "industry": "string", "flags": OPTIONAL},
-    -2: {"industry": "string", "dwell": "long", "page": "string", "flags": OPTIONAL, "user": "string"},
+    -2: {
+        "industry": "string", "dwell": "long", "page": "string", "flags": OPTIONAL, "user": "string"
+    },
     300: {"user": OPTIONAL, "page": "string", "industry": "string", "referrer": OPTIONAL},
     301: {"user": "string", "industry": "string"},
 }
@@ -117,7 +119,9 @@ class _Builder:
     def ranking_record(self, ms: int) -> tuple:
         names = [name.encode() for name in NAMES] + NOT_UTF8[:1]
         keys = [name + long_bytes(start) for name in names for start in (-HOUR_MS, HOUR_MS)]
-        lists = [b"", b"\n", b"a\n", b"a\n", b"a\nb\nc\n", b"b\n\na\na", b"c\r\n\n", None, b"\xff\n"]
+        lists = [
+            b"", b"\n", b"a\n", b"a\n", b"a\nb\nc\n", b"b\n\na\na", b"c\r\n\n", None, b"\xff\n"
+        ]
         return self.pick([*keys, None, b"short"]), self.pick(lists)
 
     def tick(self, ms: int) -> tuple:

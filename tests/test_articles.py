@@ -49,7 +49,9 @@ def test_window_and_depth_are_parameters(views):
 
 def test_a_backfill_replaces_only_its_own_hours(spark, views, tmp_path):
     table, older = rankings_table(spark, str(tmp_path)), (T0 - HOUR_MS, "telco", "kept\n")
-    table.replace(frame(spark, [older, (T0, "telco", "stale\n"), (T0, "gone", "stale\n")], RANKINGS))
+    table.replace(
+        frame(spark, [older, (T0, "telco", "stale\n"), (T0, "gone", "stale\n")], RANKINGS)
+    )
     archive = views(VIEWS + VIEWS[6:7] * 3)
     live = views([view(4, T0, "in the archive too"), view(11, T0, "news")])
 

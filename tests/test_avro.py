@@ -74,7 +74,8 @@ def test_each_fault_has_its_status(spark):
 
 
 def test_a_batch_without_any_body(spark):
-    assert [row.status for row in decode(spark, [None, b""]).collect()] == ["null_value", "bad_frame"]
+    rows = decode(spark, [None, b""]).collect()
+    assert [row.status for row in rows] == ["null_value", "bad_frame"]
     assert decode(spark, [framed(1, BODY)], {}).first().status == "unknown_schema"
 
 
@@ -85,7 +86,8 @@ def test_fields_of_every_other_type_are_passed_over(spark):
         "namespace": "test",
         "fields": [{"name": "page", "type": "string"}, {"name": "next", "type": ["null", "Chain"]}],
     }
-    two_runs = avro_long(1) + avro_text("a") + avro_long(-1) + avro_long(2) + avro_text("b") + b"\x00"
+    run_with_size = avro_long(-1) + avro_long(2) + avro_text("b")
+    two_runs = avro_long(1) + avro_text("a") + run_with_size + b"\x00"
     samples = [
         ("boolean", b"\x01"),
         ("double", bytes(8)),
@@ -100,7 +102,9 @@ def test_fields_of_every_other_type_are_passed_over(spark):
         (chain, avro_text("inner") + b"\x02" + avro_text("deeper") + b"\x00"),
     ]
     schemas = {
-        n: json.dumps({"type": "record", "name": "V", "fields": [{"name": "x", "type": t}, *REQUIRED]})
+        n: json.dumps(
+            {"type": "record", "name": "V", "fields": [{"name": "x", "type": t}, *REQUIRED]}
+        )
         for n, (t, _) in enumerate(samples)
     }
     whole = [framed(n, data, BODY) for n, (_, data) in enumerate(samples)]

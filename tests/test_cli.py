@@ -55,7 +55,7 @@ def test_a_rerun_replaces_the_rankings(command, spark, tmp_path):
 
 @pytest.mark.parametrize("stages", [["all"], ["publish", "rank", "report"]])
 def test_the_chain_runs_whole_or_in_stages(command, capsys, stages):
-    places = "--views ~/page_views.parquet --view-topic ~/in --ranking-topic ~/out --quarantine ~/bad"
+    places = "--views ~/page_views.parquet --view-topic ~/in --ranking-topic ~/out --quarantine ~/q"
     for stage in stages:
         assert command(f"round-trip {places} --stage {stage}") == 0
     assert capsys.readouterr().out == f"telco@{T0}=b\na\n\n"
@@ -71,7 +71,9 @@ def test_a_job_runs_until_it_is_told_to_stop(command, spark, tmp_path):
 
     assert command("publish-ticks --table ~/ticks.parquet --sink ~/in") == 0
     threading.Thread(target=stop_once_published).start()
-    code = command("count-ticks --source ~/in --sink ~/out --state ~/state --start earliest --hop 1m")
+    code = command(
+        "count-ticks --source ~/in --sink ~/out --state ~/state --start earliest --hop 1m"
+    )
     ended.set()
     assert (code, spark.streams.active) == (0, [])
     counts = current_window_counts(FolderTopic(spark, str(tmp_path / "out")).read())

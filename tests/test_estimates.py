@@ -55,7 +55,8 @@ def assert_top_pages(rows, truth, depth, error):
 
 def test_top_articles_of_the_day(spark, tables):
     truth, found = defaultdict(Counter), defaultdict(list)
-    for *group, page in fetch(tables, f"{ARTICLES} SELECT {sql.DAY_MS}, industry, page FROM articles"):
+    views = fetch(tables, f"{ARTICLES} SELECT {sql.DAY_MS}, industry, page FROM articles")
+    for *group, page in views:
         truth[tuple(group)][page] += 1
     for row in estimates.approx_top_articles(spark, tables).sort("rank").collect():
         found[row[:2]].append(row)
@@ -72,7 +73,8 @@ def test_top_articles_with_more_pages_than_a_sketch_holds(spark):
     }
     assert min(len(set(viewed)) for viewed in pages.values()) > 3 * sketches.TRACKED_PAGES
     views = [view(0, T0, page, industry) for industry, viewed in pages.items() for page in viewed]
-    rows = sketches.approx_top_articles(frame(spark, views, PAGE_VIEWS), HOURLY).sort("rank").collect()
+    ranked = sketches.approx_top_articles(frame(spark, views, PAGE_VIEWS), HOURLY)
+    rows = ranked.sort("rank").collect()
     for industry, viewed in pages.items():
         assert_top_pages([r for r in rows if r.industry == industry], Counter(viewed), 100, 0.001)
 
@@ -139,7 +141,7 @@ def test_what_counts_as_a_move(spark):
 
 
 def test_a_walk_with_a_busy_node_and_a_dead_end(spark, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_PER_SALT", 3)
+    monkeypatch.setattr(graph, "EDGES_PER_RELAY", 3)
     edges = [(0, n, n) for n in range(1, 9)] + [(n, n + 1, 1) for n in range(1, 8)]
     links = frame(spark, edges, "src bigint, dst bigint, weight bigint")
     shares = graph.walk_shares(spark.range(10), links).sort("id").collect()
@@ -195,7 +197,9 @@ def test_predicted_pages_beat_the_previous_hour(spark, data_dir):
         assert [row.rank for row in rows] == list(range(1, min(10, len(known[group])) + 1))
         assert len({row.page for row in rows} & known[group]) == len(rows)
         assert [row.views for row in rows] == [truth[*group, row.page] for row in rows]
-    repeated = fetch(data_dir, f"{ARTICLES} SELECT window_start_ms + 3600000, industry, page FROM leaders")
+    repeated = fetch(
+        data_dir, f"{ARTICLES} SELECT window_start_ms + 3600000, industry, page FROM leaders"
+    )
     reached = sum(row.views for rows in found.values() for row in rows)
     assert reached >= sum(truth[key] for key in repeated if key[0] in hours)
 
@@ -215,7 +219,8 @@ def test_predictions_do_not_look_ahead(spark):
 
 def test_the_forecast_ignores_bursts_and_the_day_itself(spark):
     usual = [(T0 - days * DAY_MS, "x", views) for days, views in ((3, 10), (2, 500), (1, 10))]
-    counts = frame(spark, [*usual, (T0, "x", 77), (T0, "new", 5)], "window_start_ms long, industry string, views long")
+    schema = "window_start_ms bigint, industry string, views bigint"
+    counts = frame(spark, [*usual, (T0, "x", 77), (T0, "new", 5)], schema)
     expected = [("x", T0, 77, 10.0), *(("x", T0 + n * HOUR_MS, 0, 0.0) for n in range(1, 24))]
     assert_rows(forecasts.forecast_industry_views(counts, T0), expected)
 
@@ -236,7 +241,9 @@ def test_interim_lists_all_differ_and_end_at_the_final_ones(spark, data_dir):
 def test_the_watermarked_ranking_is_exact_within_its_grace(spark, tmp_path):
     numbers = random.Random(0)
     views = [
-        view(n, T0 + (n - numbers.randrange(100)) * 150_000, numbers.choice("abcd"), partition=n % 3)
+        view(
+            n, T0 + (n - numbers.randrange(100)) * 150_000, numbers.choice("abcd"), partition=n % 3
+        )
         for n in range(500)
     ]
     folder = write_tables(tmp_path, {"page_views": views})

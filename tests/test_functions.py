@@ -29,7 +29,8 @@ def test_longs_are_eight_big_endian_bytes(evaluate):
 
 
 def test_other_lengths_are_not_longs(evaluate):
-    assert evaluate(binary.decode_long("x"), "binary", [b"", bytes(7), bytes(9), None]) == [None] * 4
+    values = [b"", bytes(7), bytes(9), None]
+    assert evaluate(binary.decode_long("x"), "binary", values) == [None] * 4
 
 
 def test_ints_are_signed(evaluate):

@@ -46,7 +46,9 @@ def results(request, spark, folders):
         result = QUERIES[name](spark.newSession(), folders[tables])
         return result.dtypes, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     cases = [(params["tables"], params["name"]) for params in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(compute, *case) for case in cases}

@@ -20,7 +20,9 @@ from windrow.sources.schemas import TICKS
 
 LOG = "key string, msg_offset bigint, partition_no bigint, value bigint"
 keyed_logs = st.lists(
-    st.tuples(st.sampled_from("aab"), st.integers(0, 300_000), st.integers(0, 2), st.integers(-9, 9)),
+    st.tuples(
+        st.sampled_from("aab"), st.integers(0, 300_000), st.integers(0, 2), st.integers(-9, 9)
+    ),
     min_size=40,
     unique_by=lambda row: row[1:3],
 )
@@ -48,7 +50,9 @@ def test_a_tick_lies_in_six_windows(spark):
     assert_rows(count_ticks(frame(spark, ticks, TICKS)), expected)
 
 
-@pytest.mark.parametrize("windows", [Windows(10, 10), Windows(12, 4), Windows(10, 4), Windows(7, 3)])
+@pytest.mark.parametrize(
+    "windows", [Windows(10, 10), Windows(12, 4), Windows(10, 4), Windows(7, 3)]
+)
 def test_panes_give_the_same_counts_as_rows(spark, windows):
     times = [ms for ms in range(-25, 25) if ms % 7]
     rows = frame(spark, [(at(ms),) for ms in times], "ts timestamp")

@@ -23,7 +23,9 @@ def test_the_ranking_prunes_aggregates_and_cuts_before_it_shuffles(spark, data_d
     assert "Python" not in text
 
 
-@pytest.mark.parametrize("name", ["drop_late", "read_ticks", "read_timed_events", "with_event_time"])
+@pytest.mark.parametrize(
+    "name", ["drop_late", "read_ticks", "read_timed_events", "with_event_time"]
+)
 def test_records_are_not_shuffled(plan, name):
     text = plan(name)
     assert "Exchange hashpartitioning" not in text

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, plan_of
 from windrow.session import CHECKPOINT_DIR, scratch_dir, shared_dir
 from windrow.sources import stored
-from windrow.sources.schemas import TICKS
+from windrow.sources.schemas import TICKS, log_columns
 from windrow.sources.stored import AppendTable, KeyedTable
 from windrow.sources.tables import SchemaMismatch, conform, split_evenly
 
@@ -64,7 +64,7 @@ def test_adding_returns_new_and_changed_totals(keyed, rows):
 
 def test_compaction_removes_only_what_this_run_wrote(keyed, rows, tmp_path):
     keyed().upsert(rows((0, 1), (-1, 1)), "earlier-run")
-    table = keyed(compact_after=1)
+    table = keyed(max_commits=1)
     table.retain(F.col("k") >= 0)
     for number in range(6):
         table.add(rows((0, 1), (number + 1, 1)), f"batch-{number}")
@@ -73,6 +73,16 @@ def test_compaction_removes_only_what_this_run_wrote(keyed, rows, tmp_path):
     assert table.superseded_paths()[0].endswith("earlier-run")
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed, rows, tmp_path):
+    table = keyed(deleted=F.col("v").isNull(), max_commits=2)
+    table.replace(spark.range(20_000).selectExpr("id AS k", "id AS v"))
+    (large,) = tmp_path.iterdir()
+    for number in range(5):
+        table.upsert(rows((number, None)))
+    assert large.exists() and not any(large.name in path for path in table.superseded_paths())
+    assert table.read().agg(F.min("k"), F.count("*")).first() == (5, 19_995)
+
+
 def test_a_large_table_is_read_only_where_needed(keyed, rows, monkeypatch):
     monkeypatch.setattr(stored, "LARGE_TABLE_BYTES", 0)
     table = keyed()
@@ -89,6 +99,13 @@ def test_all_schema_problems_are_named(spark):
         conform(ticks, TICKS)
 
 
+def test_narrow_integers_and_times_without_a_zone_are_taken(spark):
+    row = "1 AS msg_offset, 2L AS partition_no, TIMESTAMP_NTZ '1970-01-01 00:00:01.000005' AS ts"
+    log = conform(spark.sql(f"SELECT 'extra', {row}"), log_columns())
+    assert log.schema.simpleString() == log_columns().simpleString()
+    assert log.select("msg_offset", F.unix_micros("ts")).first() == (1, 1_000_005)
+
+
 def test_splitting_keeps_every_row(spark):
     parts = [part.collect() for part in split_evenly(spark.range(300), ["id"], 3)]
     assert min(map(len, parts)) > 70

@@ -112,16 +112,22 @@ def test_a_page_below_the_cut_can_still_rise(source, sink, run):
         assert_rows(last_published(sink), [(T0, "telco", text) for text in published])
 
 
-def test_the_ranking_survives_a_crash_after_any_write(spark, source, sink, run, crashing, monkeypatch):
+def test_the_ranking_survives_a_crash_after_any_write(
+    spark, source, sink, run, crashing, monkeypatch
+):
     monkeypatch.setattr(stored, "LARGE_TABLE_BYTES", 0)
     pick = random.Random(0).choice
     views = [
-        view(n, T0 + (n + pick([0, 0, -40, 20])) * 90_000, pick("abcde"), pick("xy"), partition=n % 2)
+        view(
+            n, T0 + (n + pick([0, 0, -40, 20])) * 90_000, pick("abcde"), pick("xy"), partition=n % 2
+        )
         for n in range(160)
     ]
     for number, batch in enumerate((views[:70], views[70:])):
         send(source, [*map(view_record, batch), record(-1 - number, T2, None, b"broken")])
-        crashes = crashing(lambda: articles.start_top_articles(source, OWN_SCHEMAS, sink, run, depth=3))
+        crashes = crashing(
+            lambda: articles.start_top_articles(source, OWN_SCHEMAS, sink, run, depth=3)
+        )
         assert crashes >= 4
 
     published = current_rankings(sink.read()).select("industry", "window_start_ms", "top_pages")
@@ -136,7 +142,9 @@ def test_corrupt_records_are_set_aside_and_readers_are_not_kept(spark, source, s
     articles.start_top_articles(source, OWN_SCHEMAS, sink, run).awaitTermination()
 
     assert_rows(last_published(sink), [(T0, "telco", "a\n")])
-    set_aside = run.quarantine(spark).table.read().select("msg_offset", "msg_key", "msg_value", "status")
+    set_aside = run.quarantine(spark).table.read().select(
+        "msg_offset", "msg_key", "msg_value", "status"
+    )
     assert_rows(set_aside, [(0, b"k", b"broken", "bad_frame")])
     holders = [p for p in tmp_path.rglob("*") if p.is_file() and b"confidential" in p.read_bytes()]
     assert {path.relative_to(tmp_path).parts[0] for path in holders} == {"source"}
@@ -189,7 +197,8 @@ def test_the_watermark_is_shared_by_all_partitions(table, sink, run):
     ]
     for batch in batches:
         send(views, batch)
-        articles.start_watermarked_rankings(views.stream(), sink, run, windows=windows).awaitTermination()
+        job = articles.start_watermarked_rankings(views.stream(), sink, run, windows=windows)
+        job.awaitTermination()
     lists = current_rankings(sink.read()).select("window_start_ms", "top_pages")
     assert_rows(lists, [(T0, "a\n"), (T1, "a\nb\n"), (T2, "c\n")])
 
@@ -207,17 +216,22 @@ def test_rankings_follow_counts_that_fall_and_can_be_rebuilt(table, sink, run, t
     ]
     for batch, published in steps:
         send(changes, batch)
-        page_counts.start_rankings_from_changes(changes.stream(), sink, run, depth=2).awaitTermination()
+        page_counts.start_rankings_from_changes(
+            changes.stream(), sink, run, depth=2
+        ).awaitTermination()
         assert_rows(last_published(sink), [(T0, "telco", text) for text in published])
 
     wiped = replace(run, state_dir=str(tmp_path / "wiped"))
-    page_counts.start_rankings_from_changes(changes.stream(), sink, wiped, depth=2).awaitTermination()
+    job = page_counts.start_rankings_from_changes(changes.stream(), sink, wiped, depth=2)
+    job.awaitTermination()
     assert_rows(last_published(sink), [(T0, "telco", "c\nb\n")])
 
 
 def test_totals_take_an_old_count_out_only_once(table, sink, run, crashing):
     changes = table(PAGE_COUNT_CHANGES)
-    for batch in ([change(1, "a", 9), change(2, "b", 5)], [change(3, "a", 2), change(4, "b", None)]):
+    for batch in (
+        [change(1, "a", 9), change(2, "b", 5)], [change(3, "a", 2), change(4, "b", None)]
+    ):
         send(changes, batch)
         crashing(lambda: page_counts.start_industry_totals(changes.stream(), sink, run))
     totals = current_json_rows(sink.read(), page_counts.INDUSTRY_TOTALS, GROUP)
@@ -230,7 +244,9 @@ def ranking(offset, industry, text):
 
 def test_a_shorter_list_leaves_no_stale_places(spark, source, run, tmp_path, crashing):
     places = rankings.ranked_pages_table(spark, str(tmp_path / "places"))
-    send(source, [ranking(1, b"x", b"a\nb\nc\n"), ranking(2, b"y", b"a\n"), ranking(9, b"z", b"new")])
+    send(
+        source, [ranking(1, b"x", b"a\nb\nc\n"), ranking(2, b"y", b"a\n"), ranking(9, b"z", b"new")]
+    )
     rankings.start_ranked_pages(source, places, run).awaitTermination()
     send(source, [ranking(3, b"x", b"a\nc\n"), ranking(4, b"y", None), ranking(5, b"z", b"old")])
     crashing(lambda: rankings.start_ranked_pages(source, places, run))
@@ -260,6 +276,13 @@ def test_tick_counts_start_at_the_end_and_then_resume(source, sink, run):
     assert_rows(counts, [(T0 - 10_000, 2), (T0, 3), (T0 + 10_000, 1)])
 
 
+def test_stored_progress_wins_over_a_changed_start(source, sink, run):
+    for offset, start in enumerate(("earliest", "latest")):
+        send(source, [tick(offset, T0)])
+        ticks.start_tick_windows(source, sink, run, windows=HOURLY, start=start).awaitTermination()
+    assert_rows(current_window_counts(sink.read()).select("ticks"), [(2,)])
+
+
 def test_a_late_tick_revises_its_bar_once(spark, table, run, tmp_path, crashing):
     log, bars = table(TICKS), ticks.tick_bars_table(spark, str(tmp_path / "bars"))
     for offset, (ms, value) in enumerate([(T0 + 5, 20), (T0, 30)]):

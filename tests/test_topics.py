@@ -75,7 +75,9 @@ def test_kafka_starts_where_it_is_told(spark):
 
 def test_event_time_survives_kafka(spark):
     kafka = KafkaTopic(spark, "a:1", "views", header_time=True)
-    records = frame(spark, [(3, at(T0), b"v")], "partition_no bigint, ts timestamp, msg_value binary")
+    records = frame(
+        spark, [(3, at(T0), b"v")], "partition_no bigint, ts timestamp, msg_value binary"
+    )
     (sent,) = kafka.to_connector(records, order=["ts"]).collect()
     assert sent == (None, b"v", [("event_time", long_bytes(T0))], 3)
 

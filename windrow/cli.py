@@ -54,9 +54,10 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is SparkSession:
         return
     if kind is Run:
-        options.add_argument("--state", required=True, help="a shared folder for progress and state")
+        options.add_argument("--state", required=True, help="a shared folder for the job's state")
         options.add_argument("--commit-interval", type=duration, help="default: the job's own")
         options.add_argument("--until-caught-up", action="store_true", help="stop when all is read")
+        options.add_argument("--quarantine", help="for corrupt records; default: STATE-quarantine")
         options.add_argument("--fail-on-corrupt", action="store_true", help="instead of quarantine")
         return
     settings = {"required": True}
@@ -76,8 +77,8 @@ def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> ob
         if parameter.annotation is SparkSession:
             return spark
         if parameter.annotation is Run:
-            flags = options.until_caught_up, options.fail_on_corrupt
-            return Run(options.state, options.commit_interval, *flags)
+            rest = options.until_caught_up, options.fail_on_corrupt, options.quarantine
+            return Run(options.state, options.commit_interval, *rest)
         value = getattr(options, parameter.name)
         return open_topic(spark, value) if parameter.annotation is Topic else value
 
@@ -85,7 +86,7 @@ def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> ob
 
 
 def run_until_stopped(stream: StreamingQuery) -> None:
-    """Wait for a job, and stop it on SIGINT or SIGTERM. Its next start repeats an unfinished batch."""
+    """Wait for a job, and stop it on SIGINT or SIGTERM. A restart repeats an unfinished batch."""
     stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     earlier = [signal.signal(number, lambda *_: stop.set()) for number in signals]

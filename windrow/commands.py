@@ -63,8 +63,8 @@ def top_articles(
     spark: SparkSession, views: str, table: str, window: timedelta = HOUR, depth: int = DEPTH
 ) -> None:
     """Rank stored page views, and replace the content of a rankings table."""
-    lists = articles.top_articles(_read(spark, views, "page_views"), tumbling_windows(window), depth)
-    rankings_table(spark, table).replace(lists)
+    stored, windows = _read(spark, views, "page_views"), tumbling_windows(window)
+    rankings_table(spark, table).replace(articles.top_articles(stored, windows, depth))
 
 
 def backfill(
@@ -189,7 +189,9 @@ def total_changes(spark: SparkSession, changes: str, sink: Topic, run: Run) -> S
     return live_counts.start_industry_totals(stream, sink, run)
 
 
-def report(spark: SparkSession, source: Topic, run: Run, output: str | None = None) -> StreamingQuery:
+def report(
+    spark: SparkSession, source: Topic, run: Run, output: str | None = None
+) -> StreamingQuery:
     """Put out one line per published ranking, to the console or to a folder of text files."""
     lines = live_rankings.to_text_files(spark, output) if output else live_rankings.to_console
     return live_rankings.start_ranking_report(source, [lines], run)

@@ -83,7 +83,8 @@ def _resolve(schema: str | list | dict, named: dict[str, dict], namespace: str)
     kind = schema["type"]
     if kind in ("array", "map"):
         item = _resolve(schema["items" if kind == "array" else "values"], named, namespace)
-        return {"type": "blocks", "parts": [item] if kind == "array" else [{"type": "string"}, item]}
+        parts = [item] if kind == "array" else [{"type": "string"}, item]
+        return {"type": "blocks", "parts": parts}
     if kind not in ("record", "error", "enum", "fixed"):
         return _resolve(kind, named, namespace)
     prefix, _, name = schema["name"].rpartition(".")
@@ -96,7 +97,7 @@ def _resolve(schema: str | list | dict, named: dict[str, dict], namespace: str)
 
 
 class _BatchReader:
-    """One cursor per record. Each method advances the cursors of ``rows``, given in rising order."""
+    """One cursor per record. Each method advances those of ``rows``, given in rising order."""
 
     def __init__(self, bodies: pa.Array, fields: Sequence[str]):
         bodies = bodies.cast(pa.large_binary()).fill_null(b"")
@@ -191,7 +192,7 @@ class _BatchReader:
         return texts
 
     def _blocks(self, parts: list[dict], rows: np.ndarray) -> None:
-        """Pass over an array or map: runs of items, each run led by its count, until a count of 0."""
+        """Pass over an array or map: runs of items, each led by its count, until a count of 0."""
         left = np.zeros(len(rows), np.int64)
         while len(rows):
             between = left == 0

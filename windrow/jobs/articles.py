@@ -57,11 +57,11 @@ def count_timely_views(views: DataFrame, windows: Windows = HOURLY) -> DataFrame
     )
 
 
-def page_view_stats(views: DataFrame, windows: Windows = HOURLY) -> DataFrame:
-    """The counts as they are shared: with both ends of the window, and with no real reader."""
-    window_end = (F.col(WINDOW_START) + windows.size_ms).alias("window_end_ms")
-    counts = anonymize_views(count_views(views, windows))
-    return counts.select(WINDOW_START, window_end, "industry", "page", "user_name", "views")
+def page_view_stats(counts: DataFrame, windows: Windows = HOURLY) -> DataFrame:
+    """Counts as they are shared: with both ends of the window, and with no real reader."""
+    end = (F.col(WINDOW_START) + windows.size_ms).alias("window_end_ms")
+    anonymous = anonymize_views(counts)
+    return anonymous.select(WINDOW_START, end, "industry", "page", "user_name", "views")
 
 
 def _most_first(measure: str) -> list[Column]:

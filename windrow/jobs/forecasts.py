@@ -74,13 +74,11 @@ def predict_top_articles(counts: DataFrame, day_ms: int, depth: int = 10) -> Dat
     came from the industry. Pooling the industries gives a niche the trend it is too small to show.
     """
     start, pair = F.col(WINDOW_START), ["industry", "page"]
-    momentum = _momentum(counts, day_ms).join(
-        _views_so_far(counts, ["page"], day_ms, "all_so_far"), [WINDOW_START, "page"]
-    )
     score = F.col("momentum").cast("double") * F.col("own_so_far") / F.col("all_so_far")
     trending = (
-        _views_so_far(counts, pair, day_ms, "own_so_far")
-        .join(momentum, [WINDOW_START, "page"])
+        _momentum(counts, day_ms)
+        .transform(_with_views_so_far, counts, ["page"], day_ms, "all_so_far")
+        .transform(_with_views_so_far, counts, pair, day_ms, "own_so_far")
         .select(*GROUP, "page", score.alias("score"))
     )
     # An industry's first pages are known from then on, and fill up a list that has too few trends.
@@ -122,17 +120,18 @@ def _momentum(counts: DataFrame, day_ms: int) -> DataFrame:
     )
 
 
-def _views_so_far(counts: DataFrame, keys: list[str], day_ms: int, name: str) -> DataFrame:
-    """For each hour of the day, the views that each key had before it, if it had any."""
+def _with_views_so_far(
+    page_hours: DataFrame, counts: DataFrame, keys: list[str], day_ms: int, name: str
+) -> DataFrame:
+    """Join each page and hour with its views before that hour, counted by ``keys``."""
     # All hours before the day act as one, so a key has at most 25 rows however long its past is.
-    seen = F.greatest(WINDOW_START, F.lit(day_ms - HOUR_MS)).alias("seen_ms")
-    past = counts.where(F.col(WINDOW_START) < day_ms + DAY_MS)
-    in_order = Window.partitionBy(keys).orderBy("seen_ms")
-    steps = (
-        past.groupBy(*keys, seen)
-        .agg(F.sum("views").alias("views"))
-        .withColumns(
-            {name: F.sum("views").over(in_order), "next_ms": F.lead("seen_ms").over(in_order)}
-        )
+    start, in_order = F.col(WINDOW_START), Window.partitionBy(keys).orderBy("seen_ms")
+    next_seen = F.lead("seen_ms", default=day_ms + DAY_MS).over(in_order)
+    totals = (
+        counts.where(start < day_ms + DAY_MS)
+        .groupBy(*keys, F.greatest(start, F.lit(day_ms - HOUR_MS)).alias("seen_ms"))
+        .agg(F.sum("views").alias(name))
+        .withColumns({name: F.sum(name).over(in_order), "next_ms": next_seen})
     )
-    return steps.select(*keys, name, _hours(F.col("seen_ms") + HOUR_MS, F.col("next_ms"), day_ms))
+    holds = (F.col("seen_ms") < start) & (start <= F.col("next_ms"))
+    return page_hours.join(totals, "page").where(holds).drop("seen_ms", "next_ms")

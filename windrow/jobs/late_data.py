@@ -34,7 +34,9 @@ def lateness_profile(log: DataFrame, step: timedelta = MINUTE) -> DataFrame:
         "max_delay_ms": F.max(delay),
         "mean_delay_ms": F.avg(F.when(delay > 0, delay)),
     }
-    return aggregate_windows(audit_lateness(log), tumbling_windows(step), ["partition_no"], measures)
+    return aggregate_windows(
+        audit_lateness(log), tumbling_windows(step), ["partition_no"], measures
+    )
 
 
 def check_lateness_claims(records: DataFrame) -> DataFrame:

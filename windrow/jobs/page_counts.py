@@ -66,19 +66,20 @@ class ViewCountTable:
 
     def load(self, views: DataFrame) -> DataFrame:
         """Merge ``views`` into the table, and return the counts that changed."""
-        for entry in self._ledger.commits()[-1:]:
-            if commit_tag(entry) not in self._counts.tags():
-                self._count(entry)
+        previous = self._ledger.last_commit()
+        if previous and commit_tag(previous) not in self._counts.tags():
+            self._count(previous)
         return self._count(self._ledger.append(self._unseen(views)))
 
     def _unseen(self, views: DataFrame) -> DataFrame:
         rows = with_windows(filter_articles(views), self._windows).select(self._ledger.schema.names)
-        if not self._ledger.commits():
-            return rows.distinct()
+        distinct = rows.dropDuplicates(POSITION)
+        if not self._ledger.last_commit():
+            return distinct
         # A copy has the time of its original, so files of the ledger from other times are skipped.
         first, last = rows.agg(F.min(WINDOW_START), F.max(WINDOW_START)).first()
         seen = self._ledger.read().where(F.col(WINDOW_START).between(first, last))
-        return rows.join(seen, POSITION, "left_anti").distinct()
+        return distinct.join(seen, POSITION, "left_anti")
 
     def _count(self, entry: str) -> DataFrame:
         added = self._ledger.read(entry).groupBy(COUNT_KEY).agg(F.count("*").alias("views"))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.jobs.articles import DEPTH, GROUP, HOURLY, filter_articles, top_articles
+from windrow.operators.joins import broadcast_if_small
 from windrow.operators.lateness import POSITION
 from windrow.operators.windows import WINDOW_START, Windows
 from windrow.session import cached
 from windrow.sources.stored import KeyedTable
+from windrow.sources.topics import partition_bounds
 
 RANKINGS = "window_start_ms bigint, industry string, top_pages string"
 
@@ -20,7 +22,10 @@ def rankings_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_article_logs(archive: DataFrame, live: DataFrame) -> DataFrame:
     """The article views of two logs, each position once. The archive wins where both have it."""
     columns = [*POSITION, "ts", "industry", "page", "flags"]
-    unarchived = filter_articles(live).join(archive, POSITION, "left_anti")
+    # Only the end of the archive can overlap the live log, so the rest stays out of the join.
+    bounded = archive.join(broadcast_if_small(partition_bounds(live)), "partition_no")
+    overlap = bounded.where(F.col("msg_offset") >= F.col("first_offset")).select(POSITION)
+    unarchived = filter_articles(live).join(overlap, POSITION, "left_anti")
     return filter_articles(archive).select(columns).union(unarchived.select(columns)).distinct()
 
 

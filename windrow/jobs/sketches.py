@@ -81,7 +81,7 @@ def approx_quantiles(
     quantiles: Mapping[str, float],
     rank_error: float,
 ) -> DataFrame:
-    """The ``count`` of each group, and values whose rank is within ``rank_error`` of each quantile."""
+    """Each group's ``count``, and values whose rank is within ``rank_error`` of each quantile."""
     # Merging summaries adds error, so each one is kept four times finer than the result must be.
     estimates = F.percentile_approx(column, list(quantiles.values()), int(4 / rank_error))
     return (

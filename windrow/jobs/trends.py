@@ -12,7 +12,7 @@ from windrow.sources.ranking_records import RANKING_KEY
 
 
 def ranking_movers(ranked: DataFrame, windows: Windows = HOURLY) -> DataFrame:
-    """Compare each list with that of the window before: pages ``entered``, ``left`` or ``stayed``."""
+    """Compare each list with the one before it: pages ``entered``, ``left`` or ``stayed``."""
     start, rank, unlisted = F.col(WINDOW_START), F.col("rank"), F.lit(None).cast("long")
     # Every place counts twice: in its own window, and as the previous place in the next one.
     both_roles = F.stack(F.lit(2), start, rank, unlisted, start + windows.hop_ms, unlisted, rank)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.ordered import ARRIVAL_ORDER, arrival_order, with_previous
+from windrow.operators.ordered import ARRIVAL_ORDER, arrival_order, with_previous, without_crowds
 
 
 def latest_per_key(
@@ -26,7 +26,7 @@ def to_retractions(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     old, new = F.col("old_value"), F.col(value)
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    records = log.select(*ARRIVAL_ORDER, *keys, value).distinct()
+    records = without_crowds(log.select(*ARRIVAL_ORDER, *keys, value))
     return (
         with_previous(records, arrival_order(keys), [value])
         .withColumn("old_value", F.col("previous")[value])

@@ -1,13 +1,20 @@
-"""The long-run shares of a random walk over a weighted graph (PageRank)."""
+"""The long-run shares of a random walk over a weighted graph (PageRank).
 
-from pyspark.sql import DataFrame
+The walk is routed through extra nodes, which leaves the proportions among the real ones as they
+are. Every random jump passes through a hub, so that a step is one join and one sum, with no total
+to fetch in between. A node with very many edges shares them among relays, and so among tasks.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.session import cached, materialize
 
 HUB = -1
+# Relay 0 is the node itself.
+NODE = ["id", "relay"]
+EDGES_PER_RELAY = 100_000
 STEPS_PER_CHECKPOINT = 8
-EDGES_PER_SALT = 100_000
 
 
 def walk_shares(
@@ -19,66 +26,59 @@ def walk_shares(
     proportion to ``weight``. Otherwise, and from a node without edges, it jumps to any node.
     The walk runs until the errors of all shares together are within about ``tolerance``.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
-    size = nodes.count()
-    if size == 0:
-        return nodes.select("id", F.lit(0.0).alias("score"))
-    transitions = _salted(materialize(_transitions(nodes, edges, size, damping)))
-    # Each step shrinks the error by the damping at least, which bounds what is left of it.
-    shrink = damping**STEPS_PER_CHECKPOINT
-    with cached(materialize(transitions).repartition("id", "salt")) as moves:
-        start = moves.where(F.col("dst") == HUB).limit(1)
-        shares = start.select(F.col("dst").alias("id"), "salts", F.lit(1.0).alias("share"))
-        error = 2.0
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("damping must lie between 0 and 1, and the tolerance must be positive")
+    # At least every other step may jump, and so shrinks the error by the damping.
+    shrink = damping ** (STEPS_PER_CHECKPOINT // 2)
+    hub = nodes.sparkSession.range(HUB, HUB + 1, numPartitions=1)
+    shares, error = hub.selectExpr("id", "0L AS relay", "1D AS share"), 2.0
+    with cached(materialize(_transitions(nodes, hub, edges, damping)).repartition(*NODE)) as moves:
         while error > tolerance:
             before = shares
             for _ in range(STEPS_PER_CHECKPOINT):
                 shares = _step(shares, moves)
             shares = materialize(shares)
             error = shrink * min(error, _distance(before, shares) / (1 - shrink))
-    shares = shares.where(F.col("id") != HUB)
-    total = shares.agg(F.sum("share")).first()[0]
-    return shares.select("id", (F.col("share") / total).alias("score"))
+    real = shares.where((F.col("id") != HUB) & (F.col("relay") == 0))
+    return real.select("id", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("score"))
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
-    """The ``chance`` of going from ``id`` to ``dst``.
+def _transitions(nodes: DataFrame, hub: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of going from each node to the one named by ``dst`` and ``dst_relay``."""
+    from_hub = nodes.select(F.lit(HUB), "id", F.lit(1))
+    links = _through_relays(edges.selectExpr("src AS id", "dst", "weight").union(from_hub))
+    to_hub = nodes.select("id").union(hub).selectExpr("id", "0L", str(HUB), "0L", "0L")
 
-    Jumps pass through one extra node, the hub. That leaves the proportions among the other nodes
-    as they are, and makes a step one join and one sum, with no total to fetch in between.
-    """
-    hub = nodes.sparkSession.range(HUB, HUB + 1)
-    jumps = nodes.select(F.lit(HUB).alias("src"), F.col("id").alias("dst"), F.lit(1).alias("weight"))
-    totals = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("total"))
-    totals = totals.union(hub.withColumn("total", F.lit(size)))
-    follow = edges.unionByName(jumps).withColumnRenamed("src", "id").join(totals, "id")
-    leave = nodes.select("id").union(hub).join(totals, "id", "left")
-    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    to_hub = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
-    return follow.select("id", "dst", chance).union(leave.select("id", F.lit(HUB), to_hub))
-
-
-def _salted(transitions: DataFrame) -> DataFrame:
-    """Share a busy node's edges among several values of ``salt``; ``salts`` is how many ``dst`` has."""
-    salts = transitions.groupBy("id").agg(F.ceil(F.count("*") / EDGES_PER_SALT).alias("salts"))
-    return (
-        transitions.join(salts, "id")
-        .select("id", "dst", "chance", F.pmod(F.xxhash64("dst"), "salts").alias("salt"))
-        .join(salts.withColumnRenamed("id", "dst"), "dst")
+    total = F.sum("weight").over(Window.partitionBy(NODE))
+    chance = (
+        F.when(total == 0, 1.0)
+        .when(F.col("weight") == 0, 1 - damping)
+        .otherwise(F.when(F.col("relay") == 0, damping).otherwise(1.0) * F.col("weight") / total)
+    )
+    weighted = links.where(F.col("weight") > 0).union(to_hub)
+    return weighted.select(*NODE, "dst", "dst_relay", chance.alias("chance"))
+
+
+def _through_relays(links: DataFrame) -> DataFrame:
+    relays = links.groupBy("id").agg(F.ceil(F.count("*") / EDGES_PER_RELAY).alias("relays"))
+    relay = F.zeroifnull(F.pmod(F.xxhash64("dst"), "relays") + 1).alias("relay")
+    onward = links.join(relays.where(F.col("relays") > 1), "id", "left").select(
+        "id", relay, "dst", F.lit(0).alias("dst_relay"), "weight"
     )
+    loads = onward.where(F.col("relay") > 0).groupBy(NODE).agg(F.sum("weight").alias("weight"))
+    return onward.union(loads.select("id", F.lit(0), "id", "relay", "weight"))
 
 
 def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:
-    spread = shares.selectExpr("id", "share", "explode(sequence(0L, salts - 1)) AS salt")
     return (
-        moves.join(spread.hint("shuffle_hash"), ["id", "salt"])
-        .groupBy(F.col("dst").alias("id"), "salts")
-        .agg(F.expr("sum(share * chance) AS share"))
+        moves.join(shares.hint("shuffle_hash"), NODE)
+        .selectExpr("dst AS id", "dst_relay AS relay", "share * chance AS share")
+        .groupBy(NODE)
+        .agg(F.expr("sum(share) AS share"))
     )
 
 
 def _distance(before: DataFrame, after: DataFrame) -> float:
-    signed = after.select("id", "share").union(before.select("id", -F.col("share")))
-    changes = signed.groupBy("id").agg(F.abs(F.sum("share")).alias("change"))
+    signed = after.unionByName(before.withColumn("share", -F.col("share")))
+    changes = signed.groupBy(NODE).agg(F.abs(F.sum("share")).alias("change"))
     return changes.agg(F.sum("change")).first()[0]

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions.time import floor_to
 from windrow.operators.joins import broadcast_if_small
-from windrow.operators.ordered import OFFSET_BLOCK_BITS, arrival_order, offset_block, with_running
+from windrow.operators.ordered import arrival_order, has_crowded_block, with_running
 from windrow.operators.windows import WINDOW_START, Windows, aggregate_panes, with_windows
 
 POSITION = ["partition_no", "msg_offset"]
-# Only repeated rows can make a block of offsets hold this many.
-CROWDED_BLOCK_ROWS = 4 << OFFSET_BLOCK_BITS
 
 
 def with_clock(log: DataFrame, *, repeats: bool = True) -> DataFrame:
@@ -26,18 +24,13 @@ def with_clock(log: DataFrame, *, repeats: bool = True) -> DataFrame:
 
     ``repeats=False`` promises that no position occurs twice, which saves a pass over the log.
     """
-    if repeats and _has_crowded_block(log):
+    if repeats and has_crowded_block(log):
         clocks = with_clock(log.select(*POSITION, "ts").distinct(), repeats=False)
         return log.join(clocks.drop("ts"), POSITION).select(*log.columns, "clock_ms")
     order = arrival_order(["partition_no"])
     return with_running(log, order, maxima={"clock_ms": F.unix_millis("ts")})
 
 
-def _has_crowded_block(log: DataFrame) -> bool:
-    sizes = log.groupBy("partition_no", offset_block()).count()
-    return not sizes.where(F.col("count") > CROWDED_BLOCK_ROWS).isEmpty()
-
-
 def audit_lateness(log: DataFrame, *, repeats: bool = True) -> DataFrame:
     """Add ``delay_ms`` and a ``label`` of ``late`` or ``on time`` to every record."""
     delay = F.col("clock_ms") - F.unix_millis("ts")
@@ -101,7 +94,9 @@ def window_deadlines(windows: Windows) -> list[int]:
     return [end + windows.grace_ms for end in reversed(ends)]
 
 
-def with_first_open(log: DataFrame, windows: Windows, closers: DataFrame | None = None) -> DataFrame:
+def with_first_open(
+    log: DataFrame, windows: Windows, closers: DataFrame | None = None
+) -> DataFrame:
     """Add ``first_open_ms``: those of a record's windows that start earlier were closed to it.
 
     A stream passes the ``closers`` that take its earlier batches into account.
@@ -131,7 +126,7 @@ def count_verdicts(
     """Count the ``accepted`` and the ``dropped`` records of each key and window."""
     judged = with_first_open(log, windows, closers)
     if windows.overlap:
-        rows = aggregate_panes(judged, windows, [*keys, "first_open_ms"], {"records": F.count("*")})
+        rows = aggregate_panes(judged, windows, keys, {"records": F.count("*")}, ["first_open_ms"])
     else:
         rows = with_windows(judged, windows).withColumn("records", F.lit(1))
     records = F.col("records")

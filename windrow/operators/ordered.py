@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from windrow.session import materialize
 
 BLOCK = "_block"
+RANGE = "_range"
 OFFSET_BLOCK_BITS = 16
+CROWDED_BLOCK_ROWS = 4 << OFFSET_BLOCK_BITS
 # A key's records are ordered like this, even when they are spread over several partitions.
 ARRIVAL_ORDER = ("msg_offset", "partition_no")
 
@@ -32,9 +34,20 @@ class BlockedOrder:
         return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def offset_block(column: str = "msg_offset") -> Column:
+def offset_block() -> Column:
     """Number the runs of 65,536 consecutive offsets."""
-    return F.shiftright(column, OFFSET_BLOCK_BITS)
+    return F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
+
+
+def has_crowded_block(log: DataFrame) -> bool:
+    """Whether repeated rows make some block of offsets too large for one task."""
+    sizes = log.groupBy("partition_no", offset_block()).count()
+    return not sizes.where(F.col("count") > CROWDED_BLOCK_ROWS).isEmpty()
+
+
+def without_crowds(log: DataFrame) -> DataFrame:
+    """For work that repeated rows do not affect: drop them, but only if that is worth a shuffle."""
+    return log.distinct() if has_crowded_block(log) else log
 
 
 def arrival_order(keys: Sequence[str]) -> BlockedOrder:
@@ -77,12 +90,13 @@ def with_running(
 
     earlier = Window.partitionBy(*order.keys).orderBy(BLOCK)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(total(name).over(earlier).alias(name) for name, (total, _) in totals.items()))
+    carry = [total(name).over(earlier).alias(name) for name, (total, _) in totals.items()]
     carries = (
         rows.groupBy(block)
         .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-        .select(*block, carry.alias("_carry"), F.count("*").over(earlier).alias("_earlier"))
+        .withColumns({"_carry": F.struct(carry), "_earlier": F.count("*").over(earlier)})
         .where(F.col("_earlier") > 0)
+        .select(*block, "_carry")
     )
 
     def finish(name: str) -> Column:
@@ -99,13 +113,10 @@ def with_running(
     )
 
 
-def with_running_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, value: Column
-) -> DataFrame:
-    """Add a running sum along any sort order, with range partitions serving as the blocks."""
-    # The ranges come from a sample, so they are fixed before two branches of the plan rely on them.
-    ranged = materialize(
-        df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
-    blocked = BlockedOrder(keys, order, F.col("_range"))
-    return with_running(ranged, blocked, sums={name: value}).drop("_range")
+def in_ranges(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, BlockedOrder]:
+    """Cut any sort order into blocks of similar size. The rows get their number as ``RANGE``."""
+    # The ranges come from a sample, so they are fixed before two branches of a plan rely on them.
+    ranged = df.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id())
+    return materialize(ranged), BlockedOrder(keys, order, F.col(RANGE))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.operators.ordered import with_running_sum
+from windrow.operators.ordered import RANGE, in_ranges, with_running
 
 GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 SALTS = 256
@@ -33,14 +33,15 @@ def top_n_per_group(
 
 def rank_all(df: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number every row of each group from 1 in ``rank``. A large group is shared among tasks."""
-    return with_running_sum(df, group, order, "rank", F.lit(1))
+    return with_running(*in_ranges(df, group, order), sums={"rank": F.lit(1)}).drop(RANGE)
 
 
 def lower_medians(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """The exact ``median`` of each group: of n sorted values, the one at n / 2 rounded up."""
     tallies = df.where(F.col(column).isNotNull()).groupBy(*group, column).count()
+    tallies, ascending = in_ranges(tallies, group, [column])
     sizes = tallies.groupBy(*group).agg(F.sum("count").alias("size"))
-    reached = with_running_sum(tallies, group, [column], "reached", F.col("count"))
+    reached = with_running(tallies, ascending, sums={"reached": F.col("count")})
     half = F.shiftright(F.col("size") + 1, 1)
     return (
         reached.join(sizes, list(group))

@@ -69,11 +69,20 @@ def with_windows(df: DataFrame, windows: Windows) -> DataFrame:
 
 
 def aggregate_panes(
-    df: DataFrame, windows: Windows, keys: Sequence[str], aggregates: Mapping[str, Column]
+    df: DataFrame,
+    windows: Windows,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate per key and pane, then give each result once for every window of its pane."""
+    """Aggregate per key and pane, then give each result once for every window of its pane.
+
+    Grouping the result by window and ``keys`` needs no further shuffle.
+    """
     pane = floor_to(F.unix_millis("ts"), windows.pane_ms).alias("pane_ms")
-    panes = df.groupBy(pane, *keys).agg(*_named(aggregates))
+    panes = df.groupBy(pane, *keys, *also_by).agg(*_named(aggregates))
+    # Even the hottest key now has only its panes left, so they travel before they are multiplied.
+    panes = panes.repartition(*keys) if keys else panes
     return panes.withColumn(WINDOW_START, windows.starts(F.col("pane_ms"))).drop("pane_ms")
 
 

@@ -13,7 +13,7 @@ from windrow.operators.lateness import POSITION
 from windrow.operators.windows import hopping_windows, tumbling_windows
 from windrow.plans.workspace import Workspace
 from windrow.sources.page_view_records import FIELDS, read_page_view_topic
-from windrow.sources.tables import read_table, split_evenly
+from windrow.sources.tables import read_table, split_evenly, use_all_cores
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def anonymized_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article views of each hour, industry and page."""
-    return articles.page_view_stats(_views(spark, data_dir))
+    return articles.page_view_stats(articles.count_views(_views(spark, data_dir)))
 
 
 def rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,9 @@ def top_articles_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_articles_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines from the whole chain: views to a topic, rankings to a topic, and back."""
     work = Workspace(spark, "top_articles_round_trip")
+    views = use_all_cores(_views(spark, data_dir))
     topics = work.topic("page_views"), work.topic("rankings")
-    return publish_rank_and_report(_views(spark, data_dir), *topics, work.quarantine())
+    return publish_rank_and_report(views, *topics, work.quarantine())
 
 
 def industry_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

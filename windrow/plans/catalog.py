@@ -11,13 +11,14 @@ from windrow.plans import (
     changelogs,
     estimates,
     lateness,
+    steps,
     texts,
     ticks,
     topics,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
-MODULES = (articles, article_streams, changelogs, topics, ticks, lateness, texts, estimates)
+MODULES = (articles, article_streams, changelogs, topics, ticks, lateness, texts, estimates, steps)
 
 
 def named_queries() -> dict[str, Query]:

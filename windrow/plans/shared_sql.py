@@ -21,6 +21,7 @@ HOUR_MS = floor_to(TS_MS, 3_600_000)
 DAY_MS = floor_to(TS_MS, 86_400_000)
 MINUTE_MS = floor_to(TS_MS, 60_000)
 TEN_SECONDS_MS = floor_to(TS_MS, 10_000)
+SECOND = f"(({TS_MS} - {MINUTE_MS}) // 1000)"
 CLOCK_MS = f"max({TS_MS}) OVER (PARTITION BY partition_no ORDER BY msg_offset)"
 NEWEST_FIRST = "ORDER BY msg_offset DESC, partition_no DESC"
 

@@ -14,7 +14,8 @@ _FILES = r"""files AS (
 
 COUNT_WORDS = f"SELECT doc_id, len({_words('text')}) AS words FROM documents"
 
-COUNT_WORDS_CUSTOM = "SELECT doc_id, len(regexp_extract_all(text, '[^,;]+')) AS words FROM documents"
+COUNT_WORDS_CUSTOM = """
+SELECT doc_id, len(regexp_extract_all(text, '[^,;]+')) AS words FROM documents"""
 
 COUNT_UNIQUE_WORDS = f"SELECT doc_id, {_UNIQUE_WORDS} FROM documents"
 

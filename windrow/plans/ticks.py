@@ -63,7 +63,8 @@ def tick_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_symbols_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active symbols of every hopping window."""
-    return ticks.top_symbols(_ticks(spark, data_dir)).select(WINDOW_START, "rank", "symbol", "ticks")
+    ranked = ticks.top_symbols(_ticks(spark, data_dir))
+    return ranked.select(WINDOW_START, "rank", "symbol", "ticks")
 
 
 def tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,9 @@ def tick_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def resume_ticks_stream(spark: SparkSession, data_dir: str, group: str = "tick_counter") -> DataFrame:
+def resume_ticks_stream(
+    spark: SparkSession, data_dir: str, group: str = "tick_counter"
+) -> DataFrame:
     """The ticks that a consumer group reads when it restarts from its stored offsets."""
     work = Workspace(spark, "resume_ticks_stream")
     offsets, sink = live.offsets_table(spark, work.path("offsets")), work.table("ticks", TICKS)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.binary import decode_text, header_value
+from windrow.functions.binary import header_value
 from windrow.jobs import articles, consumers
 from windrow.operators.lateness import POSITION
 from windrow.plans.workspace import Workspace
@@ -16,7 +16,7 @@ from windrow.sources.quarantine import is_ok
 from windrow.sources.ranking_records import RANKING_KEY, decode_rankings, encode_rankings
 from windrow.sources.records import as_hex, as_text, source_columns
 from windrow.sources.schemas import TOPIC_TABLES
-from windrow.sources.tables import read_table
+from windrow.sources.tables import read_table, use_all_cores
 from windrow.sources.tick_records import decode_ticks, publish_ticks
 
 
@@ -27,8 +27,8 @@ def _ts_ms() -> Column:
 def write_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored page views as they were published: framed Avro with null keys."""
     topic = Workspace(spark, "write_page_views").topic("page_views")
-    publish_page_views(read_table(spark, data_dir, "page_views"), topic)
-    return topic.read().select(*source_columns(*POSITION), *as_hex())
+    publish_page_views(use_all_cores(read_table(spark, data_dir, "page_views")), topic)
+    return topic.read().select(*POSITION, *as_hex())
 
 
 def write_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def write_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting events as they were published: keyed by second, with a text payload."""
-    work, events = Workspace(spark, "write_timed_events"), read_table(spark, data_dir, "timed_events")
-    topic = work.topic("timed_events")
+    work = Workspace(spark, "write_timed_events")
+    events, topic = read_table(spark, data_dir, "timed_events"), work.topic("timed_events")
     publish_timed_events(events, topic, work.table("incomplete", events.schema))
     written = topics.with_event_time(topic.read())
     return written.select(*source_columns("event_id"), "event_ms", *as_text())

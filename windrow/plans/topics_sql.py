@@ -3,7 +3,7 @@
 from windrow.plans.shared_sql import (
     DECODED_TICKS,
     DECODED_VIEWS,
-    MINUTE_MS,
+    SECOND,
     TEN_SECONDS_MS,
     TS_MS,
     articles,
@@ -12,8 +12,6 @@ from windrow.plans.shared_sql import (
     signed_long,
 )
 
-_SECOND = f"(({TS_MS} - {MINUTE_MS}) // 1000)"
-
 
 def _avro_string(column: str) -> str:
     return f"""array_to_string(list_transform(
@@ -34,7 +32,7 @@ SELECT partition_no, msg_offset, hex(encode(symbol)) AS key_hex,
 FROM ticks"""
 
 WRITE_TIMED_EVENTS = f"""
-SELECT event_id, {TS_MS} AS event_ms, {_SECOND}::VARCHAR AS key_text,
+SELECT event_id, {TS_MS} AS event_ms, {SECOND}::VARCHAR AS key_text,
        {TEN_SECONDS_MS} || ',' || key_text || ',' || info AS value_text
 FROM timed_events WHERE ts IS NOT NULL AND info IS NOT NULL"""
 
@@ -70,21 +68,24 @@ FROM decoded_ticks"""
 
 READ_TIMED_EVENTS = f"""
 WITH matched AS (
-    SELECT *, regexp_extract(try(decode(msg_value)), '(?s)^(-?[0-9]{{1,18}}),(-?[0-9]{{1,18}}),(.*)',
+    SELECT *, regexp_extract(try(decode(msg_value)),
+                             '(?s)^(-?[0-9]{{1,18}}),(-?[0-9]{{1,18}}),(.*)',
                              ['bucket', 'second', 'info']) AS fields
     FROM timed_event_topic)
 SELECT partition_no, msg_offset, try_cast(fields.bucket AS BIGINT) AS bucket_ms,
        try_cast(fields.second AS BIGINT) AS second_id,
        if(bucket_ms IS NULL, NULL, fields.info) AS info,
        CASE WHEN msg_value IS NULL THEN 'null_value' WHEN bucket_ms IS NULL THEN 'malformed'
-            WHEN bucket_ms = {TEN_SECONDS_MS} AND second_id = {_SECOND}
-                AND msg_key = encode({_SECOND}::VARCHAR) THEN 'ok'
+            WHEN bucket_ms = {TEN_SECONDS_MS} AND second_id = {SECOND}
+                AND msg_key = encode({SECOND}::VARCHAR) THEN 'ok'
             ELSE 'mismatch' END AS status
 FROM matched"""
 
 WITH_EVENT_TIME = f"""
 WITH stamped AS (
-    SELECT *, hex(list_filter(headers, lambda h: h.header_key = 'event_time')[-1].header_value) AS stamp
+    SELECT *,
+           hex(list_filter(headers, lambda h: h.header_key = 'event_time')[-1].header_value)
+               AS stamp
     FROM tick_topic)
 SELECT partition_no, msg_offset,
        if(length(stamp) = 16, {signed_long("stamp")}, {TS_MS}) AS event_ms,

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs several plans; these let the next batch reuse the code compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

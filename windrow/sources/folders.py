@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -14,8 +16,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The path with its special characters escaped, for libraries other than Spark."""
-        return self._root.toUri().toASCIIString()
+        """The path as Arrow's file systems take it."""
+        return self._root.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def child(self, name: str) -> str:
         """The full path of an entry."""
@@ -25,20 +27,22 @@ class Folder:
         """Whether the path turns out to be a single file."""
         return self._fs.isFile(self._root)
 
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        self._fs.mkdirs(self._root)
+    def create(self, subfolder: str = "") -> None:
+        """Make the folder, and a subfolder if one is named, where they are missing."""
+        self._fs.mkdirs(self._to_path(self.child(subfolder)))
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern, sorted."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted."""
-        if not self._fs.exists(self._root):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+    def last(self, pattern: str = "*") -> str | None:
+        """The last of ``names``, without fetching all the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        exists = self._fs.exists(self._root)
-        return self._fs.getContentSummary(self._root).getLength() if exists else 0
+    def size(self, name: str) -> int:
+        """The bytes of all files in and below an entry."""
+        return self._fs.getContentSummary(self._to_path(self.child(name))).getLength()
 
     def move_in(self, source: str, name: str) -> None:
         """Make ``source`` appear under ``name`` in one step."""
@@ -49,3 +53,6 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only what they wrote themselves in this run."""
         self._fs.delete(self._to_path(self.child(name)), True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._to_path(self.child(pattern))) or []

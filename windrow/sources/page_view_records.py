@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from windrow.functions import avro
 from windrow.functions.binary import decode_int
 from windrow.sources.quarantine import NULL_VALUE, OK
-from windrow.sources.records import source_headers
 from windrow.sources.schemas import PAGE_VIEWS
 from windrow.sources.tables import conform, read_table
 from windrow.sources.topics import Topic
@@ -88,13 +87,8 @@ def encode_page_views(views: DataFrame, schema_id: int = OWN_SCHEMA_ID) -> DataF
     ]
     frame = F.lit(MAGIC + schema_id.to_bytes(ID_BYTES, "big", signed=True))
     value = F.concat(frame, *required, avro.encode_optional_string(F.col("flags")))
-    return conform(views, PAGE_VIEWS).select(
-        "partition_no",
-        "msg_offset",
-        "ts",
-        value.alias("msg_value"),
-        F.array(*source_headers("partition_no", "msg_offset")).alias("headers"),
-    )
+    checked = conform(views, PAGE_VIEWS)
+    return checked.select("partition_no", "msg_offset", "ts", value.alias("msg_value"))
 
 
 def publish_page_views(views: DataFrame, topic: Topic, schema_id: int = OWN_SCHEMA_ID) -> None:

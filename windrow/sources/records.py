@@ -29,7 +29,7 @@ def as_text() -> list[Column]:
 
 
 def source_headers(*columns: str) -> list[Column]:
-    """Headers that trace a record back to its source row, through that row's integer ``columns``."""
+    """Headers that trace a record back to its source row, by that row's integer ``columns``."""
     return [header(f"source_{name}", encode_long(name)) for name in columns]
 
 

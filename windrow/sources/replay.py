@@ -47,7 +47,7 @@ class Replay:
         waiting = Folder(self._copy.spark, self._home.child("waiting"))
         try:
             self._numbered.write.partitionBy("number").parquet(waiting.path)
-            names = [name for name in waiting.names() if name.startswith("number=")]
+            names = waiting.names("number=*")
             for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
                 self._copy.adopt(waiting.child(name))
                 start_job().awaitTermination()

@@ -5,6 +5,7 @@ tag, such as the name of a micro-batch; a second write with the same tag adds no
 overwritten in place. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -20,7 +21,8 @@ from windrow.sources.tables import conform
 
 COMMIT = "commit"
 NUMBER_DIGITS = 12
-SNAPSHOT = "snapshot"
+# A tag that starts like this replaces the commits from that number on.
+REPLACES = re.compile(r"^since(\d+)-")
 # Below this size, reading a whole table is quicker than working out which part of it is needed.
 LARGE_TABLE_BYTES = 64 << 20
 MAX_LISTED_VALUES = 1000
@@ -35,6 +37,11 @@ def commit_tag(commit: str) -> str:
     return commit.partition("-")[2]
 
 
+def _first_replaced(commit: str) -> int:
+    replaces = REPLACES.match(commit_tag(commit))
+    return int(replaces[1]) if replaces else _number(commit)
+
+
 class AppendTable:
     """A table that only grows. ``spark.read.parquet(path)`` reads it too."""
 
@@ -48,11 +55,15 @@ class AppendTable:
 
     def commits(self) -> list[str]:
         """The names of the commits, oldest first."""
-        return [name for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
+        return self.folder.names(f"{COMMIT}=*")
+
+    def last_commit(self) -> str | None:
+        """The newest commit, if there is one."""
+        return self.folder.last(f"{COMMIT}=*")
 
     def find(self, tag: str | None) -> str | None:
         """The commit that carries ``tag``, if there is one."""
-        return next((commit for commit in self.commits() if commit_tag(commit) == tag), None)
+        return tag and self.folder.last(f"{COMMIT}={'?' * NUMBER_DIGITS}-{tag}")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> str:
         """Add ``rows``, unless a commit with this ``tag`` exists. Return the commit's name."""
@@ -66,14 +77,15 @@ class AppendTable:
 
     def adopt(self, staged: str, tag: str | None = None) -> str:
         """Turn a folder of files into the next commit."""
-        number = max(map(_number, self.commits()), default=0) + 1
+        last = self.last_commit()
+        number = _number(last) + 1 if last else 1
         commit = f"{COMMIT}={number:0{NUMBER_DIGITS}d}-{tag or uuid.uuid4().hex}"
         self.folder.move_in(staged, commit)
         return commit
 
     def read(self, commit: str | None = None) -> DataFrame:
         """The rows of one commit, or of the whole table."""
-        if commit is None and not self.folder.names():
+        if not (commit or self.folder.is_file() or self.folder.last()):
             return self.spark.createDataFrame([], self.schema).limit(0)
         path = self.folder.child(commit) if commit else self.folder.path
         return self.spark.read.load(path, self._format, self.schema, recursiveFileLookup=True)
@@ -103,8 +115,8 @@ class KeyedTable:
     """A table with one row per key, in place of ``MERGE INTO``, which plain Parquet lacks.
 
     An upsert writes only the changed rows, and reading takes the newest row of each key. A row
-    for which ``deleted`` holds removes its key. After ``compact_after`` upserts the current rows
-    are written out as a snapshot, sorted by key, so that filters on the first key skip most files.
+    for which ``deleted`` holds removes its key. Beyond ``max_commits``, the small commits are
+    merged into one, sorted by key, so that filters on the first key skip most files.
     """
 
     def __init__(
@@ -115,22 +127,22 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         deleted: Column | None = None,
-        compact_after: int = 12,
+        max_commits: int = 12,
     ):
         self._log = AppendTable(spark, path, schema)
         self.keys = list(keys)
         self._values = [name for name in self._log.schema.names if name not in keys]
         self._deleted = deleted
         self._retained: Column | None = None
-        self._compact_after = compact_after
+        self._max_commits = max_commits
         self._own_commits: list[str] = []
 
     def tags(self) -> list[str]:
         """The tags of the recent writes, oldest first."""
-        return [commit_tag(commit).removeprefix(f"{SNAPSHOT}-") for commit in self._log.commits()]
+        return [REPLACES.sub("", commit_tag(commit)) for commit in self._log.commits()]
 
     def retain(self, condition: Column) -> None:
-        """Let go of the keys that fail ``condition``. The next snapshot leaves them out."""
+        """Let go of the keys that fail ``condition``. They are neither read nor merged again."""
         self._retained = condition
 
     def read(self, needed: DataFrame | None = None) -> DataFrame:
@@ -138,11 +150,7 @@ class KeyedTable:
 
         ``needed`` holds leading key columns. Rows that match none of its rows may be left out.
         """
-        rows = self._versions(needed)
-        if len(self._current_commits()) > 1:
-            newest = (F.max_by(name, "commit_no").alias(name) for name in self._values)
-            rows = rows.groupBy(self.keys).agg(*newest)
-        rows = rows.select(self._log.schema.names)
+        rows = self._newest(self._current_commits(), needed)
         return rows if self._deleted is None else rows.where(~self._deleted)
 
     @contextmanager
@@ -153,13 +161,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Insert, replace or delete by key. Return the rows that are stored under ``tag``."""
-        if len(self._current_commits()) > self._compact_after and not self._log.find(tag):
-            self.replace(self.read().orderBy(self.keys))
+        if len(self._current_commits()) > self._max_commits and not self._log.find(tag):
+            self._merge_small_commits()
         return self._commit(rows, tag)
 
     def add(self, amounts: DataFrame, tag: str) -> DataFrame:
-        """Add one row of ``amounts`` per key to the stored values. Return new and changed totals."""
-        if not self._log.commits():
+        """Add ``amounts``, one row per key, to the stored values. Return the changed totals."""
+        if not self._log.last_commit():
             return self.upsert(amounts, tag)
         not_stored = F.col("commit_no").isNull()
         parts, totals, changed = [F.max("commit_no").alias("commit_no")], {}, not_stored
@@ -171,21 +179,14 @@ class KeyedTable:
             totals[name] = total.cast(self._log.schema[name].dataType)
             changed |= F.col(added) != 0
         with self._computed_once(amounts):
-            both = self._versions(amounts).unionByName(amounts, allowMissingColumns=True)
+            stored = self._versions(self._current_commits(), amounts)
+            both = stored.unionByName(amounts, allowMissingColumns=True)
             merged = both.groupBy(self.keys).agg(*parts)
             return self.upsert(merged.where(changed).withColumns(totals), tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        replaced = self._current_commits()
-        stored = self._commit(rows, f"{SNAPSHOT}-{tag or uuid.uuid4().hex}")
-        # The content just replaced stays for readers that are under way. Of what lies behind it,
-        # only the commits made in this run are removed.
-        in_use = replaced + self._current_commits()
-        for commit in [commit for commit in self._own_commits if commit not in in_use]:
-            self._log.folder.remove(commit)
-            self._own_commits.remove(commit)
-        return stored
+        return self._replace_since(0, rows, tag)
 
     def superseded_paths(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention policy to clear."""
@@ -199,19 +200,50 @@ class KeyedTable:
             self._own_commits.append(commit)
         return self._log.read(commit)
 
+    def _replace_since(self, number: int, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        replaced = self._current_commits()
+        stored = self._commit(rows, f"since{number}-{tag or uuid.uuid4().hex}")
+        # What was just replaced stays for readers that are under way. Of what lies behind it,
+        # only the commits made in this run are removed.
+        in_use = replaced + self._current_commits()
+        for commit in [commit for commit in self._own_commits if commit not in in_use]:
+            self._log.folder.remove(commit)
+            self._own_commits.remove(commit)
+        return stored
+
+    def _merge_small_commits(self) -> None:
+        """Leave a large commit alone until half as much has come after it."""
+        commits = self._current_commits()
+        sizes = [self._log.folder.size(commit) for commit in commits]
+        first = len(commits) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        # Deletions can be forgotten only when no older commit remains.
+        rows = self._newest(commits[first:]) if first else self.read()
+        self._replace_since(_first_replaced(commits[first]), rows.orderBy(self.keys))
+
     def _current_commits(self) -> list[str]:
-        commits = self._log.commits()
-        snapshots = [i for i, name in enumerate(commits) if commit_tag(name).startswith(SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+        current = []
+        for commit in reversed(self._log.commits()):
+            if not current or _number(commit) < _first_replaced(current[0]):
+                current.insert(0, commit)
+        return current
 
     def _is_large(self) -> bool:
-        return self._log.folder.size() > LARGE_TABLE_BYTES
+        return sum(map(self._log.folder.size, self._current_commits())) > LARGE_TABLE_BYTES
 
     def _computed_once(self, needed: DataFrame) -> AbstractContextManager:
         return cached(needed) if self._is_large() else nullcontext()
 
-    def _versions(self, needed: DataFrame | None) -> DataFrame:
-        rows = self._log.read_numbered(self._current_commits())
+    def _newest(self, commits: Sequence[str], needed: DataFrame | None = None) -> DataFrame:
+        rows = self._versions(commits, needed)
+        if len(commits) > 1:
+            newest = (F.max_by(name, "commit_no").alias(name) for name in self._values)
+            rows = rows.groupBy(self.keys).agg(*newest)
+        return rows.select(self._log.schema.names)
+
+    def _versions(self, commits: Sequence[str], needed: DataFrame | None) -> DataFrame:
+        rows = self._log.read_numbered(commits)
         if self._retained is not None:
             rows = rows.where(self._retained)
         if needed is None or not self._is_large():

@@ -8,6 +8,14 @@ from pyspark.sql.types import StructType
 
 from windrow.sources.schemas import TABLES
 
+# Types that are taken in place of the declared ones. A time without a zone is read as UTC.
+CONVERSIONS = {
+    ("int", "bigint"): "CAST({} AS BIGINT)",
+    ("timestamp_ntz", "timestamp"): (
+        "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {}))"
+    ),
+}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column, or holds it with another type."""
@@ -15,15 +23,17 @@ class SchemaMismatch(ValueError):
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` from ``df``, or say all that is wrong with them."""
-    actual = {field.name: field.dataType.simpleString() for field in df.schema}
-    problems = [
-        f"{field.name} must be {expected} but is {actual.get(field.name, 'missing')}"
-        for field in schema
-        if actual.get(field.name) != (expected := field.dataType.simpleString())
-    ]
+    found, selected, problems = dict(df.dtypes), [], []
+    for field in schema:
+        actual, declared = found.get(field.name, "missing"), field.dataType.simpleString()
+        conversion = "{}" if actual == declared else CONVERSIONS.get((actual, declared))
+        if conversion is None:
+            problems.append(f"{field.name} must be {declared} but is {actual}")
+        else:
+            selected.append(f"{conversion} AS `{field.name}`".format(f"`{field.name}`"))
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df if df.columns == schema.names else df.select(schema.names)
+    return df.selectExpr(*selected)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,6 +6,7 @@ tasks through Arrow's file systems. They are closures, which executors can run w
 
 import uuid
 from collections.abc import Iterator
+from operator import attrgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -86,17 +87,20 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
 
-        def entries(path: str) -> list[fs.FileInfo]:
-            found = system.get_file_info(fs.FileSelector(path))
-            return [entry for entry in found if not entry.base_name.startswith((".", "_"))]
-
-        top_level = sorted(entries(root), key=lambda entry: entry.path)
-        pending = [top_level[task::tasks] for batch in batches for task in batch["id"].to_pylist()]
-        while pending:
-            listing = pending.pop()
-            listing = entries(listing) if isinstance(listing, str) else listing
-            pending += [entry.path for entry in listing if entry.type == fs.FileType.Directory]
-            empty = [entry.path for entry in listing if entry.size == 0]
-            yield pa.record_batch({"path": pa.array(empty, pa.string())})
+        def visible(path: str) -> list[fs.FileInfo]:
+            entries = sorted(system.get_file_info(fs.FileSelector(path)), key=attrgetter("path"))
+            return [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
+
+        def empty_among(entries: list[fs.FileInfo]) -> Iterator[str]:
+            for entry in entries:
+                if entry.type == fs.FileType.Directory:
+                    yield from empty_among(visible(entry.path))
+                elif entry.size == 0:
+                    yield entry.path
+
+        for batch in batches:
+            for task in batch["id"].to_pylist():
+                paths = empty_among(visible(root)[task::tasks])
+                yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
     return spark.range(tasks, numPartitions=tasks).mapInArrow(find, "path string")

@@ -43,11 +43,11 @@ class Topic(Protocol):
     def publish(
         self, records: DataFrame, tag: str | None = None, order: Sequence[str] = ()
     ) -> None:
-        """Append ``records``, each partition sorted by ``order``. ``tag`` names a retryable write."""
+        """Append ``records``, each partition sorted by ``order``. A retry repeats the ``tag``."""
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
-    """Add ``event_ms``, and its ``origin``: the ``header`` of a relayed record, or the ``record``."""
+    """Add ``event_ms`` and its ``origin``: a relayed record's ``header``, else the ``record``."""
     relayed_ms = F.col("event_ms")
     return records.withColumn("event_ms", decode_long(header_value(EVENT_TIME_HEADER))).withColumns(
         {
@@ -103,15 +103,10 @@ class FolderTopic:
 
     def stream(self, state_dir: str, start: Start = "earliest") -> DataFrame:
         pinned = AppendTable(self.spark, f"{state_dir}/start_positions", POSITIONS)
-        if isinstance(start, DataFrame):
-            pinned.append(start, "start")
-        elif start == "latest":
-            ends = partition_bounds(self.read()).withColumnRenamed("end_offset", "next_offset")
-            pinned.append(ends, "start")
-        elif start != "earliest":
-            raise ValueError(f"a stream starts at 'earliest' or 'latest', not at {start!r}")
+        if not (pinned.last_commit() or pinned.folder.last("earliest")):
+            self._pin(pinned, start)
         records = self.table.stream()
-        if not pinned.commits():
+        if not pinned.last_commit():
             return records
         unread = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
         return records.join(pinned.read(), "partition_no", "left").where(unread).select(TOPIC.names)
@@ -134,11 +129,23 @@ class FolderTopic:
         placed = {"msg_offset": position + self._end_offset(), "topic": F.lit(self.name)}
         self.table.append(rows.withColumns(placed), tag)
 
+    def _pin(self, pinned: AppendTable, start: Start) -> None:
+        """Record where a job first started, which then holds for all its restarts."""
+        if isinstance(start, DataFrame):
+            pinned.append(start)
+        elif start == "latest":
+            ends = partition_bounds(self.read())
+            pinned.append(ends.withColumnRenamed("end_offset", "next_offset"))
+        elif start == "earliest":
+            pinned.folder.create(start)
+        else:
+            raise ValueError(f"a stream starts at 'earliest' or 'latest', not at {start!r}")
+
     def _end_offset(self) -> int:
         """An offset past every record. Each commit lies past those before it."""
-        if not self.table.folder.names():
+        if not self.table.folder.last():
             return 0
-        for commit in [*self.table.commits()[-1:], None]:
+        for commit in (self.table.last_commit(), None):
             last = self.table.read(commit).agg(F.max("msg_offset")).first()[0]
             if last is not None:
                 return last + 1

@@ -124,7 +124,7 @@ def start_closed_rankings(
     windows: Windows = HOURLY,
     depth: int = DEPTH,
 ) -> StreamingQuery:
-    """Publish each list once, when all ``partitions`` that carry articles have closed its window."""
+    """Publish each list once, when all ``partitions`` with articles have closed its window."""
     counts = _page_counts(views.sparkSession, run, windows, partitions)
 
     def publish(articles: DataFrame, tag: str) -> None:
@@ -156,7 +156,17 @@ def start_watermarked_rankings(
         .select(F.unix_millis("window.start").alias(WINDOW_START), "industry", "page", "views")
     )
     rankings = RankingPublisher(run, sink, depth)
-    return to_changelog(counts, "watermarked_rankings", run, rankings.raise_counts)
+    job = None
+
+    def rank(risen: DataFrame, tag: str) -> None:
+        # Spark has let go of the counts behind the last batch's watermark, so their lists can go.
+        if job and job.lastProgress:
+            watermark = F.lit(job.lastProgress.eventTime["watermark"]).cast("timestamp")
+            rankings.table.retain(F.col(WINDOW_START) > F.unix_millis(watermark) - windows.size_ms)
+        rankings.raise_counts(risen, tag)
+
+    job = to_changelog(counts, "watermarked_rankings", run, rank)
+    return job
 
 
 def start_page_view_archive(

@@ -1,4 +1,4 @@
-"""Streaming jobs that judge the records of any topic by their arrival order."""
+"""Streaming jobs that find the late records of any topic from their arrival order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windrow.functions.time import floor_to
 from windrow.operators.lateness import POSITION, audit_lateness, count_verdicts, with_first_open
 from windrow.operators.windows import WINDOW_START, Windows, tumbling_windows
+from windrow.session import cached
 from windrow.sources.event_records import BUCKET
 from windrow.sources.records import encode_json_changes
 from windrow.sources.stored import AppendTable, KeyedTable
@@ -16,6 +17,7 @@ from windrow.streaming.state import BEFORE_ALL, PartitionClocks, clock_records
 
 EVENT_WINDOWS = tumbling_windows(BUCKET)
 EVENT_COUNTS = "window_start_ms bigint, accepted bigint, dropped bigint"
+CLOCKS = "partition_no bigint, final_clock timestamp"
 AUDITED = "partition_no bigint, msg_offset bigint, delay_ms bigint, label string"
 
 
@@ -32,9 +34,10 @@ def start_event_counts(
     too_late = floor_to(F.unix_millis("ts"), windows.hop_ms) < F.col("first_open_ms")
 
     def count(records: DataFrame, tag: str) -> None:
-        closers = clocks.advance(records, tag)
-        dropped.append(with_first_open(records, windows, closers).where(too_late), tag)
-        changed = counts.add(count_verdicts(records, windows, [], closers), tag)
+        with cached(records):
+            closers = clocks.advance(records, tag)
+            dropped.append(with_first_open(records, windows, closers).where(too_late), tag)
+            changed = counts.add(count_verdicts(records, windows, [], closers), tag)
         sink.publish(encode_json_changes(changed, [WINDOW_START]), tag)
 
     return start_batches(source.stream(run.state_dir), "event_counts", run, count)
@@ -42,16 +45,15 @@ def start_event_counts(
 
 def start_lateness_audit(source: Topic, sink: AppendTable, run: Run) -> StreamingQuery:
     """Append every record's position, ``delay_ms`` and ``label`` to ``sink``, exactly once."""
-    clocks = KeyedTable(
-        source.spark, run.path("clocks"), "partition_no bigint, final_clock timestamp", POSITION[:1]
-    )
+    clocks = KeyedTable(source.spark, run.path("clocks"), CLOCKS, ["partition_no"])
 
     def audit(records: DataFrame, tag: str) -> None:
-        history = records.union(clock_records(clocks.read()))
-        audited = audit_lateness(history, repeats=False)
-        sink.append(audited.where(F.col("msg_offset") > BEFORE_ALL), tag)
-        # The clocks move last, so a retry that still has to write its labels finds the old ones.
-        clocks.replace(history.groupBy("partition_no").agg(F.max("ts").alias("final_clock")), tag)
+        with cached(records.union(clock_records(clocks.read()))) as history:
+            audited = audit_lateness(history, repeats=False)
+            sink.append(audited.where(F.col("msg_offset") > BEFORE_ALL), tag)
+            # The clocks move last, so a retry that still has labels to write finds the old ones.
+            latest = F.max("ts").alias("final_clock")
+            clocks.replace(history.groupBy("partition_no").agg(latest), tag)
 
     records = source.stream(run.state_dir).select(*POSITION, "ts")
     return start_batches(records, "lateness_audit", run, audit)

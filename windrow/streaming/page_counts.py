@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow.jobs.articles import DEPTH, GROUP
-from windrow.jobs.page_counts import count_changes
+from windrow.jobs.page_counts import PAGE_COUNTS, count_changes
 from windrow.sources.records import encode_json_changes
 from windrow.sources.stored import KeyedTable
 from windrow.sources.topics import Topic
@@ -16,11 +16,6 @@ from windrow.streaming.state import LatestValues
 INDUSTRY_TOTALS = "window_start_ms bigint, industry string, pages bigint, views decimal(38,0)"
 
 
-def _latest_counts(changes: DataFrame, run: Run) -> LatestValues:
-    keys = ["window_start_ms bigint", "industry string", "page string"]
-    return LatestValues(changes.sparkSession, run, keys, "views bigint")
-
-
 def start_rankings_from_changes(
     changes: DataFrame, sink: Topic, run: Run, *, depth: int = DEPTH
 ) -> StreamingQuery:
@@ -28,7 +23,7 @@ def start_rankings_from_changes(
 
     When a listed page falls, any other may move up, so the groups in a batch are ranked anew.
     """
-    counts = _latest_counts(changes, run)
+    counts = LatestValues(changes.sparkSession, run, PAGE_COUNTS)
     rankings = RankingPublisher(run, sink, depth)
 
     def rank(batch: DataFrame, tag: str) -> None:
@@ -43,7 +38,7 @@ def start_industry_totals(changes: DataFrame, sink: Topic, run: Run) -> Streamin
 
     Each new count goes into the total as the one it replaces comes out.
     """
-    counts = _latest_counts(changes, run)
+    counts = LatestValues(changes.sparkSession, run, PAGE_COUNTS)
     totals = KeyedTable(changes.sparkSession, run.path("totals"), INDUSTRY_TOTALS, GROUP)
     new, old = (F.zeroifnull(name).cast("decimal(28,0)") for name in ("views", "old_views"))
     differences = [

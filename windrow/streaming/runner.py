@@ -25,14 +25,16 @@ class Run:
     """How to run a job. Starting it again with the same ``state_dir`` resumes it.
 
     ``commit_interval`` replaces the job's own default. With ``until_caught_up`` the job stops once
-    it has read what was there at its start. With ``fail_on_corrupt`` it stops at a record that it
-    cannot decode, instead of putting it into ``<state_dir>/quarantine``.
+    it has read what was there at its start. Records that it cannot decode stop it if
+    ``fail_on_corrupt`` is set. Otherwise they go to ``quarantine_dir``, which lies beside the state
+    by default and not in it, because raw bytes may name a reader.
     """
 
     state_dir: str
     commit_interval: timedelta | None = None
     until_caught_up: bool = False
     fail_on_corrupt: bool = False
+    quarantine_dir: str | None = None
 
     def path(self, name: str) -> str:
         """The place for one part of the job's state."""
@@ -40,7 +42,8 @@ class Run:
 
     def quarantine(self, spark: SparkSession) -> Quarantine:
         """Where the job's corrupt records go."""
-        return Quarantine(spark, self.path("quarantine"), self.fail_on_corrupt)
+        folder = self.quarantine_dir or f"{self.state_dir.rstrip('/')}-quarantine"
+        return Quarantine(spark, folder, self.fail_on_corrupt)
 
     def trigger(self, default: timedelta) -> dict[str, str | bool]:
         """The arguments for ``DataStreamWriter.trigger``."""
@@ -80,9 +83,10 @@ def to_changelog(aggregate: DataFrame, name: str, run: Run, handle: BatchHandler
 
 def _identity(spark: SparkSession, run: Run) -> str:
     """A name that lasts as long as the state, so that a sink tells a fresh start from a retry."""
-    names = Folder(spark, run.path("identity")).names() or [uuid.uuid4().hex[:16]]
-    Folder(spark, run.path(f"identity/{names[0]}")).create()
-    return names[0]
+    folder = Folder(spark, run.path("identity"))
+    if folder.last() is None:
+        folder.create(uuid.uuid4().hex[:16])
+    return folder.last()
 
 
 @contextmanager

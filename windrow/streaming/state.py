@@ -1,19 +1,21 @@
 """State that Spark's own streaming operators cannot keep.
 
 A watermark is one clock for all partitions and moves only between micro-batches, so it cannot give
-verdicts that are the same for every choice of batches. These classes judge each batch with the
-batch operators instead, and carry what the next batch needs in keyed tables.
+verdicts that are the same for every choice of batches. These classes run the batch operators on
+each batch instead, and carry what the next batch needs in keyed tables.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windrow.operators.changelog import latest_per_key
 from windrow.operators.lateness import POSITION, closing_offsets, count_verdicts, window_deadlines
 from windrow.operators.ordered import ARRIVAL_ORDER
 from windrow.operators.windows import WINDOW_START, Windows
+from windrow.sources.schemas import LONG, TEXT, columns
 from windrow.sources.stored import KeyedTable
 from windrow.streaming.runner import Run
 
@@ -46,7 +48,7 @@ class PartitionClocks:
         self._partitions = partitions or 1
 
     def advance(self, log: DataFrame, tag: str, open_from_ms: int = BEFORE_ALL) -> DataFrame:
-        """Move the clocks through one batch, and return the closing offsets that judge it."""
+        """Move the clocks through one batch, and return the closing offsets of its records."""
         history = log.select(*POSITION, "ts").union(clock_records(self._table.read()))
         closers = closing_offsets(history, self._windows.hop_ms, window_deadlines(self._windows))
         stamped = closers.withColumn("open_from_ms", F.lit(open_from_ms).cast("long"))
@@ -89,8 +91,8 @@ class WindowCounts:
         name: str,
         partitions: int | None = None,
     ):
-        columns = [f"{WINDOW_START} bigint", *(f"{key} string" for key in keys), f"{name} bigint"]
-        self.table = KeyedTable(spark, run.path("counts"), ", ".join(columns), [WINDOW_START, *keys])
+        schema = columns(**{WINDOW_START: LONG, **dict.fromkeys(keys, TEXT), name: LONG})
+        self.table = KeyedTable(spark, run.path("counts"), schema, [WINDOW_START, *keys])
         self.clocks = PartitionClocks(spark, run, windows, partitions)
         self.unreleased: Column = F.lit(True)
         self._windows, self._keys, self._name = windows, keys, name
@@ -110,17 +112,18 @@ class WindowCounts:
 
 
 class LatestValues:
-    """The last ``value`` of every key of a changelog, whatever order its batches come in.
+    """The last value of every key of a changelog, whatever order its batches come in.
 
-    ``keys`` and ``value`` are column definitions, such as ``"views bigint"``. A deleted key keeps
-    its row with a null value, so that an older record cannot bring it back.
+    ``schema`` lists the key columns and then the value. A deleted key keeps its row with a null
+    value, so that an older record cannot bring it back.
     """
 
-    def __init__(self, spark: SparkSession, run: Run, keys: Sequence[str], value: str):
-        self._keys = [key.split()[0] for key in keys]
-        self._value = value.split()[0]
-        columns = ", ".join([*keys, "msg_offset bigint, partition_no bigint", value, f"old_{value}"])
-        self.table = KeyedTable(spark, run.path("latest"), columns, self._keys)
+    def __init__(self, spark: SparkSession, run: Run, schema: str):
+        declared = StructType.fromDDL(schema)
+        *self._keys, self._value = declared.names
+        old_value = {f"old_{self._value}": declared[self._value].dataType}
+        stored = StructType([*declared, *columns(msg_offset=LONG, partition_no=LONG, **old_value)])
+        self.table = KeyedTable(spark, run.path("latest"), stored, self._keys)
 
     def update(self, log: DataFrame, tag: str) -> DataFrame:
         """Apply one batch. Return the keys that it moved on, each also with ``old_<value>``."""

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.time import DAY, MINUTE, SECOND, time_bucket
 from windrow.jobs.consumers import OFFSET_KEY, resume_positions
-from windrow.jobs.ticks import complete_ticks
+from windrow.jobs.ticks import TICK_WINDOWS, complete_ticks
 from windrow.operators.changelog import latest_per_key
 from windrow.operators.ordered import ARRIVAL_ORDER
-from windrow.operators.windows import WINDOW_START, Windows, hopping_windows
+from windrow.operators.windows import WINDOW_START, Windows, aggregate_windows, hopping_windows
 from windrow.sources.quarantine import is_corrupt
 from windrow.sources.schemas import COMMITTED_OFFSETS
 from windrow.sources.stored import AppendTable, KeyedTable
@@ -51,13 +51,25 @@ def start_tick_windows(
     return start_batches(decoded, "tick_windows", run, publish, interval=AT_ONCE)
 
 
+def start_count_changelog(
+    ticks: DataFrame, sink: Topic, run: Run, *, windows: Windows = TICK_WINDOWS
+) -> StreamingQuery:
+    """Publish every changed window count. No window ever closes, so ticks may come in any order."""
+
+    def publish(changed: DataFrame, tag: str) -> None:
+        sink.publish(encode_window_counts(changed), tag)
+
+    counts = aggregate_windows(complete_ticks(ticks), windows, ["symbol"], {"ticks": F.count("*")})
+    return to_changelog(counts, "count_changelog", run, publish)
+
+
 def latest_ticks_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table with the latest quote of each symbol."""
     return KeyedTable(spark, path, LATEST_TICKS, ["symbol"], deleted=F.col("tick_value").isNull())
 
 
 def start_latest_ticks(source: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
-    """Keep a ``latest_ticks_table`` current. A null value deletes; a corrupt record does nothing."""
+    """Keep a ``latest_ticks_table`` current. Null values delete; corrupt records are ignored."""
     ticks = decode_ticks(source.stream(run.state_dir)).where(~is_corrupt())
     latest = latest_per_key(ticks, ["symbol"], ["tick_value", "ts"])
     return to_changelog(latest, "latest_ticks", run, table.upsert)
