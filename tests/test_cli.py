@@ -84,3 +84,9 @@ def test_a_failed_job_exits_with_one(command, caplog):
     places = "--source ~/tick_topic.parquet --sink ~/out --state ~/state"
     assert command(f"count-ticks {places} --start earliest --fail-on-corrupt") == 1
     assert "bad_value in partition 0 at offset 0" in caplog.text
+
+
+@pytest.mark.parametrize("start", ["earliest", "latest"])
+def test_a_mistyped_source_is_an_error(command, tmp_path, start):
+    assert command(f"count-ticks --source ~/tiks --sink ~/out --state ~/state --start {start}") == 1
+    assert not (tmp_path / "tiks").exists()

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Literal, get_args, get_origin
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -110,7 +111,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         started = _call(options.job, build_session(f"windrow {options.command}"), options)
         if isinstance(started, StreamingQuery):
             run_until_stopped(started)
-    except Exception:
-        logger.exception("%s failed", options.command)
+    except (ValueError, OSError) as error:
+        logger.error("%s failed: %s", options.command, error)
+        return 1
+    except PySparkException as error:
+        logger.error("%s failed: %s", options.command, error.getMessage() or error)
         return 1
     return 0

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from windrow.session import scratch_dir
+from windrow.sources.folders import Folder
 from windrow.sources.quarantine import Quarantine
 from windrow.sources.stored import AppendTable
 from windrow.sources.topics import FolderTopic
@@ -15,15 +16,16 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self._root = scratch_dir(spark, label)
+        self._root = Folder(spark, scratch_dir(spark, label))
         self.run = Run(self.path("state"), until_caught_up=True)
 
     def path(self, name: str) -> str:
         """A path inside the workspace."""
-        return f"{self._root}/{name}"
+        return self._root.child(name)
 
     def topic(self, name: str) -> FolderTopic:
         """An empty topic."""
+        self._root.create(name)
         return FolderTopic(self._spark, self.path(name))
 
     def table(self, name: str, schema: StructType | str) -> AppendTable:

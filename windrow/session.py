@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +24,25 @@ SETTINGS = {
 
 def build_session(name: str = "windrow", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the cluster's size are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's own setting, or else one partition per core.
+
+    A cluster may still be waiting for its executors, so it never gets fewer than Spark's default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return configured
+    return cores if _is_local(spark) else max(configured, cores)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="windrow-")
     if context.getCheckpointDir() is None:

@@ -23,6 +23,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._fs.exists(self._root)
+
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file."""
         return self._fs.isFile(self._root)

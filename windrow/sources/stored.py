@@ -106,8 +106,6 @@ class AppendTable:
         if self.folder.is_file():
             # The file source refuses a single file, but takes a pattern that matches only it.
             path = f"{path[:-1]}[{path[-1]}]"
-        else:
-            self.folder.create()
         return self.spark.readStream.load(path, self._format, self.schema, recursiveFileLookup=True)
 
 

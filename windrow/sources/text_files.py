@@ -58,7 +58,6 @@ def read_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The files that appear under ``folder``, as in ``read_texts`` but without the empty ones."""
-    Folder(spark, folder).create()
     # By default the source looks at the files of each batch with one task per file.
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():

@@ -90,7 +90,7 @@ def _with_key_and_headers(records: DataFrame) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic kept as Parquet. Unlike in Kafka, a retried publish adds nothing."""
+    """A topic kept as Parquet. Publishing creates it, and a retried publish adds nothing."""
 
     def __init__(self, spark: SparkSession, path: str, partitions: int | None = None):
         self.spark = spark
@@ -99,6 +99,8 @@ class FolderTopic:
         self.table = AppendTable(spark, path, TOPIC)
 
     def read(self) -> DataFrame:
+        if not self.table.folder.exists():
+            raise FileNotFoundError(f"there is no topic at {self.table.folder.path}")
         return self.table.read()
 
     def stream(self, state_dir: str, start: Start = "earliest") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.time import SECOND, millis
+from windrow.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from windrow.sources.folders import Folder
 from windrow.sources.quarantine import Quarantine
 
@@ -99,7 +100,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        SHUFFLE_PARTITIONS: shuffle_partitions(spark),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
