@@ -8,14 +8,17 @@ from datetime import timedelta
 import pytest
 
 from tests.awkward_tables import write_tables
-from tests.support import T0, assert_rows, at, record, view
+from tests.support import T0, assert_rows, at, record, view, view_record
 from windrow.cli import build_parser, main
 from windrow.jobs.rankings_table import rankings_table
+from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.tick_records import current_window_counts
-from windrow.sources.topics import FolderTopic
+from windrow.streaming.rankings import ranked_pages_table
 
+ONCE = "--state ~/state --until-caught-up"
 TABLES = {
     "page_views": [view(0, T0, "a"), view(1, T0, "b"), view(2, T0, "b")],
+    "page_view_topic": [view_record(view(3, T0, "c"))],
     "ticks": [(0, 0, at(T0), "A", 100), (1, 0, at(T0 + 1), "A", 101)],
     "tick_topic": [record(0, T0, b"A", b"not a number")],
 }
@@ -61,6 +64,47 @@ def test_the_chain_runs_whole_or_in_stages(command, capsys, stages):
     assert capsys.readouterr().out == f"telco@{T0}=b\na\n\n"
 
 
+def test_jobs_follow_each_other_through_topics(command, spark, tmp_path):
+    stages = [
+        "archive --source ~/raw --table ~/views",
+        "count-views --views ~/views --partitions 1 --sink ~/counts",
+        "rank-changes --source ~/counts --sink ~/rankings",
+        "ranked-pages --source ~/rankings --table ~/places",
+    ]
+    assert command("publish-views --table ~/page_views.parquet --sink ~/raw") == 0
+    for number, stage in enumerate(stages):
+        assert command(f"{stage} --state ~/state{number} --until-caught-up") == 0
+    places = ranked_pages_table(spark, str(tmp_path / "places")).read()
+    assert_rows(places, [("telco", T0, 1, "b"), ("telco", T0, 2, "a")])
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "backfill --views ~/page_views.parquet --source ~/page_view_topic.parquet --quarantine ~/q"
+        " --table",
+        "merge-counts --views ~/page_views.parquet --table",
+        "publish-events --table ~/timed_events.parquet --incomplete ~/q --sink",
+        "count-words --folder ~/texts --output",
+        f"rank {ONCE} --source ~/page_view_topic.parquet --sink",
+        f"rank-closed {ONCE} --views ~/page_views.parquet --partitions 1 --sink",
+        f"rank-watermarked {ONCE} --views ~/page_views.parquet --sink",
+        f"latest-ticks {ONCE} --source ~/tick_topic.parquet --table",
+        f"tick-bars {ONCE} --ticks ~/ticks.parquet --table",
+        f"consume-ticks {ONCE} --source ~/tick_topic.parquet --group g --offsets ~/o --table",
+        f"count-events {ONCE} --source ~/tick_topic.parquet --dropped ~/q --sink",
+        f"audit {ONCE} --source ~/tick_topic.parquet --table",
+        f"word-frequencies {ONCE} --folder ~/texts --sink",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_each_command_writes_where_it_is_told(command, tmp_path, line):
+    (tmp_path / "texts").mkdir()
+    (tmp_path / "texts" / "note.txt").write_text("two words")
+    assert command(f"{line} ~/out") == 0
+    assert list((tmp_path / "out").rglob("*.parquet"))
+
+
 def test_a_job_runs_until_it_is_told_to_stop(command, spark, tmp_path):
     ended = threading.Event()
 

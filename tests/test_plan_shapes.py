@@ -42,3 +42,12 @@ def test_ordered_scans_split_their_keys_into_blocks(plan, name):
     below_the_window = plan(name).partition("Window [")[2]
     feeding_exchange = below_the_window.partition("Exchange hashpartitioning")[2].splitlines()[0]
     assert "_block" in feeding_exchange
+
+
+@pytest.mark.parametrize(
+    "name", ["page_count_retractions", "ranking_churn", "industry_hourly_traffic"]
+)
+def test_two_branches_share_one_shuffle(spark, data_dir, name):
+    result = named_queries()[name](spark, data_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)

@@ -27,13 +27,13 @@ from windrow.functions.time import SECOND
 from windrow.jobs.articles import GROUP, HOURLY
 from windrow.operators.windows import Windows
 from windrow.sources import stored
+from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.page_view_records import OWN_SCHEMAS
 from windrow.sources.ranking_records import current_rankings, ranking_updates
 from windrow.sources.records import current_json_rows
 from windrow.sources.schemas import COMMITTED_OFFSETS, PAGE_COUNT_CHANGES, PAGE_VIEWS, TICKS, TOPIC
 from windrow.sources.stored import AppendTable
 from windrow.sources.tick_records import current_window_counts
-from windrow.sources.topics import FolderTopic
 from windrow.streaming import articles, events, page_counts, rankings, ticks
 from windrow.streaming.runner import COMMIT_INTERVAL, Run
 from windrow.streaming.state import WindowCounts

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.support import LONG_MAX, T0, assert_rows, at, frame, long_bytes, view
 from windrow.sources.event_records import decode_timed_events, publish_timed_events
+from windrow.sources.folder_topic import FolderTopic
+from windrow.sources.kafka_topic import KafkaTopic
+from windrow.sources.locations import open_topic
 from windrow.sources.page_view_records import publish_page_views
 from windrow.sources.schemas import PAGE_VIEWS, TABLES, TICKS, TOPIC
 from windrow.sources.stored import AppendTable
 from windrow.sources.text_files import read_texts, write_files
 from windrow.sources.tick_records import decode_ticks, publish_ticks
-from windrow.sources.topics import POSITIONS, FolderTopic, KafkaTopic, open_topic
+from windrow.sources.topics import POSITIONS
 
 CONNECTOR_ROW = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -25,8 +28,9 @@ def topic(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "topic"), partitions=3)
 
 
-def test_a_symbol_keeps_its_partition_order_and_time(spark, topic):
-    ticks = [(n // 2, n % 2, at(T0 - n), f"s{n % 5}", n) for n in range(60)]
+@pytest.mark.parametrize("gap", [1, 2**57])
+def test_a_symbol_keeps_its_partition_order_and_time(spark, topic, gap):
+    ticks = [((n // 2 - 5) * gap, n % 2, at(T0 - n), f"s{n % 5}", n) for n in range(60)]
     for part in (ticks[:30], [], ticks[30:]):
         publish_ticks(frame(spark, part[::-1], TICKS), topic)
 

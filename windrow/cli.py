@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from windrow import commands
 from windrow.plans.catalog import named_queries
 from windrow.session import build_session
-from windrow.sources.topics import Topic, open_topic
+from windrow.sources.locations import open_topic
+from windrow.sources.topics import Topic
 from windrow.streaming.runner import Run
 
 UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}

@@ -15,9 +15,9 @@ from windrow.jobs.rankings_table import backfill_rankings, rankings_table
 from windrow.jobs.words import with_word_counts
 from windrow.operators.windows import hopping_windows, tumbling_windows
 from windrow.plans.catalog import named_queries
-from windrow.sources import event_records, page_view_records, tick_records
+from windrow.sources import count_records, event_records, page_view_records, tick_records
 from windrow.sources.quarantine import Quarantine
-from windrow.sources.schemas import PAGE_COUNT_CHANGES, PAGE_VIEWS, TABLES, TICKS, TOPIC
+from windrow.sources.schemas import PAGE_VIEWS, TABLES, TICKS, TOPIC
 from windrow.sources.stored import AppendTable
 from windrow.sources.tables import conform
 from windrow.sources.text_files import read_texts
@@ -177,16 +177,16 @@ def count_views(
     return live_articles.start_view_count_changelog(stream, sink, run, partitions=partitions)
 
 
-def rank_changes(spark: SparkSession, changes: str, sink: Topic, run: Run) -> StreamingQuery:
-    """Follow a changelog of page counts, and publish each list when it changes."""
-    stream = AppendTable(spark, changes, PAGE_COUNT_CHANGES).stream()
-    return live_counts.start_rankings_from_changes(stream, sink, run)
+def rank_changes(source: Topic, sink: Topic, run: Run) -> StreamingQuery:
+    """Follow the counts from count-views, and publish each list when it changes."""
+    changes = count_records.decode_count_changes(source.stream(run.state_dir))
+    return live_counts.start_rankings_from_changes(changes, sink, run)
 
 
-def total_changes(spark: SparkSession, changes: str, sink: Topic, run: Run) -> StreamingQuery:
-    """Follow a changelog of page counts, and publish each industry's totals when they change."""
-    stream = AppendTable(spark, changes, PAGE_COUNT_CHANGES).stream()
-    return live_counts.start_industry_totals(stream, sink, run)
+def total_changes(source: Topic, sink: Topic, run: Run) -> StreamingQuery:
+    """Follow the counts from count-views, and publish each industry's totals when they change."""
+    changes = count_records.decode_count_changes(source.stream(run.state_dir))
+    return live_counts.start_industry_totals(changes, sink, run)
 
 
 def report(

@@ -135,22 +135,19 @@ def top_articles_by_readers(
 
 def industry_traffic(views: DataFrame, windows: Windows = HOURLY, depth: int = DEPTH) -> DataFrame:
     """Each industry's views and readers, and the ``top_share`` of article views its list covers."""
-    measures = {
-        "views": F.count("*"),
-        "readers": F.count_distinct("user_name"),
-        "article_views": F.count_if(is_article()),
-    }
+    measures = {"views": F.count("*"), "readers": F.count_distinct("user_name")}
     counts = count_views(views, windows)
-    pages = counts.groupBy(GROUP).agg(F.count("*").alias("pages"))
-    listed = top_pages(counts, depth).groupBy(GROUP).agg(F.sum("views").alias("listed_views"))
+    totals = counts.groupBy(GROUP).agg(F.sum("views").alias("total"), F.count("*").alias("pages"))
+    listed = top_pages(counts, depth).groupBy(GROUP).agg(F.sum("views").alias("listed"))
     return (
         aggregate_windows(views, windows, ["industry"], measures)
-        .join(pages, GROUP, "left")
+        .join(totals, GROUP, "left")
         .join(listed, GROUP, "left")
         .select(
             *GROUP,
             *measures,
+            F.zeroifnull("total").alias("article_views"),
             F.zeroifnull("pages").alias("article_pages"),
-            F.try_divide("listed_views", "article_views").alias("top_share"),
+            (F.col("listed") / F.col("total")).alias("top_share"),
         )
     )

@@ -5,16 +5,24 @@ are. Every random jump passes through a hub, so that a step is one join and one
 to fetch in between. A node with very many edges shares them among relays, and so among tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windrow.session import cached, materialize
+from windrow.session import (
+    SHUFFLE_PARTITIONS,
+    cached,
+    materialize,
+    shuffle_partitions,
+    with_settings,
+)
 
 HUB = -1
 # Relay 0 is the node itself.
 NODE = ["id", "relay"]
 EDGES_PER_RELAY = 100_000
+MIN_EDGES_PER_TASK = 30_000
 STEPS_PER_CHECKPOINT = 8
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def walk_shares(
@@ -28,11 +36,16 @@ def walk_shares(
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and the tolerance must be positive")
+    transitions = materialize(_transitions(nodes, edges, damping))
+    # With a fixed number of partitions, each step's sums land where the cached edges already are.
+    spark = nodes.sparkSession
+    parts = min(transitions.count() // MIN_EDGES_PER_TASK + 1, shuffle_partitions(spark))
+    walker = with_settings(spark, {SHUFFLE_PARTITIONS: parts, ADAPTIVE: "false"})
+    shares, error = _hub(walker).selectExpr("id", "0L AS relay", "1D AS share"), 2.0
     # At least every other step may jump, and so shrinks the error by the damping.
     shrink = damping ** (STEPS_PER_CHECKPOINT // 2)
-    hub = nodes.sparkSession.range(HUB, HUB + 1, numPartitions=1)
-    shares, error = hub.selectExpr("id", "0L AS relay", "1D AS share"), 2.0
-    with cached(materialize(_transitions(nodes, hub, edges, damping)).repartition(*NODE)) as moves:
+    with cached(transitions.repartition(parts, *NODE)) as moves:
+        moves.count()
         while error > tolerance:
             before = shares
             for _ in range(STEPS_PER_CHECKPOINT):
@@ -43,11 +56,16 @@ def walk_shares(
     return real.select("id", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("score"))
 
 
-def _transitions(nodes: DataFrame, hub: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _hub(spark: SparkSession) -> DataFrame:
+    return spark.range(HUB, HUB + 1, numPartitions=1)
+
+
+def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of going from each node to the one named by ``dst`` and ``dst_relay``."""
     from_hub = nodes.select(F.lit(HUB), "id", F.lit(1))
     links = _through_relays(edges.selectExpr("src AS id", "dst", "weight").union(from_hub))
-    to_hub = nodes.select("id").union(hub).selectExpr("id", "0L", str(HUB), "0L", "0L")
+    all_ids = nodes.select("id").union(_hub(nodes.sparkSession))
+    to_hub = all_ids.selectExpr("id", "0L", str(HUB), "0L", "0L")
 
     total = F.sum("weight").over(Window.partitionBy(NODE))
     chance = (
@@ -71,7 +89,8 @@ def _through_relays(links: DataFrame) -> DataFrame:
 
 def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:
     return (
-        moves.join(shares.hint("shuffle_hash"), NODE)
+        shares.hint("shuffle_hash")
+        .join(moves, NODE)
         .selectExpr("dst AS id", "dst_relay AS relay", "share * chance AS share")
         .groupBy(NODE)
         .agg(F.expr("sum(share) AS share"))

@@ -57,22 +57,23 @@ def arrival_order(keys: Sequence[str]) -> BlockedOrder:
 
 def with_previous(df: DataFrame, order: BlockedOrder, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first."""
-    row = F.struct(*columns)
+
+    def is_first(window: WindowSpec) -> Column:
+        return F.lag(BLOCK).over(window).isNull()
+
+    def previous(window: WindowSpec) -> Column:
+        lagged = F.struct(*(F.lag(name).over(window).alias(name) for name in columns))
+        return F.when(~is_first(window), lagged)
+
     in_block = Window.partitionBy(*order.keys, BLOCK).orderBy(*order.order)
-    linked = df.withColumn(BLOCK, order.block).withColumns(
-        {"previous": F.lag(row).over(in_block), "_last": F.lead(F.lit(0)).over(in_block).isNull()}
-    )
-    first = F.col("previous").isNull()
+    ends = {"_first": is_first(in_block), "_last": F.lead(BLOCK).over(in_block).isNull()}
+    # Shuffling explicitly lets the two halves of the union share the one exchange.
+    blocks = df.withColumn(BLOCK, order.block).repartition(*order.keys, BLOCK)
+    linked = blocks.withColumns({"previous": previous(in_block), **ends})
     # Among the first and last rows of all blocks, a first row follows the last of the block before.
-    across_blocks = Window.partitionBy(*order.keys).orderBy(BLOCK, ~F.col("_first"))
-    openers = (
-        linked.withColumn("_first", first)
-        .where(F.col("_first") | F.col("_last"))
-        .withColumn("previous", F.lag(row).over(across_blocks))
-        .where("_first")
-    )
-    output = [*df.columns, "previous"]
-    return linked.where(~first).select(output).union(openers.select(output))
+    across_blocks = Window.partitionBy(*order.keys).orderBy(BLOCK, F.desc("_first"))
+    openers = linked.where("_first OR _last").withColumn("previous", previous(across_blocks))
+    return linked.where("NOT _first").union(openers.where("_first")).select(*df.columns, "previous")
 
 
 def with_running(

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from windrow.functions.time import HOUR
 from windrow.jobs.articles import GROUP, HOURLY, filter_articles, is_article
-from windrow.jobs.page_counts import COUNT_KEY, PAGE_COUNTS
+from windrow.jobs.page_counts import current_page_counts
 from windrow.operators.windows import aggregate_windows, tumbling_windows
 from windrow.plans.workspace import Workspace
+from windrow.sources.count_records import decode_count_changes
+from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.page_view_records import read_writer_schemas
 from windrow.sources.ranking_records import RANKING_KEY, current_rankings, ranking_updates
-from windrow.sources.records import current_json_rows
 from windrow.sources.replay import Replay
 from windrow.sources.schemas import PAGE_VIEWS
 from windrow.sources.tables import read_table
-from windrow.sources.topics import FolderTopic
 from windrow.streaming import articles as live
 
 # Under one shared clock, a single record stamped ahead closes the hour for every partition.
@@ -52,7 +52,7 @@ def view_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame
             replay.stream(), sink, work.run, partitions=replay.partitions
         )
     )
-    return current_json_rows(sink.read(), PAGE_COUNTS, COUNT_KEY)
+    return current_page_counts(decode_count_changes(sink.read()))
 
 
 def top_articles_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,9 @@ def top_articles_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_articles_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly top 100 kept current under one watermark for all partitions."""
     work = Workspace(spark, "top_articles_watermark_stream")
-    replay, sink = Replay(read_table(spark, data_dir, "page_views")), work.topic("rankings")
-    windows = tumbling_windows(HOUR, SHARED_CLOCK_GRACE)
+    # A watermark starts to drop records in the third micro-batch.
+    replay = Replay(read_table(spark, data_dir, "page_views"), instalments=3)
+    sink, windows = work.topic("rankings"), tumbling_windows(HOUR, SHARED_CLOCK_GRACE)
     replay.feed(
         lambda: live.start_watermarked_rankings(replay.stream(), sink, work.run, windows=windows)
     )

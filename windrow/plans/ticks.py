@@ -7,11 +7,11 @@ from windrow.operators.lateness import POSITION, count_verdicts
 from windrow.operators.windows import WINDOW_START
 from windrow.plans.workspace import Workspace
 from windrow.sources import tick_records
+from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.records import as_hex, as_text
 from windrow.sources.replay import Replay
 from windrow.sources.schemas import TICKS
 from windrow.sources.tables import read_table, table_path
-from windrow.sources.topics import FolderTopic
 from windrow.streaming import ticks as live
 
 SYMBOL_WINDOW = ["symbol", WINDOW_START]

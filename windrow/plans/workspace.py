@@ -4,10 +4,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from windrow.session import scratch_dir
+from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.folders import Folder
 from windrow.sources.quarantine import Quarantine
 from windrow.sources.stored import AppendTable
-from windrow.sources.topics import FolderTopic
 from windrow.streaming.runner import Run
 
 

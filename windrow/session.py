@@ -29,6 +29,16 @@ def build_session(name: str = "windrow", settings: dict[str, str] | None = None)
     return spark
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
+    """A second session that differs from ``spark`` only in ``settings``."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in (spark.conf.getAll | settings).items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -35,14 +35,14 @@ class Folder:
         """Make the folder, and a subfolder if one is named, where they are missing."""
         self._fs.mkdirs(self._to_path(self.child(subfolder)))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The names of the entries that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def names_descending(self, pattern: str = "*") -> Iterator[str]:
+        """The entries that match a glob pattern, each fetched from the JVM only when needed."""
+        for status in reversed(self._fs.globStatus(self._to_path(self.child(pattern))) or []):
+            yield status.getPath().getName()
 
     def last(self, pattern: str = "*") -> str | None:
-        """The last of ``names``, without fetching all the others from the JVM."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        """The greatest name that matches, if any does."""
+        return next(self.names_descending(pattern), None)
 
     def size(self, name: str) -> int:
         """The bytes of all files in and below an entry."""
@@ -57,6 +57,3 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only what they wrote themselves in this run."""
         self._fs.delete(self._to_path(self.child(name)), True)
-
-    def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._to_path(self.child(pattern))) or []

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrow.operators.joins import broadcast_if_small
-from windrow.session import scratch_dir
+from windrow.session import materialize, scratch_dir
+from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.folders import Folder
 from windrow.sources.stored import AppendTable
-from windrow.sources.topics import FolderTopic, partition_bounds
+from windrow.sources.topics import partition_bounds
+
+MAX_BROADCAST_PARTITIONS = 1_000_000
 
 
 class Replay:
@@ -22,8 +24,10 @@ class Replay:
 
     def __init__(self, log: DataFrame, instalments: int = 2):
         spark = log.sparkSession
-        bounds = broadcast_if_small(partition_bounds(log))
+        bounds = materialize(partition_bounds(log))
         self.partitions = bounds.count()
+        if self.partitions <= MAX_BROADCAST_PARTITIONS:
+            bounds = F.broadcast(bounds)
         self._home = Folder(spark, scratch_dir(spark, "replay"))
         self._copy = AppendTable(spark, self._home.child("log"), log.schema)
 
@@ -47,7 +51,7 @@ class Replay:
         waiting = Folder(self._copy.spark, self._home.child("waiting"))
         try:
             self._numbered.write.partitionBy("number").parquet(waiting.path)
-            names = waiting.names("number=*")
+            names = waiting.names_descending("number=*")
             for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
                 self._copy.adopt(waiting.child(name))
                 start_job().awaitTermination()

@@ -55,11 +55,15 @@ class AppendTable:
 
     def commits(self) -> list[str]:
         """The names of the commits, oldest first."""
-        return self.folder.names(f"{COMMIT}=*")
+        return sorted(self.newest_commits())
+
+    def newest_commits(self) -> Iterator[str]:
+        """The names of the commits, from the newest backwards."""
+        return self.folder.names_descending(f"{COMMIT}=*")
 
     def last_commit(self) -> str | None:
         """The newest commit, if there is one."""
-        return self.folder.last(f"{COMMIT}=*")
+        return next(self.newest_commits(), None)
 
     def find(self, tag: str | None) -> str | None:
         """The commit that carries ``tag``, if there is one."""

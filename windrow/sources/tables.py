@@ -10,9 +10,9 @@ from windrow.sources.schemas import TABLES
 
 # Types that are taken in place of the declared ones. A time without a zone is read as UTC.
 CONVERSIONS = {
-    ("int", "bigint"): "CAST({} AS BIGINT)",
+    ("int", "bigint"): "CAST({0} AS BIGINT) AS {0}",
     ("timestamp_ntz", "timestamp"): (
-        "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {}))"
+        "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {0})) AS {0}"
     ),
 }
 
@@ -26,11 +26,12 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     found, selected, problems = dict(df.dtypes), [], []
     for field in schema:
         actual, declared = found.get(field.name, "missing"), field.dataType.simpleString()
-        conversion = "{}" if actual == declared else CONVERSIONS.get((actual, declared))
-        if conversion is None:
-            problems.append(f"{field.name} must be {declared} but is {actual}")
+        if actual == declared:
+            selected.append(f"`{field.name}`")
+        elif (actual, declared) in CONVERSIONS:
+            selected.append(CONVERSIONS[actual, declared].format(f"`{field.name}`"))
         else:
-            selected.append(f"{conversion} AS `{field.name}`".format(f"`{field.name}`"))
+            problems.append(f"{field.name} must be {declared} but is {actual}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
     return df.selectExpr(*selected)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.text import file_text
+from windrow.session import with_settings
 from windrow.sources.folders import Folder
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -59,11 +60,7 @@ def read_texts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The files that appear under ``folder``, as in ``read_texts`` but without the empty ones."""
     # By default the source looks at the files of each batch with one task per file.
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    session = with_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
     files = session.readStream.load(folder, "binaryFile", BINARY_FILE, recursiveFileLookup=True)
     return _as_texts(files)
 

@@ -5,22 +5,17 @@ and may bring ``msg_key``, ``ts``, ``headers`` and ``partition_no``. Without a p
 with equal keys go to the same one.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from typing import Literal, Protocol
-from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.binary import decode_long, encode_long, header, header_value
-from windrow.sources.schemas import HEADERS, TOPIC
-from windrow.sources.stored import AppendTable
+from windrow.sources.schemas import HEADERS
 
 EVENT_TIME_HEADER = "event_time"
 POSITIONS = "partition_no bigint, next_offset bigint"
-DEFAULT_PARTITIONS = 8
 MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 # Where a stream without stored progress begins: at either end, or at a table of POSITIONS.
@@ -43,7 +38,10 @@ class Topic(Protocol):
     def publish(
         self, records: DataFrame, tag: str | None = None, order: Sequence[str] = ()
     ) -> None:
-        """Append ``records``, each partition sorted by ``order``. A retry repeats the ``tag``."""
+        """Append ``records``. A retry gives the same ``tag`` again.
+
+        Each partition is sorted by the integer columns in ``order``, which only copies may share.
+        """
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
@@ -77,167 +75,9 @@ def partition_bounds(log: DataFrame) -> DataFrame:
     )
 
 
-def _with_defaults(records: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+def with_defaults(records: DataFrame, **defaults: Column) -> DataFrame:
+    """Give records a null key, null headers and any other ``defaults`` that they do not bring."""
+    nothing = F.lit(None)
+    defaults = {"msg_key": nothing.cast("binary"), "headers": nothing.cast(HEADERS), **defaults}
     missing = {name: value for name, value in defaults.items() if name not in records.columns}
     return records.withColumns(missing)
-
-
-def _with_key_and_headers(records: DataFrame) -> DataFrame:
-    nothing = F.lit(None)
-    return _with_defaults(
-        records, {"msg_key": nothing.cast("binary"), "headers": nothing.cast(HEADERS)}
-    )
-
-
-class FolderTopic:
-    """A topic kept as Parquet. Publishing creates it, and a retried publish adds nothing."""
-
-    def __init__(self, spark: SparkSession, path: str, partitions: int | None = None):
-        self.spark = spark
-        self.name = path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
-        self.partitions = partitions
-        self.table = AppendTable(spark, path, TOPIC)
-
-    def read(self) -> DataFrame:
-        if not self.table.folder.exists():
-            raise FileNotFoundError(f"there is no topic at {self.table.folder.path}")
-        return self.table.read()
-
-    def stream(self, state_dir: str, start: Start = "earliest") -> DataFrame:
-        pinned = AppendTable(self.spark, f"{state_dir}/start_positions", POSITIONS)
-        if not (pinned.last_commit() or pinned.folder.last("earliest")):
-            self._pin(pinned, start)
-        records = self.table.stream()
-        if not pinned.last_commit():
-            return records
-        unread = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
-        return records.join(pinned.read(), "partition_no", "left").where(unread).select(TOPIC.names)
-
-    def publish(
-        self, records: DataFrame, tag: str | None = None, order: Sequence[str] = ()
-    ) -> None:
-        by_key = F.xxhash64(F.coalesce("msg_key", "msg_value"))
-        defaults = {
-            "ts": F.timestamp_millis(F.unix_millis(F.current_timestamp())),
-            "partition_no": F.pmod(by_key, F.lit(self.partitions or DEFAULT_PARTITIONS)),
-        }
-        rows = _with_defaults(_with_key_and_headers(records), defaults)
-        if "partition_no" in records.columns and list(order) == ["msg_offset"]:
-            # A copy of another log keeps its numbering, which needs no sort.
-            position = F.col("msg_offset")
-        else:
-            rows = rows.orderBy(*order) if order else rows
-            position = F.monotonically_increasing_id()
-        placed = {"msg_offset": position + self._end_offset(), "topic": F.lit(self.name)}
-        self.table.append(rows.withColumns(placed), tag)
-
-    def _pin(self, pinned: AppendTable, start: Start) -> None:
-        """Record where a job first started, which then holds for all its restarts."""
-        if isinstance(start, DataFrame):
-            pinned.append(start)
-        elif start == "latest":
-            ends = partition_bounds(self.read())
-            pinned.append(ends.withColumnRenamed("end_offset", "next_offset"))
-        elif start == "earliest":
-            pinned.folder.create(start)
-        else:
-            raise ValueError(f"a stream starts at 'earliest' or 'latest', not at {start!r}")
-
-    def _end_offset(self) -> int:
-        """An offset past every record. Each commit lies past those before it."""
-        if not self.table.folder.last():
-            return 0
-        for commit in (self.table.last_commit(), None):
-            last = self.table.read(commit).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
-
-
-@dataclass(frozen=True)
-class KafkaTopic:
-    """A topic on Kafka brokers; needs the ``spark-sql-kafka`` package. Publishing is at least once.
-
-    Spark's sink cannot set a record's timestamp, so ``ts`` is published as a header, and
-    ``header_time`` reads it back from there. ``options`` go to the connector as they are.
-    """
-
-    spark: SparkSession
-    servers: str
-    name: str
-    partitions: int | None = None
-    header_time: bool = False
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.read_options("earliest"))
-        return self.from_connector(reader.load())
-
-    def stream(self, state_dir: str, start: Start = "earliest") -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
-        return self.from_connector(reader.load())
-
-    def publish(
-        self, records: DataFrame, tag: str | None = None, order: Sequence[str] = ()
-    ) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        self.to_connector(records, order).write.format("kafka").options(**options).save()
-
-    def read_options(self, start: Start) -> dict[str, str]:
-        """The connector options for reading from ``start``."""
-        if isinstance(start, DataFrame):
-            # The connector wants an offset for every partition, and -2 means the earliest.
-            offsets = dict.fromkeys(range(self.partitions or 0), -2)
-            offsets |= {row["partition_no"]: row["next_offset"] for row in start.collect()}
-            start = json.dumps({self.name: offsets})
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "includeHeaders": "true",
-            "startingOffsets": start,
-            **self.options,
-        }
-
-    def from_connector(self, rows: DataFrame) -> DataFrame:
-        """Rename the rows of the Kafka source to the columns of a topic."""
-        fields = ["offset", "partition", "timestamp", "topic", "key", "value", "headers"]
-        records = rows.select(
-            [F.col(name).cast(ours.dataType).alias(ours.name) for name, ours in zip(fields, TOPIC)]
-        )
-        return restore_event_time(records) if self.header_time else records
-
-    def to_connector(self, records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Shape records for the Kafka sink."""
-        placed = "partition_no" in records.columns
-        rows, headers = _with_key_and_headers(records), F.col("headers")
-        if "ts" in records.columns:
-            stamped = F.array_append(F.coalesce(headers, F.array()), event_time_header())
-            headers = F.when(header_value(EVENT_TIME_HEADER).isNull(), stamped).otherwise(headers)
-        if order:
-            # Kafka keeps only the order in which one producer sends to one partition.
-            rows = rows.repartition("partition_no" if placed else "msg_key")
-            rows = rows.sortWithinPartitions(*order)
-        return rows.select(
-            F.col("msg_key").alias("key"),
-            F.col("msg_value").alias("value"),
-            headers.cast("array<struct<key:string,value:binary>>").alias("headers"),
-            *([F.col("partition_no").cast("int").alias("partition")] if placed else []),
-        )
-
-
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """Open ``kafka://host:port/name`` or the path of a folder.
-
-    Both take ``?partitions=N``. Kafka also takes ``header_time=true`` and connector options.
-    """
-    address, _, query = location.partition("?")
-    options = dict(parse_qsl(query))
-    partitions = int(options.pop("partitions")) if "partitions" in options else None
-    parts = urlsplit(address)
-    if parts.scheme == "kafka":
-        header_time = options.pop("header_time", "false") == "true"
-        name = parts.path.strip("/")
-        return KafkaTopic(spark, parts.netloc, name, partitions, header_time, options)
-    if options:
-        raise ValueError(f"a folder does not take the options {sorted(options)}")
-    return FolderTopic(spark, address, partitions)

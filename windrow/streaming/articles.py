@@ -15,13 +15,12 @@ from windrow.jobs.articles import (
     filter_articles,
     page_lists,
 )
-from windrow.jobs.page_counts import COUNT_KEY
 from windrow.jobs.ranking_chain import RANKED_FIELDS
 from windrow.operators.lateness import POSITION
 from windrow.operators.windows import WINDOW_START, Windows
+from windrow.sources.count_records import encode_count_changes
 from windrow.sources.page_view_records import FIELDS, decode_page_views
 from windrow.sources.ranking_records import encode_rankings
-from windrow.sources.records import encode_json_changes
 from windrow.sources.stored import AppendTable, KeyedTable
 from windrow.sources.topics import Start, Topic
 from windrow.streaming.runner import Run, start_batches, to_changelog
@@ -106,11 +105,11 @@ def start_view_count_changelog(
     windows: Windows = HOURLY,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Publish the whole count of a page, as JSON, whenever it changes."""
+    """Publish the whole count of a page whenever it changes, for later stages to follow."""
     counts = _page_counts(views.sparkSession, run, windows, partitions)
 
     def publish(articles: DataFrame, tag: str) -> None:
-        sink.publish(encode_json_changes(counts.update(articles, tag), COUNT_KEY), tag)
+        sink.publish(encode_count_changes(counts.update(articles, tag)), tag)
 
     return start_batches(_articles(views), "view_count_changelog", run, publish)
 
