@@ -67,6 +67,7 @@ def test_each_fault_has_its_status(spark):
         framed(1, BODY, b"\x04"): ("bad_body", 1),
         framed(1, BODY, b"\x01"): ("bad_body", 1),
         framed(1, b"\x80" * 11, BODY): ("bad_body", 1),
+        framed(1, b"\x80" * 9 + b"\x02", BODY[4:], b"\x00"): ("bad_body", 1),
         framed(1, avro_long(2**63 - 1), BODY): ("bad_body", 1),
         framed(1, BODY, avro_optional(b"\xed\xa0\x80")): ("bad_body", 1),
     }

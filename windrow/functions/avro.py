@@ -163,7 +163,8 @@ class _BatchReader:
                 break
             byte = self.data[cursor[active]]
             zigzag[active] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * place)
-            unfinished[active] = byte >= 0x80
+            # The tenth byte has room for only one more bit.
+            unfinished[active] = byte >= (0x80 if place < MAX_VARINT_BYTES - 1 else 2)
             cursor[active] += 1
         self.cursor[rows] = cursor
         self.sound[rows] &= ~unfinished

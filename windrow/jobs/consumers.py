@@ -1,4 +1,4 @@
-"""Consumer groups and the offsets at which they stopped."""
+"""What consumers of a topic will meet: how much is corrupt, how much waits, where they resume."""
 
 from typing import Literal
 
@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from windrow.operators.joins import broadcast_if_small
 from windrow.session import materialize
+from windrow.sources.quarantine import Quarantine
 from windrow.sources.topics import partition_bounds
 
 PARTITION = ["topic", "partition_no"]
 OFFSET_KEY = ["consumer_group", *PARTITION]
 
 
+def validate_records(decoded: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Count framed records by partition, ``status`` and ``schema_id``, and set faults aside."""
+    with quarantine.checked(decoded, ["schema_id"]) as records:
+        report = records.groupBy("partition_no", "status", "schema_id").agg(
+            F.count("*").alias("records"), F.min("msg_offset").alias("first_offset")
+        )
+        return materialize(report)
+
+
 def consumer_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
     """How many ``records`` wait for each group in each partition of the topics it has offsets for.
 

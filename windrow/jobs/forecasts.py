@@ -12,6 +12,8 @@ from windrow.operators.ranking import top_n_per_group
 from windrow.operators.windows import WINDOW_START
 
 HOUR_MS, DAY_MS = millis(HOUR), millis(DAY)
+# An industry's overall share weighs as much as this many of its views at one time of day.
+PRIOR_VIEWS = 200
 # Stories fade within hours: each hour weighs this much of the one after it.
 FADE = 0.35
 LOOKBACK_HOURS = 6
@@ -49,8 +51,8 @@ def forecast_industry_views(counts: DataFrame, day_ms: int) -> DataFrame:
     all_views = past.agg(F.sum("views")).scalar()
     shares = past.groupBy("industry").agg(F.sum("views").alias("own"))
 
-    prior_views, overall = 200, F.col("overall")
-    share = (F.zeroifnull("own_then") + prior_views) / (F.col("all_then") + prior_views / overall)
+    prior_traffic = PRIOR_VIEWS / F.col("overall")
+    share = (F.zeroifnull("own_then") + PRIOR_VIEWS) / (F.col("all_then") + prior_traffic)
     whole_day = _hours(F.lit(day_ms), F.lit(day_ms + DAY_MS), day_ms)
     return (
         shares.select("industry", (F.col("own") / all_views).alias("overall"), whole_day)

@@ -1,5 +1,7 @@
 """Rankings and counts over the stored page views."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from windrow.operators.changelog import first_sends
 from windrow.operators.lateness import POSITION
 from windrow.operators.windows import hopping_windows, tumbling_windows
 from windrow.plans.workspace import Workspace
+from windrow.session import scratch_dir
 from windrow.sources.page_view_records import FIELDS, read_page_view_topic
 from windrow.sources.tables import read_table, split_evenly, use_all_cores
 
@@ -24,10 +27,17 @@ def _hourly_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.top_pages(articles.count_views(_views(spark, data_dir)))
 
 
-def top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each industry's 100 most viewed articles per hour, stored as the rankings table."""
-    table = rankings_table(spark, Workspace(spark, "top_articles").path("rankings"))
-    return table.replace(articles.top_articles(_views(spark, data_dir)))
+def top_articles(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    window: timedelta = HOUR,
+    depth: int = articles.DEPTH,
+) -> DataFrame:
+    """Each industry's 100 most viewed articles per hour, replacing the stored rankings table."""
+    table = rankings_table(spark, table_dir or scratch_dir(spark, "top_articles"))
+    lists = articles.top_articles(_views(spark, data_dir), tumbling_windows(window), depth)
+    return table.replace(lists)
 
 
 def anonymized_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +83,12 @@ def top_articles_by_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.top_articles_by_readers(_views(spark, data_dir))
 
 
-def top_articles_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_articles_backfill(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
     """The complete rankings, rebuilt from the archive and the raw topic together."""
     work = Workspace(spark, "top_articles_backfill")
-    table = rankings_table(spark, work.path("rankings"))
+    table = rankings_table(spark, table_dir or work.path("rankings"))
     with work.quarantine().screened(read_page_view_topic(spark, data_dir), RANKED_FIELDS) as live:
         backfill_rankings(_views(spark, data_dir), live, table)
     return table.read()
@@ -108,7 +120,7 @@ def ranking_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_counts_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """The table of hourly counts after the page views were merged into it in several loads."""
-    table = ViewCountTable(spark, Workspace(spark, "view_counts_merge").path("view_counts"))
+    table = ViewCountTable(spark, scratch_dir(spark, "view_counts_merge"))
     for load in split_evenly(_views(spark, data_dir), POSITION, loads):
         table.load(load)
     return table.read()

@@ -55,20 +55,17 @@ def write_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_rankings(topic.read()).select(*RANKING_KEY, *as_hex())
 
 
-def read_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_page_views(spark: SparkSession, data_dir: str, fail_on_corrupt: bool = False) -> DataFrame:
     """The usable records of the page view topic as typed rows; the corrupt ones are set aside."""
     decoded = read_page_view_topic(spark, data_dir)
-    Workspace(spark, "read_page_views").quarantine().set_aside(decoded)
+    Workspace(spark, "read_page_views").quarantine(fail_on_corrupt).set_aside(decoded)
     return decoded.where(is_ok()).select(*POSITION, _ts_ms(), *FIELDS.values())
 
 
 def page_view_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the page view topic by partition, status and schema; faults are set aside."""
-    decoded = read_page_view_topic(spark, data_dir)
-    Workspace(spark, "page_view_validation").quarantine().set_aside(decoded)
-    return decoded.groupBy("partition_no", "status", "schema_id").agg(
-        F.count("*").alias("records"), F.min("msg_offset").alias("first_offset")
-    )
+    quarantine = Workspace(spark, "page_view_validation").quarantine()
+    return consumers.validate_records(read_page_view_topic(spark, data_dir), quarantine)
 
 
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._root = Folder(spark, scratch_dir(spark, label))
-        self.run = Run(self.path("state"), until_caught_up=True)
+        self.run = Run(
+            self.path("state"), until_caught_up=True, quarantine_dir=self.path("quarantine")
+        )
 
     def path(self, name: str) -> str:
         """A path inside the workspace."""
@@ -32,6 +34,6 @@ class Workspace:
         """An empty table."""
         return AppendTable(self._spark, self.path(name), schema)
 
-    def quarantine(self) -> Quarantine:
+    def quarantine(self, fail: bool = False) -> Quarantine:
         """The table for corrupt records."""
-        return self.run.quarantine(self._spark)
+        return Quarantine(self._spark, self.path("quarantine"), fail)

@@ -53,6 +53,19 @@ class Quarantine:
         elif first := corrupt.select("status", "partition_no", "msg_offset").first():
             raise CorruptRecord("{} in partition {} at offset {}".format(*first))
 
+    @contextmanager
+    def checked(
+        self, decoded: DataFrame, fields: Sequence[str], tag: str | None = None
+    ) -> Iterator[DataFrame]:
+        """Set the corrupt records aside. Lend the position, time, status and ``fields`` of all.
+
+        Records are decoded once for the whole block, and only corrupt ones keep their raw bytes.
+        """
+        raw = {name: F.when(is_corrupt(), F.col(name)) for name in RAW_COLUMNS}
+        with cached(decoded.withColumns(raw).select(*QUARANTINED.names, *fields)) as rows:
+            self.set_aside(rows, tag)
+            yield rows.drop("topic", *RAW_COLUMNS)
+
     @contextmanager
     def screened(
         self,
@@ -62,12 +75,6 @@ class Quarantine:
         *,
         deletions: bool = False,
     ) -> Iterator[DataFrame]:
-        """Set the corrupt records aside, and lend the position, time and ``fields`` of the sound.
-
-        Records are decoded once for the whole block. With ``deletions``, null values come along.
-        """
-        raw = {name: F.when(is_corrupt(), F.col(name)) for name in RAW_COLUMNS}
-        with cached(decoded.withColumns(raw).select(*QUARANTINED.names, *fields)) as rows:
-            self.set_aside(rows, tag)
-            kept = rows.where(~is_corrupt() if deletions else is_ok())
-            yield kept.select("msg_offset", "partition_no", "ts", *fields)
+        """Like ``checked``, but lend only the sound records, and null values as ``deletions``."""
+        with self.checked(decoded, fields, tag) as rows:
+            yield rows.where(~is_corrupt() if deletions else is_ok()).drop("status")
