@@ -195,10 +195,15 @@ def test_the_watermark_is_shared_by_all_partitions(table, sink, run):
         [view(3, T2, "c")],
         [view(0, T0, "past the grace", partition=1), view(1, T1, "a", partition=1)],
     ]
-    for batch in batches:
-        send(views, batch)
-        job = articles.start_watermarked_rankings(views.stream(), sink, run, windows=windows)
-        job.awaitTermination()
+    at_once = replace(run, until_caught_up=False, commit_interval=0 * SECOND)
+    views.folder.create()
+    job = articles.start_watermarked_rankings(views.stream(), sink, at_once, windows=windows)
+    try:
+        for batch in batches:
+            send(views, batch)
+            job.processAllAvailable()
+    finally:
+        job.stop()
     lists = current_rankings(sink.read()).select("window_start_ms", "top_pages")
     assert_rows(lists, [(T0, "a\n"), (T1, "a\nb\n"), (T2, "c\n")])
 

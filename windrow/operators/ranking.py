@@ -32,12 +32,12 @@ def top_n_per_group(
 
 
 def rank_all(df: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number every row of each group from 1 in ``rank``. A large group is shared among tasks."""
+    """Number all rows of each non-null group in ``rank``. A large group is shared among tasks."""
     return with_running(*in_ranges(df, group, order), sums={"rank": F.lit(1)}).drop(RANGE)
 
 
 def lower_medians(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """The exact ``median`` of each group: of n sorted values, the one at n / 2 rounded up."""
+    """Each non-null group's exact ``median``: of n sorted values, the one at n / 2 rounded up."""
     tallies = df.where(F.col(column).isNotNull()).groupBy(*group, column).count()
     tallies, ascending = in_ranges(tallies, group, [column])
     sizes = tallies.groupBy(*group).agg(F.sum("count").alias("size"))

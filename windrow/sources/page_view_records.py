@@ -9,7 +9,7 @@ from windrow.functions import avro
 from windrow.functions.binary import decode_int
 from windrow.sources.quarantine import NULL_VALUE, OK
 from windrow.sources.schemas import PAGE_VIEWS
-from windrow.sources.tables import conform, read_table
+from windrow.sources.tables import MANY_RECORDS, conform, read_table, use_all_cores
 from windrow.sources.topics import Topic
 
 MAGIC = b"\x00"
@@ -44,7 +44,7 @@ def read_writer_schemas(spark: SparkSession, data_dir: str) -> dict[int, str]:
 
 def read_page_view_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page view topic of a data folder, decoded."""
-    records = read_table(spark, data_dir, "page_view_topic")
+    records = use_all_cores(read_table(spark, data_dir, "page_view_topic"), MANY_RECORDS)
     return decode_page_views(records, read_writer_schemas(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ from windrow.session import materialize, scratch_dir
 from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.folders import Folder
 from windrow.sources.stored import AppendTable
+from windrow.sources.tables import MANY_RECORDS, use_all_cores
 from windrow.sources.topics import partition_bounds
 
 MAX_BROADCAST_PARTITIONS = 1_000_000
@@ -36,7 +37,8 @@ class Replay:
         )
         progress = (offset - first) / F.greatest(end - first, F.lit(1))
         number = F.least(F.floor(progress * instalments), F.lit(instalments - 1)).alias("number")
-        self._numbered = log.join(bounds, "partition_no").select(*log.columns, number)
+        spread = use_all_cores(log, MANY_RECORDS)
+        self._numbered = spread.join(bounds, "partition_no").select(*log.columns, number)
 
     def stream(self) -> DataFrame:
         """The copy as a stream."""

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from windrow.sources.schemas import TABLES
 
+# Below this many records, starting more tasks costs more than it saves.
+MANY_RECORDS = 200_000
 # Types that are taken in place of the declared ones. A time without a zone is read as UTC.
 CONVERSIONS = {
     ("int", "bigint"): "CAST({0} AS BIGINT) AS {0}",
@@ -47,10 +49,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A large one is left alone."""
+def use_all_cores(df: DataFrame, above_rows: int = 0) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, if it has more than ``above_rows``.
+
+    This is for costly work on well-compressed files. A large scan is left alone.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores or (above_rows and df.count() <= above_rows):
+        return df
+    return df.repartition(cores)
 
 
 def split_evenly(df: DataFrame, columns: Sequence[str], parts: int) -> list[DataFrame]:

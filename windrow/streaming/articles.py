@@ -159,8 +159,9 @@ def start_watermarked_rankings(
 
     def rank(risen: DataFrame, tag: str) -> None:
         # Spark has let go of the counts behind the last batch's watermark, so their lists can go.
-        if job and job.lastProgress:
-            watermark = F.lit(job.lastProgress.eventTime["watermark"]).cast("timestamp")
+        progress = job and job.lastProgress
+        if progress and "watermark" in progress.eventTime:
+            watermark = F.lit(progress.eventTime["watermark"]).cast("timestamp")
             rankings.table.retain(F.col(WINDOW_START) > F.unix_millis(watermark) - windows.size_ms)
         rankings.raise_counts(risen, tag)
 

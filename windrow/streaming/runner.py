@@ -17,6 +17,20 @@ from windrow.sources.quarantine import Quarantine
 COMMIT_INTERVAL = 10 * SECOND
 AT_ONCE = timedelta(0)
 
+STREAM_DEFAULTS = {
+    # State lives off the heap, and a commit uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job here has anything to publish without new records.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A batch is cached too briefly for compression to pay off.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A restarted job reuses the code that was compiled for it before.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Takes a micro-batch and its tag. A batch that is run again after a crash has the same tag.
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -93,16 +107,7 @@ def _identity(spark: SparkSession, run: Run) -> str:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as a job takes to start."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
-        SHUFFLE_PARTITIONS: shuffle_partitions(spark),
-    }
+    defaults = STREAM_DEFAULTS | {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
