@@ -1,5 +1,6 @@
 """Builders of small inputs, plain Python versions of the rules, and ways to compare results."""
 
+import importlib.util
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windrow.operators.windows import Windows
+from windrow.plans.catalog import named_queries
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 T0 = 1_704_067_200_000
@@ -140,5 +142,13 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL that stands beside a named query, if it has any."""
+    module = f"{named_queries()[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,13 +1,11 @@
 """Every named query against its SQL: on ordinary tables, on awkward ones and on empty ones."""
 
-import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_rows, database
+from tests.support import assert_rows, database, sql_of
 from windrow.plans.catalog import named_queries
 
 QUERIES = named_queries()
@@ -15,15 +13,6 @@ SQL_TYPES = {
     "VARCHAR": "string",
     'STRUCT(page VARCHAR, "views" BIGINT)[]': "array<struct<page:string,views:bigint>>",
 }
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 CASES = [(tables, name) for tables in ("ordinary", "awkward", "empty") for name in WITH_SQL]
 CASES_WITHOUT_SQL = [("empty", name) for name in QUERIES if name not in WITH_SQL]

@@ -22,17 +22,12 @@ ARRIVAL_ORDER = ("msg_offset", "partition_no")
 
 @dataclass(frozen=True)
 class BlockedOrder:
-    """The rows of each non-null key sorted by ``order``, along which ``block`` must never fall."""
+    """The rows of each key sorted by ``order``, along which ``block`` must never fall."""
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     block: Column
 
-    def within_block(self) -> WindowSpec:
-        """From the first row of a block to the current one."""
-        ordered = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
 
 def offset_block() -> Column:
     """Number the runs of 65,536 consecutive offsets."""
@@ -83,34 +78,29 @@ def with_running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running ``sums`` and ``maxima`` of non-null values, up to and including each row."""
-    totals = {name: (F.sum, value) for name, value in (sums or {}).items()}
-    totals |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-    rows = df.withColumn(BLOCK, order.block)
-    block = [*order.keys, BLOCK]
-
-    earlier = Window.partitionBy(*order.keys).orderBy(BLOCK)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carry = [total(name).over(earlier).alias(name) for name, (total, _) in totals.items()]
-    carries = (
-        rows.groupBy(block)
-        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-        .withColumns({"_carry": F.struct(carry), "_earlier": F.count("*").over(earlier)})
-        .where(F.col("_earlier") > 0)
-        .select(*block, "_carry")
-    )
-
-    def finish(name: str) -> Column:
-        local, carried = F.col(name), F.col("_carry")[name]
-        if name in (sums or {}):
-            return local + F.coalesce(carried, F.lit(0))
-        return F.greatest(local, carried)
-
-    local_totals = rows.withColumns(
-        {name: total(value).over(order.within_block()) for name, (total, value) in totals.items()}
+    """Add running ``sums`` and ``maxima``, up to and including each row."""
+    sums, maxima = sums or {}, maxima or {}
+    totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+    rows = df.withColumns({BLOCK: order.block, "_real": F.lit(True), **sums, **maxima})
+
+    def running(window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: total.over(frame) for name, total in totals.items()}
+
+    # What a key has reached by the end of one block opens its next block as an extra row.
+    across_blocks = Window.partitionBy(*order.keys).orderBy(BLOCK)
+    carried = (
+        rows.groupBy(*order.keys, BLOCK)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({**running(across_blocks), BLOCK: F.lead(BLOCK).over(across_blocks)})
+        .where(F.col(BLOCK).isNotNull())
     )
-    return local_totals.join(carries, block, "left").select(
-        *df.columns, *(finish(name).alias(name) for name in totals)
+    in_block = Window.partitionBy(*order.keys, BLOCK).orderBy("_real", *order.order)
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns(running(in_block))
+        .where("_real")
+        .drop(BLOCK, "_real")
     )
 
 

@@ -1,8 +1,9 @@
 """Feeding a stored log to a streaming job, as if its records were arriving again."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,31 +15,31 @@ from windrow.sources.tables import MANY_RECORDS, use_all_cores
 from windrow.sources.topics import partition_bounds
 
 MAX_BROADCAST_PARTITIONS = 1_000_000
+RECORDS_PER_CORE = 4_000_000
 
 
 class Replay:
     """A copy of a log that fills up in instalments.
 
     The files of a stored log are in no particular order. Each instalment holds the next range of
-    offsets of every partition, so a stream over the copy sees each partition in order.
+    offsets of every partition, so a stream over the copy sees each partition in order. A large log
+    gets more ``instalments`` than asked for, so that micro-batches keep in step with the cluster.
     """
 
     def __init__(self, log: DataFrame, instalments: int = 2):
         spark = log.sparkSession
-        bounds = materialize(partition_bounds(log))
-        self.partitions = bounds.count()
-        if self.partitions <= MAX_BROADCAST_PARTITIONS:
-            bounds = F.broadcast(bounds)
         self._home = Folder(spark, scratch_dir(spark, "replay"))
         self._copy = AppendTable(spark, self._home.child("log"), log.schema)
 
-        first, end, offset = (
-            F.col(name).cast("double") for name in ("first_offset", "end_offset", "msg_offset")
-        )
-        progress = (offset - first) / F.greatest(end - first, F.lit(1))
-        number = F.least(F.floor(progress * instalments), F.lit(instalments - 1)).alias("number")
-        spread = use_all_cores(log, MANY_RECORDS)
-        self._numbered = spread.join(bounds, "partition_no").select(*log.columns, number)
+        bounds = materialize(partition_bounds(log))
+        self.partitions, records = bounds.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
+        if self.partitions <= MAX_BROADCAST_PARTITIONS:
+            bounds = F.broadcast(bounds)
+        if records > MANY_RECORDS:
+            log = use_all_cores(log)
+        batch_size = RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        number = _instalment(max(instalments, math.ceil(records / batch_size))).alias("number")
+        self._numbered = log.join(bounds, "partition_no").select(*log.columns, number)
 
     def stream(self) -> DataFrame:
         """The copy as a stream."""
@@ -60,3 +61,12 @@ class Replay:
         finally:
             self._home.remove("waiting")
             self._home.remove("log")
+
+
+def _instalment(instalments: int) -> Column:
+    """Which of so many equal ranges of its partition's offsets holds a record."""
+    first, end, offset = (
+        F.col(name).cast("double") for name in ("first_offset", "end_offset", "msg_offset")
+    )
+    progress = (offset - first) / F.greatest(end - first, F.lit(1))
+    return F.least(F.floor(progress * instalments), F.lit(instalments - 1))

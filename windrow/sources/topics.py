@@ -69,9 +69,11 @@ def event_time_header() -> Column:
 
 
 def partition_bounds(log: DataFrame) -> DataFrame:
-    """Each partition's ``first_offset``, and the ``end_offset`` just past its last record."""
+    """Each partition's ``records``, ``first_offset``, and ``end_offset`` just past the last."""
     return log.groupBy("partition_no").agg(
-        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+        F.count("*").alias("records"),
+        F.min("msg_offset").alias("first_offset"),
+        (F.max("msg_offset") + 1).alias("end_offset"),
     )
 
 
