@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import DAY_MS, HOUR_MS, T0, assert_rows, database, frame, view
+from tests.support import DAY_MS, HOUR_MS, LONG_MAX, T0, assert_rows, database, frame, view
 from windrow.jobs import forecasts, sketches
 from windrow.jobs.articles import HOURLY
 from windrow.jobs.page_counts import PAGE_COUNTS
@@ -124,6 +124,28 @@ def test_tick_quantiles(spark, tables):
         assert_quantiles(row[3:], truth[row[:2]], (0.05, 0.5, 0.95), 0.01)
 
 
+@pytest.mark.parametrize("error", [0.01, 0.001])
+def test_quantiles_of_many_values_keep_all_64_bits(spark, error):
+    least, size = LONG_MAX - 10**6, 300_000
+    values = spark.range(least, least + size, numPartitions=16).selectExpr("0 AS key", "id")
+    quantiles = {"low": 0.05, "middle": 0.5, "high": 0.99}
+    (row,) = sketches.approx_quantiles(values, ["key"], "id", quantiles, error).collect()
+    assert row["count"] == size
+    assert_quantiles(row[2:], range(least, least + size), quantiles.values(), error)
+
+
+def test_unique_readers_beyond_the_size_of_a_sketch(spark):
+    views = spark.range(400_000).selectExpr(
+        f"timestamp_millis({T0} + id * 200) AS ts",
+        "string(id % 150000) AS user_name",
+        "'telco' AS industry",
+        "'ARTICLE' AS flags",
+    )
+    hourly = sketches.reader_sketches(views)
+    assert max(len(row.sketch) for row in hourly.collect()) < 20_000
+    assert_near(sketches.combine_reader_sketches(hourly).first().readers, 150_000)
+
+
 def solve_walk(size, edges):
     weights = np.zeros((size, size))
     for source, target, weight in edges:

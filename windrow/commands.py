@@ -21,7 +21,7 @@ from windrow.sources.schemas import PAGE_VIEWS, TABLES, TICKS, TOPIC
 from windrow.sources.stored import AppendTable
 from windrow.sources.tables import conform
 from windrow.sources.text_files import read_texts
-from windrow.sources.topics import Topic
+from windrow.sources.topics import End, Topic
 from windrow.streaming import articles as live_articles
 from windrow.streaming import events as live_events
 from windrow.streaming import page_counts as live_counts
@@ -31,7 +31,6 @@ from windrow.streaming.runner import Run
 from windrow.streaming.words import start_word_frequencies
 
 NO_GRACE = timedelta(0)
-End = Literal["earliest", "latest"]
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:

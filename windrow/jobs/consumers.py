@@ -1,14 +1,12 @@
 """What consumers of a topic will meet: how much is corrupt, how much waits, where they resume."""
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.operators.joins import broadcast_if_small
 from windrow.session import materialize
 from windrow.sources.quarantine import Quarantine
-from windrow.sources.topics import partition_bounds
+from windrow.sources.topics import End, partition_bounds
 
 PARTITION = ["topic", "partition_no"]
 OFFSET_KEY = ["consumer_group", *PARTITION]
@@ -56,9 +54,7 @@ def consumer_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def resume_positions(
-    offsets: DataFrame, records: DataFrame, fallback: Literal["latest", "earliest"] = "latest"
-) -> DataFrame:
+def resume_positions(offsets: DataFrame, records: DataFrame, fallback: End = "latest") -> DataFrame:
     """The ``next_offset`` to read in each partition of one topic, from one group's ``offsets``.
 
     The ``fallback`` applies where no offset is stored, or the stored one has left the log.

@@ -1,5 +1,6 @@
 """Estimates from mergeable summaries, whose size does not grow with the data."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -17,6 +18,9 @@ from windrow.session import materialize
 TRACKED_PAGES = 10_000
 # 2^14 registers give a HyperLogLog a standard error of 0.8%.
 HLL_BITS = 14
+# A KLL sketch of size k misses a rank by less than 3 / k in 99 of 100 cases; this leaves a margin.
+KLL_SIZE_FACTOR = 15
+MAX_KLL_SIZE = 65_535
 READER_SKETCHES = "window_start_ms bigint, industry string, views bigint, sketch binary"
 
 
@@ -81,11 +85,16 @@ def approx_quantiles(
     quantiles: Mapping[str, float],
     rank_error: float,
 ) -> DataFrame:
-    """Each group's ``count``, and values whose rank is within ``rank_error`` of each quantile."""
-    # Merging summaries adds error, so each one is kept four times finer than the result must be.
-    estimates = F.percentile_approx(column, list(quantiles.values()), int(4 / rank_error))
+    """Each group's ``count``, and integers whose rank is within ``rank_error`` of each quantile.
+
+    A KLL sketch keeps all 64 bits, whereas ``percentile_approx`` passes values through a double.
+    """
+    size = min(math.ceil(KLL_SIZE_FACTOR / rank_error), MAX_KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(quantiles.values())))
     return (
-        df.groupBy(*group)
-        .agg(F.count(column).alias("count"), estimates.alias("estimates"))
+        df.where(F.col(column).isNotNull())
+        .groupBy(*group)
+        .agg(F.count("*").alias("count"), F.kll_sketch_agg_bigint(column, size).alias("sketch"))
+        .withColumn("estimates", estimates)
         .select(*group, "count", *(F.get("estimates", i).alias(q) for i, q in enumerate(quantiles)))
     )

@@ -1,5 +1,6 @@
 """Rankings and counts over the stored page views."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from windrow.jobs.ranking_chain import RANKED_FIELDS, publish_rank_and_report
 from windrow.jobs.rankings_table import backfill_rankings, rankings_table
 from windrow.operators.changelog import first_sends
 from windrow.operators.lateness import POSITION
-from windrow.operators.windows import hopping_windows, tumbling_windows
+from windrow.operators.windows import WINDOW_START, hopping_windows, tumbling_windows
 from windrow.plans.workspace import Workspace
 from windrow.session import scratch_dir
 from windrow.sources.page_view_records import FIELDS, read_page_view_topic
@@ -61,10 +62,16 @@ def top_articles_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.top_pages(articles.count_timely_views(_views(spark, data_dir)))
 
 
-def top_articles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_articles_daily(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = ("industry",),
+    window: timedelta = DAY,
+    depth: int = 3,
+) -> DataFrame:
     """Each industry's three most viewed articles per UTC day."""
-    counts = articles.count_views(_views(spark, data_dir), tumbling_windows(DAY))
-    return articles.top_pages(counts, depth=3)
+    counts = articles.count_views(_views(spark, data_dir), tumbling_windows(window), keys)
+    return articles.top_pages(counts, depth, [WINDOW_START, *keys])
 
 
 def top_articles_hopping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from windrow.jobs import late_data
 from windrow.jobs.articles import HOURLY, filter_articles
 from windrow.operators import lateness
 from windrow.operators.lateness import POSITION
-from windrow.operators.windows import WINDOW_START
+from windrow.operators.windows import WINDOW_START, Windows
 from windrow.plans.workspace import Workspace
 from windrow.sources.records import current_json_rows
 from windrow.sources.replay import Replay
@@ -24,9 +24,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "timed_event_topic")
 
 
-def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_late(spark: SparkSession, data_dir: str, windows: Windows = HOURLY) -> DataFrame:
     """The article views that arrived before their hour closed."""
-    kept = lateness.drop_late(filter_articles(_views(spark, data_dir)), HOURLY)
+    kept = lateness.drop_late(filter_articles(_views(spark, data_dir)), windows)
     ts_ms = F.unix_millis("ts").alias("ts_ms")
     return kept.select(*POSITION, ts_ms, WINDOW_START, "industry", "page")
 
@@ -63,12 +63,16 @@ def timed_event_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_data.check_lateness_claims(_events(spark, data_dir))
 
 
-def timed_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_event_counts_stream(
+    spark: SparkSession, data_dir: str, windows: Windows = live.EVENT_WINDOWS
+) -> DataFrame:
     """The last counts of accepted and dropped events published for each 10-second window."""
     work = Workspace(spark, "timed_event_counts_stream")
     replay, sink = Replay(_events(spark, data_dir)), work.topic("event_counts")
     dropped = work.table("dropped", TOPIC)
-    replay.feed(lambda: live.start_event_counts(replay.topic(), sink, dropped, work.run))
+    replay.feed(
+        lambda: live.start_event_counts(replay.topic(), sink, dropped, work.run, windows=windows)
+    )
     return current_json_rows(sink.read(), live.EVENT_COUNTS, [WINDOW_START])
 
 

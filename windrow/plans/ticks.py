@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.jobs import ticks
 from windrow.operators.lateness import POSITION, count_verdicts
-from windrow.operators.windows import WINDOW_START
+from windrow.operators.windows import WINDOW_START, Windows
 from windrow.plans.workspace import Workspace
 from windrow.sources import tick_records
 from windrow.sources.folder_topic import FolderTopic
@@ -12,6 +12,7 @@ from windrow.sources.records import as_hex, as_text
 from windrow.sources.replay import Replay
 from windrow.sources.schemas import TICKS
 from windrow.sources.tables import read_table, table_path
+from windrow.sources.topics import End
 from windrow.streaming import ticks as live
 
 SYMBOL_WINDOW = ["symbol", WINDOW_START]
@@ -77,11 +78,15 @@ def tick_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.tick_spikes(_ticks(spark, data_dir))
 
 
-def tick_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_windows_stream(
+    spark: SparkSession, data_dir: str, windows: Windows = live.LIVE_TICK_WINDOWS
+) -> DataFrame:
     """The last count that the live job published for each symbol and hopping window."""
     work = Workspace(spark, "tick_windows_stream")
     replay, sink = Replay(read_table(spark, data_dir, "tick_topic")), work.topic("tick_windows")
-    replay.feed(lambda: live.start_tick_windows(replay.topic(), sink, work.run, start="earliest"))
+    # The first instalment is there before the job starts, so the job must not skip to the end.
+    options = {"windows": windows, "start": "earliest"}
+    replay.feed(lambda: live.start_tick_windows(replay.topic(), sink, work.run, **options))
     return tick_records.current_window_counts(sink.read()).select(*SYMBOL_WINDOW, *as_hex())
 
 
@@ -103,12 +108,13 @@ def tick_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_ticks_stream(
-    spark: SparkSession, data_dir: str, group: str = "tick_counter"
+    spark: SparkSession, data_dir: str, group: str = "tick_counter", fallback: End = "latest"
 ) -> DataFrame:
     """The ticks that a consumer group reads when it restarts from its stored offsets."""
     work = Workspace(spark, "resume_ticks_stream")
     offsets, sink = live.offsets_table(spark, work.path("offsets")), work.table("ticks", TICKS)
     offsets.replace(read_table(spark, data_dir, "committed_offsets"))
     source = FolderTopic(spark, table_path(data_dir, "tick_topic"))
-    live.start_tick_consumer(source, group, offsets, sink, work.run).awaitTermination()
+    job = live.start_tick_consumer(source, group, offsets, sink, work.run, fallback=fallback)
+    job.awaitTermination()
     return sink.read().select(*POSITION, "symbol", "tick_value")

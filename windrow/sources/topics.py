@@ -18,8 +18,9 @@ EVENT_TIME_HEADER = "event_time"
 POSITIONS = "partition_no bigint, next_offset bigint"
 MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
+End = Literal["earliest", "latest"]
 # Where a stream without stored progress begins: at either end, or at a table of POSITIONS.
-Start = Literal["earliest", "latest"] | DataFrame
+Start = End | DataFrame
 
 
 class Topic(Protocol):

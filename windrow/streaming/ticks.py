@@ -1,7 +1,6 @@
 """Streaming jobs on ticks: window counts, latest quotes, bars, and a consumer that resumes."""
 
 from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from windrow.sources.quarantine import is_corrupt
 from windrow.sources.schemas import COMMITTED_OFFSETS
 from windrow.sources.stored import AppendTable, KeyedTable
 from windrow.sources.tick_records import decode_ticks, encode_window_counts
-from windrow.sources.topics import Start, Topic, partition_bounds
+from windrow.sources.topics import End, Start, Topic, partition_bounds
 from windrow.streaming.runner import AT_ONCE, Run, start_batches, to_changelog
 from windrow.streaming.state import WindowCounts
 
@@ -115,7 +114,7 @@ def start_tick_consumer(
     sink: AppendTable,
     run: Run,
     *,
-    fallback: Literal["latest", "earliest"] = "latest",
+    fallback: End = "latest",
 ) -> StreamingQuery:
     """Decode ticks into ``sink`` from the offsets stored for ``group``, and store the new ones."""
     owner = {"consumer_group": F.lit(group), "topic": F.lit(source.name)}
