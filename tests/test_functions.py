@@ -1,4 +1,4 @@
-"""Column expressions against fixed values."""
+"""Column expressions against fixed values. The corrupted bytes are made up for the tests."""
 
 from datetime import timedelta
 

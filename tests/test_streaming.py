@@ -3,6 +3,7 @@
 The reader names and the corrupted records are made up for the tests.
 """
 
+import os
 import random
 from dataclasses import replace
 from itertools import count
@@ -34,7 +35,7 @@ from windrow.sources.records import current_json_rows
 from windrow.sources.schemas import COMMITTED_OFFSETS, PAGE_COUNT_CHANGES, PAGE_VIEWS, TICKS, TOPIC
 from windrow.sources.stored import AppendTable
 from windrow.sources.tick_records import current_window_counts
-from windrow.streaming import articles, events, page_counts, rankings, ticks
+from windrow.streaming import articles, events, page_counts, rankings, ticks, words
 from windrow.streaming.runner import COMMIT_INTERVAL, Run
 from windrow.streaming.state import WindowCounts
 
@@ -332,3 +333,13 @@ def test_the_audit_keeps_its_clocks_through_crashes(source, table, run, crashing
         crashing(lambda: events.start_lateness_audit(source, labels, run))
     on_time = [(*position, 0, "on time") for position in ((0, 0), (0, 2), (1, 0), (1, 1))]
     assert_rows(labels.read(), [(0, 1, 30, "late"), *on_time])
+
+
+def test_each_file_counts_once_however_old_it_is(sink, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, text, written in (("new", "Zu zu", T0), ("old", "zu", T0 - 30 * DAY_MS)):
+        (inbox / name).write_text(text)
+        os.utime(inbox / name, (written / 1000, written / 1000))
+        words.start_word_frequencies(str(inbox), sink, run).awaitTermination()
+    assert_rows(current_json_rows(sink.read(), words.WORD_FREQUENCIES, ["word"]), [("zu", 3, 2)])

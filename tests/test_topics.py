@@ -1,4 +1,7 @@
-"""Folder topics, the mapping to Kafka's connector, and folders of text files."""
+"""Folder topics, the mapping to Kafka's connector, and folders of text files.
+
+The broker addresses and the corrupted file are made up for the tests.
+"""
 
 import json
 

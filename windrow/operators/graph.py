@@ -62,29 +62,31 @@ def _hub(spark: SparkSession) -> DataFrame:
 
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of going from each node to the one named by ``dst`` and ``dst_relay``."""
-    from_hub = nodes.select(F.lit(HUB), "id", F.lit(1))
-    links = _through_relays(edges.selectExpr("src AS id", "dst", "weight").union(from_hub))
-    all_ids = nodes.select("id").union(_hub(nodes.sparkSession))
-    to_hub = all_ids.selectExpr("id", "0L", str(HUB), "0L", "0L")
-
-    total = F.sum("weight").over(Window.partitionBy(NODE))
-    chance = (
-        F.when(total == 0, 1.0)
-        .when(F.col("weight") == 0, 1 - damping)
-        .otherwise(F.when(F.col("relay") == 0, damping).otherwise(1.0) * F.col("weight") / total)
+    from_hub = nodes.selectExpr(f"{HUB} AS src", "id AS dst", "1 AS weight")
+    links = edges.select(from_hub.columns).where(F.col("weight") > 0).union(from_hub)
+    # The weight 0 marks each node's way to the hub, which takes whatever chance its links leave.
+    to_hub = (
+        nodes.select("id")
+        .union(_hub(nodes.sparkSession))
+        .selectExpr("id", "0 AS relay", f"{HUB} AS dst", "0 AS dst_relay", "0 AS weight")
     )
-    weighted = links.where(F.col("weight") > 0).union(to_hub)
-    return weighted.select(*NODE, "dst", "dst_relay", chance.alias("chance"))
+    total = F.sum("weight").over(Window.partitionBy(NODE))
+    follows = F.when(total == 0, 0.0).when(F.col("relay") == 0, damping).otherwise(1.0)
+    chance = F.when(F.col("weight") == 0, 1 - follows).otherwise(follows * F.col("weight") / total)
+    ways = _through_relays(links.withColumnRenamed("src", "id")).unionByName(to_hub)
+    return ways.select(*NODE, "dst", "dst_relay", chance.alias("chance"))
 
 
 def _through_relays(links: DataFrame) -> DataFrame:
+    """Start the links of a busy node at its relays, and link the node to each relay instead."""
     relays = links.groupBy("id").agg(F.ceil(F.count("*") / EDGES_PER_RELAY).alias("relays"))
     relay = F.zeroifnull(F.pmod(F.xxhash64("dst"), "relays") + 1).alias("relay")
     onward = links.join(relays.where(F.col("relays") > 1), "id", "left").select(
         "id", relay, "dst", F.lit(0).alias("dst_relay"), "weight"
     )
     loads = onward.where(F.col("relay") > 0).groupBy(NODE).agg(F.sum("weight").alias("weight"))
-    return onward.union(loads.select("id", F.lit(0), "id", "relay", "weight"))
+    inward = loads.selectExpr("id", "0 AS relay", "id AS dst", "relay AS dst_relay", "weight")
+    return onward.unionByName(inward)
 
 
 def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:

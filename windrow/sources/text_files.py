@@ -61,8 +61,9 @@ def stream_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The files that appear under ``folder``, as in ``read_texts`` but without the empty ones."""
     # By default the source looks at the files of each batch with one task per file.
     session = with_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
-    files = session.readStream.load(folder, "binaryFile", BINARY_FILE, recursiveFileLookup=True)
-    return _as_texts(files)
+    # It would also ignore a file that is moved in more than a week after it was written.
+    reader = session.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return _as_texts(reader.load(folder, "binaryFile", BINARY_FILE))
 
 
 def _as_texts(files: DataFrame) -> DataFrame:
