@@ -11,7 +11,7 @@ from windrow.operators.windows import tumbling_windows
 from windrow.sources.schemas import PAGE_VIEWS
 from windrow.sources.stored import KeyedTable
 
-T1 = T0 + HOUR_MS
+ONE_AM = T0 + HOUR_MS
 VIEWS = [
     view(0, T0 + 5 * MINUTE_MS, "news", user="ann"),
     view(1, T0 + 10 * MINUTE_MS, "news", flags="PROMO,ARTICLE"),
@@ -19,13 +19,13 @@ VIEWS = [
     view(3, T0 + 20 * MINUTE_MS, "index", flags="article"),
     view(4, T0 + 25 * MINUTE_MS, "index", flags=None),
     view(5, T0 + 5 * HOUR_MS, "index", flags="HOME"),
-    view(6, T1 - 1, "about"),
-    view(7, T1, "stuff", "finance"),
+    view(6, ONE_AM - 1, "about"),
+    view(7, ONE_AM, "stuff", "finance"),
     view(8, T0 + 30 * MINUTE_MS, "index"),
-    view(9, T1 + 40 * MINUTE_MS, "news", "finance"),
-    view(10, T1 + 20 * MINUTE_MS, "stuff", "finance"),
+    view(9, ONE_AM + 40 * MINUTE_MS, "news", "finance"),
+    view(10, ONE_AM + 20 * MINUTE_MS, "stuff", "finance"),
 ]
-FINANCE = (T1, "finance", "stuff\nnews\n")
+FINANCE = (ONE_AM, "finance", "stuff\nnews\n")
 
 
 @pytest.fixture

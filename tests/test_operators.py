@@ -21,7 +21,10 @@ from windrow.sources.schemas import TICKS
 LOG = "key string, msg_offset bigint, partition_no bigint, value bigint"
 keyed_logs = st.lists(
     st.tuples(
-        st.sampled_from("aab"), st.integers(0, 300_000), st.integers(0, 2), st.integers(-9, 9)
+        st.sampled_from("aab"),
+        st.integers(0, 10_000) | st.integers(0, 300_000),
+        st.integers(0, 2),
+        st.integers(-9, 9),
     ),
     min_size=40,
     unique_by=lambda row: row[1:3],
@@ -77,7 +80,8 @@ def test_impossible_windows_are_refused(lengths):
 
 @given(keyed_logs)
 def test_previous_rows_are_found_across_blocks(spark, rows):
-    result = with_previous(frame(spark, rows, LOG), arrival_order(["key"]), ["value"])
+    log = frame(spark, rows, LOG)
+    result = with_previous(log, arrival_order(log, ["key"]), ["value"])
     expected = [
         (*row, before and before[3:])
         for group in by_key(rows)
@@ -88,10 +92,9 @@ def test_previous_rows_are_found_across_blocks(spark, rows):
 
 @given(keyed_logs)
 def test_running_totals_carry_across_blocks(spark, rows):
-    value = F.col("value")
-    result = with_running(
-        frame(spark, rows, LOG), arrival_order(["key"]), sums={"sum": value}, maxima={"max": value}
-    )
+    log, value = frame(spark, rows, LOG), F.col("value")
+    order = arrival_order(log, ["key"])
+    result = with_running(log, order, sums={"sum": value}, maxima={"max": value})
     expected = []
     for group in by_key(rows):
         values = [row[3] for row in group]

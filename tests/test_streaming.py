@@ -39,7 +39,7 @@ from windrow.streaming import articles, events, page_counts, rankings, ticks, wo
 from windrow.streaming.runner import COMMIT_INTERVAL, Run
 from windrow.streaming.state import WindowCounts
 
-T1, T2 = T0 + HOUR_MS, T0 + 2 * HOUR_MS
+ONE_AM, TWO_AM = T0 + HOUR_MS, T0 + 2 * HOUR_MS
 
 
 @pytest.fixture
@@ -125,7 +125,7 @@ def test_the_ranking_survives_a_crash_after_any_write(
         for n in range(160)
     ]
     for number, batch in enumerate((views[:70], views[70:])):
-        send(source, [*map(view_record, batch), record(-1 - number, T2, None, b"broken")])
+        send(source, [*map(view_record, batch), record(-1 - number, TWO_AM, None, b"broken")])
         crashes = crashing(
             lambda: articles.start_top_articles(source, OWN_SCHEMAS, sink, run, depth=3)
         )
@@ -139,7 +139,7 @@ def test_the_ranking_survives_a_crash_after_any_write(
 
 def test_corrupt_records_are_set_aside_and_readers_are_not_kept(spark, source, sink, run, tmp_path):
     sound = view_record(view(2, T0, "a", user="confidential"))
-    send(source, [record(0, T2, b"k", b"broken"), record(1, T2, None, None), sound])
+    send(source, [record(0, TWO_AM, b"k", b"broken"), record(1, TWO_AM, None, None), sound])
     articles.start_top_articles(source, OWN_SCHEMAS, sink, run).awaitTermination()
 
     assert_rows(last_published(sink), [(T0, "telco", "a\n")])
@@ -165,12 +165,12 @@ def test_counts_are_released_once_every_partition_has_closed_them(spark, run):
         rows = [view(next(offsets), ms, "a", partition=number) for number, ms in times_by_partition]
         return counts.update(frame(spark, rows, PAGE_VIEWS), f"batch{next(offsets)}")
 
-    update((0, T0), (0, T2))
-    assert_rows(update((0, T0), (1, T0), (1, T1)), [(T0, "a", 2), (T1, "a", 1)])
+    update((0, T0), (0, TWO_AM))
+    assert_rows(update((0, T0), (1, T0), (1, ONE_AM)), [(T0, "a", 2), (ONE_AM, "a", 1)])
     # A partition that nobody announced cannot restart the count of a released hour.
-    assert_rows(update((1, T1), (2, T0)), [(T1, "a", 2)])
+    assert_rows(update((1, ONE_AM), (2, T0)), [(ONE_AM, "a", 2)])
     assert_rows(update((2, T0)), [])
-    assert_rows(counts.table.read(), [(T1, "a", 2), (T2, "a", 1)])
+    assert_rows(counts.table.read(), [(ONE_AM, "a", 2), (TWO_AM, "a", 1)])
 
 
 def test_a_closed_hour_is_published_exactly_once(table, sink, run, crashing):
@@ -179,12 +179,12 @@ def test_a_closed_hour_is_published_exactly_once(table, sink, run, crashing):
     def start():
         return articles.start_closed_rankings(views.stream(), sink, run, partitions=2)
 
-    send(views, [view(0, T0, "a"), view(1, T1, "a")])
+    send(views, [view(0, T0, "a"), view(1, ONE_AM, "a")])
     start().awaitTermination()
     assert sink.read().count() == 0
-    send(views, [view(n, ms, "b", partition=1) for n, ms in enumerate((T0, T0, T1))])
+    send(views, [view(n, ms, "b", partition=1) for n, ms in enumerate((T0, T0, ONE_AM))])
     crashing(start)
-    send(views, [view(2, T0, "late"), view(3, T2, "a")])
+    send(views, [view(2, T0, "late"), view(3, TWO_AM, "a")])
     start().awaitTermination()
     assert_rows(ranking_updates(sink.read()).select(*GROUP, "top_pages"), [(T0, "telco", "b\na\n")])
 
@@ -192,9 +192,9 @@ def test_a_closed_hour_is_published_exactly_once(table, sink, run, crashing):
 def test_the_watermark_is_shared_by_all_partitions(table, sink, run):
     views, windows = table(PAGE_VIEWS), Windows(HOUR_MS, HOUR_MS, HOUR_MS)
     batches = [
-        [view(0, T0, "a"), view(1, T1, "b"), view(2, T2 + 1, "c")],
-        [view(3, T2, "c")],
-        [view(0, T0, "past the grace", partition=1), view(1, T1, "a", partition=1)],
+        [view(0, T0, "a"), view(1, ONE_AM, "b"), view(2, TWO_AM + 1, "c")],
+        [view(3, TWO_AM, "c")],
+        [view(0, T0, "past the grace", partition=1), view(1, ONE_AM, "a", partition=1)],
     ]
     at_once = replace(run, until_caught_up=False, commit_interval=0 * SECOND)
     views.folder.create()
@@ -206,7 +206,7 @@ def test_the_watermark_is_shared_by_all_partitions(table, sink, run):
     finally:
         job.stop()
     lists = current_rankings(sink.read()).select("window_start_ms", "top_pages")
-    assert_rows(lists, [(T0, "a\n"), (T1, "a\nb\n"), (T2, "c\n")])
+    assert_rows(lists, [(T0, "a\n"), (ONE_AM, "a\nb\n"), (TWO_AM, "c\n")])
 
 
 def change(offset, page, views):

@@ -66,7 +66,7 @@ def top_symbols(ticks: DataFrame, windows: Windows = TICK_WINDOWS, depth: int =
 def tick_count_changelog(ticks: DataFrame, windows: Windows = TICK_WINDOWS) -> DataFrame:
     """The count of each of a tick's windows just after the tick arrived. Repeats count once."""
     distinct = complete_ticks(ticks).select(*ARRIVAL_ORDER, "ts", "symbol").distinct()
-    order = arrival_order([WINDOW_START, "symbol"])
+    order = arrival_order(ticks, [WINDOW_START, "symbol"])
     return with_running(with_windows(distinct, windows).drop("ts"), order, sums={"ticks": F.lit(1)})
 
 

@@ -55,7 +55,7 @@ def ranking_history(updates: DataFrame) -> DataFrame:
 
     An update that repeats the list before it opens no version, but its time still moves the clock.
     """
-    order = arrival_order(RANKING_KEY)
+    order = arrival_order(updates, RANKING_KEY)
     records = updates.select(*RANKING_KEY, *ARRIVAL_ORDER, "ts", "top_pages")
     opens = F.col("previous").isNull() | ~F.col("previous.top_pages").eqNullSafe(F.col("top_pages"))
     marked = (
@@ -80,7 +80,7 @@ def ranking_history(updates: DataFrame) -> DataFrame:
 def ranking_churn(updates: DataFrame) -> DataFrame:
     """Count the pages that entered and left each published ranking, and its changes of leader."""
     records = updates.select(*RANKING_KEY, *ARRIVAL_ORDER, "top_pages")
-    steps = with_previous(records, arrival_order(RANKING_KEY), ["top_pages"]).select(
+    steps = with_previous(records, arrival_order(updates, RANKING_KEY), ["top_pages"]).select(
         *RANKING_KEY,
         split_top_pages("previous.top_pages").alias("before"),
         split_top_pages("top_pages").alias("after"),

@@ -28,7 +28,7 @@ def to_retractions(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     records = without_crowds(log.select(*ARRIVAL_ORDER, *keys, value))
     return (
-        with_previous(records, arrival_order(keys), [value])
+        with_previous(records, arrival_order(log, keys), [value])
         .withColumn("old_value", F.col("previous")[value])
         .drop("previous")
         .where(~old.eqNullSafe(new))

@@ -27,7 +27,7 @@ def with_clock(log: DataFrame, *, repeats: bool = True) -> DataFrame:
     if repeats and has_crowded_block(log):
         clocks = with_clock(log.select(*POSITION, "ts").distinct(), repeats=False)
         return log.join(clocks.drop("ts"), POSITION).select(*log.columns, "clock_ms")
-    order = arrival_order(["partition_no"])
+    order = arrival_order(log, ["partition_no"])
     return with_running(log, order, maxima={"clock_ms": F.unix_millis("ts")})
 
 

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.session import materialize
+from windrow.session import materialize, shuffle_partitions
 
 BLOCK = "_block"
 RANGE = "_range"
-OFFSET_BLOCK_BITS = 16
-CROWDED_BLOCK_ROWS = 4 << OFFSET_BLOCK_BITS
+BLOCK_OFFSETS_PER_TASK = 256
+MAX_BLOCK_OFFSETS = 65_536
+CROWDED_BLOCK_ROWS = 4 * MAX_BLOCK_OFFSETS
 # A key's records are ordered like this, even when they are spread over several partitions.
 ARRIVAL_ORDER = ("msg_offset", "partition_no")
 
@@ -29,14 +30,19 @@ class BlockedOrder:
     block: Column
 
 
-def offset_block() -> Column:
-    """Number the runs of 65,536 consecutive offsets."""
-    return F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
+def _offset_block(log: DataFrame) -> Column:
+    """Number the runs of consecutive offsets.
+
+    Short runs spread a hot key evenly, and long ones leave few blocks to connect. A session with
+    more shuffle partitions expects more data, and gets longer runs.
+    """
+    length = min(BLOCK_OFFSETS_PER_TASK * shuffle_partitions(log.sparkSession), MAX_BLOCK_OFFSETS)
+    return F.shiftright("msg_offset", length.bit_length() - 1)
 
 
 def has_crowded_block(log: DataFrame) -> bool:
     """Whether repeated rows make some block of offsets too large for one task."""
-    sizes = log.groupBy("partition_no", offset_block()).count()
+    sizes = log.groupBy("partition_no", _offset_block(log)).count()
     return not sizes.where(F.col("count") > CROWDED_BLOCK_ROWS).isEmpty()
 
 
@@ -45,9 +51,9 @@ def without_crowds(log: DataFrame) -> DataFrame:
     return log.distinct() if has_crowded_block(log) else log
 
 
-def arrival_order(keys: Sequence[str]) -> BlockedOrder:
-    """The order in which the records of each key were appended to a log."""
-    return BlockedOrder(keys, ARRIVAL_ORDER, offset_block())
+def arrival_order(log: DataFrame, keys: Sequence[str]) -> BlockedOrder:
+    """The order in which the records of each key were appended to ``log``."""
+    return BlockedOrder(keys, ARRIVAL_ORDER, _offset_block(log))
 
 
 def with_previous(df: DataFrame, order: BlockedOrder, columns: Sequence[str]) -> DataFrame:
