@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from windrow.session import materialize
 
+# Measured as JSON, which counts strings and arrays at their real length.
 MAX_BROADCAST_BYTES = 128 << 20
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows of ``df``, written as JSON, take at most ``MAX_BROADCAST_BYTES``."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, and mark it for broadcast only if it turns out small enough.
 
@@ -22,4 +17,5 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     keys adaptive execution splits.
     """
     computed = materialize(df)
-    return F.broadcast(computed) if fits_broadcast(computed) else computed
+    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed

@@ -34,7 +34,7 @@ def write_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ticks as they were published: keyed by symbol, with their time in a header."""
     topic = Workspace(spark, "write_ticks").topic("ticks")
-    publish_ticks(read_table(spark, data_dir, "ticks"), topic)
+    publish_ticks(use_all_cores(read_table(spark, data_dir, "ticks")), topic)
     event_time = F.hex(header_value(topics.EVENT_TIME_HEADER)).alias("event_time_hex")
     return topic.read().select(*source_columns(*POSITION), *as_hex(), event_time)
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from windrow.operators.joins import fits_broadcast
 from windrow.session import cached
 from windrow.sources.folders import Folder
 from windrow.sources.tables import conform
@@ -26,6 +25,7 @@ REPLACES = re.compile(r"^since(\d+)-")
 # Below this size, reading a whole table is quicker than working out which part of it is needed.
 LARGE_TABLE_BYTES = 64 << 20
 MAX_LISTED_VALUES = 1000
+MAX_BROADCAST_HASHES = 4_000_000
 
 
 def _number(commit: str) -> int:
@@ -250,11 +250,20 @@ class KeyedTable:
             rows = rows.where(self._retained)
         if needed is None or not self._is_large():
             return rows
-        # Listing the values of the first key skips files; a broadcast keeps rows off the shuffle.
-        keys = needed.select([name for name in self.keys if name in needed.columns])
-        firsts = keys.select(self.keys[0]).distinct().take(MAX_LISTED_VALUES + 1)
-        if len(firsts) <= MAX_LISTED_VALUES:
-            rows = rows.where(F.col(self.keys[0]).isin([row[0] for row in firsts]))
-        if fits_broadcast(keys):
-            rows = rows.join(F.broadcast(keys), keys.columns, "left_semi")
-        return rows
+        keys = StructType([self._log.schema[name] for name in self.keys if name in needed.columns])
+        return _narrow(rows, conform(needed, keys))
+
+
+def _narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out rows that match none of ``keys``, as far as that can be done without a shuffle."""
+    # A list of values reaches the scan, where it skips whole files.
+    first = keys.columns[0]
+    values = keys.select(first).distinct().take(MAX_LISTED_VALUES + 1)
+    if len(values) <= MAX_LISTED_VALUES:
+        rows = rows.where(F.col(first).isin([row[0] for row in values]))
+    # Hashes have a fixed size, and a collision only lets one more row through.
+    if keys.count() <= MAX_BROADCAST_HASHES:
+        key_hash = F.xxhash64(*keys.columns)
+        hashes = F.broadcast(keys.select(key_hash.alias("key_hash")))
+        rows = rows.join(hashes, key_hash == F.col("key_hash"), "left_semi")
+    return rows
