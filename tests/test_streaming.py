@@ -5,6 +5,7 @@ The reader names and the corrupted records are made up for the tests.
 
 import os
 import random
+import shutil
 from dataclasses import replace
 from itertools import count
 
@@ -99,6 +100,17 @@ def test_jobs_commit_every_ten_seconds_unless_told_otherwise():
     assert Run("state", 0 * SECOND).trigger(COMMIT_INTERVAL) == {"processingTime": "0 milliseconds"}
 
 
+def test_state_is_not_resumed_with_other_settings_or_in_part(source, sink, run, tmp_path):
+    source.table.folder.create()
+    articles.start_top_articles(source, OWN_SCHEMAS, sink, run).awaitTermination()
+    with pytest.raises(ValueError, match="other settings"):
+        articles.start_top_articles(source, OWN_SCHEMAS, sink, run, depth=200)
+    shutil.copytree(run.state_dir, tmp_path / "part", ignore=shutil.ignore_patterns("checkpoint"))
+    partial = replace(run, state_dir=str(tmp_path / "part"))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        articles.start_top_articles(source, OWN_SCHEMAS, sink, partial)
+
+
 def test_a_page_below_the_cut_can_still_rise(source, sink, run):
     pages, offsets = [f"p{n:03}" for n in range(101)], count()
     steps = [
@@ -118,12 +130,8 @@ def test_the_ranking_survives_a_crash_after_any_write(
 ):
     monkeypatch.setattr(stored, "LARGE_TABLE_BYTES", 0)
     pick = random.Random(0).choice
-    views = [
-        view(
-            n, T0 + (n + pick([0, 0, -40, 20])) * 90_000, pick("abcde"), pick("xy"), partition=n % 2
-        )
-        for n in range(160)
-    ]
+    times = [T0 + (n + pick([0, 0, -40, 20])) * 90_000 for n in range(160)]
+    views = [view(n, ms, pick("abcde"), pick("xy"), partition=n % 2) for n, ms in enumerate(times)]
     for number, batch in enumerate((views[:70], views[70:])):
         send(source, [*map(view_record, batch), record(-1 - number, TWO_AM, None, b"broken")])
         crashes = crashing(
@@ -143,9 +151,8 @@ def test_corrupt_records_are_set_aside_and_readers_are_not_kept(spark, source, s
     articles.start_top_articles(source, OWN_SCHEMAS, sink, run).awaitTermination()
 
     assert_rows(last_published(sink), [(T0, "telco", "a\n")])
-    set_aside = run.quarantine(spark).table.read().select(
-        "msg_offset", "msg_key", "msg_value", "status"
-    )
+    quarantined = run.quarantine(spark).table.read()
+    set_aside = quarantined.select("msg_offset", "msg_key", "msg_value", "status")
     assert_rows(set_aside, [(0, b"k", b"broken", "bad_frame")])
     holders = [p for p in tmp_path.rglob("*") if p.is_file() and b"confidential" in p.read_bytes()]
     assert {path.relative_to(tmp_path).parts[0] for path in holders} == {"source"}

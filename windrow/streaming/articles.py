@@ -94,7 +94,7 @@ def start_top_articles(
         rankings.raise_counts(risen, tag)
 
     decoded = decode_page_views(source.stream(run.state_dir, start), schemas)
-    return start_batches(decoded, "top_articles", run, rank)
+    return start_batches(decoded, "top_articles", run, rank, settings=(windows, depth))
 
 
 def start_view_count_changelog(
@@ -111,7 +111,9 @@ def start_view_count_changelog(
     def publish(articles: DataFrame, tag: str) -> None:
         sink.publish(encode_count_changes(counts.update(articles, tag)), tag)
 
-    return start_batches(_articles(views), "view_count_changelog", run, publish)
+    return start_batches(
+        _articles(views), "view_count_changelog", run, publish, settings=(windows,)
+    )
 
 
 def start_closed_rankings(
@@ -132,7 +134,7 @@ def start_closed_rankings(
         closed = counts.table.read().where(F.col(WINDOW_START) < counts.clocks.open_from_ms())
         sink.publish(encode_rankings(page_lists(closed, depth)), tag)
 
-    return start_batches(_articles(views), "closed_rankings", run, publish)
+    return start_batches(_articles(views), "closed_rankings", run, publish, settings=(windows,))
 
 
 def start_watermarked_rankings(
@@ -165,7 +167,7 @@ def start_watermarked_rankings(
             rankings.table.retain(F.col(WINDOW_START) > F.unix_millis(watermark) - windows.size_ms)
         rankings.raise_counts(risen, tag)
 
-    job = to_changelog(counts, "watermarked_rankings", run, rank)
+    job = to_changelog(counts, "watermarked_rankings", run, rank, settings=(windows, depth))
     return job
 
 

@@ -40,7 +40,9 @@ def start_event_counts(
             changed = counts.add(count_verdicts(records, windows, [], closers), tag)
         sink.publish(encode_json_changes(changed, [WINDOW_START]), tag)
 
-    return start_batches(source.stream(run.state_dir), "event_counts", run, count)
+    return start_batches(
+        source.stream(run.state_dir), "event_counts", run, count, settings=(windows,)
+    )
 
 
 def start_lateness_audit(source: Topic, sink: AppendTable, run: Run) -> StreamingQuery:

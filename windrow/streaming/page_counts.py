@@ -30,7 +30,9 @@ def start_rankings_from_changes(
         groups = counts.update(batch, tag).select(GROUP).distinct()
         rankings.replace_groups(counts.table.read(groups).join(groups, GROUP, "left_semi"), tag)
 
-    return start_batches(count_changes(changes), "rankings_from_changes", run, rank)
+    return start_batches(
+        count_changes(changes), "rankings_from_changes", run, rank, settings=(depth,)
+    )
 
 
 def start_industry_totals(changes: DataFrame, sink: Topic, run: Run) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Starting a streaming job: where it keeps its state and how often it commits."""
 
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -74,12 +75,16 @@ def start_batches(
     run: Run,
     handle: BatchHandler,
     *,
+    settings: tuple = (),
     interval: timedelta = COMMIT_INTERVAL,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start a job that passes each micro-batch of ``stream`` to ``handle``."""
+    """Start a job that passes each micro-batch of ``stream`` to ``handle``.
+
+    ``settings`` are those that shape its state, and so must stay the same when it restarts.
+    """
     spark = stream.sparkSession
-    identity = _identity(spark, run)
+    identity = _identity(spark, run, f"{name}{settings}")
     writer = (
         stream.writeStream.queryName(f"{name}-{identity}")
         .outputMode(mode)
@@ -91,17 +96,26 @@ def start_batches(
         return writer.start()
 
 
-def to_changelog(aggregate: DataFrame, name: str, run: Run, handle: BatchHandler) -> StreamingQuery:
+def to_changelog(
+    aggregate: DataFrame, name: str, run: Run, handle: BatchHandler, *, settings: tuple = ()
+) -> StreamingQuery:
     """Start a job that passes on the rows of a streaming ``aggregate`` whenever they change."""
-    return start_batches(aggregate, name, run, handle, mode="update")
+    return start_batches(aggregate, name, run, handle, settings=settings, mode="update")
 
 
-def _identity(spark: SparkSession, run: Run) -> str:
+def _identity(spark: SparkSession, run: Run, job: str) -> str:
     """A name that lasts as long as the state, so that a sink tells a fresh start from a retry."""
-    folder = Folder(spark, run.path("identity"))
-    if folder.last() is None:
-        folder.create(uuid.uuid4().hex[:16])
-    return folder.last()
+    names, checkpoint = Folder(spark, run.path("identity")), Folder(spark, run.path("checkpoint"))
+    fingerprint = f"{zlib.crc32(job.encode()):08x}"
+    if names.last() is None:
+        checkpoint.create()
+        names.create(fingerprint + uuid.uuid4().hex[:12])
+    identity = names.last()
+    if not identity.startswith(fingerprint):
+        raise ValueError(f"{run.state_dir} holds the state of another job or of other settings")
+    if not checkpoint.exists():
+        raise ValueError(f"{run.state_dir} has lost its checkpoint; start with an empty folder")
+    return identity
 
 
 @contextmanager

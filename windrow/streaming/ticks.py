@@ -47,7 +47,9 @@ def start_tick_windows(
         sink.publish(encode_window_counts(changed), tag)
 
     decoded = decode_ticks(source.stream(run.state_dir, start))
-    return start_batches(decoded, "tick_windows", run, publish, interval=AT_ONCE)
+    return start_batches(
+        decoded, "tick_windows", run, publish, settings=(windows,), interval=AT_ONCE
+    )
 
 
 def start_count_changelog(
@@ -59,7 +61,7 @@ def start_count_changelog(
         sink.publish(encode_window_counts(changed), tag)
 
     counts = aggregate_windows(complete_ticks(ticks), windows, ["symbol"], {"ticks": F.count("*")})
-    return to_changelog(counts, "count_changelog", run, publish)
+    return to_changelog(counts, "count_changelog", run, publish, settings=(windows,))
 
 
 def latest_ticks_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -99,7 +101,7 @@ def start_tick_bars(
     ticks: DataFrame, table: KeyedTable, run: Run, *, size: timedelta = MINUTE
 ) -> StreamingQuery:
     """Keep a ``tick_bars_table`` current. A tick revises its bar however late it comes."""
-    return to_changelog(tick_bars(ticks, size), "tick_bars", run, table.upsert)
+    return to_changelog(tick_bars(ticks, size), "tick_bars", run, table.upsert, settings=(size,))
 
 
 def offsets_table(spark: SparkSession, path: str) -> KeyedTable:
