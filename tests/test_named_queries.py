@@ -39,7 +39,7 @@ def results(request, spark, folders):
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
     cases = [(params["tables"], params["name"]) for params in selected]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
         yield {case: pool.submit(compute, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
