@@ -14,6 +14,8 @@ from windrow.llm.ragged import Ragged
 
 CURVATURE_PAIRS = 10
 RELATIVE_TOLERANCE = 1e-6
+# Understating a loss is safe for a bound, and keeps long sums precise.
+MAX_COUNTED_LOSS = 100
 
 
 class Crf(NamedTuple):
@@ -31,14 +33,17 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarra
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The most likely labels of each chain, where label 0 is expected to be the usual one.
 
-    Where label 0 leads by more than any pair of transitions could make up for, the best path takes
-    it whatever surrounds it. Such positions cut a chain into short, independent stretches.
+    A run of other labels is on the best path only if it scores more than label 0 would. Prefix
+    sums of the most that each position could gain show where no such run can lie. Those positions
+    are settled, and cut a chain into short stretches that are decoded on their own.
     """
-    into = (transitions - transitions[:, :1]).max(axis=0).clip(0)
-    out_of = (transitions - transitions[:1]).max(axis=1).clip(0)
-    contested = np.zeros(len(emissions), bool)
+    extras = (transitions - transitions[0, 0]).max(axis=0).clip(0)
+    gains = np.full(len(emissions), -np.inf)
     for label in range(1, len(transitions)):
-        contested |= emissions[:, label] + (into[label] + out_of[label]) > emissions[:, 0]
+        np.maximum(gains, emissions[:, label] + extras[label], out=gains)
+    sums = np.append(0, np.cumsum((gains - emissions[:, 0]).clip(-MAX_COUNTED_LOSS)))
+    best_runs = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+    contested = best_runs + extras[0] > 0
 
     places = np.flatnonzero(contested)
     begins_chain = np.zeros(len(emissions) + 1, bool)

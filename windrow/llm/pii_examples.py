@@ -57,6 +57,7 @@ MASKS = {
     "digest": ("%" * 8, "%" * 40),
     "fixed_form": ("~.##@~#.example.com", "~@example.org", "###.##.###.##", "https://example.org/~"),
 }
+JOINTS = (" ", "! ", ", ", ". ", ": ", " | ")
 FILLER = ("~",) * 14 + ("~,", "~,", "~. ^", "~. ^", "~. ^. ^", "^,", "^ ^", "|", "~-~", "~'s")
 
 
@@ -79,8 +80,10 @@ def _example(sentence: str, chance: random.Random) -> dict:
 
 
 def _prose(chance: random.Random) -> str:
-    prose = _fill(" ".join(chance.choices(FILLER, k=chance.randrange(6))), chance)
-    return prose.upper().replace(" ", chance.choice((" ", "! "))) if chance.random() < 0.1 else prose
+    """A few nonsense words, at times shouted, set as a heading or strewn with marks."""
+    prose = _fill(" ".join(chance.choices(FILLER, k=chance.randrange(9))), chance)
+    case = chance.choices([str, str.upper, str.title], [8, 1, 1])[0]
+    return case(prose).replace(" ", chance.choices(JOINTS, [14, 2, 1, 1, 1, 1])[0])
 
 
 def _fill(mask: str, chance: random.Random) -> str:

@@ -3,9 +3,11 @@
 import re
 from collections.abc import Sequence
 from itertools import groupby
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from windrow.llm.crf import fit, viterbi
 from windrow.llm.pii_patterns import Span
@@ -29,6 +31,8 @@ CUES = {
     "dot": "[dot] (dot)",
 }
 CUE_OF_WORD = {word: cue for cue, words in CUES.items() for word in words.split()}
+ANY_CUE = f"(?i)(^|[^a-z])({'|'.join(map(re.escape, CUE_OF_WORD))})"
+STRIKE_OUT = np.frombuffer(bytes.maketrans(ascii_letters.encode(), b"x" * 26 + b"X" * 26), np.uint8)
 LENGTH_CLASSES = (0, 1, 2, 3, 4, *[5] * 3, *[8] * 4, *[12] * 4, *[16] * 8, 24)
 
 Form = tuple[str, ...]
@@ -36,6 +40,8 @@ Form = tuple[str, ...]
 
 def _core(word: str) -> tuple[int, int]:
     """Where the value lies in a word: inside its quotes and punctuation, and after any ``key=``."""
+    if word.isalpha() or word in CUE_OF_WORD:
+        return 0, len(word)
     end = len(word.rstrip(CLOSING))
     start = end - len(word[:end].lstrip(OPENING))
     if assignment := ASSIGNMENT.match(word, start, end):
@@ -64,7 +70,7 @@ def word_form(word: str) -> Form:
             form.append(f"length {LENGTH_CLASSES[min(len(core), len(LENGTH_CLASSES) - 1)]}")
         if "9" in shape and len(core) <= 14 and not scrambled:
             form.append(f"exact {classes}")
-    if cue := CUE_OF_WORD.get(core.lower()) or CUE_OF_WORD.get(word.lower()):
+    if cue := CUE_OF_WORD.get(core.lower()):
         form.append(f"cue {cue}")
     if start and (cue := CUE_OF_WORD.get(word[:start].strip(OPENING + "=:").lower())):
         form.append(f"key {cue}")
@@ -128,8 +134,14 @@ class Tagger:
 
     def _neighbouring_forms(self, words: Words) -> list[np.ndarray]:
         """For each distance, the number of the form that far from each word; 0 beyond its text."""
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        forms = np.fromiter(map(self._form_number, distinct), np.int32)[words.codes]
+        # Most words are plain ones, whose form stays the same if their letters are struck out.
+        spelled = words.vocabulary.cast(pa.large_string())
+        data, offsets = Ragged.from_texts(spelled)
+        struck_out = Ragged(STRIKE_OUT[data], offsets).to_binary()
+        alike = pc.if_else(pc.match_substring_regex(spelled, ANY_CUE), words.vocabulary, struck_out)
+        alike = alike.dictionary_encode()
+        forms = np.fromiter(map(self._form_number, alike.dictionary.to_pylist()), np.int32)
+        forms = forms[alike.indices.to_numpy()][words.codes]
         reach = max(map(abs, CONTEXT))
         padded = np.insert(forms, np.repeat(words.offsets, reach), 0)
         places = np.flatnonzero(padded)
