@@ -2,7 +2,8 @@
 
 A batch of texts is reduced to its distinct words. Their pre-tokens are held as one ragged array, in
 which every sequence applies its lowest-ranked merge at the same time, and the symbols that survive
-are counted. Only the Unicode rules for normalizing and splitting a word are left to ``tokenizers``.
+are counted. Beyond the Latin letters, the Unicode rules for normalizing and splitting a word are
+left to ``tokenizers``, since they differ from one version of Unicode to the next.
 """
 
 import json
@@ -12,13 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from windrow.llm.batches import Arrays, whole_text, with_computed
 from windrow.llm.merges import ABSORBED, MergeTable
-from windrow.llm.ragged import Ragged, offsets_of
+from windrow.llm.ragged import Ragged
 from windrow.llm.words import split_before_spaces
 
 MAX_REMEMBERED_WORDS = 400_000
@@ -26,6 +28,10 @@ UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Words that must split alike together and apart, or the tokenizer cannot be run word by word.
 SPLIT_TEST = ("One", " two's", "  3.", " -\n4", " é")
+LATIN = "".join(map(chr, range(0x250)))
+BEYOND_LATIN = re.compile(f"[^\0-{LATIN[-1]}]")
+# How a byte-level tokenizer splits a text unless it has a pattern of its own.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -53,12 +59,23 @@ class TokenCounter:
         ):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
 
+        # Visible bytes are spelled as themselves, and the others in turn as the letters after them.
+        alphabet = set(ByteLevel.alphabet())
+        stand_ins = iter(sorted(letter for letter in alphabet if ord(letter) > 0xFF))
+        letters = [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256)]
+        self._byte_of_letter = {letter: byte for byte, letter in enumerate(letters)}
+
         rules = Tokenizer.from_str(definition)
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        if self._pre_tokens(SPLIT_TEST) != self._pre_tokens(["".join(SPLIT_TEST)]):
+        if sum(map(self._split, SPLIT_TEST), []) != self._split("".join(SPLIT_TEST)):
             raise ValueError("the tokenizer does not split its input before every word")
+        first_step = parsed["pre_tokenizer"].get("pretokenizers", [{}])[0]
+        self._pattern = regex.compile(first_step.get("pattern", {}).get("Regex", BYTE_LEVEL_SPLIT))
+        self._case = str.lower if self._split("A") == [b"a"] else str
+        trial = "".join(f"A{letter}b {letter}{letter}1'S" for letter in LATIN)
+        self._latin_is_simple = self._split_latin(trial) == self._split(trial)
 
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -66,10 +83,8 @@ class TokenCounter:
             (ids[left], ids[right], ids[left + right], rank)
             for rank, (left, right) in enumerate(pairs)
         )
-        alphabet = ByteLevel.alphabet()
-        self._inner, self._final = np.zeros((2, ord(max(alphabet)) + 1), np.int64)
-        for letter in alphabet:
-            self._inner[ord(letter)], self._final[ord(letter)] = ids[letter], ids[letter + suffix]
+        self._inner = np.array([ids[letter] for letter in letters])
+        self._final = np.array([ids[letter + suffix] for letter in letters])
         self._remembered: dict[bytes, int] = {}
 
     def count(self, texts: pa.Array) -> Arrays:
@@ -87,19 +102,28 @@ class TokenCounter:
         pre_tokens, offsets, specials = [], [0], []
         for word in words:
             ordinary = self._special.split(word.decode())
-            pre_tokens += self._pre_tokens(ordinary)
+            for part in ordinary:
+                simple = self._latin_is_simple and (part.isascii() or not BEYOND_LATIN.search(part))
+                pre_tokens += self._split_latin(part) if simple else self._split(part)
             offsets.append(len(pre_tokens))
             specials.append(len(ordinary) - 1)
         return Ragged(self._count_survivors(pre_tokens), np.array(offsets)).sums() + specials
 
-    def _pre_tokens(self, parts: list[str] | tuple[str, ...]) -> list[str]:
+    def _split(self, text: str) -> list[bytes]:
+        """The pre-tokens of a text without special tokens."""
         if self._normalizer is not None:
-            parts = map(self._normalizer.normalize_str, parts)
-        return [token for part in parts for token, _ in self._splitter.pre_tokenize_str(part)]
-
-    def _count_survivors(self, pre_tokens: list[str]) -> np.ndarray:
-        letters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
-        offsets = offsets_of(np.fromiter(map(len, pre_tokens), np.int64))
-        symbols, last = self._inner[letters], offsets[1:] - 1
-        symbols[last] = self._final[letters[last]]
-        return Ragged(self._merges.merge(Ragged(symbols, offsets)) != ABSORBED, offsets).sums()
+            text = self._normalizer.normalize_str(text)
+        spelled = self._splitter.pre_tokenize_str(text)
+        return [bytes(map(self._byte_of_letter.get, token)) for token, _ in spelled]
+
+    def _split_latin(self, text: str) -> list[bytes]:
+        """The same several times faster, for a tokenizer that only lower-cases and matches."""
+        return list(map(str.encode, self._pattern.findall(self._case(text))))
+
+    def _count_survivors(self, pre_tokens: list[bytes]) -> np.ndarray:
+        encoded = pa.array(pre_tokens, pa.large_binary()).dictionary_encode()
+        data, offsets = Ragged.from_texts(encoded.dictionary)
+        symbols, last = self._inner[data], offsets[1:] - 1
+        symbols[last] = self._final[data[last]]
+        survivors = Ragged(self._merges.merge(Ragged(symbols, offsets)) != ABSORBED, offsets)
+        return survivors.sums()[encoded.indices.to_numpy()]
