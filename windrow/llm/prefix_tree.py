@@ -72,6 +72,8 @@ def similar_sets(
     tree = PrefixTree(paths, stored)
     place_in_tree = np.full(sets.size, len(stored))
     place_in_tree[tree.members] = np.arange(len(stored))
+    # Of two sets that both probe, the later one finds the earlier. Others can be found by any.
+    found_after = np.where(np.isin(tree.members, probes), np.arange(len(stored)), -1)
     waiting = [(tree.root, probes, np.zeros(len(probes), np.int64), lengths[probes])]
     while waiting:
         node, live, overlap, remaining = waiting.pop()
@@ -85,7 +87,7 @@ def similar_sets(
         least_added = np.maximum(node.depth - overlap, sizes[below].min() - most_shared)
         least_union = sizes[live] + least_added
         hopeful = most_shared * similarity.denominator >= least_union * similarity.numerator
-        hopeful &= place_in_tree[live] > node.first
+        hopeful &= place_in_tree[live] > found_after[node.first : node.end].min()
         live = live[hopeful]
         if len(below) == 1:
             pairs.append(np.stack([np.full(len(live), below[0]), live]))
