@@ -42,12 +42,15 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled[trie_end:], np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def apply(self, texts: Ragged) -> Aligned:
-        """From left to right, replace the longest prefix that has a rule, or copy a character."""
+    def apply(self, texts: Ragged) -> tuple[Aligned, np.ndarray]:
+        """From left to right, replace the longest prefix that has a rule, or copy a character.
+
+        The second result has the positions at which a rule left nothing.
+        """
         data = texts.values
         sources = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * begins_character(data))
         if not len(self._labels):
-            return Aligned(texts, sources, texts.offsets[1:])
+            return Aligned(texts, sources, texts.offsets[1:]), np.empty(0, np.int64)
         starts, lengths, replacements = self._matches(texts)
         widths = self._terminators[np.searchsorted(self._terminators, replacements)] - replacements
         copies = np.ones(len(data), np.int32)
@@ -56,7 +59,7 @@ class CharacterMap:
         places, rewritten = offsets_of(copies), np.repeat(data, copies)
         rewritten[ranges(places[starts], widths)] = self._replacements[ranges(replacements, widths)]
         normalized = Ragged(rewritten, places[texts.offsets])
-        return Aligned(normalized, np.repeat(sources, copies), texts.offsets[1:])
+        return Aligned(normalized, np.repeat(sources, copies), texts.offsets[1:]), starts[widths == 0]
 
     def _matches(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and replacement of each rule applied. All characters walk in step."""
@@ -87,9 +90,10 @@ class CharacterMap:
 
 def normalize(texts: Ragged, rules: CharacterMap, add_prefix: bool, squeeze_spaces: bool) -> Aligned:
     """Apply the ``rules`` and the model's handling of spaces. Space marks become plain spaces."""
-    aligned, starts = rules.apply(texts), texts.offsets[:-1]
+    (aligned, erased), starts = rules.apply(texts), texts.offsets[:-1]
     if squeeze_spaces:
-        starts = _after_leading_spaces(aligned, starts)
+        first_erased = np.append(erased, len(texts.values))[np.searchsorted(erased, starts)]
+        starts = np.minimum(_after_leading_spaces(aligned, starts), first_erased)
         aligned = _without_repeated_spaces(aligned)
     if add_prefix:
         filled = (aligned.texts if squeeze_spaces else texts).lengths > 0
