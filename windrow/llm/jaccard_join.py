@@ -174,9 +174,8 @@ def _links_in_cells(
     leader = F.max(F.struct("typical", "id"))["id"]
     cells = materialize(members.groupBy("cell").agg(blocks.alias("parts"), leader.alias("leader")))
     parts = F.when(F.col("id") == F.col("leader"), _all_of("parts"))
-    seats = members.join(cells, "cell").withColumn(
-        "part", F.explode(parts.otherwise(F.array(_one_of("parts"))))
-    )
+    part = F.explode(parts.otherwise(F.array(_one_of("parts"))))
+    seats = materialize(members.join(cells, "cell").withColumn("part", part))
     first = join_blocks(seats.selectExpr("*", "0 AS wave", "true AS stored", "true AS probes"))
 
     strays = materialize(
