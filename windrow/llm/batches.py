@@ -16,7 +16,7 @@ from windrow.llm.ragged import run_starts
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from a batch of text take some thirty times its size.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 2 << 20
 GROUPS_PER_BATCH = 256
 
 Arrays = Sequence[pa.Array | np.ndarray | list]

@@ -15,7 +15,7 @@ from windrow.llm.pii import find_personal_data, train_tagger
 from windrow.llm.pii_examples import starter_examples
 from windrow.llm.pii_patterns import PATTERNS
 from windrow.llm.quality import score_quality, train_quality_model
-from windrow.llm.sentence_pieces import decode_pieces, encode_pieces
+from windrow.llm.sentence_pieces import encode_pieces
 from windrow.llm.sharding import assign_shards
 from windrow.llm.token_counts import count_tokens
 from windrow.sources.tables import table_path, use_all_cores
@@ -126,9 +126,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
-    model = tokenizer_path(PIECE_MODEL)
-    encoded = encode_pieces(_spread_documents(spark, data_dir), model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select("doc_id", *piece_digests())
+    docs, model = _spread_documents(spark, data_dir), tokenizer_path(PIECE_MODEL)
+    return encode_pieces(docs, model, round_trip=True).select("doc_id", *piece_digests())
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,16 +20,24 @@ from windrow.llm.words import begins_character, split_before_spaces
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, *, round_trip: bool = False) -> DataFrame:
     """Add the ``ids`` that the ``sentencepiece`` library gives, without begin and end ids.
 
     ``begins`` and ``ends`` hold each piece's span in the UTF-8 bytes of the original text. Of the
     pieces that one character or rule gives, the last has the span and the others an empty one. A
     null or empty text has no pieces. The file is read here, and travels with the tasks.
+
+    With ``round_trip``, the same pass also does the work of ``decode_pieces``.
     """
-    encoder = PieceEncoder(parse_model(Path(model_file).read_bytes()))
-    fields = "ids array<int>, begins array<int>, ends array<int>"
-    return with_computed(docs, whole_text(), fields, encoder.encode)
+    model = parse_model(Path(model_file).read_bytes())
+    encoder, decoder = PieceEncoder(model), PieceDecoder(model)
+
+    def encode(texts: pa.Array) -> Arrays:
+        ids, begins, ends = encoder.encode(texts)
+        return ids, begins, ends, *(decoder.decode(ids) if round_trip else ())
+
+    fields = "ids array<int>, begins array<int>, ends array<int>" + ", decoded string" * round_trip
+    return with_computed(docs, whole_text(), fields, encode)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
