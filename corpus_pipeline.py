@@ -24,7 +24,7 @@ from windrow.llm.queries import (
     standard_mix,
     tokenizer_path,
 )
-from windrow.llm.sentence_pieces import decode_pieces, encode_pieces
+from windrow.llm.sentence_pieces import encode_pieces
 from windrow.session import build_session, scratch_dir
 from windrow.sources.tables import table_path
 
@@ -52,9 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, with digests of them and of the text that they decode to."""
-    model = tokenizer_path(PIECE_MODEL)
-    encoded = encode_pieces(docs, model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select("doc_id", *piece_digests(), "ids")
+    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), round_trip=True)
+    return encoded.select("doc_id", *piece_digests(), "ids")
 
 
 STAGES = [
