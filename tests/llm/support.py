@@ -89,3 +89,27 @@ def brute_force_groups(rows: Iterable[tuple], width: int = 5, percent: int = 75)
         if not a.isdisjoint(b) and 100 * len(a & b) >= percent * len(a | b)
     ]
     return [(n, len(sets[n]), least) for n, least in least_reachable(sets, links).items()]
+
+
+def plain_spans(text: str) -> list[tuple]:
+    """The patterns of personal data in their simplest form."""
+
+    def digits(match):
+        return re.sub(r"\D", "", match)
+
+    def luhn(number):
+        doubled = "".join(str(int(d) * (1 + n % 2)) for n, d in enumerate(reversed(number)))
+        return sum(map(int, doubled)) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, passes) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]

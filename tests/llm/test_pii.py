@@ -1,13 +1,11 @@
 """Personal data. Every name, address, number and credential here is made up for the tests."""
 
-import re
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, plain_spans, with_clashing_columns
 from tests.support import assert_rows, frame
 from windrow.llm.pii import find_personal_data, mask_personal_data, train_tagger
 from windrow.llm.pii_examples import starter_examples
@@ -17,30 +15,6 @@ LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>
 FRAGMENTS = ["a", "_", "@", ".", "-", " ", "+1", "(", "0", "25", "256", "1.2.", "4111 1111 ", "é"]
 
 
-def plain_spans(text):
-    """The patterns in their simplest form."""
-
-    def digits(match):
-        return re.sub(r"\D", "", match)
-
-    def luhn(number):
-        doubled = "".join(str(int(d) * (1 + n % 2)) for n, d in enumerate(reversed(number)))
-        return sum(map(int, doubled)) % 10 == 0
-
-    kinds = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
-    }
-    return [
-        (kind, *match.span())
-        for kind, (pattern, passes) in kinds.items()
-        for match in re.finditer(pattern, text)
-        if passes(match[0])
-    ]
-
-
 @pytest.fixture(scope="module")
 def tagger(spark):
     return train_tagger(starter_examples(spark))
