@@ -34,7 +34,8 @@ from windrow.llm.shingles import Shingler
 @many_examples
 @given(st.lists(st.text("aAbéÉ \n\x0b ", max_size=25), max_size=8), st.integers(1, 5))
 def test_hashed_sets_overlap_like_the_real_ones(texts, width):
-    hashed = [set(row.tolist()) for row in Shingler(width).sets(pa.array(texts, pa.string())).rows()]
+    sets = Shingler(width).sets(pa.array(texts, pa.string()))
+    hashed = [set(row.tolist()) for row in sets.rows()]
     real = [shingle_set(text, width) for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 

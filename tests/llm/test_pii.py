@@ -59,7 +59,8 @@ def test_masking_new_sentences(spark, tagger):
         "10.0.0.1@example.org": "[EMAIL]",
         "New York had 8,336 trees on 2020-04-01.": "New York had 8,336 trees on 2020-04-01.",
     }
-    assert_rows(mask_personal_data(documents(spark, expected), tagger), enumerate(expected.values()))
+    masked = mask_personal_data(documents(spark, expected), tagger)
+    assert_rows(masked, enumerate(expected.values()))
 
 
 @pytest.mark.parametrize("joint", [" ", ", ", ". ", "### ", "!! ", " | "])
@@ -78,7 +79,8 @@ def test_odd_rows(spark, tagger):
     docs = with_clashing_columns(documents(spark, texts))
     expected = [(n, []) for n in range(len(ODD_TEXTS))]
     expected.append((len(ODD_TEXTS), [("email", 1_200_000, 1_200_015, True)]))
-    assert_rows(find_personal_data(docs.union(docs), tagger).select("doc_id", "spans"), expected * 2)
+    found = find_personal_data(docs.union(docs), tagger)
+    assert_rows(found.select("doc_id", "spans"), expected * 2)
     clean = docs.where(f"doc_id < {len(ODD_TEXTS)}")
     assert_rows(mask_personal_data(clean, tagger), clean.collect())
     assert find_personal_data(docs.limit(0), tagger).count() == 0

@@ -58,7 +58,7 @@ def stages_on(rows):
 
 
 # A made-up text with a made-up address.
-LETTER = "Erha the onor of eath in andth. Write to ada@example.org for inble on the hent. Reon is at."
+LETTER = "Erha the onor of eath in andth. Write to ada@example.org for inble on it. Reon is at."
 ODD_ROWS = [(n, text, None, None, None) for n, text in [*enumerate(ODD_TEXTS), (None, LETTER)]] * 2
 ON_ODD_ROWS, ON_NO_ROWS = stages_on(ODD_ROWS), stages_on([])
 
@@ -130,7 +130,8 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(result, te
 
 
 def test_quality_on_the_held_out_labels(result, data_dir):
-    labels, rows = dict(read_rows(data_dir, "labels", "doc_id", "quality")), result(queries.quality_scores)
+    labels = dict(read_rows(data_dir, "labels", "doc_id", "quality"))
+    rows = result(queries.quality_scores)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for label in (0, 1):
         verdicts = [r.predicted for r in rows if r.held_out and labels.get(r.doc_id) == label]
@@ -140,7 +141,7 @@ def test_quality_on_the_held_out_labels(result, data_dir):
 def test_tokens_and_pieces_agree_with_the_libraries(result, texts, pieces):
     tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.TOKENIZER))
     counts = map(len, tokenizer.encode_batch(list(texts.values())))
-    expected = [(n, len(t.encode()), count, count > 2048) for (n, t), count in zip(texts.items(), counts)]
+    expected = [(n, len(t.encode()), c, c > 2048) for (n, t), c in zip(texts.items(), counts)]
     assert_rows(result(queries.token_counts), expected)
     expected = [
         (n, len(ids), sha256(",".join(map(str, ids))), sha256(pieces.decode(ids)))

@@ -1,9 +1,9 @@
 """Operators that prepare a text corpus and its embeddings for training a language model.
 
-Documents have a ``doc_id`` and a ``text``; embeddings have a ``vec_id`` and an ``embedding``. Unless
-an operator says otherwise, a null text counts as empty, a text is processed whole however long it
-is, repeated rows give repeated results, an empty table gives an empty result, and a result column
-replaces an input column of the same name.
+Documents have a ``doc_id`` and a ``text``; embeddings have a ``vec_id`` and an ``embedding``.
+Unless an operator says otherwise, a null text counts as empty, a text is processed whole however
+long it is, repeated rows give repeated results, an empty table gives an empty result, and a result
+column replaces an input column of the same name.
 """
 
 import sys

@@ -67,7 +67,7 @@ class CapFilters:
         return np.concatenate(found, axis=1)
 
     def _decode(self, points: np.ndarray) -> np.ndarray:
-        """Extend directions word by word, while the best words to come could still reach the cap."""
+        """Extend directions word by word, while the best words to come could reach the cap."""
         parts = np.split(points, SUBCODES, axis=1)
         scores = [part @ subcode.T for part, subcode in zip(parts, self._subcodes)]
         best = [score.max(axis=1) for score in scores]

@@ -13,7 +13,7 @@ from windrow.session import materialize
 
 
 def gather_in_cells(items: DataFrame) -> DataFrame:
-    """From one row per ``id`` with an array of ``keys``, make rows of id, ``cell`` and ``resident``.
+    """From one row per ``id`` with its ``keys``, make rows of ``id``, ``cell`` and ``resident``.
 
     Two items with a common key meet in exactly one cell where at least one of them resides. An
     item that shares no key is in no cell. ``items`` is read twice.

@@ -19,7 +19,7 @@ MAX_COUNTED_LOSS = 100
 
 
 class Crf(NamedTuple):
-    """``weights[feature, label]`` scores a position, and ``transitions[a, b]`` a step from a to b."""
+    """``weights[feature, label]`` scores a position, and ``transitions[from, to]`` a step."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -63,7 +63,7 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray)
 def fit(
     features: np.ndarray, labels: Ragged, n_labels: int, *, penalty: float, iterations: int = 80
 ) -> Crf:
-    """Maximize the likelihood of chains of ``labels``, less ``penalty`` times half the squared weights.
+    """Maximize the likelihood of chains of ``labels``, with a ``penalty`` on squared weights.
 
     ``features`` has one row per position. Without positions all weights are 0.
     """

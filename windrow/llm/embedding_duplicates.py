@@ -81,7 +81,7 @@ def _passed_filters(filters: CapFilters, width: int, vectors: pa.Array) -> Array
 
 
 def _in_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Cut each cell into blocks, and pair every block of residents with itself and all later ones."""
+    """Cut cells into blocks, and pair each block of residents with itself and all later ones."""
     residents, visitors = (
         F.ceil(F.count_if(F.col("resident") == resides) / block_size) for resides in (True, False)
     )
@@ -91,7 +91,7 @@ def _in_tiles(members: DataFrame, block_size: int) -> DataFrame:
         .selectExpr(
             "id",
             "cell",
-            "if(resident, pmod(hash(id), residents), residents + pmod(hash(id), visitors)) AS block",
+            "if(resident, 0, residents) + pmod(hash(id), if(resident, residents, visitors)) block",
             "explode(sequence(0, residents + if(resident, visitors, 0) - 1)) AS partner",
         )
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

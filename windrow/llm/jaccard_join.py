@@ -74,7 +74,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, *, words: int = 5, similarity: float = 0.75) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``: that with the least id.
 
-    If several rows have that id, the one with the greatest text stays. Rows with a null id all stay.
+    Of several rows with that id, the one with the greatest text stays. Rows with a null id stay.
     """
     groups = near_duplicate_groups(docs, words=words, similarity=similarity).dropna()
     surplus = groups.where("doc_id != component_id").select("doc_id")
@@ -207,5 +207,6 @@ def _join_block(shingler: Shingler, similarity: Fraction, block: pa.RecordBatch)
     """For each set of a block, the least id that it reaches there, and if it reaches the leader."""
     ids = block["id"].to_numpy()
     stored, probes = (np.flatnonzero(block[role]) for role in ("stored", "probes"))
-    least = least_linked(ids, *similar_sets(shingler.sets(block["text"]), stored, probes, similarity))
+    sets = shingler.sets(block["text"])
+    least = least_linked(ids, *similar_sets(sets, stored, probes, similarity))
     return block["cell"], ids, least, np.isin(least, least[ids == block["leader"].to_numpy()])

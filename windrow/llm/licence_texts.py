@@ -65,13 +65,14 @@ distribution."""
 BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
+UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"""
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of
-the License, or (at your option) any later version."""
+terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
+of the License, or (at your option) any later version."""
 
 TEMPLATES = (
     *(
@@ -93,6 +94,6 @@ TEMPLATES = (
     Template("LGPL-2.1", GNU_HEADER.format("Lesser General", 2.1)),
     Template("LGPL-3.0", GNU_HEADER.format("Lesser General", 3)),
     Template("AGPL-3.0", GNU_HEADER.format("Affero General", 3)),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", UNLICENSE_GRANT),
     Template("All-Rights-Reserved", "All rights reserved."),
 )

@@ -46,8 +46,9 @@ def scan_licences(
         return F.filter(compiled, shares_enough)
 
     def matches(candidates: Column) -> Column:
-        passages = F.concat(F.array(text), *(F.split(text, end) for end in PASSAGE_ENDS))
-        nearest = F.transform(F.array_distinct(passages), lambda p: _nearest(p, candidates, threshold))
+        cuts = (F.split(text, end) for end in PASSAGE_ENDS)
+        passages = F.array_distinct(F.concat(F.array(text), *cuts))
+        nearest = F.transform(passages, lambda passage: _nearest(passage, candidates, threshold))
         best_first = F.transform(
             F.sort_array(F.array_compact(nearest)),
             lambda match: F.struct(match["licence"], -match["negated"], match["passage"]),
@@ -105,7 +106,8 @@ def _nearest(passage: Column, candidates: Column, threshold: float) -> Column:
             return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
 
         def of_fitting_size(template: Column) -> Column:
-            return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= threshold
+            smaller = F.least(F.size(bigrams), F.size(template["bigrams"]))
+            return dice(smaller, template) >= threshold
 
         def match(template: Column) -> Column:
             negated = -dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)

@@ -32,12 +32,12 @@ class MergeTable:
         symbols, lengths = sequences.values.astype(np.int64), sequences.lengths
         long = lengths > MAX_LOCKSTEP_LENGTH
         places = np.flatnonzero(np.repeat(~long, lengths))
-        self._merge_in_lockstep(symbols, places, sequences.owners()[places])
+        self._merge_in_step(symbols, places, sequences.owners()[places])
         for start, end in zip(sequences.offsets[:-1][long], sequences.offsets[1:][long]):
             symbols[start:end] = self._merge_by_heap(symbols[start:end].tolist())
         return symbols
 
-    def _merge_in_lockstep(self, symbols: np.ndarray, places: np.ndarray, owners: np.ndarray) -> None:
+    def _merge_in_step(self, symbols: np.ndarray, places: np.ndarray, owners: np.ndarray) -> None:
         """Every round applies one merge to each unfinished sequence, and retires the others."""
 
         def rules_at(left: np.ndarray) -> np.ndarray:

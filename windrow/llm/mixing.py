@@ -42,12 +42,12 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many ``copies`` of each document a mix takes.
 
-    The ``size`` of a document is its number of words. The sources share ``scale`` times all sizes by
-    ``weight``, an expression over the table that has one row per ``source`` with its
-    ``source_size``. No ``target`` exceeds ``max_copies`` times the source's size; the excess is shared
-    among the others by weight. The words ``taken`` from a source miss its target by at most half of
-    one document, the one left at the root, which is rounded to the nearer side. The result depends
-    on the ``seed``, but not on the order or partitioning of the rows.
+    The ``size`` of a document is its number of words. The sources share ``scale`` times all sizes
+    by ``weight``, an expression over the table that has one row per ``source`` with its
+    ``source_size``. No ``target`` exceeds ``max_copies`` times the source's size; the excess is
+    shared among the others by weight. The words ``taken`` from a source miss its target by at most
+    half of one document, the one left at the root, which is rounded to the nearer side. The result
+    depends on the ``seed``, but not on the order or partitioning of the rows.
 
     Null is a source and an id like any other. A null or negative weight counts as 0. A document
     without words gets only the whole copies that all of its source get. Rows with the same id and

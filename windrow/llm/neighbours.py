@@ -73,7 +73,7 @@ def _each_of(blocks: int) -> Column:
 
 
 class Quantized(NamedTuple):
-    """Vectors as ``scales`` times int8 ``codes``, with their ``norms`` and those of their errors."""
+    """Vectors as ``scales`` times int8 ``codes``, with their norms and those of the errors."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -136,7 +136,7 @@ def _survivors(
 def _best(
     queries: Quantized, candidates: Quantized, rows: np.ndarray, columns: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Score pairs exactly, and give each query's number of best ones, their ids and their scores."""
+    """Score pairs exactly, and give the number, ids and scores of each query's best."""
     scores = np.empty(len(rows))
     step = max(VALUES_AT_ONCE // queries.vectors.shape[1], 1)
     for first in range(0, len(rows), step):

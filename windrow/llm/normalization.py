@@ -30,7 +30,7 @@ class Aligned(NamedTuple):
 
 
 class CharacterMap:
-    """Compiled rewriting rules: a double-array trie of inputs, then their zero-ended replacements."""
+    """Compiled rules: a double-array trie of inputs, then their zero-ended replacements."""
 
     def __init__(self, compiled: bytes):
         trie_end = 4 + int.from_bytes(compiled[:4], "little")
@@ -48,9 +48,10 @@ class CharacterMap:
         The second result has the positions at which a rule left nothing.
         """
         data = texts.values
-        sources = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * begins_character(data))
+        positions = np.arange(len(data), dtype=np.int32)
+        sources, ends = np.maximum.accumulate(positions * begins_character(data)), texts.offsets[1:]
         if not len(self._labels):
-            return Aligned(texts, sources, texts.offsets[1:]), np.empty(0, np.int64)
+            return Aligned(texts, sources, ends), np.empty(0, np.int64)
         starts, lengths, replacements = self._matches(texts)
         widths = self._terminators[np.searchsorted(self._terminators, replacements)] - replacements
         copies = np.ones(len(data), np.int32)
@@ -59,7 +60,7 @@ class CharacterMap:
         places, rewritten = offsets_of(copies), np.repeat(data, copies)
         rewritten[ranges(places[starts], widths)] = self._replacements[ranges(replacements, widths)]
         normalized = Ragged(rewritten, places[texts.offsets])
-        return Aligned(normalized, np.repeat(sources, copies), texts.offsets[1:]), starts[widths == 0]
+        return Aligned(normalized, np.repeat(sources, copies), ends), starts[widths == 0]
 
     def _matches(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and replacement of each rule applied. All characters walk in step."""
@@ -88,7 +89,9 @@ class CharacterMap:
         return np.array(applied, np.int64), lengths[applied], replacements[applied]
 
 
-def normalize(texts: Ragged, rules: CharacterMap, add_prefix: bool, squeeze_spaces: bool) -> Aligned:
+def normalize(
+    texts: Ragged, rules: CharacterMap, add_prefix: bool, squeeze_spaces: bool
+) -> Aligned:
     """Apply the ``rules`` and the model's handling of spaces. Space marks become plain spaces."""
     (aligned, erased), starts = rules.apply(texts), texts.offsets[:-1]
     if squeeze_spaces:

@@ -55,7 +55,7 @@ MASKS = {
     ),
     "proper": ("^", "^ ^", "^ ^ ^", "the ^ ^"),
     "digest": ("%" * 8, "%" * 40),
-    "fixed_form": ("~.##@~#.example.com", "~@example.org", "###.##.###.##", "https://example.org/~"),
+    "fixed_form": ("~.##@~#.example.com", "~@example.org", "###.##.###.##", "http://example.org/~"),
 }
 JOINTS = (" ", "! ", ", ", ". ", ": ", " | ")
 FILLER = ("~",) * 14 + ("~,", "~,", "~. ^", "~. ^", "~. ^. ^", "^,", "^ ^", "|", "~-~", "~'s")

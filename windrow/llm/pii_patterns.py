@@ -38,7 +38,10 @@ def _is_phone(match: re.Match) -> bool:
 # An optional ``rest`` lets a search step over a long run that leads to no address in one go,
 # where it would otherwise try again from each character of the run.
 PATTERNS = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+(?P<rest>@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"), _is_email),
+    "email": (
+        re.compile(r"[A-Za-z0-9._%+-]+(?P<rest>@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"),
+        _is_email,
+    ),
     "ip": (re.compile(r"[0-9]+(?P<rest>(\.[0-9]+){3})?"), _is_ip),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),

@@ -129,7 +129,8 @@ class Tagger:
         spans = [[] for _ in range(batch.size)]
         for first, last in zip(runs[:-1], runs[1:] - 1):
             start, end = starts[first] + cores[first][0], starts[last] + cores[last][1]
-            spans[owners[first]].append(Span(self.kinds[labels[tagged[first]]], int(start), int(end)))
+            kind = self.kinds[labels[tagged[first]]]
+            spans[owners[first]].append(Span(kind, int(start), int(end)))
         return spans
 
     def _neighbouring_forms(self, words: Words) -> list[np.ndarray]:

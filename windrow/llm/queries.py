@@ -132,8 +132,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document, in eight shards that are balanced by bytes."""
-    checksum = F.crc32(F.coalesce("text", F.lit("")))
-    docs = _read(spark, data_dir, "documents").select("doc_id", "text", checksum.alias("text_crc32"))
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", checksum)
     return assign_shards(docs, SHARDS).select(
         *("doc_id", "size", "text_crc32"),
         F.lit("bytes").alias("law"),

@@ -120,7 +120,8 @@ class PieceDecoder:
         def surface(piece: Piece) -> bytes:
             if piece.kind == BYTE:
                 return bytes([_byte_of(piece)])
-            return {UNKNOWN: model.unknown_surface, CONTROL: b""}.get(piece.kind, piece.text.encode())
+            special = {UNKNOWN: model.unknown_surface, CONTROL: b""}
+            return special.get(piece.kind, piece.text.encode())
 
         self._surfaces = pa.array(map(surface, model.pieces), pa.large_binary())
         self._widths = pc.binary_length(self._surfaces).to_numpy()

@@ -35,9 +35,9 @@ MAX_UNSPLIT_SHARE = 0.05
 def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` there, from 0 without gaps.
 
-    The size is the UTF-8 bytes of the text plus 1 for a separator, so 1 for a null text. Equal texts
-    share a shard, unless they would fill more than a twentieth of it. Rows equal in text and id
-    always do, and take neighbouring slots. With very few documents, some shards stay empty. The
+    The size is the UTF-8 bytes of the text plus 1 for a separator, so 1 for a null text. Equal
+    texts share a shard, unless they would fill more than a twentieth of it. Rows equal in text and
+    id always do, and take neighbouring slots. With very few documents, some shards stay empty. The
     result depends on the ``seed``, but not on the order or partitioning of the rows.
     """
     if shards < 1:
@@ -102,7 +102,9 @@ def _balanced_ranges(records: DataFrame, shards: int) -> tuple[np.ndarray, np.nd
     return splitters, sizes, rows
 
 
-def _sample(records: DataFrame, mean: float, step: float, salt: int) -> tuple[np.ndarray, np.ndarray]:
+def _sample(
+    records: DataFrame, mean: float, step: float, salt: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys, about one for each ``step`` of weight, and the weight that each stands for."""
     weight = F.col("size") + mean
     draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(salt)), 11) / 2.0**53

@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class TokenCounter:
-    """Counts for a byte-level BPE tokenizer whose pre-tokens never run on from one word to the next."""
+    """Counts for a byte-level BPE tokenizer whose pre-tokens never span two words."""
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)

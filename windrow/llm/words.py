@@ -1,4 +1,4 @@
-"""Cutting a batch of texts into words, so that work on a word is done once however often it comes."""
+"""Cutting a batch of texts into words, so that a word is worked on once however often it comes."""
 
 from typing import NamedTuple
 
