@@ -94,6 +94,12 @@ def test_the_separator_is_the_callers_choice(evaluate):
     assert counts == [3, 1, 1, 0]
 
 
+def test_words_are_split_before_their_case_is_dropped(spark):
+    texts = frame(spark, [("aXbXA",)], "text string")
+    assert with_word_counts(texts, "X").first()[1:] == (3, 3, 2)
+    assert with_word_counts(texts, "x").first()[1:] == (1, 1, 1)
+
+
 def test_one_byte_order_mark_is_dropped(evaluate):
     files = [text.BYTE_ORDER_MARK * 2 + b"a", text.BYTE_ORDER_MARK, b"a\r\n", b"\xff"]
     assert evaluate(text.file_text(F.col("x")), "binary", files) == ["\ufeffa", "", "a\r\n", None]

@@ -25,9 +25,9 @@ def word_count(text: Column | str, separator: str = WHITE_SPACE) -> Column:
     return F.array_size(words(text, separator)).cast("long")
 
 
-def unique_word_count(text: Column | str, separator: str = WHITE_SPACE) -> Column:
-    """The number of words that differ in their bytes; null for a null text."""
-    return F.array_size(F.array_distinct(words(text, separator))).cast("long")
+def unique_words(text: Column | str, separator: str = WHITE_SPACE) -> Column:
+    """The words that differ in their bytes; null for a null text."""
+    return F.array_distinct(words(text, separator))
 
 
 def file_text(content: Column) -> Column:

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.text import WHITE_SPACE, lower_case, unique_word_count, word_count, words
+from windrow.functions.text import WHITE_SPACE, lower_case, unique_words, word_count, words
 from windrow.operators.ranking import top_n_per_group
 
 
 def with_word_counts(documents: DataFrame, separator: str = WHITE_SPACE) -> DataFrame:
     """Add ``words``, ``unique_words`` and ``unique_words_nocase`` of each ``text``."""
+    # Words are split off before they are lower-cased, since the separator may depend on case.
+    folded = F.array_distinct(F.transform("unique_words", lower_case))
     return documents.withColumns(
+        {"words": word_count("text", separator), "unique_words": unique_words("text", separator)}
+    ).withColumns(
         {
-            "words": word_count("text", separator),
-            "unique_words": unique_word_count("text", separator),
-            "unique_words_nocase": unique_word_count(lower_case("text"), separator),
+            "unique_words": F.array_size("unique_words").cast("long"),
+            "unique_words_nocase": F.array_size(folded).cast("long"),
         }
     )
 
