@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.text import words
@@ -30,20 +30,26 @@ def approx_top_articles(
     """Estimate the top articles of each window and industry from a frequent-items sketch.
 
     A sketch reports only the pages that stand out from its error. Where that leaves too few, the
-    group is counted exactly instead.
+    first other pages by name fill the list. Only those are counted; all lie below the error.
     """
     articles = with_windows(filter_articles(views), windows)
     frequent = F.call_function("approx_top_k", "page", F.lit(depth), F.lit(tracked))
     sketched = materialize(
         articles.groupBy(GROUP).agg(frequent.alias("frequent"), F.count("*").alias("total"))
     )
-    whole = (F.size("frequent") == depth) | (F.col("total") <= tracked)
-    counts = sketched.where(whole).select(*GROUP, F.inline("frequent").alias("page", "views"))
-    short = sketched.where(~whole).select(GROUP)
-    if not short.isEmpty():
-        recounted = articles.join(broadcast_if_small(short), GROUP, "left_semi")
-        counts = counts.union(recounted.groupBy(*GROUP, "page").count())
-    return top_pages(counts, depth)
+    reported = F.aggregate("frequent.count", F.lit(0).cast("long"), lambda total, n: total + n)
+    short = sketched.where((F.size("frequent") < depth) & (reported != F.col("total")))
+    by_name = F.dense_rank().over(Window.partitionBy(GROUP).orderBy("page"))
+    fillers = (
+        articles.join(broadcast_if_small(short.select(*GROUP, "frequent.item")), GROUP)
+        .where(~F.array_contains("item", F.col("page")))
+        .select(*GROUP, "page", by_name.alias("place"))
+        .where(F.col("place") <= depth)
+        .groupBy(*GROUP, "page")
+        .count()
+    )
+    counts = sketched.select(*GROUP, F.inline("frequent").alias("page", "views"))
+    return top_pages(counts.union(fillers), depth)
 
 
 def _distinct_sketch(column: str) -> Column:
