@@ -3,12 +3,13 @@
 The inputs are hourly counts of article views, so the models never touch single views.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.time import DAY, HOUR, floor_to, millis
 from windrow.jobs.articles import GROUP, top_pages
-from windrow.operators.ranking import top_n_per_group
 from windrow.operators.windows import WINDOW_START
 
 HOUR_MS, DAY_MS = millis(HOUR), millis(DAY)
@@ -16,7 +17,8 @@ HOUR_MS, DAY_MS = millis(HOUR), millis(DAY)
 PRIOR_VIEWS = 200
 # Stories fade within hours: each hour weighs this much of the one after it.
 FADE = 0.35
-LOOKBACK_HOURS = 6
+# After this long, an hour has faded to 0.2% of its weight.
+LOOKBACK = 6 * HOUR
 
 
 def last_full_day(counts: DataFrame) -> int:
@@ -69,44 +71,36 @@ def forecast_industry_views(counts: DataFrame, day_ms: int) -> DataFrame:
     )
 
 
-def predict_top_articles(counts: DataFrame, day_ms: int, depth: int = 10) -> DataFrame:
+def predict_top_articles(
+    counts: DataFrame, day_ms: int, depth: int = 10, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """Predict each industry's top articles for every hour of the day, from the hours before each.
 
-    A page scores its recent share of everyone's traffic, times the part of its views so far that
-    came from the industry. Pooling the industries gives a niche the trend it is too small to show.
+    A page scores its share of everyone's traffic within the ``lookback``, times the part of its
+    views so far that came from the industry. Pooling the industries gives a niche the trend it is
+    too small to show. Pages without recent traffic follow, by the industry's views so far.
     """
-    start, pair = F.col(WINDOW_START), ["industry", "page"]
-    score = F.col("momentum").cast("double") * F.col("own_so_far") / F.col("all_so_far")
-    trending = (
-        _momentum(counts, day_ms)
-        .transform(_with_views_so_far, counts, ["page"], day_ms, "all_so_far")
-        .transform(_with_views_so_far, counts, pair, day_ms, "own_so_far")
-        .select(*GROUP, "page", score.alias("score"))
-    )
-    # An industry's first pages are known from then on, and fill up a list that has too few trends.
-    first_seen = counts.groupBy(pair).agg(F.min(start).alias("first_ms"))
-    fillers = top_n_per_group(first_seen, ["industry"], ["first_ms", "page"], depth).select(
-        _hours(F.col("first_ms") + HOUR_MS, F.lit(day_ms + DAY_MS), day_ms),
-        *pair,
-        F.lit(0.0).alias("score"),
+    page_hour = [WINDOW_START, "page"]
+    trends = _momentum(counts, day_ms, millis(lookback)).join(
+        _views_so_far(counts, ["page"], day_ms, "all_so_far"), page_hour
     )
+    trend = F.col("momentum").cast("double") * F.col("own_so_far") / F.col("all_so_far")
     candidates = (
-        top_pages(trending, depth, by="score")
-        .drop("rank")
-        .unionByName(fillers)
-        .groupBy(*GROUP, "page")
-        .agg(F.max("score").alias("score"))
+        _views_so_far(counts, ["industry", "page"], day_ms, "own_so_far")
+        .join(trends, page_hour, "left")
+        .select(*GROUP, "page", F.struct(F.zeroifnull(trend), "own_so_far").alias("score"))
     )
+    that_day = counts.where(F.col(WINDOW_START).between(day_ms, day_ms + DAY_MS))
     return (
         top_pages(candidates, depth, by="score")
-        .join(counts.where(start.between(day_ms, day_ms + DAY_MS)), [*GROUP, "page"], "left")
+        .join(that_day, [*GROUP, "page"], "left")
         .select(*GROUP, "rank", "page", F.zeroifnull("views").alias("views"))
     )
 
 
-def _momentum(counts: DataFrame, day_ms: int) -> DataFrame:
+def _momentum(counts: DataFrame, day_ms: int, lookback: int) -> DataFrame:
     """For each hour of the day, each page's faded share of the traffic in the hours before."""
-    start, lookback = F.col(WINDOW_START), LOOKBACK_HOURS * HOUR_MS
+    start = F.col(WINDOW_START)
     recent = counts.where(start.between(day_ms - lookback, day_ms + DAY_MS))
     traffic = recent.groupBy(WINDOW_START).agg(F.sum("views").alias("traffic"))
     pages = recent.groupBy(WINDOW_START, "page").agg(F.sum("views").alias("views"))
@@ -122,18 +116,15 @@ def _momentum(counts: DataFrame, day_ms: int) -> DataFrame:
     )
 
 
-def _with_views_so_far(
-    page_hours: DataFrame, counts: DataFrame, keys: list[str], day_ms: int, name: str
-) -> DataFrame:
-    """Join each page and hour with its views before that hour, counted by ``keys``."""
+def _views_so_far(counts: DataFrame, keys: list[str], day_ms: int, name: str) -> DataFrame:
+    """For each hour of the day, the views before it of all ``keys`` that had any."""
     # All hours before the day act as one, so a key has at most 25 rows however long its past is.
     start, in_order = F.col(WINDOW_START), Window.partitionBy(keys).orderBy("seen_ms")
     next_seen = F.lead("seen_ms", default=day_ms + DAY_MS).over(in_order)
-    totals = (
+    return (
         counts.where(start < day_ms + DAY_MS)
         .groupBy(*keys, F.greatest(start, F.lit(day_ms - HOUR_MS)).alias("seen_ms"))
         .agg(F.sum("views").alias(name))
         .withColumns({name: F.sum(name).over(in_order), "next_ms": next_seen})
+        .select(_hours(F.col("seen_ms") + HOUR_MS, F.col("next_ms"), day_ms), *keys, name)
     )
-    holds = (F.col("seen_ms") < start) & (start <= F.col("next_ms"))
-    return page_hours.join(totals, "page").where(holds).drop("seen_ms", "next_ms")
