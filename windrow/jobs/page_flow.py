@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.time import HOUR, MINUTE, millis, time_bucket
+from windrow.functions.time import HOUR, millis
 from windrow.jobs.articles import filter_articles
 from windrow.operators.graph import walk_shares
-from windrow.operators.ordered import BlockedOrder, with_previous, without_crowds
+from windrow.operators.ordered import in_ranges, with_previous
 from windrow.session import materialize
 
 READING_ORDER = ["ts", "partition_no", "msg_offset"]
@@ -17,9 +17,8 @@ READING_ORDER = ["ts", "partition_no", "msg_offset"]
 def count_moves(views: DataFrame, max_pause: timedelta = HOUR) -> DataFrame:
     """How many ``moves`` named readers made from ``from_page`` straight to another article."""
     named = filter_articles(views).where(F.col("user_name") != "")
-    path = BlockedOrder(["user_name"], READING_ORDER, time_bucket(MINUTE))
-    visits = without_crowds(named.select("user_name", *READING_ORDER, "page"))
-    steps = with_previous(visits, path, ["page", "ts"])
+    visits = named.select("user_name", *READING_ORDER, "page").distinct()
+    steps = with_previous(*in_ranges(visits, ["user_name"], READING_ORDER), ["page", "ts"])
     in_time = F.unix_micros("ts") - F.unix_micros("previous.ts") <= 1000 * millis(max_pause)
     return (
         steps.where((F.col("previous.page") != F.col("page")) & in_time)

@@ -1,11 +1,11 @@
 """The long-run shares of a random walk over a weighted graph (PageRank).
 
-The walk is routed through extra nodes, which leaves the proportions among the real ones as they
-are. Every random jump passes through a hub, so that a step is one join and one sum, with no total
-to fetch in between. A node with very many edges shares them among relays, and so among tasks.
+Jumps land evenly, so the shares are proportional to the x that solves x = c + damping * P'x, for
+any constant c. A step is thus one join and one sum, with no total to fetch in between. A node with
+very many edges shares them among relays, and so among tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.session import (
@@ -16,19 +16,18 @@ from windrow.session import (
     with_settings,
 )
 
-HUB = -1
 # Relay 0 is the node itself.
 NODE = ["id", "relay"]
-EDGES_PER_RELAY = 100_000
+EDGES_PER_RELAY = 1_000_000
 MIN_EDGES_PER_TASK = 30_000
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 6
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def walk_shares(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
-    """Give each ``id`` of ``nodes`` its ``score``. Ids are not negative, and scores sum to 1.
+    """Give each ``id`` of ``nodes`` its ``score``. The scores sum to 1.
 
     With probability ``damping`` the walk follows one of the ``edges`` from ``src`` to ``dst``, in
     proportion to ``weight``. Otherwise, and from a node without edges, it jumps to any node.
@@ -37,44 +36,42 @@ def walk_shares(
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and the tolerance must be positive")
     transitions = materialize(_transitions(nodes, edges, damping))
+    size, relayed = transitions.agg(F.count("*"), F.count_if(F.col("relay") > 0)).first()
     # With a fixed number of partitions, each step's sums land where the cached edges already are.
-    spark = nodes.sparkSession
-    parts = min(transitions.count() // MIN_EDGES_PER_TASK + 1, shuffle_partitions(spark))
-    walker = with_settings(spark, {SHUFFLE_PARTITIONS: parts, ADAPTIVE: "false"})
-    shares, error = _hub(walker).selectExpr("id", "0L AS relay", "1D AS share"), 2.0
-    # At least every other step may jump, and so shrinks the error by the damping.
-    shrink = damping ** (STEPS_PER_CHECKPOINT // 2)
+    parts = min(size // MIN_EDGES_PER_TASK + 1, shuffle_partitions(nodes.sparkSession))
+    walker = with_settings(nodes.sparkSession, {SHUFFLE_PARTITIONS: parts, ADAPTIVE: "false"})
+    # A plan runs in the session of its leftmost input.
+    own_nodes = walker.range(0).union(nodes.select("id"))
+    shares = own_nodes.selectExpr("id", "0L AS relay", "1D AS share")
+    # Every move shrinks the error by the damping. One through a relay takes two steps.
+    shrink = damping ** (STEPS_PER_CHECKPOINT // 2 if relayed else STEPS_PER_CHECKPOINT)
     with cached(transitions.repartition(parts, *NODE)) as moves:
-        moves.count()
+        landing, error = 1 - damping, 2.0 if moves.count() else 0.0
         while error > tolerance:
             before = shares
             for _ in range(STEPS_PER_CHECKPOINT):
-                shares = _step(shares, moves)
+                shares = _step(shares, moves, landing)
             shares = materialize(shares)
-            error = shrink * min(error, _distance(before, shares) / (1 - shrink))
-    real = shares.where((F.col("id") != HUB) & (F.col("relay") == 0))
+            change, landing = _change_and_landing(before, shares)
+            error = 2 * change * shrink / (1 - shrink)
+    real = shares.where(F.col("relay") == 0)
     return real.select("id", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("score"))
 
 
-def _hub(spark: SparkSession) -> DataFrame:
-    return spark.range(HUB, HUB + 1, numPartitions=1)
-
-
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of going from each node to the one named by ``dst`` and ``dst_relay``."""
-    from_hub = nodes.selectExpr(f"{HUB} AS src", "id AS dst", "1 AS weight")
-    links = edges.select(from_hub.columns).where(F.col("weight") > 0).union(from_hub)
-    # The weight 0 marks each node's way to the hub, which takes whatever chance its links leave.
-    to_hub = (
-        nodes.select("id")
-        .union(_hub(nodes.sparkSession))
-        .selectExpr("id", "0 AS relay", f"{HUB} AS dst", "0 AS dst_relay", "0 AS weight")
-    )
-    total = F.sum("weight").over(Window.partitionBy(NODE))
+    """The ``chance`` of going from each node to the one named by ``dst`` and ``dst_relay``.
+
+    Each real node also has a row that leads to itself, with the chance that it ``jumps``.
+    """
+    links = edges.where(F.col("weight") > 0).selectExpr("src AS id", "dst", "weight")
+    own = nodes.selectExpr("id", "0L AS relay", "id AS dst", "0L AS dst_relay", "0 AS weight")
+    total, is_own = F.sum("weight").over(Window.partitionBy(NODE)), F.col("weight") == 0
     follows = F.when(total == 0, 0.0).when(F.col("relay") == 0, damping).otherwise(1.0)
-    chance = F.when(F.col("weight") == 0, 1 - follows).otherwise(follows * F.col("weight") / total)
-    ways = _through_relays(links.withColumnRenamed("src", "id")).unionByName(to_hub)
-    return ways.select(*NODE, "dst", "dst_relay", chance.alias("chance"))
+    chances = {
+        "chance": F.when(~is_own, follows * F.col("weight") / total),
+        "jumps": F.when(is_own, 1 - follows),
+    }
+    return _through_relays(links).unionByName(own).withColumns(chances).drop("weight")
 
 
 def _through_relays(links: DataFrame) -> DataFrame:
@@ -89,17 +86,27 @@ def _through_relays(links: DataFrame) -> DataFrame:
     return onward.unionByName(inward)
 
 
-def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:
+def _step(shares: DataFrame, moves: DataFrame, landing: float) -> DataFrame:
+    arriving = f"coalesce(share * chance, {landing!r}D) AS share"
     return (
-        shares.hint("shuffle_hash")
+        shares.select(*NODE, "share")
+        .hint("shuffle_hash")
         .join(moves, NODE)
-        .selectExpr("dst AS id", "dst_relay AS relay", "share * chance AS share")
+        .selectExpr("dst AS id", "dst_relay AS relay", arriving, "jumps")
         .groupBy(NODE)
-        .agg(F.expr("sum(share) AS share"))
+        .agg(F.expr("sum(share) AS share"), F.expr("max(jumps) AS jumps"))
     )
 
 
-def _distance(before: DataFrame, after: DataFrame) -> float:
-    signed = after.unionByName(before.withColumn("share", -F.col("share")))
-    changes = signed.groupBy(NODE).agg(F.abs(F.sum("share")).alias("change"))
-    return changes.agg(F.sum("change")).first()[0]
+def _change_and_landing(before: DataFrame, after: DataFrame) -> tuple[float, float]:
+    """How far the shares moved, relative to their sum, and the c that would keep that sum.
+
+    Going on with that c spares the walk its slowest part, the drift of the sum.
+    """
+    both = after.unionByName(before.selectExpr(*NODE, "share AS old"), allowMissingColumns=True)
+    nodes = both.groupBy(NODE).agg(
+        F.sum("share").alias("share"),
+        F.abs(F.sum("share") - F.zeroifnull(F.sum("old"))).alias("change"),
+        F.sum(F.col("share") * F.col("jumps")).alias("jumping"),
+    )
+    return nodes.agg(F.sum("change") / F.sum("share"), F.avg("jumping")).first()
