@@ -3,13 +3,13 @@
 import pytest
 
 from tests.support import HOUR_MS, MINUTE_MS, T0, assert_rows, frame, view
-from windrow.functions.time import DAY
+from windrow.functions.time import DAY, HOUR
 from windrow.jobs import articles
 from windrow.jobs.page_counts import ViewCountTable
 from windrow.jobs.rankings_table import RANKINGS, backfill_rankings, rankings_table
-from windrow.operators.windows import tumbling_windows
+from windrow.operators.windows import hopping_windows, tumbling_windows
 from windrow.sources.schemas import PAGE_VIEWS
-from windrow.sources.stored import KeyedTable
+from windrow.sources.stored import ResultTable
 
 ONE_AM = T0 + HOUR_MS
 VIEWS = [
@@ -49,7 +49,7 @@ def test_window_and_depth_are_parameters(views):
 
 def test_a_backfill_replaces_only_its_own_hours(spark, views, tmp_path):
     table, older = rankings_table(spark, str(tmp_path)), (T0 - HOUR_MS, "telco", "kept\n")
-    table.replace(
+    table.overwrite(
         frame(spark, [older, (T0, "telco", "stale\n"), (T0, "gone", "stale\n")], RANKINGS)
     )
     archive = views(VIEWS + VIEWS[6:7] * 3)
@@ -58,17 +58,25 @@ def test_a_backfill_replaces_only_its_own_hours(spark, views, tmp_path):
     backfill_rankings(archive, live, table)
     expected = [older, (T0, "telco", "news\nindex\nabout\n"), FINANCE]
     assert_rows(table.read(), expected)
-    assert backfill_rankings(archive, live, table).count() == 0
-    assert_rows(table.read(), expected)
+    backfill_rankings(archive, live, rankings_table(spark, str(tmp_path)))
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("day_ms"), expected)
+
 
+@pytest.mark.parametrize("windows", [articles.HOURLY, hopping_windows(HOUR, HOUR / 2)])
+def test_loads_may_overlap_and_come_in_any_order(spark, views, tmp_path, windows):
+    table = ViewCountTable(spark, str(tmp_path), windows)
+    for load in (VIEWS[6:] * 2, VIEWS[:8], VIEWS):
+        table.load(views(load))
+    assert_rows(table.read(), articles.count_views(views(), windows).collect())
 
-def test_loads_may_overlap_and_come_in_any_order(spark, views, tmp_path):
+
+def test_a_load_reads_only_the_hours_that_it_touches(spark, views, tmp_path):
     table = ViewCountTable(spark, str(tmp_path))
-    table.load(views(VIEWS[6:] * 2))
-    changed = table.load(views(VIEWS[:8]))
-    assert_rows(changed, [(T0, "telco", "news", 2), (T0, "telco", "index", 2)])
-    assert table.load(views()).count() == 0
-    assert_rows(table.read(), articles.count_views(views()).collect())
+    table.load(views([view(0, ONE_AM, "a")]))
+    # A file that is made up for the test, and would fail any read of its hour.
+    (tmp_path / "ledger" / f"window_start_ms={ONE_AM}" / "broken.parquet").write_text("broken")
+    table.load(views([view(1, T0, "a"), view(2, ONE_AM + HOUR_MS, "a")]))
+    assert_rows(table.read().select("views"), [(1,)] * 3)
 
 
 def test_a_load_that_stopped_halfway_can_run_again(spark, views, tmp_path, monkeypatch):
@@ -77,7 +85,7 @@ def test_a_load_that_stopped_halfway_can_run_again(spark, views, tmp_path, monke
 
     ViewCountTable(spark, str(tmp_path)).load(views(VIEWS[:3]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "add", stop)
+        patch.setattr(ResultTable, "merge", stop)
         ViewCountTable(spark, str(tmp_path)).load(views())
     table = ViewCountTable(spark, str(tmp_path))
     table.load(views())

@@ -4,6 +4,7 @@ import os
 import signal
 import threading
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -64,6 +65,20 @@ def test_the_chain_runs_whole_or_in_stages(command, capsys, stages):
     assert capsys.readouterr().out == f"telco@{T0}=b\na\n\n"
 
 
+def test_the_chain_can_write_its_report_to_files(command, tmp_path):
+    places = "--views ~/page_views.parquet --view-topic ~/in --ranking-topic ~/out --quarantine ~/q"
+    assert command(f"round-trip {places} --output ~/report") == 0
+    assert "".join(map(Path.read_text, tmp_path.glob("report/*.txt"))) == f"telco@{T0}=b\na\n\n"
+
+
+def test_ticks_can_be_filtered_and_published_as_text(command, spark, tmp_path):
+    assert command("publish-ticks --table ~/ticks.parquet --sink ~/in --ordered") == 0
+    options = "--start earliest --hop 1m --where tick_value>100 --form text"
+    assert command(f"count-ticks {ONCE} --source ~/in --sink ~/out {options}") == 0
+    published = FolderTopic(spark, str(tmp_path / "out")).read()
+    assert_rows(published.select("msg_key", "msg_value"), [(str(T0).encode(), b"1")])
+
+
 def test_jobs_follow_each_other_through_topics(command, spark, tmp_path):
     stages = [
         "archive --source ~/raw --table ~/views",
@@ -88,6 +103,7 @@ def test_jobs_follow_each_other_through_topics(command, spark, tmp_path):
         "count-words --folder ~/texts --output",
         f"rank {ONCE} --source ~/page_view_topic.parquet --sink",
         f"rank-closed {ONCE} --views ~/page_views.parquet --partitions 1 --sink",
+        f"rank-updates {ONCE} --views ~/page_views.parquet --partitions 1 --sink",
         f"rank-watermarked {ONCE} --views ~/page_views.parquet --sink",
         f"latest-ticks {ONCE} --source ~/tick_topic.parquet --table",
         f"tick-bars {ONCE} --ticks ~/ticks.parquet --table",

@@ -1,20 +1,23 @@
 """Queries without an exact answer in SQL, against their error bounds and simple rivals."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import DAY_MS, HOUR_MS, LONG_MAX, T0, assert_rows, database, frame, view
+from tests.support import DAY_MS, HOUR_MS, LONG_MAX, T0, assert_rows, database, frame, plan_of, view
+from windrow.functions.time import HOUR
 from windrow.jobs import forecasts, sketches
 from windrow.jobs.articles import HOURLY
 from windrow.jobs.page_counts import PAGE_COUNTS
 from windrow.jobs.page_flow import count_moves
 from windrow.operators import graph
-from windrow.plans import article_streams, article_streams_sql, articles_sql, estimates
+from windrow.plans import article_streams, articles_sql, estimates
 from windrow.plans import shared_sql as sql
+from windrow.session import SHUFFLE_PARTITIONS, with_settings
 from windrow.sources.schemas import PAGE_VIEWS
 
 ARTICLES = f"WITH {sql.articles()}, {sql.rankings(depth=10)}"
@@ -70,10 +73,14 @@ def test_top_articles_with_more_pages_than_a_sketch_holds(spark):
     pages = {
         "steep": [f"p{int(2 ** numbers.uniform(0, 22))}" for _ in range(120_000)],
         "flat": [f"p{number}" for number in range(40_000)],
+        "one hot page": ["a"] * 20_000 + [f"p{number}" for number in range(40_000)],
     }
     assert min(len(set(viewed)) for viewed in pages.values()) > 3 * sketches.TRACKED_PAGES
     views = [view(0, T0, page, industry) for industry, viewed in pages.items() for page in viewed]
     ranked = sketches.approx_top_articles(frame(spark, views, PAGE_VIEWS), HOURLY)
+    # The only count per page is over the few pages that a group limit lets through.
+    plan = plan_of(ranked)
+    assert plan.count("partial_count") == 1 and "dense_rank" in plan.partition("partial_count")[2]
     rows = ranked.sort("rank").collect()
     for industry, viewed in pages.items():
         assert_top_pages([r for r in rows if r.industry == industry], Counter(viewed), 100, 0.001)
@@ -239,6 +246,16 @@ def test_predictions_do_not_look_ahead(spark):
     assert_rows(predicted(past + future), predicted(past).collect())
 
 
+def test_pages_beyond_the_lookback_follow_by_their_views_so_far(spark):
+    past = [(T0 - DAY_MS, "x", "first", 1), (T0 - 9 * HOUR_MS, "x", "popular", 50)]
+    counts = frame(spark, [*past, (T0 - 8 * HOUR_MS, "x", "recent", 2)], PAGE_COUNTS)
+    for hours, expected in ((6, ["popular", "recent"]), (8, ["recent", "popular"])):
+        lists = forecasts.predict_top_articles(counts, T0, depth=2, lookback=hours * HOUR)
+        at_midnight = lists.where(f"window_start_ms = {T0}").select("rank", "page")
+        assert_rows(at_midnight, enumerate(expected, 1))
+        assert not re.search(r"Join \[page#\d+\]", plan_of(lists))
+
+
 def test_the_forecast_ignores_bursts_and_the_day_itself(spark):
     usual = [(T0 - days * DAY_MS, "x", views) for days, views in ((3, 10), (2, 500), (1, 10))]
     schema = "window_start_ms bigint, industry string, views bigint"
@@ -247,17 +264,24 @@ def test_the_forecast_ignores_bursts_and_the_day_itself(spark):
     assert_rows(forecasts.forecast_industry_views(counts, T0), expected)
 
 
-def test_interim_lists_all_differ_and_end_at_the_final_ones(spark, data_dir):
-    sequences = defaultdict(dict)
-    updates = article_streams.ranking_updates_stream(spark, data_dir).sort("commit_no").collect()
-    for commit, industry, hour, text in updates:
-        sequence = sequences[industry, hour]
-        assert commit not in sequence and [text] != list(sequence.values())[-1:]
-        sequence[commit] = text
-    assert len(updates) > len(sequences)
-    final = fetch(data_dir, article_streams_sql.TOP_ARTICLES_STREAM)
-    last = [(*key, sequence[max(sequence)]) for key, sequence in sequences.items()]
-    assert_rows(last, [(industry, hour, text) for industry, hour, _, text in final])
+@pytest.mark.parametrize(("instalments", "tasks"), [(2, 8), (3, 3)])
+def test_interim_lists_equal_a_replay_commit_by_commit(spark, data_dir, instalments, tasks):
+    timely = fetch(
+        data_dir,
+        f"""WITH RECURSIVE {sql.DECODED_VIEWS}, {sql.articles("decoded_views")}
+        SELECT {sql.floor_to("clock_ms", 10_000)}, industry, window_start_ms, list(page)
+        FROM articles WHERE NOT late GROUP BY ALL ORDER BY 1""",
+    )
+    counts, shown, expected = defaultdict(Counter), {}, []
+    for commit, *group, pages in timely:
+        views = counts[tuple(group)]
+        views.update(pages)
+        text = "".join(f"{page}\n" for page in sorted(views, key=lambda p: (-views[p], p))[:100])
+        if shown.get(tuple(group)) != text:
+            expected.append((commit, *group, text))
+        shown[tuple(group)] = text
+    session = with_settings(spark, {SHUFFLE_PARTITIONS: tasks})
+    assert_rows(article_streams.ranking_updates_stream(session, data_dir, instalments), expected)
 
 
 def test_the_watermarked_ranking_is_exact_within_its_grace(spark, tmp_path):

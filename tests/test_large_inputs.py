@@ -4,10 +4,10 @@ import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_rows, database, sql_of
-from windrow.operators import joins, ordered
+from windrow.operators import joins, lateness, ordered
 from windrow.plans.catalog import named_queries
 from windrow.session import with_settings
-from windrow.sources import replay, stored
+from windrow.streaming import state
 
 
 @pytest.mark.parametrize(
@@ -19,16 +19,15 @@ from windrow.sources import replay, stored
         "page_count_retractions",
         "tick_spikes",
         "top_articles_backfill",
-        "top_pages_from_changes_stream",
+        "view_count_changelog_stream",
         "window_closers",
     ],
 )
 def test_the_result_stays_the_same(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(ordered, "CROWDED_BLOCK_ROWS", 2)
-    monkeypatch.setattr(stored, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(replay, "MAX_BROADCAST_PARTITIONS", 0)
-    monkeypatch.setattr(replay, "RECORDS_PER_CORE", 300 / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(state, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lateness, "MAX_ROWS_PER_WINDOW", 2)
+    monkeypatch.setattr(ordered, "LEVEL_BITS", 2)
     session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
 
     folder = write_tables(tmp_path, awkward_tables(seed=2))

@@ -22,7 +22,7 @@ LOG = "key string, msg_offset bigint, partition_no bigint, value bigint"
 keyed_logs = st.lists(
     st.tuples(
         st.sampled_from("aab"),
-        st.integers(0, 10_000) | st.integers(0, 300_000),
+        st.one_of(st.integers(0, 2**bits) for bits in (13, 18, 31, 49)),
         st.integers(0, 2),
         st.integers(-9, 9),
     ),

@@ -24,7 +24,7 @@ def test_the_ranking_prunes_aggregates_and_cuts_before_it_shuffles(spark, data_d
 
 
 @pytest.mark.parametrize(
-    "name", ["drop_late", "read_ticks", "read_timed_events", "with_event_time"]
+    "name", ["drop_late", "read_page_views", "read_ticks", "read_timed_events", "with_event_time"]
 )
 def test_records_are_not_shuffled(plan, name):
     text = plan(name)

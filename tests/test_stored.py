@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame
 from windrow.session import CHECKPOINT_DIR, scratch_dir, shared_dir
-from windrow.sources import stored
+from windrow.sources.folders import Folder
 from windrow.sources.schemas import TICKS, log_columns
-from windrow.sources.stored import AppendTable, KeyedTable
+from windrow.sources.stored import AppendTable, ResultTable
 from windrow.sources.tables import SchemaMismatch, conform, split_evenly
 
 SCHEMA = "k bigint, v bigint"
@@ -24,7 +24,7 @@ def rows(spark):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return lambda **options: KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], **options)
+    return lambda: ResultTable(spark, str(tmp_path), SCHEMA, "tens", F.expr("k DIV 10"))
 
 
 def test_a_tag_is_appended_once(spark, rows, tmp_path):
@@ -46,51 +46,53 @@ def test_a_failed_write_leaves_no_rows(spark, tmp_path):
     assert_rows(table.read(), [(1, 1)])
 
 
-def test_insert_update_and_delete(keyed, rows):
-    table = keyed(deleted=F.col("v").isNull())
-    table.upsert(rows((1, 1), (2, 2), (3, 3)))
-    table.upsert(rows((1, 0), (2, None), (4, 4)))
-    assert_rows(table.read(), [(1, 0), (3, 3), (4, 4)])
-    table.replace(rows((2, 5)))
-    assert_rows(table.read(), [(2, 5)])
+def test_appending_lists_the_folder_only_once(spark, rows, tmp_path, monkeypatch):
+    table, other = (AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    table.append(rows((1, 1)), "a")
+    other.append(rows((2, 2)), "b")
+    monkeypatch.delattr(Folder, "names_descending")
+    assert table.append(rows((3, 3)), "c") == table.append(rows(), "c") == "commit=000000000003"
 
 
-def test_adding_returns_new_and_changed_totals(keyed, rows):
-    keyed().add(rows((1, 5), (2, 5), (3, 5)), "first")
-    for _ in range(2):
-        assert_rows(keyed().add(rows((1, -7), (2, 0), (4, 0)), "second"), [(1, -2), (4, 0)])
-    assert_rows(keyed().read(), [(1, -2), (2, 5), (3, 5), (4, 0)])
+def plain_rows(table):
+    return table.spark.read.parquet(table.folder.path).select("k", "v")
 
 
-def test_compaction_removes_only_what_this_run_wrote(keyed, rows, tmp_path):
-    keyed().upsert(rows((0, 1), (-1, 1)), "earlier-run")
-    table = keyed(max_commits=1)
-    table.retain(F.col("k") >= 0)
-    for number in range(6):
-        table.add(rows((0, 1), (number + 1, 1)), f"batch-{number}")
-    assert_rows(keyed().read(), [(0, 7), *((number + 1, 1) for number in range(6))])
-    assert len(list(tmp_path.iterdir())) == 5
-    assert table.superseded_paths()[0].endswith("earlier-run")
+def test_any_reader_sees_inserts_updates_and_deletes(keyed, rows):
+    keyed().upsert(rows((1, 1), (2, 2), (3, 3), (10, 1)), ["k"])
+    keyed().upsert(rows((1, 0), (2, None), (10, None), (24, 4)), ["k"], F.col("v").isNull())
+    assert_rows(plain_rows(keyed()), [(1, 0), (3, 3), (24, 4)])
+    keyed().overwrite(rows((2, 5)))
+    assert_rows(plain_rows(keyed()), [(2, 5)])
+    keyed().overwrite(rows())
+    assert keyed().read().collect() == []
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed, rows, tmp_path):
-    table = keyed(deleted=F.col("v").isNull(), max_commits=2)
-    table.replace(spark.range(20_000).selectExpr("id AS k", "id AS v"))
-    (large,) = tmp_path.iterdir()
-    for number in range(5):
-        table.upsert(rows((number, None)))
-    assert large.exists() and not any(large.name in path for path in table.superseded_paths())
-    assert table.read().agg(F.min("k"), F.count("*")).first() == (5, 19_995)
-
-
-def test_a_large_table_is_read_only_where_needed(keyed, rows, monkeypatch):
-    monkeypatch.setattr(stored, "LARGE_TABLE_BYTES", 0)
+def test_only_touched_partitions_are_rewritten_and_only_own_files_removed(keyed, rows, tmp_path):
+    keyed().overwrite(rows((1, 1), (10, 1)).coalesce(1))
+    (first,), (untouched,) = (tmp_path.glob(f"tens={number}/*.parquet") for number in (0, 1))
     table = keyed()
-    table.upsert(rows(*((key, key) for key in range(50))))
-    assert_rows(table.add(rows((3, 10), (70, 1)), "more"), [(3, 13), (70, 1)])
-    part = table.read(rows((3, None), (4, None)))
-    assert "PushedFilters: [In(k, [3,4])" in plan_of(part)
-    assert_rows(part, [(3, 13), (4, 4)])
+    for value in (2, 3):
+        table.upsert(rows((1, value)), ["k"])
+    assert untouched.exists()
+    assert [path.name for path in tmp_path.glob("_*/**/*.parquet")] == [first.name]
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 2])
+def test_a_swap_that_was_cut_short_loses_no_rows(keyed, rows, monkeypatch, moves_before_the_stop):
+    moves, move_in = iter(range(moves_before_the_stop)), Folder.move_in
+
+    def move_or_stop(*arguments):
+        if next(moves, None) is None:
+            raise InterruptedError
+        move_in(*arguments)
+
+    keyed().overwrite(rows((1, 1), (2, 2), (10, 1), (11, 2)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_in", move_or_stop)
+        keyed().upsert(rows((1, 7), (10, 7)), ["k"])
+    keyed().upsert(rows((1, 7), (10, 7)), ["k"])
+    assert_rows(plain_rows(keyed()), [(1, 7), (2, 2), (10, 7), (11, 2)])
 
 
 def test_all_schema_problems_are_named(spark):

@@ -8,9 +8,11 @@ import random
 import shutil
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     DAY_MS,
@@ -18,7 +20,10 @@ from tests.support import (
     T0,
     assert_rows,
     at,
+    avro_optional,
+    avro_text,
     frame,
+    framed,
     live_lists,
     long_bytes,
     record,
@@ -28,21 +33,40 @@ from tests.support import (
 from windrow.functions.time import SECOND
 from windrow.jobs.articles import GROUP, HOURLY
 from windrow.operators.windows import Windows
-from windrow.sources import stored
+from windrow.session import SHUFFLE_PARTITIONS, with_settings
+from windrow.sources.count_records import decode_count_changes
 from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.page_view_records import OWN_SCHEMAS
 from windrow.sources.ranking_records import current_rankings, ranking_updates
-from windrow.sources.records import current_json_rows
-from windrow.sources.schemas import COMMITTED_OFFSETS, PAGE_COUNT_CHANGES, PAGE_VIEWS, TICKS, TOPIC
-from windrow.sources.stored import AppendTable
-from windrow.sources.tick_records import current_window_counts
+from windrow.sources.records import as_text, current_json_rows
+from windrow.sources.schemas import (
+    COMMITTED_OFFSETS,
+    PAGE_COUNT_CHANGES,
+    PAGE_VIEWS,
+    TABLES,
+    TICKS,
+    TOPIC,
+)
+from windrow.sources.stored import AppendTable, ResultTable
+from windrow.sources.tick_records import (
+    current_window_counts,
+    encode_window_count_strings,
+    encode_window_counts,
+    encode_window_results,
+)
 from windrow.streaming import articles, events, page_counts, rankings, ticks, words
+from windrow.streaming.archive import TRACED_VIEWS, start_page_view_archive
 from windrow.streaming.runner import COMMIT_INTERVAL, Run
-from windrow.streaming.state import WindowCounts
 
 ONE_AM, TWO_AM = T0 + HOUR_MS, T0 + 2 * HOUR_MS
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every start of a job opens one state store for each shuffle partition."""
+    return with_settings(spark, {SHUFFLE_PARTITIONS: 2})
+
+
 @pytest.fixture
 def source(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "source"), partitions=2)
@@ -62,17 +86,23 @@ def table(spark, tmp_path):
 @pytest.fixture
 def crashing(monkeypatch):
     """Run a job that dies after every new write to any table, and restart it until it ends."""
-    adopt = AppendTable.adopt
+    adopt, merge = AppendTable.adopt, ResultTable.merge
+
+    def adopt_and_crash(self, staged):
+        adopt(self, staged)
+        raise InterruptedError("crash")
 
-    def adopt_and_crash(self, staged, tag=None):
-        adopt(self, staged, tag)
+    def merge_and_crash(self, *rows):
+        merge(self, *rows)
         raise InterruptedError("crash")
 
-    def run_to_the_end(start_job):
+    def run_to_the_end(start_job, merges_at=0):
         for crashes in count():
             try:
                 with monkeypatch.context() as patch:
                     patch.setattr(AppendTable, "adopt", adopt_and_crash)
+                    if crashes == merges_at:
+                        patch.setattr(ResultTable, "merge", merge_and_crash)
                     start_job().awaitTermination()
                 return crashes
             except StreamingQueryException as error:
@@ -87,10 +117,20 @@ def send(log, rows):
 
 
 def last_published(sink):
-    newest = sink.table.read(sink.table.commits()[-1])
+    newest = sink.table.read(sink.table.last_commit())
     return ranking_updates(newest).select(*GROUP, "top_pages")
 
 
+def stored_keys(spark, state_dir):
+    """The keys that a query holds in Spark's state store."""
+    return spark.read.load(f"{state_dir}/checkpoint", "statestore").select("key.*")
+
+
+def stored_list_windows(spark, run):
+    window = F.get_json_object("key", "$.window_start_ms").cast("long")
+    return stored_keys(spark, run.path("lists")).select(window)
+
+
 def lines(*pages):
     return "".join(f"{page}\n" for page in pages)
 
@@ -125,10 +165,7 @@ def test_a_page_below_the_cut_can_still_rise(source, sink, run):
         assert_rows(last_published(sink), [(T0, "telco", text) for text in published])
 
 
-def test_the_ranking_survives_a_crash_after_any_write(
-    spark, source, sink, run, crashing, monkeypatch
-):
-    monkeypatch.setattr(stored, "LARGE_TABLE_BYTES", 0)
+def test_the_ranking_survives_a_crash_after_any_write(spark, source, sink, run, crashing):
     pick = random.Random(0).choice
     times = [T0 + (n + pick([0, 0, -40, 20])) * 90_000 for n in range(160)]
     views = [view(n, ms, pick("abcde"), pick("xy"), partition=n % 2) for n, ms in enumerate(times)]
@@ -141,7 +178,7 @@ def test_the_ranking_survives_a_crash_after_any_write(
 
     published = current_rankings(sink.read()).select("industry", "window_start_ms", "top_pages")
     assert_rows(published, [(*key, text) for key, text in live_lists(views, HOURLY, 3).items()])
-    assert len(sink.table.commits()) == 2
+    assert len(list(sink.table.newest_commits())) == 2
     assert run.quarantine(spark).table.read().count() == 2
 
 
@@ -165,26 +202,88 @@ def test_a_corrupt_record_can_stop_the_job(source, sink, run):
         job.awaitTermination()
 
 
-def test_counts_are_released_once_every_partition_has_closed_them(spark, run):
-    counts, offsets = WindowCounts(spark, run, HOURLY, ["page"], "views", partitions=2), count()
+def test_closed_hours_leave_the_state_although_every_batch_is_a_new_start(spark, source, sink, run):
+    hours = [T0, ONE_AM, TWO_AM, TWO_AM]
+    for offset, ms in enumerate(hours):
+        send(source, [view_record(view(offset, ms, "a", partition=number)) for number in (0, 1)])
+        articles.start_top_articles(source, OWN_SCHEMAS, sink, run).awaitTermination()
+    assert_rows(stored_keys(spark, run.path("totals")).select("window_start_ms"), [(TWO_AM,)])
+    assert_rows(stored_list_windows(spark, run), [(TWO_AM,)])
+    assert not list(Path(run.state_dir).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("partitions", [None, 1])
+def test_a_partition_that_appears_late_loses_nothing_in_silence(table, sink, run, partitions):
+    views = table(PAGE_VIEWS)
+
+    def count_views(rows):
+        send(views, rows)
+        job = articles.start_view_count_changelog(views.feed(), sink, run, partitions=partitions)
+        job.awaitTermination()
+        return decode_count_changes(sink.read()).select("page", "view_count")
+
+    count_views([view(0, T0, "a"), view(1, ONE_AM, "a")])
+    behind = [view(offset, T0, "b", partition=1) for offset in (0, 1)]
+    if partitions is None:
+        assert_rows(count_views(behind), [("a", 1), ("a", 1), ("b", 2)])
+    else:
+        with pytest.raises(StreamingQueryException, match="window was released"):
+            count_views(behind)
+
+
+def test_a_backlog_arrives_in_several_batches_and_in_order(spark, table, sink, run):
+    views = table(PAGE_VIEWS)
+    for first, times in ((0, (T0, T0)), (2, (ONE_AM, T0)), (4, (T0, ONE_AM))):
+        rows = [view(offset, ms, "a") for offset, ms in enumerate(times, first)]
+        views.append(frame(spark, rows, PAGE_VIEWS).repartitionByRange(2, F.desc("msg_offset")))
+    feed = views.feed(batch_bytes=1)
+    articles.start_view_count_changelog(feed, sink, run, partitions=1).awaitTermination()
+    changes = decode_count_changes(sink.read()).sort("msg_offset")
+    counts = changes.select(F.unix_millis("window_start"), "view_count").collect()
+    assert counts == [(T0, 2), (ONE_AM, 1), (ONE_AM, 2)]
+
 
-    def update(*times_by_partition):
-        rows = [view(next(offsets), ms, "a", partition=number) for number, ms in times_by_partition]
-        return counts.update(frame(spark, rows, PAGE_VIEWS), f"batch{next(offsets)}")
+def view_in_schema(schema_id, offset, page):
+    fields = map(avro_text, ("bob", page, "telco"))
+    return record(offset, T0, None, framed(schema_id, *fields, avro_optional("ARTICLE")))
 
-    update((0, T0), (0, TWO_AM))
-    assert_rows(update((0, T0), (1, T0), (1, ONE_AM)), [(T0, "a", 2), (ONE_AM, "a", 1)])
-    # A partition that nobody announced cannot restart the count of a released hour.
-    assert_rows(update((1, ONE_AM), (2, T0)), [(ONE_AM, "a", 2)])
-    assert_rows(update((2, T0)), [])
-    assert_rows(counts.table.read(), [(ONE_AM, "a", 2), (TWO_AM, "a", 1)])
+
+def test_the_ranking_picks_up_a_new_schema_without_a_restart(source, sink, table, run):
+    schemas = table(TABLES["writer_schemas"])
+    source.table.folder.create()
+    job = articles.start_top_articles(source, schemas, sink, Run(run.state_dir, 0 * SECOND))
+    try:
+        for number, page in ((1, "a"), (2, "b")):
+            send(schemas, [(number, OWN_SCHEMAS[1])])
+            send(source, [view_in_schema(number, number, page)])
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert_rows(last_published(sink), [(T0, "telco", "a\nb\n")])
+
+
+def test_records_wait_for_their_schema_and_are_stored_once(spark, source, table, run, crashing):
+    schemas, views, waiting = map(table, (TABLES["writer_schemas"], TRACED_VIEWS, TOPIC))
+
+    def stored():
+        crashing(lambda: start_page_view_archive(source, schemas, views, run, waiting=waiting))
+        return views.read().select("page", "schema_id", "recovered")
+
+    send(schemas, [(1, OWN_SCHEMAS[1])])
+    sound = [view_in_schema(number, number, page) for number, page in enumerate("abc", 1)]
+    send(source, [*sound, record(4, T0, None, framed(2, b"\x7f"))])
+    assert_rows(stored(), [("a", 1, False)])
+    send(schemas, [(2, OWN_SCHEMAS[1])])
+    assert_rows(stored(), [("a", 1, False), ("b", 2, True)])
+    quarantined = run.quarantine(spark).table.read()
+    assert_rows(quarantined.select("msg_offset", "status"), [(4, "bad_body")])
 
 
 def test_a_closed_hour_is_published_exactly_once(table, sink, run, crashing):
     views = table(PAGE_VIEWS)
 
     def start():
-        return articles.start_closed_rankings(views.stream(), sink, run, partitions=2)
+        return articles.start_closed_rankings(views.feed(), sink, run, partitions=2)
 
     send(views, [view(0, T0, "a"), view(1, ONE_AM, "a")])
     start().awaitTermination()
@@ -196,22 +295,18 @@ def test_a_closed_hour_is_published_exactly_once(table, sink, run, crashing):
     assert_rows(ranking_updates(sink.read()).select(*GROUP, "top_pages"), [(T0, "telco", "b\na\n")])
 
 
-def test_the_watermark_is_shared_by_all_partitions(table, sink, run):
+def test_the_watermark_is_shared_by_all_partitions_and_releases_lists(spark, table, sink, run):
     views, windows = table(PAGE_VIEWS), Windows(HOUR_MS, HOUR_MS, HOUR_MS)
     batches = [
         [view(0, T0, "a"), view(1, ONE_AM, "b"), view(2, TWO_AM + 1, "c")],
         [view(3, TWO_AM, "c")],
         [view(0, T0, "past the grace", partition=1), view(1, ONE_AM, "a", partition=1)],
     ]
-    at_once = replace(run, until_caught_up=False, commit_interval=0 * SECOND)
-    views.folder.create()
-    job = articles.start_watermarked_rankings(views.stream(), sink, at_once, windows=windows)
-    try:
-        for batch in batches:
-            send(views, batch)
-            job.processAllAvailable()
-    finally:
-        job.stop()
+    for batch in batches:
+        send(views, batch)
+        job = articles.start_watermarked_rankings(views.stream(), sink, run, windows=windows)
+        job.awaitTermination()
+    assert_rows(stored_list_windows(spark, run), [(ONE_AM,), (TWO_AM,)])
     lists = current_rankings(sink.read()).select("window_start_ms", "top_pages")
     assert_rows(lists, [(T0, "a\n"), (ONE_AM, "a\nb\n"), (TWO_AM, "c\n")])
 
@@ -262,7 +357,7 @@ def test_a_shorter_list_leaves_no_stale_places(spark, source, run, tmp_path, cra
     )
     rankings.start_ranked_pages(source, places, run).awaitTermination()
     send(source, [ranking(3, b"x", b"a\nc\n"), ranking(4, b"y", None), ranking(5, b"z", b"old")])
-    crashing(lambda: rankings.start_ranked_pages(source, places, run))
+    assert crashing(lambda: rankings.start_ranked_pages(source, places, run), merges_at=2) == 3
     assert_rows(places.read(), [("x", T0, 1, "a"), ("x", T0, 2, "c"), ("z", T0, 1, "new")])
 
 
@@ -281,10 +376,10 @@ def tick(offset, ms, partition=0):
 
 
 def test_tick_counts_start_at_the_end_and_then_resume(source, sink, run):
-    windows = Windows(20_000, 10_000, DAY_MS)
+    windows, outputs = Windows(20_000, 10_000, DAY_MS), [(sink, encode_window_counts)]
     for batch in ([tick(0, T0)], [tick(1, T0), tick(0, T0, 1)], [tick(2, T0 + 10_000)]):
         send(source, batch)
-        ticks.start_tick_windows(source, sink, run, windows=windows).awaitTermination()
+        ticks.start_tick_windows(source, outputs, run, windows=windows).awaitTermination()
     counts = current_window_counts(sink.read()).select("window_start_ms", "ticks")
     assert_rows(counts, [(T0 - 10_000, 2), (T0, 3), (T0 + 10_000, 1)])
 
@@ -292,10 +387,50 @@ def test_tick_counts_start_at_the_end_and_then_resume(source, sink, run):
 def test_stored_progress_wins_over_a_changed_start(source, sink, run):
     for offset, start in enumerate(("earliest", "latest")):
         send(source, [tick(offset, T0)])
-        ticks.start_tick_windows(source, sink, run, windows=HOURLY, start=start).awaitTermination()
+        ticks.start_tick_windows(
+            source, [(sink, encode_window_counts)], run, windows=HOURLY, start=start
+        ).awaitTermination()
     assert_rows(current_window_counts(sink.read()).select("ticks"), [(2,)])
 
 
+def test_the_caller_chooses_filter_aggregates_and_outputs(spark, source, sink, run, tmp_path):
+    text = FolderTopic(spark, str(tmp_path / "text"))
+    outputs = [(sink, encode_window_results), (text, encode_window_count_strings)]
+    options = {
+        "windows": HOURLY,
+        "start": "earliest",
+        "where": F.col("tick_value") != 101,
+        "aggregates": {"highest": F.max("tick_value")},
+        "merge": {"highest": F.max("highest")},
+    }
+    # The tick that is filtered out would have closed the hour.
+    for batch in ([tick(0, T0), tick(1, TWO_AM)], [tick(2, T0)]):
+        send(source, batch)
+        ticks.start_tick_windows(source, outputs, run, **options).awaitTermination()
+    results = [(b'{"ticks":1,"highest":100}',), (b'{"ticks":2,"highest":102}',)]
+    assert_rows(sink.read().select("msg_value"), results)
+    assert_rows(text.read().select(as_text()), [(str(T0), "1"), (str(T0), "2")])
+
+
+def test_the_count_changelog_releases_windows_past_their_grace(spark, table, sink, run):
+    log = table(TICKS)
+    for times in ({0: T0, 1: ONE_AM}, {2: ONE_AM}):
+        send(log, [(offset, 0, at(ms), "A", 1) for offset, ms in times.items()])
+        ticks.start_count_changelog(log.stream(), sink, run, windows=HOURLY).awaitTermination()
+    assert_rows(current_window_counts(sink.read()).select("ticks"), [(1,), (2,)])
+    assert_rows(stored_keys(spark, run.state_dir).select("window_start_ms"), [(ONE_AM,)])
+
+
+def test_a_replayed_batch_does_not_change_the_latest_ticks(spark, source, run, tmp_path, crashing):
+    latest = ticks.latest_ticks_table(spark, str(tmp_path / "latest"))
+    first = [(5, b"A", 1), (6, b"B", 2), (7, b"C", 3)]
+    for batch in (first, [(4, b"A", 9), (8, b"B", None), (9, b"C", 4)]):
+        send(source, [record(n, T0, key, value and long_bytes(value)) for n, key, value in batch])
+        assert crashing(lambda: ticks.start_latest_ticks(source, latest, run)) == 1
+    plain = spark.read.parquet(latest.folder.path)
+    assert_rows(plain.select("symbol", "tick_value"), [("A", 1), ("C", 4)])
+
+
 def test_a_late_tick_revises_its_bar_once(spark, table, run, tmp_path, crashing):
     log, bars = table(TICKS), ticks.tick_bars_table(spark, str(tmp_path / "bars"))
     for offset, (ms, value) in enumerate([(T0 + 5, 20), (T0, 30)]):

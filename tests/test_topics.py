@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LONG_MAX, T0, assert_rows, at, frame, long_bytes, view
+from tests.support import LONG_MAX, T0, assert_rows, at, frame, long_bytes, plan_of, view
 from windrow.sources.event_records import decode_timed_events, publish_timed_events
 from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.kafka_topic import KafkaTopic
@@ -35,7 +35,7 @@ def topic(spark, tmp_path):
 def test_a_symbol_keeps_its_partition_order_and_time(spark, topic, gap):
     ticks = [((n // 2 - 5) * gap, n % 2, at(T0 - n), f"s{n % 5}", n) for n in range(60)]
     for part in (ticks[:30], [], ticks[30:]):
-        publish_ticks(frame(spark, part[::-1], TICKS), topic)
+        publish_ticks(frame(spark, part[::-1], TICKS), topic, ordered=True)
 
     written = decode_ticks(topic.read()).withColumn("ms", F.unix_millis("ts")).sort("msg_offset")
     rows = written.collect()
@@ -80,6 +80,19 @@ def test_kafka_starts_where_it_is_told(spark):
     assert json.loads(offsets) == {"views": {"0": -2, "1": 40}}
 
 
+@pytest.mark.parametrize("ordered", [False, True])
+def test_a_publish_to_kafka_shuffles_only_if_order_is_asked_for(spark, monkeypatch, ordered):
+    plans, kafka = [], KafkaTopic(spark, "a:1", "views")
+
+    def plan_only(self, records, tag=None, order=()):
+        plans.append(plan_of(self.to_connector(records, order)))
+
+    monkeypatch.setattr(KafkaTopic, "publish", plan_only)
+    publish_ticks(frame(spark, [(0, 0, at(T0), "A", 1)], TICKS), kafka, ordered=ordered)
+    publish_page_views(frame(spark, [view(0, T0, "a")], PAGE_VIEWS), kafka, ordered=ordered)
+    assert ["Exchange" in plan for plan in plans] == [ordered] * 2
+
+
 def test_event_time_survives_kafka(spark):
     kafka = KafkaTopic(spark, "a:1", "views", header_time=True)
     records = frame(

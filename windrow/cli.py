@@ -12,14 +12,13 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from windrow import commands
 from windrow.plans.catalog import named_queries
 from windrow.session import build_session
 from windrow.sources.locations import open_topic
 from windrow.sources.topics import Topic
-from windrow.streaming.runner import Run
+from windrow.streaming.runner import Job, Run
 
 UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 TOPIC_HELP = "kafka://host:port/name or a folder; either may end in ?partitions=N"
@@ -67,6 +66,8 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings = {"default": parameter.default, "help": "default: %(default)s"}
     if kind is Topic:
         settings["help"] = TOPIC_HELP
+    elif kind is bool:
+        settings["action"] = "store_true"
     elif get_origin(kind) is Literal:
         settings["choices"] = get_args(kind)
     else:
@@ -87,7 +88,7 @@ def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> ob
     return job(*map(argument, inspect.signature(job).parameters.values()))
 
 
-def run_until_stopped(stream: StreamingQuery) -> None:
+def run_until_stopped(stream: Job) -> None:
     """Wait for a job, and stop it on SIGINT or SIGTERM. A restart repeats an unfinished batch."""
     stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
@@ -110,7 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         started = _call(options.job, build_session(f"windrow {options.command}"), options)
-        if isinstance(started, StreamingQuery):
+        if isinstance(started, Job):
             run_until_stopped(started)
     except (ValueError, OSError) as error:
         logger.error("%s failed: %s", options.command, error)

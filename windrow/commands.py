@@ -4,7 +4,6 @@ from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.text import WHITE_SPACE
 from windrow.functions.time import DAY, HOUR, MINUTE, SECOND
@@ -12,6 +11,7 @@ from windrow.jobs import articles, ranking_chain
 from windrow.jobs.articles import DEPTH
 from windrow.jobs.page_counts import ViewCountTable
 from windrow.jobs.rankings_table import backfill_rankings, rankings_table
+from windrow.jobs.ticks import quote_measures
 from windrow.jobs.words import with_word_counts
 from windrow.operators.windows import hopping_windows, tumbling_windows
 from windrow.plans.catalog import named_queries
@@ -27,7 +27,8 @@ from windrow.streaming import events as live_events
 from windrow.streaming import page_counts as live_counts
 from windrow.streaming import rankings as live_rankings
 from windrow.streaming import ticks as live_ticks
-from windrow.streaming.runner import Run
+from windrow.streaming.archive import start_page_view_archive
+from windrow.streaming.runner import COMMIT_INTERVAL, Job, Run
 from windrow.streaming.words import start_word_frequencies
 
 NO_GRACE = timedelta(0)
@@ -43,6 +44,12 @@ def _writer_schemas(spark: SparkSession, path: str | None) -> dict[int, str]:
     return page_view_records.load_writer_schemas(_read(spark, path, "writer_schemas"))
 
 
+def _live_schemas(spark: SparkSession, path: str | None) -> dict[int, str] | AppendTable:
+    """A table of schemas is checked now, and then followed."""
+    known = _writer_schemas(spark, path)
+    return AppendTable(spark, path, TABLES["writer_schemas"]) if path else known
+
+
 def _put_out(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(truncate=60)
@@ -63,7 +70,7 @@ def top_articles(
 ) -> None:
     """Rank stored page views, and replace the content of a rankings table."""
     stored, windows = _read(spark, views, "page_views"), tumbling_windows(window)
-    rankings_table(spark, table).replace(articles.top_articles(stored, windows, depth))
+    rankings_table(spark, table).overwrite(articles.top_articles(stored, windows, depth))
 
 
 def backfill(
@@ -92,31 +99,39 @@ def round_trip(
     ranking_topic: Topic,
     quarantine: str,
     stage: Literal["all", "publish", "rank", "report"] = "all",
+    output: str | None = None,
 ) -> None:
-    """Publish stored page views, rank them and print the lists; or run one of these stages."""
+    """Publish stored page views, rank them, and print the lists or write them to a new folder."""
     if stage in ("all", "publish"):
-        publish_views(spark, views, view_topic)
+        publish_views(spark, views, view_topic, ordered=True)
     if stage in ("all", "rank"):
         schemas = page_view_records.OWN_SCHEMAS
         ranking_chain.rank_topic(view_topic, schemas, ranking_topic, Quarantine(spark, quarantine))
     if stage in ("all", "report"):
-        ranking_chain.print_lines(ranking_chain.report_lines(ranking_topic.read()))
+        lines = ranking_chain.report_lines(ranking_topic.read())
+        if output is None:
+            ranking_chain.print_lines(lines)
+        else:
+            lines.select("line").write.text(output)
 
 
-def publish_views(spark: SparkSession, table: str, sink: Topic) -> None:
+def publish_views(spark: SparkSession, table: str, sink: Topic, ordered: bool = False) -> None:
     """Publish stored page views as framed Avro records."""
-    page_view_records.publish_page_views(_read(spark, table, "page_views"), sink)
+    page_view_records.publish_page_views(_read(spark, table, "page_views"), sink, ordered=ordered)
 
 
-def publish_ticks(spark: SparkSession, table: str, sink: Topic) -> None:
+def publish_ticks(spark: SparkSession, table: str, sink: Topic, ordered: bool = False) -> None:
     """Publish stored ticks, keyed by symbol and with their own event time."""
-    tick_records.publish_ticks(_read(spark, table, "ticks"), sink)
+    tick_records.publish_ticks(_read(spark, table, "ticks"), sink, ordered=ordered)
 
 
-def publish_events(spark: SparkSession, table: str, sink: Topic, incomplete: str) -> None:
+def publish_events(
+    spark: SparkSession, table: str, sink: Topic, incomplete: str, ordered: bool = False
+) -> None:
     """Publish timed events, and set aside those without a time or a remark."""
     events = _read(spark, table, "timed_events")
-    event_records.publish_timed_events(events, sink, AppendTable(spark, incomplete, events.schema))
+    side = AppendTable(spark, incomplete, events.schema)
+    event_records.publish_timed_events(events, sink, side, ordered=ordered)
 
 
 def count_words(
@@ -136,67 +151,80 @@ def rank(
     grace: timedelta = NO_GRACE,
     depth: int = DEPTH,
     start: End = "earliest",
-) -> StreamingQuery:
+) -> Job:
     """Keep each industry's top articles current, from raw page views to a topic of rankings."""
-    known, windows = _writer_schemas(spark, schemas), tumbling_windows(window, grace)
+    known, windows = _live_schemas(spark, schemas), tumbling_windows(window, grace)
     return live_articles.start_top_articles(
         source, known, sink, run, windows=windows, depth=depth, start=start
     )
 
 
 def archive(
-    spark: SparkSession, source: Topic, table: str, run: Run, schemas: str | None = None
-) -> StreamingQuery:
-    """Land raw page views in a decoded table, each exactly once."""
-    known, views = _writer_schemas(spark, schemas), AppendTable(spark, table, PAGE_VIEWS)
-    return live_articles.start_page_view_archive(source, known, views, run)
+    spark: SparkSession,
+    source: Topic,
+    table: str,
+    run: Run,
+    schemas: str | None = None,
+    waiting: str | None = None,
+) -> Job:
+    """Land raw page views in a decoded table, each once. Some may be waiting for their schema."""
+    known, views = _live_schemas(spark, schemas), AppendTable(spark, table, PAGE_VIEWS)
+    held = AppendTable(spark, waiting, TOPIC) if waiting else None
+    return start_page_view_archive(source, known, views, run, waiting=held)
 
 
-def rank_closed(
-    spark: SparkSession, views: str, partitions: int, sink: Topic, run: Run
-) -> StreamingQuery:
+def rank_updates(
+    spark: SparkSession,
+    views: str,
+    partitions: int,
+    sink: Topic,
+    run: Run,
+    every: timedelta = COMMIT_INTERVAL,
+) -> Job:
+    """Follow a table of page views, and publish each list as it stood every few seconds."""
+    feed = AppendTable(spark, views, PAGE_VIEWS).feed()
+    return live_articles.start_ranking_updates(feed, sink, run, partitions=partitions, commit=every)
+
+
+def rank_closed(spark: SparkSession, views: str, partitions: int, sink: Topic, run: Run) -> Job:
     """Follow a table of page views, and publish each list once, when its hour has closed."""
-    stream = AppendTable(spark, views, PAGE_VIEWS).stream()
-    return live_articles.start_closed_rankings(stream, sink, run, partitions=partitions)
+    feed = AppendTable(spark, views, PAGE_VIEWS).feed()
+    return live_articles.start_closed_rankings(feed, sink, run, partitions=partitions)
 
 
 def rank_watermarked(
     spark: SparkSession, views: str, sink: Topic, run: Run, grace: timedelta = NO_GRACE
-) -> StreamingQuery:
+) -> Job:
     """Follow a table of page views, and keep the lists current under one shared watermark."""
     stream, windows = AppendTable(spark, views, PAGE_VIEWS).stream(), tumbling_windows(HOUR, grace)
     return live_articles.start_watermarked_rankings(stream, sink, run, windows=windows)
 
 
-def count_views(
-    spark: SparkSession, views: str, partitions: int, sink: Topic, run: Run
-) -> StreamingQuery:
+def count_views(spark: SparkSession, views: str, partitions: int, sink: Topic, run: Run) -> Job:
     """Follow a table of page views, and publish each hourly count when it changes."""
-    stream = AppendTable(spark, views, PAGE_VIEWS).stream()
-    return live_articles.start_view_count_changelog(stream, sink, run, partitions=partitions)
+    feed = AppendTable(spark, views, PAGE_VIEWS).feed()
+    return live_articles.start_view_count_changelog(feed, sink, run, partitions=partitions)
 
 
-def rank_changes(source: Topic, sink: Topic, run: Run) -> StreamingQuery:
+def rank_changes(source: Topic, sink: Topic, run: Run, buckets: int = live_counts.BUCKETS) -> Job:
     """Follow the counts from count-views, and publish each list when it changes."""
-    changes = count_records.decode_count_changes(source.stream(run.state_dir))
-    return live_counts.start_rankings_from_changes(changes, sink, run)
+    changes = count_records.decode_count_changes(source.stream())
+    return live_counts.start_rankings_from_changes(changes, sink, run, buckets=buckets)
 
 
-def total_changes(source: Topic, sink: Topic, run: Run) -> StreamingQuery:
+def total_changes(source: Topic, sink: Topic, run: Run, buckets: int = live_counts.BUCKETS) -> Job:
     """Follow the counts from count-views, and publish each industry's totals when they change."""
-    changes = count_records.decode_count_changes(source.stream(run.state_dir))
-    return live_counts.start_industry_totals(changes, sink, run)
+    changes = count_records.decode_count_changes(source.stream())
+    return live_counts.start_industry_totals(changes, sink, run, buckets=buckets)
 
 
-def report(
-    spark: SparkSession, source: Topic, run: Run, output: str | None = None
-) -> StreamingQuery:
+def report(spark: SparkSession, source: Topic, run: Run, output: str | None = None) -> Job:
     """Put out one line per published ranking, to the console or to a folder of text files."""
     lines = live_rankings.to_text_files(spark, output) if output else live_rankings.to_console
     return live_rankings.start_ranking_report(source, [lines], run)
 
 
-def ranked_pages(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
+def ranked_pages(spark: SparkSession, source: Topic, table: str, run: Run) -> Job:
     """Keep a serving table of ranked pages in step with the published rankings."""
     places = live_rankings.ranked_pages_table(spark, table)
     return live_rankings.start_ranked_pages(source, places, run)
@@ -210,18 +238,26 @@ def count_ticks(
     hop: timedelta = 10 * SECOND,
     grace: timedelta = DAY - MINUTE,
     start: End = "latest",
-) -> StreamingQuery:
-    """Keep the tick counts of each symbol current over hopping windows."""
-    windows = hopping_windows(window, hop, grace)
-    return live_ticks.start_tick_windows(source, sink, run, windows=windows, start=start)
-
-
-def latest_ticks(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
+    where: str = "true",
+    form: Literal["count", "text", "statistics"] = "count",
+) -> Job:
+    """Keep counts or statistics of the ticks that pass a filter current over hopping windows."""
+    encode = {
+        "count": tick_records.encode_window_counts,
+        "text": tick_records.encode_window_count_strings,
+        "statistics": tick_records.encode_window_results,
+    }[form]
+    options = {"windows": hopping_windows(window, hop, grace), "where": where, "start": start}
+    measures = quote_measures() if form == "statistics" else {}
+    return live_ticks.start_tick_windows(source, [(sink, encode)], run, **options, **measures)
+
+
+def latest_ticks(spark: SparkSession, source: Topic, table: str, run: Run) -> Job:
     """Keep a table of each symbol's latest quote."""
     return live_ticks.start_latest_ticks(source, live_ticks.latest_ticks_table(spark, table), run)
 
 
-def tick_bars(spark: SparkSession, ticks: str, table: str, run: Run) -> StreamingQuery:
+def tick_bars(spark: SparkSession, ticks: str, table: str, run: Run) -> Job:
     """Follow a table of ticks, and keep a table of one-minute bars."""
     stream = AppendTable(spark, ticks, TICKS).stream()
     return live_ticks.start_tick_bars(stream, live_ticks.tick_bars_table(spark, table), run)
@@ -235,7 +271,7 @@ def consume_ticks(
     table: str,
     run: Run,
     fallback: End = "latest",
-) -> StreamingQuery:
+) -> Job:
     """Decode ticks into a table, from the offsets that are stored for a consumer group."""
     stored, sink = live_ticks.offsets_table(spark, offsets), AppendTable(spark, table, TICKS)
     return live_ticks.start_tick_consumer(source, group, stored, sink, run, fallback=fallback)
@@ -249,18 +285,18 @@ def count_events(
     run: Run,
     window: timedelta = event_records.BUCKET,
     grace: timedelta = NO_GRACE,
-) -> StreamingQuery:
+) -> Job:
     """Count records per window, and write those that came too late to a table."""
     side, windows = AppendTable(spark, dropped, TOPIC), tumbling_windows(window, grace)
     return live_events.start_event_counts(source, sink, side, run, windows=windows)
 
 
-def audit(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
+def audit(spark: SparkSession, source: Topic, table: str, run: Run) -> Job:
     """Label every record of a topic on time or late as it arrives."""
     labels = AppendTable(spark, table, live_events.AUDITED)
     return live_events.start_lateness_audit(source, labels, run)
 
 
-def word_frequencies(folder: str, sink: Topic, run: Run) -> StreamingQuery:
+def word_frequencies(folder: str, sink: Topic, run: Run) -> Job:
     """Keep word frequencies current as text files arrive in a folder."""
     return start_word_frequencies(folder, sink, run)

@@ -46,7 +46,7 @@ def check_lateness_claims(records: DataFrame) -> DataFrame:
     claimed = F.coalesce(F.nullif(remark, F.lit("")), F.lit("other"))
     claims = records.select(*POSITION, "ts", claimed.alias("claimed"))
     return (
-        audit_lateness(claims, repeats=False)
+        audit_lateness(claims)
         .groupBy("claimed", F.col("label").alias("observed"))
         .agg(
             F.count("*").alias("records"),

@@ -1,14 +1,17 @@
 """Hourly page counts as a changelog and as a table that is loaded in increments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.page_lists import most_viewed_first
+from windrow.functions.time import HOUR
 from windrow.jobs.articles import GROUP, HOURLY, filter_articles
 from windrow.operators.changelog import latest_per_key
 from windrow.operators.lateness import POSITION
-from windrow.operators.windows import WINDOW_START, Windows, with_windows
-from windrow.sources.stored import AppendTable, KeyedTable, commit_tag
+from windrow.operators.windows import WINDOW_START, Windows, window_span, with_windows
+from windrow.sources.folders import Folder
+from windrow.sources.stored import ResultTable
+from windrow.sources.tables import small_table
 
 COUNT_KEY = [*GROUP, "page"]
 PAGE_COUNTS = "window_start_ms bigint, industry string, page string, views bigint"
@@ -51,36 +54,36 @@ def collect_page_counts(changes: DataFrame) -> DataFrame:
 class ViewCountTable:
     """Stored article counts that take loads of page views in any order, and each view only once.
 
-    A load first enters its unseen views in a ledger and then adds them to the counts. If it stops
-    between the two, the next load finishes the work before it begins its own.
+    A load enters its unseen views in a ledger, which has one partition per window, and then counts
+    the windows that it touched anew. It reads no others, and can be run again after a stop.
     """
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = HOURLY):
-        self._windows = windows
-        self._ledger = AppendTable(spark, f"{path}/ledger", COUNTED_VIEWS)
-        self._counts = KeyedTable(spark, f"{path}/counts", PAGE_COUNTS, COUNT_KEY)
+        self._spark, self._windows = spark, windows
+        self._ledger = Folder(spark, f"{path}/ledger")
+        self._counts = ResultTable(
+            spark, f"{path}/counts", PAGE_COUNTS, "hour_ms", window_span(HOUR)
+        )
 
     def read(self) -> DataFrame:
         """The ``views`` of each window, industry and page."""
         return self._counts.read()
 
-    def load(self, views: DataFrame) -> DataFrame:
-        """Merge ``views`` into the table, and return the counts that changed."""
-        previous = self._ledger.last_commit()
-        if previous and commit_tag(previous) not in self._counts.tags():
-            self._count(previous)
-        return self._count(self._ledger.append(self._unseen(views)))
-
-    def _unseen(self, views: DataFrame) -> DataFrame:
-        rows = with_windows(filter_articles(views), self._windows).select(self._ledger.schema.names)
-        distinct = rows.dropDuplicates(POSITION)
-        if not self._ledger.last_commit():
-            return distinct
-        # A copy has the time of its original, so files of the ledger from other times are skipped.
-        first, last = rows.agg(F.min(WINDOW_START), F.max(WINDOW_START)).first()
-        seen = self._ledger.read().where(F.col(WINDOW_START).between(first, last))
-        return distinct.join(seen, POSITION, "left_anti")
-
-    def _count(self, entry: str) -> DataFrame:
-        added = self._ledger.read(entry).groupBy(COUNT_KEY).agg(F.count("*").alias("views"))
-        return self._counts.add(added, commit_tag(entry))
+    def load(self, views: DataFrame) -> None:
+        """Merge ``views`` into the table."""
+        entry = [WINDOW_START, *POSITION]
+        rows = with_windows(filter_articles(views), self._windows).select(*POSITION, *COUNT_KEY)
+        touched = rows.select(WINDOW_START).distinct().collect()
+        unseen = rows.dropDuplicates(entry).join(self._entered(touched), entry, "left_anti")
+        writer = unseen.hint("rebalance", WINDOW_START).write.partitionBy(WINDOW_START)
+        writer.mode("append").parquet(self._ledger.path)
+
+        counts = self._entered(touched).groupBy(COUNT_KEY).agg(F.count("*").alias("views"))
+        windows = small_table(self._spark, touched, f"{WINDOW_START} bigint")
+        self._counts.merge(counts.hint("rebalance", WINDOW_START), windows)
+
+    def _entered(self, windows: list[Row]) -> DataFrame:
+        names = filter(self._ledger.exists, (f"{WINDOW_START}={start}" for (start,) in windows))
+        if not (paths := list(map(self._ledger.child, names))):
+            return small_table(self._spark, [], COUNTED_VIEWS)
+        return self._spark.read.load(paths, "parquet", COUNTED_VIEWS, basePath=self._ledger.path)

@@ -49,6 +49,6 @@ def publish_rank_and_report(
     views: DataFrame, view_topic: Topic, ranking_topic: Topic, quarantine: Quarantine
 ) -> DataFrame:
     """Run the three stages in turn. They share nothing but the two topics."""
-    publish_page_views(views, view_topic)
+    publish_page_views(views, view_topic, ordered=True)
     rank_topic(view_topic, OWN_SCHEMAS, ranking_topic, quarantine)
     return report_lines(ranking_topic.read())

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.jobs.articles import DEPTH, GROUP, HOURLY, filter_articles, top_articles
+from windrow.functions.time import DAY
+from windrow.jobs.articles import DEPTH, HOURLY, filter_articles, top_articles
 from windrow.operators.joins import broadcast_if_small
 from windrow.operators.lateness import POSITION
-from windrow.operators.windows import WINDOW_START, Windows
+from windrow.operators.windows import WINDOW_START, Windows, window_span
 from windrow.session import cached
-from windrow.sources.stored import KeyedTable
+from windrow.sources.stored import ResultTable
 from windrow.sources.topics import partition_bounds
 
 RANKINGS = "window_start_ms bigint, industry string, top_pages string"
 
 
-def rankings_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table with one list per window and industry."""
-    return KeyedTable(spark, path, RANKINGS, GROUP, deleted=F.col("top_pages").isNull())
+def rankings_table(spark: SparkSession, path: str) -> ResultTable:
+    """The table with one list per window and industry, and one partition per day."""
+    return ResultTable(spark, path, RANKINGS, "day_ms", window_span(DAY))
 
 
 def merge_article_logs(archive: DataFrame, live: DataFrame) -> DataFrame:
@@ -29,21 +30,13 @@ def merge_article_logs(archive: DataFrame, live: DataFrame) -> DataFrame:
     return filter_articles(archive).select(columns).union(unarchived.select(columns)).distinct()
 
 
-def replace_windows(table: KeyedTable, rebuilt: DataFrame) -> DataFrame:
-    """Replace the windows that ``rebuilt`` covers, and return the rows that this changed."""
-    with cached(rebuilt):
-        windows = rebuilt.select(WINDOW_START).distinct()
-        stored = table.read(windows).join(windows, WINDOW_START, "left_semi")
-        both = rebuilt.join(stored.withColumnRenamed("top_pages", "stored_pages"), GROUP, "full")
-        return table.upsert(both.where(~F.col("top_pages").eqNullSafe(F.col("stored_pages"))))
-
-
 def backfill_rankings(
     archive: DataFrame,
     live: DataFrame,
-    table: KeyedTable,
+    table: ResultTable,
     windows: Windows = HOURLY,
     depth: int = DEPTH,
-) -> DataFrame:
-    """Rank archived and live page views together, late ones too, and store the lists."""
-    return replace_windows(table, top_articles(merge_article_logs(archive, live), windows, depth))
+) -> None:
+    """Rank archived and live page views together, late ones too, and replace their windows."""
+    with cached(top_articles(merge_article_logs(archive, live), windows, depth)) as rebuilt:
+        table.merge(rebuilt, rebuilt.select(WINDOW_START).distinct())

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.time import MINUTE, SECOND, millis, time_bucket
@@ -32,28 +32,32 @@ def count_ticks(ticks: DataFrame, windows: Windows = TICK_WINDOWS) -> DataFrame:
     return count_windows(complete_ticks(ticks), windows, ["symbol"], "ticks")
 
 
-def quote_statistics(
-    ticks: DataFrame, windows: Windows = TICK_WINDOWS, band: tuple[int, int] = NORMAL_QUOTES
-) -> DataFrame:
-    """Count, least, greatest, sum and mean of the quotes within ``band``, per symbol and window."""
-    return aggregate_windows(
-        complete_ticks(ticks),
-        windows,
-        ["symbol"],
-        {
+def quote_measures() -> dict[str, dict[str, Column]]:
+    """The ``aggregates`` that sum up some quotes, and how to ``merge`` their partial results."""
+    return {
+        "aggregates": {
             "ticks": F.count("*"),
             "min_value": F.min("tick_value"),
             "max_value": F.max("tick_value"),
             "sum_value": F.sum("tick_value"),
         },
-        where=F.col("tick_value").between(*band),
-        merge={
+        "merge": {
             "ticks": F.sum("ticks"),
             "min_value": F.min("min_value"),
             "max_value": F.max("max_value"),
             "sum_value": F.sum("sum_value"),
             "mean_value": F.sum("sum_value") / F.sum("ticks"),
         },
+    }
+
+
+def quote_statistics(
+    ticks: DataFrame, windows: Windows = TICK_WINDOWS, band: tuple[int, int] = NORMAL_QUOTES
+) -> DataFrame:
+    """Count, least, greatest, sum and mean of the quotes within ``band``, per symbol and window."""
+    within = F.col("tick_value").between(*band)
+    return aggregate_windows(
+        complete_ticks(ticks), windows, ["symbol"], where=within, **quote_measures()
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.ordered import ARRIVAL_ORDER, arrival_order, with_previous, without_crowds
+from windrow.operators.ordered import ARRIVAL_ORDER, arrival_order, with_previous
 
 
 def latest_per_key(
@@ -26,9 +26,9 @@ def to_retractions(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     old, new = F.col("old_value"), F.col(value)
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    records = without_crowds(log.select(*ARRIVAL_ORDER, *keys, value))
+    records = log.select(*ARRIVAL_ORDER, *keys, value)
     return (
-        with_previous(records, arrival_order(log, keys), [value])
+        with_previous(records, arrival_order(log, keys), [value], distinct=True)
         .withColumn("old_value", F.col("previous")[value])
         .drop("previous")
         .where(~old.eqNullSafe(new))

@@ -6,36 +6,50 @@ the clock has reached the window's end plus the grace period. Filter a log first
 records must not move the clock.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.time import floor_to
 from windrow.operators.joins import broadcast_if_small
-from windrow.operators.ordered import arrival_order, has_crowded_block, with_running
-from windrow.operators.windows import WINDOW_START, Windows, aggregate_panes, with_windows
+from windrow.operators.ordered import (
+    MAX_ROWS_PER_WINDOW,
+    ROWS,
+    arrival_order,
+    block_totals,
+    with_running,
+)
+from windrow.operators.windows import WINDOW_START, Windows, aggregate_panes, named, with_windows
+from windrow.session import materialize
 
 POSITION = ["partition_no", "msg_offset"]
 
 
-def with_clock(log: DataFrame, *, repeats: bool = True) -> DataFrame:
+def with_clock(log: DataFrame) -> DataFrame:
     """Add ``clock_ms``, the clock of each record's partition once the record has arrived.
 
-    ``repeats=False`` promises that no position occurs twice, which saves a pass over the log.
+    The first of two passes finds the latest time and the rows of each block of offsets.
     """
-    if repeats and has_crowded_block(log):
-        clocks = with_clock(log.select(*POSITION, "ts").distinct(), repeats=False)
-        return log.join(clocks.drop("ts"), POSITION).select(*log.columns, "clock_ms")
-    order = arrival_order(log, ["partition_no"])
-    return with_running(log, order, maxima={"clock_ms": F.unix_millis("ts")})
-
-
-def audit_lateness(log: DataFrame, *, repeats: bool = True) -> DataFrame:
+    order, latest = arrival_order(log, ["partition_no"]), {"clock_ms": F.unix_millis("ts")}
+    blocks = materialize(block_totals(log, order, maxima=latest))
+    count, fullest = blocks.agg(F.count("*"), F.zeroifnull(F.max(ROWS))).first()
+    if count <= MAX_ROWS_PER_WINDOW:
+        order = replace(order, levels=0)
+    if fullest <= MAX_ROWS_PER_WINDOW:
+        return with_running(log, order, maxima=latest, blocks=blocks)
+    # Only a flood of copies can fill a block like this. They are judged once, and joined back.
+    records = log.select(*POSITION, "ts").distinct()
+    clocks = with_running(records, order, maxima=latest, blocks=blocks)
+    return log.join(clocks.drop("ts"), POSITION).select(*log.columns, "clock_ms")
+
+
+def audit_lateness(log: DataFrame) -> DataFrame:
     """Add ``delay_ms`` and a ``label`` of ``late`` or ``on time`` to every record."""
     delay = F.col("clock_ms") - F.unix_millis("ts")
     verdict = {"delay_ms": delay, "label": F.when(delay > 0, "late").otherwise("on time")}
-    return with_clock(log, repeats=repeats).withColumns(verdict).drop("clock_ms")
+    return with_clock(log).withColumns(verdict).drop("clock_ms")
 
 
 def closing_offsets(log: DataFrame, slot_ms: int, deadlines_ms: Sequence[int]) -> DataFrame:
@@ -120,6 +134,25 @@ def drop_late(log: DataFrame, windows: Windows) -> DataFrame:
     return judged.where(_is_open()).drop("first_open_ms")
 
 
+def aggregate_timely(
+    log: DataFrame,
+    windows: Windows,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    merge: Mapping[str, Column],
+    closers: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``aggregate_windows`` with ``merge``, over the records that each window accepted."""
+    judged = with_first_open(log, windows, closers)
+    if windows.overlap:
+        panes = aggregate_panes(judged, windows, keys, aggregates, ["first_open_ms"])
+        parts = panes.where(_is_open())
+    else:
+        accepted = with_windows(judged, windows).where(_is_open())
+        parts = accepted.groupBy(WINDOW_START, *keys).agg(*named(aggregates))
+    return parts.groupBy(WINDOW_START, *keys).agg(*named(merge))
+
+
 def count_verdicts(
     log: DataFrame, windows: Windows, keys: Sequence[str], closers: DataFrame | None = None
 ) -> DataFrame:

@@ -1,80 +1,115 @@
 """Window functions that never put all the rows of a key into one task.
 
 A key's rows are cut into blocks that follow each other in the sort order. The window runs inside
-each block, and only one or two rows per block travel on to connect the blocks.
+each block, and only one or two rows per block travel on to connect the blocks. Where a key can have
+very many blocks, as when its offsets lie far apart, those rows are cut into blocks in turn.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.operators.windows import named
 from windrow.session import materialize, shuffle_partitions
 
 BLOCK = "_block"
 RANGE = "_range"
+ROWS = "_rows"
 BLOCK_OFFSETS_PER_TASK = 256
 MAX_BLOCK_OFFSETS = 65_536
-CROWDED_BLOCK_ROWS = 4 * MAX_BLOCK_OFFSETS
+# One task connects at most 2 to this power of blocks. Three such levels cover all 64-bit offsets.
+LEVEL_BITS = 18
+MAX_ROWS_PER_WINDOW = 1 << LEVEL_BITS
 # A key's records are ordered like this, even when they are spread over several partitions.
 ARRIVAL_ORDER = ("msg_offset", "partition_no")
 
 
 @dataclass(frozen=True)
 class BlockedOrder:
-    """The rows of each key sorted by ``order``, along which ``block`` must never fall."""
+    """The rows of each key sorted by ``order``, along which ``block`` must never fall.
+
+    ``levels`` says how often the blocks are grouped again before one task connects what is left.
+    """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     block: Column
+    levels: int = 0
 
+    def coarser(self, block: Column, order: Sequence[Column | str]) -> Self:
+        """The order of the rows that connect the blocks, given the ``block`` of each."""
+        return BlockedOrder(self.keys, order, F.shiftright(block, LEVEL_BITS), self.levels - 1)
 
-def _offset_block(log: DataFrame) -> Column:
-    """Number the runs of consecutive offsets.
 
-    Short runs spread a hot key evenly, and long ones leave few blocks to connect. A session with
-    more shuffle partitions expects more data, and gets longer runs.
+def arrival_order(log: DataFrame, keys: Sequence[str]) -> BlockedOrder:
+    """The order in which the records of each key were appended to ``log``.
+
+    A block is a run of offsets. Short runs spread a hot key evenly, and long ones leave few blocks
+    to connect. A session with more shuffle partitions expects more data, and gets longer runs.
     """
     length = min(BLOCK_OFFSETS_PER_TASK * shuffle_partitions(log.sparkSession), MAX_BLOCK_OFFSETS)
-    return F.shiftright("msg_offset", length.bit_length() - 1)
-
-
-def has_crowded_block(log: DataFrame) -> bool:
-    """Whether repeated rows make some block of offsets too large for one task."""
-    sizes = log.groupBy("partition_no", _offset_block(log)).count()
-    return not sizes.where(F.col("count") > CROWDED_BLOCK_ROWS).isEmpty()
-
-
-def without_crowds(log: DataFrame) -> DataFrame:
-    """For work that repeated rows do not affect: drop them, but only if that is worth a shuffle."""
-    return log.distinct() if has_crowded_block(log) else log
+    block = F.shiftright("msg_offset", length.bit_length() - 1)
+    return BlockedOrder(keys, ARRIVAL_ORDER, block, levels=2)
 
 
-def arrival_order(log: DataFrame, keys: Sequence[str]) -> BlockedOrder:
-    """The order in which the records of each key were appended to ``log``."""
-    return BlockedOrder(keys, ARRIVAL_ORDER, _offset_block(log))
-
-
-def with_previous(df: DataFrame, order: BlockedOrder, columns: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first."""
+def with_previous(
+    df: DataFrame, order: BlockedOrder, columns: Sequence[str], *, distinct: bool = False
+) -> DataFrame:
+    """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first.
 
-    def is_first(window: WindowSpec) -> Column:
-        return F.lag(BLOCK).over(window).isNull()
+    With ``distinct``, repeated rows count once, and are dropped before they travel.
+    """
+    blocks = df.withColumn(BLOCK, order.block)
+    if distinct:
+        sets = blocks.groupBy(*order.keys, BLOCK).agg(
+            F.collect_set(F.struct(*df.drop(*order.keys).columns)).alias(ROWS)
+        )
+        blocks = sets.select(*order.keys, BLOCK, F.inline_outer(ROWS))
+    else:
+        blocks = blocks.repartition(*order.keys, BLOCK)
+    linked = _link(blocks.withColumn("_open", F.lit(True)), order, columns)
+    return linked.select(*df.columns, "previous")
+
+
+def _link(blocks: DataFrame, order: BlockedOrder, columns: Sequence[str]) -> DataFrame:
+    """Give the rows that are still ``_open`` their predecessor.
+
+    The ``blocks`` are already shuffled, so that the two halves of the union share one exchange.
+    """
+    is_top = order.levels < 0
+    window = Window.partitionBy(*order.keys, *[] if is_top else [BLOCK])
+    window = window.orderBy(*order.order, F.desc("_open"))
+    is_first = F.lag("_open").over(window).isNull()
+    lagged = F.struct(*(F.lag(name).over(window).alias(name) for name in columns))
+    linked = blocks.withColumns(
+        {"previous": F.when(~is_first, lagged), "_last": F.lead("_open").over(window).isNull()}
+    )
+    if is_top:
+        return linked.where("_open")
+    # Among the first and last rows of all blocks, a first row follows the last of the block before.
+    first, coarser = F.col("previous").isNull(), order.coarser(F.col(BLOCK), order.order)
+    ends = linked.where(first | F.col("_last")).withColumns({"_open": first, BLOCK: coarser.block})
+    if coarser.levels >= 0:
+        ends = ends.select(blocks.columns).repartition(*order.keys, BLOCK)
+    return linked.where(F.col("_open") & ~first).unionByName(_link(ends, coarser, columns))
 
-    def previous(window: WindowSpec) -> Column:
-        lagged = F.struct(*(F.lag(name).over(window).alias(name) for name in columns))
-        return F.when(~is_first(window), lagged)
 
-    in_block = Window.partitionBy(*order.keys, BLOCK).orderBy(*order.order)
-    ends = {"_first": is_first(in_block), "_last": F.lead(BLOCK).over(in_block).isNull()}
-    # Shuffling explicitly lets the two halves of the union share the one exchange.
-    blocks = df.withColumn(BLOCK, order.block).repartition(*order.keys, BLOCK)
-    linked = blocks.withColumns({"previous": previous(in_block), **ends})
-    # Among the first and last rows of all blocks, a first row follows the last of the block before.
-    across_blocks = Window.partitionBy(*order.keys).orderBy(BLOCK, F.desc("_first"))
-    openers = linked.where("_first OR _last").withColumn("previous", previous(across_blocks))
-    return linked.where("NOT _first").union(openers.where("_first")).select(*df.columns, "previous")
+def block_totals(
+    df: DataFrame,
+    order: BlockedOrder,
+    *,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The ``sums``, ``maxima`` and ``ROWS`` of each key and ``BLOCK``."""
+    return df.groupBy(*order.keys, order.block.alias(BLOCK)).agg(
+        F.count("*").alias(ROWS),
+        *(F.sum(column).alias(name) for name, column in (sums or {}).items()),
+        *(F.max(column).alias(name) for name, column in (maxima or {}).items()),
+    )
 
 
 def with_running(
@@ -83,28 +118,42 @@ def with_running(
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Add running ``sums`` and ``maxima``, up to and including each row."""
+    """Add running ``sums`` and ``maxima``, up to and including each row.
+
+    ``blocks`` are the ``block_totals`` of the same arguments, if the caller has them already.
+    """
     sums, maxima = sums or {}, maxima or {}
+    if blocks is None:
+        blocks = block_totals(df, order, sums=sums, maxima=maxima)
     totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
-    rows = df.withColumns({BLOCK: order.block, "_real": F.lit(True), **sums, **maxima})
+    rows = df.withColumns({BLOCK: order.block, **sums, **maxima})
+    return _accumulate(rows, blocks.drop(ROWS), order, totals, Window.currentRow)
+
 
-    def running(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _accumulate(
+    rows: DataFrame, blocks: DataFrame, order: BlockedOrder, totals: dict[str, Column], until: int
+) -> DataFrame:
+    """Replace each value by its running total, which ends ``until`` rows after its own."""
+
+    def running(keys: Sequence[str], along: Sequence[Column | str], last: int) -> dict[str, Column]:
+        window = Window.partitionBy(*keys).orderBy(*along)
+        frame = window.rowsBetween(Window.unboundedPreceding, last)
         return {name: total.over(frame) for name, total in totals.items()}
 
-    # What a key has reached by the end of one block opens its next block as an extra row.
-    across_blocks = Window.partitionBy(*order.keys).orderBy(BLOCK)
-    carried = (
-        rows.groupBy(*order.keys, BLOCK)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({**running(across_blocks), BLOCK: F.lead(BLOCK).over(across_blocks)})
-        .where(F.col(BLOCK).isNotNull())
-    )
-    in_block = Window.partitionBy(*order.keys, BLOCK).orderBy("_real", *order.order)
+    # What a key has reached before a block opens that block as an extra row.
+    if order.levels:
+        coarser = order.coarser(F.col("_inner"), ["_inner"])
+        inner = blocks.withColumnRenamed(BLOCK, "_inner").withColumn(BLOCK, coarser.block)
+        outer = inner.groupBy(*order.keys, BLOCK).agg(*named(totals))
+        carried = _accumulate(inner, outer, coarser, totals, -1).withColumnRenamed("_inner", BLOCK)
+    else:
+        carried = blocks.withColumns(running(order.keys, [BLOCK], -1))
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns(running(in_block))
+        rows.withColumn("_real", F.lit(True))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns(running([*order.keys, BLOCK], ["_real", *order.order], until))
         .where("_real")
         .drop(BLOCK, "_real")
     )

@@ -68,6 +68,11 @@ def with_windows(df: DataFrame, windows: Windows) -> DataFrame:
     return df.withColumn(WINDOW_START, windows.starts(F.unix_millis("ts")))
 
 
+def window_span(span: timedelta) -> Column:
+    """The start of the longer ``span``, such as a day, in which a row's window starts."""
+    return floor_to(F.col(WINDOW_START), millis(span))
+
+
 def aggregate_panes(
     df: DataFrame,
     windows: Windows,
@@ -80,7 +85,7 @@ def aggregate_panes(
     Grouping the result by window and ``keys`` needs no further shuffle.
     """
     pane = floor_to(F.unix_millis("ts"), windows.pane_ms).alias("pane_ms")
-    panes = df.groupBy(pane, *keys, *also_by).agg(*_named(aggregates))
+    panes = df.groupBy(pane, *keys, *also_by).agg(*named(aggregates))
     # Even the hottest key now has only its panes left, so they travel before they are multiplied.
     panes = panes.repartition(*keys) if keys else panes
     return panes.withColumn(WINDOW_START, windows.starts(F.col("pane_ms"))).drop("pane_ms")
@@ -102,9 +107,9 @@ def aggregate_windows(
     """
     rows = df if where is None else df.where(where)
     if merge is None:
-        return with_windows(rows, windows).groupBy(WINDOW_START, *keys).agg(*_named(aggregates))
+        return with_windows(rows, windows).groupBy(WINDOW_START, *keys).agg(*named(aggregates))
     panes = aggregate_panes(rows, windows, keys, aggregates)
-    return panes.groupBy(WINDOW_START, *keys).agg(*_named(merge))
+    return panes.groupBy(WINDOW_START, *keys).agg(*named(merge))
 
 
 def count_windows(df: DataFrame, windows: Windows, keys: Sequence[str], name: str) -> DataFrame:
@@ -113,5 +118,6 @@ def count_windows(df: DataFrame, windows: Windows, keys: Sequence[str], name: st
     return aggregate_windows(df, windows, keys, {name: F.count("*")}, merge=merge)
 
 
-def _named(columns: Mapping[str, Column]) -> list[Column]:
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name."""
     return [column.alias(name) for name, column in columns.items()]

@@ -3,53 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.time import HOUR
-from windrow.jobs.articles import GROUP, HOURLY, filter_articles, is_article
+from windrow.functions.binary import decode_long, header_value
+from windrow.functions.time import HOUR, floor_to, millis
+from windrow.jobs.articles import GROUP, HOURLY, is_article
 from windrow.jobs.page_counts import current_page_counts
+from windrow.jobs.ranking_chain import RANKED_FIELDS
+from windrow.operators.lateness import POSITION, with_clock
 from windrow.operators.windows import aggregate_windows, tumbling_windows
 from windrow.plans.workspace import Workspace
 from windrow.sources.count_records import decode_count_changes
-from windrow.sources.folder_topic import FolderTopic
-from windrow.sources.page_view_records import read_writer_schemas
-from windrow.sources.ranking_records import RANKING_KEY, current_rankings, ranking_updates
-from windrow.sources.replay import Replay
-from windrow.sources.schemas import PAGE_VIEWS
+from windrow.sources.page_view_records import FIELDS, read_page_view_topic, read_writer_schemas
+from windrow.sources.ranking_records import (
+    COMMIT_HEADER,
+    RANKING_KEY,
+    current_rankings,
+    ranking_updates,
+)
+from windrow.sources.schemas import PAGE_VIEWS, TOPIC
 from windrow.sources.tables import read_table
 from windrow.streaming import articles as live
+from windrow.streaming.archive import TRACED_VIEWS, start_page_view_archive
+from windrow.streaming.replay import Replay
+from windrow.streaming.runner import COMMIT_INTERVAL
 
 # Under one shared clock, a single record stamped ahead closes the hour for every partition.
 SHARED_CLOCK_GRACE = 6 * HOUR
 
 
-def _rank_topic(spark: SparkSession, data_dir: str, commits: int) -> FolderTopic:
-    work = Workspace(spark, "top_articles_stream")
-    replay = Replay(read_table(spark, data_dir, "page_view_topic"), commits)
-    schemas, sink = read_writer_schemas(spark, data_dir), work.topic("rankings")
-    replay.feed(lambda: live.start_top_articles(replay.topic(), schemas, sink, work.run))
-    return sink
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.ranked_columns(read_table(spark, data_dir, "page_views"))
 
 
-def top_articles_stream(spark: SparkSession, data_dir: str, commits: int = 2) -> DataFrame:
+def top_articles_stream(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """The last list that the live ranking published for each industry and hour."""
-    return current_rankings(_rank_topic(spark, data_dir, commits).read()).select(
-        *RANKING_KEY, F.hex("msg_key").alias("key_hex"), "top_pages"
+    work = Workspace(spark, "top_articles_stream")
+    replay = Replay(read_table(spark, data_dir, "page_view_topic"), instalments)
+    schemas, sink = read_writer_schemas(spark, data_dir), work.topic("rankings")
+    replay.run(lambda: live.start_top_articles(replay.topic(), schemas, sink, work.run))
+    key_hex = F.hex("msg_key").alias("key_hex")
+    return current_rankings(sink.read()).select(*RANKING_KEY, key_hex, "top_pages")
+
+
+def ranking_updates_stream(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+    """Every interim list: one per changed industry and hour at each 10-second commit."""
+    work = Workspace(spark, "ranking_updates_stream")
+    decoded, sink = read_page_view_topic(spark, data_dir), work.topic("rankings")
+    views = work.quarantine().sift(decoded, RANKED_FIELDS, work.path("decoded"))
+    # The partitions arrive side by side, as they did live, so no commit is cut in two.
+    commit = floor_to(F.col("clock_ms"), millis(COMMIT_INTERVAL))
+    timed = with_clock(live.ranked_columns(views)).withColumn("arrival_ms", commit)
+    replay = Replay(timed.drop("clock_ms"), instalments, along="arrival_ms")
+    replay.run(
+        lambda: live.start_ranking_updates(
+            replay.copy.feed(), sink, work.run, partitions=replay.partitions
+        )
     )
-
-
-def ranking_updates_stream(spark: SparkSession, data_dir: str, commits: int = 4) -> DataFrame:
-    """Every interim list of the live ranking: one per commit and changed industry and hour."""
-    published = _rank_topic(spark, data_dir, commits).table
-    updates = ranking_updates(published.read_numbered(published.commits()))
-    return updates.select("commit_no", *RANKING_KEY, "top_pages")
+    commit_ms = decode_long(header_value(COMMIT_HEADER)).alias("commit_ms")
+    return ranking_updates(sink.read()).select(commit_ms, *RANKING_KEY, "top_pages")
 
 
 def view_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last record per hour, industry and page in the changelog of view counts."""
     work = Workspace(spark, "view_count_changelog_stream")
-    replay, sink = Replay(read_table(spark, data_dir, "page_views")), work.topic("view_counts")
-    replay.feed(
+    replay, sink = Replay(_articles(spark, data_dir)), work.topic("view_counts")
+    replay.run(
         lambda: live.start_view_count_changelog(
-            replay.stream(), sink, work.run, partitions=replay.partitions
+            replay.copy.feed(), sink, work.run, partitions=replay.partitions
         )
     )
     return current_page_counts(decode_count_changes(sink.read()))
@@ -58,11 +77,10 @@ def view_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def top_articles_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of the hours that every partition has closed, each published exactly once."""
     work = Workspace(spark, "top_articles_closed_stream")
-    replay = Replay(filter_articles(read_table(spark, data_dir, "page_views")))
-    sink = work.topic("rankings")
-    replay.feed(
+    replay, sink = Replay(_articles(spark, data_dir)), work.topic("rankings")
+    replay.run(
         lambda: live.start_closed_rankings(
-            replay.stream(), sink, work.run, partitions=replay.partitions
+            replay.copy.feed(), sink, work.run, partitions=replay.partitions
         )
     )
     return ranking_updates(sink.read()).select(*GROUP, "top_pages")
@@ -72,11 +90,10 @@ def top_articles_watermark_stream(spark: SparkSession, data_dir: str) -> DataFra
     """The hourly top 100 kept current under one watermark for all partitions."""
     work = Workspace(spark, "top_articles_watermark_stream")
     # A watermark starts to drop records in the third micro-batch.
-    replay = Replay(read_table(spark, data_dir, "page_views"), instalments=3)
-    sink, windows = work.topic("rankings"), tumbling_windows(HOUR, SHARED_CLOCK_GRACE)
-    replay.feed(
-        lambda: live.start_watermarked_rankings(replay.stream(), sink, work.run, windows=windows)
-    )
+    replay = Replay(_articles(spark, data_dir), instalments=3)
+    views, sink = replay.copy.stream(batch_bytes=None), work.topic("rankings")
+    windows = tumbling_windows(HOUR, SHARED_CLOCK_GRACE)
+    replay.run(lambda: live.start_watermarked_rankings(views, sink, work.run, windows=windows))
     return current_rankings(sink.read()).select(*GROUP, "top_pages")
 
 
@@ -85,10 +102,28 @@ def archive_page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "archive_page_views_stream")
     replay = Replay(read_table(spark, data_dir, "page_view_topic"))
     schemas, archive = read_writer_schemas(spark, data_dir), work.table("page_views", PAGE_VIEWS)
-    replay.feed(lambda: live.start_page_view_archive(replay.topic(), schemas, archive, work.run))
+    replay.run(lambda: start_page_view_archive(replay.topic(), schemas, archive, work.run))
     summary = {
         "records": F.count("*"),
         "articles": F.count_if(is_article()),
         "pages": F.count_distinct("page"),
     }
     return aggregate_windows(archive.read(), HOURLY, ["industry"], summary)
+
+
+def schema_rollout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded page views, when all but the oldest schema are registered halfway through."""
+    work = Workspace(spark, "schema_rollout_stream")
+    schemas = read_table(spark, data_dir, "writer_schemas")
+    registry, archive = work.table("schemas", schemas.schema), work.table("views", TRACED_VIEWS)
+    oldest = F.col("schema_id") == schemas.agg(F.min("schema_id")).first()[0]
+    registry.append(schemas.where(oldest))
+
+    replay = Replay(read_table(spark, data_dir, "page_view_topic"))
+    source, waiting = replay.topic(), work.table("waiting", TOPIC)
+    replay.run(
+        lambda: start_page_view_archive(source, registry, archive, work.run, waiting=waiting),
+        between=lambda: registry.append(schemas.where(~oldest)),
+    )
+    ts_ms = F.unix_millis("ts").alias("ts_ms")
+    return archive.read().select(*POSITION, "schema_id", ts_ms, *FIELDS.values(), "recovered")

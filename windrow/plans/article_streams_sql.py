@@ -1,6 +1,6 @@
 """The results of the queries in ``article_streams``, stated in DuckDB SQL."""
 
-from windrow.plans.shared_sql import DECODED_VIEWS, HOUR_MS, articles, long_hex, rankings
+from windrow.plans.shared_sql import DECODED_VIEWS, HOUR_MS, TS_MS, articles, long_hex, rankings
 
 _TIMELY = rankings("articles WHERE NOT late")
 
@@ -22,3 +22,13 @@ WITH RECURSIVE {DECODED_VIEWS}
 SELECT {HOUR_MS} AS window_start_ms, industry, count(*) AS records,
        count(*) FILTER (contains(flags, 'ARTICLE')) AS articles, count(DISTINCT page) AS pages
 FROM decoded_views GROUP BY ALL"""
+
+SCHEMA_ROLLOUT_STREAM = f"""
+WITH RECURSIVE {DECODED_VIEWS},
+halves AS (
+    SELECT partition_no, min(msg_offset)::HUGEINT + max(msg_offset) AS twice_halfway
+    FROM page_view_topic GROUP BY ALL)
+SELECT partition_no, msg_offset, schema_id, {TS_MS} AS ts_ms, user_name, page, industry, flags,
+       2 * msg_offset::HUGEINT <= twice_halfway
+           AND schema_id > (SELECT min(schema_id) FROM writer_schemas) AS recovered
+FROM decoded_views JOIN halves USING (partition_no)"""

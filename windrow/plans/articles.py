@@ -38,7 +38,8 @@ def top_articles(
     """Each industry's 100 most viewed articles per hour, replacing the stored rankings table."""
     table = rankings_table(spark, table_dir or scratch_dir(spark, "top_articles"))
     lists = articles.top_articles(_views(spark, data_dir), tumbling_windows(window), depth)
-    return table.replace(lists)
+    table.overwrite(lists)
+    return table.read()
 
 
 def anonymized_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from windrow.operators.lateness import POSITION
 from windrow.operators.windows import WINDOW_START, Windows
 from windrow.plans.workspace import Workspace
 from windrow.sources.records import current_json_rows
-from windrow.sources.replay import Replay
 from windrow.sources.schemas import TOPIC
 from windrow.sources.tables import read_table
 from windrow.streaming import events as live
+from windrow.streaming.replay import Replay
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def timed_event_counts_stream(
     work = Workspace(spark, "timed_event_counts_stream")
     replay, sink = Replay(_events(spark, data_dir)), work.topic("event_counts")
     dropped = work.table("dropped", TOPIC)
-    replay.feed(
+    replay.run(
         lambda: live.start_event_counts(replay.topic(), sink, dropped, work.run, windows=windows)
     )
     return current_json_rows(sink.read(), live.EVENT_COUNTS, [WINDOW_START])
@@ -80,5 +80,5 @@ def audit_lateness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed event's delay and label, as given while the events arrived."""
     work = Workspace(spark, "audit_lateness_stream")
     replay, sink = Replay(_events(spark, data_dir)), work.table("audited", live.AUDITED)
-    replay.feed(lambda: live.start_lateness_audit(replay.topic(), sink, work.run))
+    replay.run(lambda: live.start_lateness_audit(replay.topic(), sink, work.run))
     return sink.read()

@@ -95,6 +95,6 @@ reading AS (
     WHERE kind = 'null' OR varint <> '' AND (kind = 'long'
         OR text IS NOT NULL AND digits % 2 = 0 AND length(varint) + digits <= length(body))),
 decoded_views AS (
-    SELECT partition_no, msg_offset, ts, texts['user'] AS user_name, texts['page'] AS page,
-           texts['industry'] AS industry, texts['flags'] AS flags
+    SELECT partition_no, msg_offset, ts, schema_id, texts['user'] AS user_name,
+           texts['page'] AS page, texts['industry'] AS industry, texts['flags'] AS flags
     FROM reading WHERE is_last AND user_name || page || industry IS NOT NULL)"""

@@ -13,10 +13,10 @@ from windrow.operators.ordered import ARRIVAL_ORDER
 from windrow.operators.windows import WINDOW_START, with_windows
 from windrow.plans.workspace import Workspace
 from windrow.sources import event_records, records
-from windrow.sources.replay import Replay
 from windrow.sources.tables import read_table
 from windrow.sources.tick_records import current_window_counts
 from windrow.sources.topics import with_event_time
+from windrow.streaming.replay import Replay
 from windrow.streaming.ticks import start_count_changelog
 
 
@@ -102,8 +102,8 @@ def write_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last count per symbol and window in a changelog that takes ticks of any lateness."""
+    """The last count per symbol and window in a changelog that takes ticks in any order."""
     work = Workspace(spark, "to_changelog")
     replay, sink = Replay(read_table(spark, data_dir, "ticks")), work.topic("tick_windows")
-    replay.feed(lambda: start_count_changelog(replay.stream(), sink, work.run))
+    replay.run(lambda: start_count_changelog(replay.copy.stream(batch_bytes=None), sink, work.run))
     return current_window_counts(sink.read()).select("symbol", WINDOW_START, "ticks")

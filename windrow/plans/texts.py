@@ -1,5 +1,7 @@
 """Queries on the document table and on folders of text files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,8 @@ def word_frequencies_stream(spark: SparkSession, data_dir: str, deliveries: int
     """The last counts published for each word while the stored files arrived in a folder."""
     work = Workspace(spark, "word_frequencies_stream")
     inbox, sink = work.path("inbox"), work.topic("word_frequencies")
+    once = replace(work.run, until_caught_up=True)
     for files in split_evenly(read_table(spark, data_dir, "text_files"), ["file_id"], deliveries):
         text_files.write_files(files, inbox)
-        start_word_frequencies(inbox, sink, work.run).awaitTermination()
+        start_word_frequencies(inbox, sink, once).awaitTermination()
     return current_json_rows(sink.read(), WORD_FREQUENCIES, ["word"])

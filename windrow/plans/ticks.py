@@ -1,6 +1,9 @@
 """Queries on the tick archive and on the tick topic."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow.jobs import ticks
 from windrow.operators.lateness import POSITION, count_verdicts
@@ -9,13 +12,14 @@ from windrow.plans.workspace import Workspace
 from windrow.sources import tick_records
 from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.records import as_hex, as_text
-from windrow.sources.replay import Replay
 from windrow.sources.schemas import TICKS
 from windrow.sources.tables import read_table, table_path
 from windrow.sources.topics import End
 from windrow.streaming import ticks as live
+from windrow.streaming.replay import Replay
 
 SYMBOL_WINDOW = ["symbol", WINDOW_START]
+QUOTE_RESULTS = "ticks bigint, min_value bigint, max_value bigint, sum_value bigint"
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,18 +88,37 @@ def tick_windows_stream(
     """The last count that the live job published for each symbol and hopping window."""
     work = Workspace(spark, "tick_windows_stream")
     replay, sink = Replay(read_table(spark, data_dir, "tick_topic")), work.topic("tick_windows")
-    # The first instalment is there before the job starts, so the job must not skip to the end.
-    options = {"windows": windows, "start": "earliest"}
-    replay.feed(lambda: live.start_tick_windows(replay.topic(), sink, work.run, **options))
+    outputs = [(sink, tick_records.encode_window_counts)]
+    replay.run(lambda: live.start_tick_windows(replay.topic(), outputs, work.run, windows=windows))
     return tick_records.current_window_counts(sink.read()).select(*SYMBOL_WINDOW, *as_hex())
 
 
+def tick_aggregates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last statistics of normal quotes published per symbol and window, also as text."""
+    work = Workspace(spark, "tick_aggregates_stream")
+    replay = Replay(read_table(spark, data_dir, "tick_topic"))
+    keyed, text = work.topic("tick_windows"), work.topic("tick_window_strings")
+    outputs = [
+        (keyed, tick_records.encode_window_results),
+        (text, tick_records.encode_window_count_strings),
+    ]
+    options = {"where": F.col("tick_value").between(*ticks.NORMAL_QUOTES), **ticks.quote_measures()}
+    replay.run(lambda: live.start_tick_windows(replay.topic(), outputs, work.run, **options))
+
+    values = F.from_json(F.col("msg_value").cast("string"), QUOTE_RESULTS).alias("values")
+    latest = tick_records.current_window_counts(keyed.read()).select(*SYMBOL_WINDOW, values)
+    # A text record names no symbol, so a result's record is found by its content.
+    its_own = F.expr(f"key_text = string({WINDOW_START}) AND value_text = string(ticks)")
+    texts = text.read().select(as_text()).distinct()
+    return latest.select(*SYMBOL_WINDOW, "values.*").join(texts, its_own, "left")
+
+
 def latest_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each symbol's latest quote after it has followed the tick topic."""
     work = Workspace(spark, "latest_ticks_stream")
     replay = Replay(read_table(spark, data_dir, "tick_topic"))
     table = live.latest_ticks_table(spark, work.path("latest_ticks"))
-    replay.feed(lambda: live.start_latest_ticks(replay.topic(), table, work.run))
+    replay.run(lambda: live.start_latest_ticks(replay.topic(), table, work.run))
     return table.read().selectExpr("symbol", "tick_value", "unix_millis(ts) AS ts_ms")
 
 
@@ -103,7 +126,7 @@ def tick_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of one-minute bars after it has followed the stored ticks."""
     work = Workspace(spark, "tick_bars_stream")
     replay, table = Replay(_ticks(spark, data_dir)), live.tick_bars_table(spark, work.path("bars"))
-    replay.feed(lambda: live.start_tick_bars(replay.stream(), table, work.run))
+    replay.run(lambda: live.start_tick_bars(replay.copy.stream(), table, work.run))
     return table.read()
 
 
@@ -113,8 +136,9 @@ def resume_ticks_stream(
     """The ticks that a consumer group reads when it restarts from its stored offsets."""
     work = Workspace(spark, "resume_ticks_stream")
     offsets, sink = live.offsets_table(spark, work.path("offsets")), work.table("ticks", TICKS)
-    offsets.replace(read_table(spark, data_dir, "committed_offsets"))
+    offsets.overwrite(read_table(spark, data_dir, "committed_offsets"))
     source = FolderTopic(spark, table_path(data_dir, "tick_topic"))
-    job = live.start_tick_consumer(source, group, offsets, sink, work.run, fallback=fallback)
+    once = replace(work.run, until_caught_up=True)
+    job = live.start_tick_consumer(source, group, offsets, sink, once, fallback=fallback)
     job.awaitTermination()
     return sink.read().select(*POSITION, "symbol", "tick_value")

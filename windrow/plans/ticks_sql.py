@@ -73,6 +73,13 @@ WITH {DECODED_TICKS}, {_hops("decoded_ticks")}
 SELECT symbol, window_start_ms, {_KEY_HEX} AS key_hex, {long_hex("count(*)")} AS value_hex
 FROM hops WHERE window_start_ms + 60000 + 86340000 > clock_ms GROUP BY symbol, window_start_ms"""
 
+TICK_AGGREGATES_STREAM = f"""
+WITH {DECODED_TICKS}, {_hops("(FROM decoded_ticks WHERE tick_value BETWEEN 100 AND 999)")}
+SELECT symbol, window_start_ms, count(*) AS ticks, min(tick_value) AS min_value,
+       max(tick_value) AS max_value, sum(tick_value)::BIGINT AS sum_value,
+       window_start_ms::VARCHAR AS key_text, count(*)::VARCHAR AS value_text
+FROM hops WHERE window_start_ms + 60000 + 86340000 > clock_ms GROUP BY symbol, window_start_ms"""
+
 LATEST_TICKS_STREAM = f"""
 WITH {DECODED_TICKS}
 SELECT symbol, tick_value, {TS_MS} AS ts_ms

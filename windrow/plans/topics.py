@@ -12,7 +12,6 @@ from windrow.plans.workspace import Workspace
 from windrow.sources import topics
 from windrow.sources.event_records import decode_timed_events, publish_timed_events
 from windrow.sources.page_view_records import FIELDS, publish_page_views, read_page_view_topic
-from windrow.sources.quarantine import is_ok
 from windrow.sources.ranking_records import RANKING_KEY, decode_rankings, encode_rankings
 from windrow.sources.records import as_hex, as_text, source_columns
 from windrow.sources.schemas import TOPIC_TABLES
@@ -57,9 +56,10 @@ def write_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_page_views(spark: SparkSession, data_dir: str, fail_on_corrupt: bool = False) -> DataFrame:
     """The usable records of the page view topic as typed rows; the corrupt ones are set aside."""
+    work, fields = Workspace(spark, "read_page_views"), list(FIELDS.values())
     decoded = read_page_view_topic(spark, data_dir)
-    Workspace(spark, "read_page_views").quarantine(fail_on_corrupt).set_aside(decoded)
-    return decoded.where(is_ok()).select(*POSITION, _ts_ms(), *FIELDS.values())
+    views = work.quarantine(fail_on_corrupt).sift(decoded, fields, work.path("decoded"))
+    return views.select(*POSITION, _ts_ms(), *fields)
 
 
 def page_view_validation(spark: SparkSession, data_dir: str) -> DataFrame:

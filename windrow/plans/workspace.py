@@ -8,7 +8,7 @@ from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.folders import Folder
 from windrow.sources.quarantine import Quarantine
 from windrow.sources.stored import AppendTable
-from windrow.streaming.runner import Run
+from windrow.streaming.runner import AT_ONCE, Run
 
 
 class Workspace:
@@ -17,9 +17,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._root = Folder(spark, scratch_dir(spark, label))
-        self.run = Run(
-            self.path("state"), until_caught_up=True, quarantine_dir=self.path("quarantine")
-        )
+        self.run = Run(self.path("state"), AT_ONCE, quarantine_dir=self.path("quarantine"))
 
     def path(self, name: str) -> str:
         """A path inside the workspace."""

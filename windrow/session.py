@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark removes a checkpoint once no DataFrame needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch runs several plans; these let the next batch reuse the code compiled for them.
@@ -33,9 +36,12 @@ def with_settings(spark: SparkSession, settings: dict[str, str | int]) -> SparkS
     """A second session that differs from ``spark`` only in ``settings``."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for key, value in (spark.conf.getAll | settings).items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        # Settings that cannot be changed belong to the application, which both sessions share.
+        with suppress(AnalysisException):
             sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
@@ -87,3 +93,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def cached_batch(df: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``cached`` for the output of a streaming aggregate.
+
+    Spark 4.1 fails to read such a batch from the cache if it is sorted. A ``coalesce`` that merges
+    nothing hides the order.
+    """
+    return cached(df.coalesce(2**31 - 1))

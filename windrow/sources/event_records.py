@@ -22,12 +22,15 @@ def with_event_payload(events: DataFrame) -> DataFrame:
     return events.withColumns({"key_text": second, "value_text": value})
 
 
-def publish_timed_events(events: DataFrame, topic: Topic, incomplete: AppendTable) -> None:
-    """Publish events in the order of their ids. Those without a time or a remark are set aside."""
+def publish_timed_events(
+    events: DataFrame, topic: Topic, incomplete: AppendTable, *, ordered: bool = False
+) -> None:
+    """Publish events, if ``ordered`` by their ids. Those without a time or remark are set aside."""
     complete = F.col("ts").isNotNull() & F.col("info").isNotNull()
     incomplete.append(events.where(~complete))
     payloads = with_event_payload(events.where(complete))
-    write_keyed(payloads, topic, encode_text("key_text"), encode_text("value_text"), ["event_id"])
+    key, value = encode_text("key_text"), encode_text("value_text")
+    write_keyed(payloads, topic, key, value, ["event_id"], ordered=ordered)
 
 
 def decode_timed_events(records: DataFrame) -> DataFrame:

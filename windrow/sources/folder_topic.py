@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from itertools import chain
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.sources.schemas import TOPIC
-from windrow.sources.stored import AppendTable
+from windrow.sources.stored import BATCH_BYTES, VISIBLE, AppendTable, Feed
 from windrow.sources.topics import POSITIONS, Start, partition_bounds, with_defaults
 
 DEFAULT_PARTITIONS = 8
@@ -18,34 +18,42 @@ MAX_OFFSETS_PER_PUBLISH = 2**50
 class FolderTopic:
     """A topic kept as Parquet. Publishing creates it, and a retried publish adds nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int | None = None,
+        batch_bytes: int = BATCH_BYTES,
+    ):
         self.spark = spark
         self.name = path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
         self.partitions = partitions
         self.table = AppendTable(spark, path, TOPIC)
+        self._batch_bytes = batch_bytes
+        self._known_end: dict[str | None, int] = {}
 
     def read(self) -> DataFrame:
         if not self.table.folder.exists():
             raise FileNotFoundError(f"there is no topic at {self.table.folder.path}")
         return self.table.read()
 
-    def stream(self, state_dir: str, start: Start = "earliest") -> DataFrame:
+    def stream(self) -> DataFrame:
+        return self.table.stream(self._batch_bytes)
+
+    def feed(self, state_dir: str, start: Start = "earliest") -> Feed:
         pinned = AppendTable(self.spark, f"{state_dir}/start_positions", POSITIONS)
-        if not (pinned.last_commit() or pinned.folder.last("earliest")):
+        if not (pinned.last_commit() or pinned.folder.exists("earliest")):
             self._pin(pinned, start)
-        records = self.table.stream()
-        if not pinned.last_commit():
-            return records
-        unread = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
-        return records.join(pinned.read(), "partition_no", "left").where(unread).select(TOPIC.names)
+        records = self.table.feed(self._batch_bytes)
+        return records.transform(partial(_from, pinned.read())) if pinned.last_commit() else records
 
     def publish(
         self, records: DataFrame, tag: str | None = None, order: Sequence[str] = ()
     ) -> None:
         now = F.timestamp_millis(F.unix_millis(F.current_timestamp()))
         rows = with_defaults(records, ts=now)
-        if "partition_no" in records.columns and list(order) == ["msg_offset"]:
-            # A copy of another log keeps its numbering.
+        if {"partition_no", "msg_offset"} <= set(records.columns):
+            # A copy of another log keeps its numbering, and with that its order.
             rows = rows.withColumn("position", F.col("msg_offset"))
         else:
             by_key = F.xxhash64(F.coalesce("msg_key", "msg_value"))
@@ -58,24 +66,35 @@ class FolderTopic:
         """Record where a job first started, which then holds for all its restarts."""
         if isinstance(start, DataFrame):
             pinned.append(start)
-        elif start == "latest":
-            ends = partition_bounds(self.read())
-            pinned.append(ends.withColumnRenamed("end_offset", "next_offset"))
-        elif start == "earliest":
-            pinned.folder.create(start)
+        elif start == "latest" and (records := self.read()).inputFiles():
+            pinned.append(partition_bounds(records).withColumnRenamed("end_offset", "next_offset"))
+        elif start in ("earliest", "latest"):
+            pinned.folder.create("earliest")
         else:
             raise ValueError(f"a stream starts at 'earliest' or 'latest', not at {start!r}")
 
     def _end_offset(self) -> int:
         """An offset past every record. Each commit lies past those before it."""
-        if not self.table.folder.last():
-            return 0
-        # The whole folder comes last, in case it holds files that were not published here.
-        for commit in chain(self.table.newest_commits(), [None]):
-            last = self.table.read(commit).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+        end = None
+        for commit in self.table.newest_commits():
+            known = commit in self._known_end
+            end = self._known_end[commit] if known else _end_of(self.table.read(commit))
+            if end is not None:
+                break
+        # The folder may also hold files that were not published here.
+        if end is None and self.table.folder.last(VISIBLE):
+            end = _end_of(self.table.read())
+        self._known_end = {self.table.last_commit(): end or 0}
+        return end or 0
+
+
+def _end_of(records: DataFrame) -> int | None:
+    return records.agg(F.max("msg_offset") + 1).first()[0]
+
+
+def _from(positions: DataFrame, records: DataFrame) -> DataFrame:
+    unread = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
+    return records.join(positions, "partition_no", "left").where(unread).select(TOPIC.names)
 
 
 def _with_positions(records: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +24,9 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        """Whether anything is at the path."""
-        return self._fs.exists(self._root)
+    def exists(self, name: str = "") -> bool:
+        """Whether anything is at the path, or at the entry that is named."""
+        return self._fs.exists(self._to_path(self.child(name)))
 
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file."""
@@ -44,14 +45,23 @@ class Folder:
         """The greatest name that matches, if any does."""
         return next(self.names_descending(pattern), None)
 
-    def size(self, name: str) -> int:
-        """The bytes of all files in and below an entry."""
-        return self._fs.getContentSummary(self._to_path(self.child(name))).getLength()
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, if it exists."""
+        if not self.exists(name):
+            return None
+        with closing(self._fs.open(self._to_path(self.child(name)))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a small file."""
+        with closing(self._fs.create(self._to_path(self.child(name)))) as stream:
+            stream.write(text.encode())
 
     def move_in(self, source: str, name: str) -> None:
         """Make ``source`` appear under ``name`` in one step."""
-        self.create()
-        if not self._fs.rename(self._to_path(source), self._to_path(self.child(name))):
+        target = self._to_path(self.child(name))
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._to_path(source), target):
             raise OSError(f"could not move {source} to {self.child(name)}")
 
     def remove(self, name: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.binary import header_value
 from windrow.sources.schemas import TOPIC
+from windrow.sources.stored import Feed
 from windrow.sources.topics import (
     EVENT_TIME_HEADER,
     Start,
@@ -17,6 +18,9 @@ from windrow.sources.topics import (
     with_defaults,
 )
 
+# A stream takes this much of a backlog in one batch, unless its options say otherwise.
+BATCH_RECORDS = 50_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -37,9 +41,12 @@ class KafkaTopic:
         reader = self.spark.read.format("kafka").options(**self.read_options("earliest"))
         return self.from_connector(reader.load())
 
-    def stream(self, state_dir: str, start: Start = "earliest") -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
-        return self.from_connector(reader.load())
+    def stream(self, start: Start = "earliest") -> DataFrame:
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_RECORDS)
+        return self.from_connector(reader.options(**self.read_options(start)).load())
+
+    def feed(self, state_dir: str, start: Start = "earliest") -> Feed:
+        return Feed(self.stream(start))
 
     def publish(
         self, records: DataFrame, tag: str | None = None, order: Sequence[str] = ()

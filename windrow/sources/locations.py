@@ -6,13 +6,15 @@ from pyspark.sql import SparkSession
 
 from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.kafka_topic import KafkaTopic
+from windrow.sources.stored import BATCH_BYTES
 from windrow.sources.topics import Topic
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """Open ``kafka://host:port/name`` or the path of a folder.
 
-    Both take ``?partitions=N``. Kafka also takes ``header_time=true`` and connector options.
+    Both take ``?partitions=N``. Kafka also takes ``header_time=true`` and connector options, and
+    a folder ``maxBytesPerTrigger``.
     """
     address, _, query = location.partition("?")
     options = dict(parse_qsl(query))
@@ -22,6 +24,7 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
         header_time = options.pop("header_time", "false") == "true"
         name = parts.path.strip("/")
         return KafkaTopic(spark, parts.netloc, name, partitions, header_time, options)
+    batch_bytes = int(options.pop("maxBytesPerTrigger", BATCH_BYTES))
     if options:
         raise ValueError(f"a folder does not take the options {sorted(options)}")
-    return FolderTopic(spark, address, partitions)
+    return FolderTopic(spark, address, partitions, batch_bytes)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import avro
@@ -27,6 +27,7 @@ OWN_SCHEMAS = {
 REQUIRED_FIELDS = {"user": "user_name", "page": "page", "industry": "industry"}
 FIELDS = REQUIRED_FIELDS | {"flags": "flags"}
 MAX_WRITER_SCHEMAS = 100_000
+UNKNOWN_SCHEMA = "unknown_schema"
 
 
 def load_writer_schemas(table: DataFrame) -> dict[int, str]:
@@ -48,13 +49,18 @@ def read_page_view_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_page_views(records, read_writer_schemas(spark, data_dir))
 
 
+def framed_schema_id() -> Column:
+    """The schema that a record's value names; null if it has no frame."""
+    framed = F.substring("msg_value", 1, 1) == F.lit(MAGIC)
+    return F.when(framed, decode_int(F.substring("msg_value", 2, ID_BYTES)))
+
+
 def decode_page_views(records: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
     """Add the page view columns, ``schema_id`` and ``status`` to a table or stream of records.
 
     The faults are ``bad_frame``, ``unknown_schema`` and ``bad_body``.
     """
     value, schema_id = F.col("msg_value"), F.col("schema_id")
-    framed = F.substring(value, 1, 1) == F.lit(MAGIC)
     body = F.substring(value, 2 + ID_BYTES, F.length(value))
     complete = F.col("sound")
     for name in REQUIRED_FIELDS.values():
@@ -62,13 +68,13 @@ def decode_page_views(records: DataFrame, schemas: Mapping[int, str]) -> DataFra
     status = (
         F.when(value.isNull(), NULL_VALUE)
         .when(schema_id.isNull(), "bad_frame")
-        .when(~schema_id.isin(*schemas), "unknown_schema")
+        .when(~schema_id.isin(*schemas), UNKNOWN_SCHEMA)
         .when(~complete, "bad_body")
         .otherwise(OK)
     )
     record = avro.decode_strings(body, schema_id, schemas, list(FIELDS))
     return (
-        records.withColumn("schema_id", F.when(framed, decode_int(F.substring(value, 2, ID_BYTES))))
+        records.withColumn("schema_id", framed_schema_id())
         # Filters stay above a generator, so they cannot cause a second call of the decoder.
         .select("*", F.inline(F.array(record)).alias("sound", *FIELDS.values()))
         .withColumn("status", status)
@@ -91,6 +97,8 @@ def encode_page_views(views: DataFrame, schema_id: int = OWN_SCHEMA_ID) -> DataF
     return checked.select("partition_no", "msg_offset", "ts", value.alias("msg_value"))
 
 
-def publish_page_views(views: DataFrame, topic: Topic, schema_id: int = OWN_SCHEMA_ID) -> None:
-    """Publish every row, each partition in its own order."""
-    topic.publish(encode_page_views(views, schema_id), order=["msg_offset"])
+def publish_page_views(
+    views: DataFrame, topic: Topic, schema_id: int = OWN_SCHEMA_ID, *, ordered: bool = False
+) -> None:
+    """Publish every row to its own partition; if ``ordered``, in the order it had there."""
+    topic.publish(encode_page_views(views, schema_id), order=["msg_offset"] if ordered else [])

@@ -35,6 +35,11 @@ def is_corrupt() -> Column:
     return ~F.col("status").isin(OK, NULL_VALUE)
 
 
+def _without_sound_bytes(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    raw = {name: F.when(is_corrupt(), F.col(name)) for name in RAW_COLUMNS}
+    return decoded.withColumns(raw).select(*QUARANTINED.names, *fields)
+
+
 class Quarantine:
     """A table of corrupt records with their bytes, position and status.
 
@@ -53,6 +58,13 @@ class Quarantine:
         elif first := corrupt.select("status", "partition_no", "msg_offset").first():
             raise CorruptRecord("{} in partition {} at offset {}".format(*first))
 
+    def sift(self, decoded: DataFrame, fields: Sequence[str], path: str) -> DataFrame:
+        """Decode once into a new table at ``path``. Set its faults aside, and return the rest."""
+        _without_sound_bytes(decoded, fields).write.parquet(path)
+        stored = decoded.sparkSession.read.parquet(path)
+        self.set_aside(stored)
+        return stored.where(is_ok()).drop("topic", "status", *RAW_COLUMNS)
+
     @contextmanager
     def checked(
         self, decoded: DataFrame, fields: Sequence[str], tag: str | None = None
@@ -61,8 +73,7 @@ class Quarantine:
 
         Records are decoded once for the whole block, and only corrupt ones keep their raw bytes.
         """
-        raw = {name: F.when(is_corrupt(), F.col(name)) for name in RAW_COLUMNS}
-        with cached(decoded.withColumns(raw).select(*QUARANTINED.names, *fields)) as rows:
+        with cached(_without_sound_bytes(decoded, fields)) as rows:
             self.set_aside(rows, tag)
             yield rows.drop("topic", *RAW_COLUMNS)
 

@@ -39,21 +39,23 @@ def source_columns(*columns: str) -> list[Column]:
 
 
 def write_keyed(
-    rows: DataFrame, topic: Topic, key: Column, value: Column, order: Sequence[str]
+    rows: DataFrame,
+    topic: Topic,
+    key: Column,
+    value: Column,
+    source: Sequence[str],
+    *,
+    ordered: bool = False,
 ) -> None:
     """Publish keyed values that keep their own ``ts``, with all of a key in one partition.
 
-    The integer columns in ``order`` give the order of publication and identify the source row.
+    The integer columns in ``source`` identify a row. If ``ordered``, they also give the order.
     """
-    headers = F.array(event_time_header(), *source_headers(*order))
-    records = rows.select(
-        "ts",
-        key.alias("msg_key"),
-        value.alias("msg_value"),
-        headers.alias("headers"),
-        *(F.col(name).alias(f"source_{name}") for name in order),
-    )
-    topic.publish(records, order=[f"source_{name}" for name in order])
+    order = {f"source_{name}": F.col(name) for name in source if ordered}
+    headers = F.array(event_time_header(), *source_headers(*source))
+    records = rows.withColumns({"msg_key": key, "msg_value": value, "headers": headers, **order})
+    records = records.select("ts", "msg_key", "msg_value", "headers", *order)
+    topic.publish(records, order=list(order))
 
 
 def encode_json_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,124 +1,164 @@
-"""Parquet tables that jobs can append to and upsert into, where a retry does no harm.
+"""Plain Parquet tables that jobs write to, where a retry does no harm.
 
-Every write becomes one subfolder, a commit, which appears whole or not at all. A write may carry a
-tag, such as the name of a micro-batch; a second write with the same tag adds nothing. No file is
-overwritten in place. A table has one writer at a time.
+Any Parquet reader can use them. Files are written aside and then renamed into place, so a table
+needs a file system with atomic renames, and takes one writer at a time.
 """
 
-import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from windrow.session import cached
+from windrow.session import cached_batch
 from windrow.sources.folders import Folder
 from windrow.sources.tables import conform
 
-COMMIT = "commit"
+COMMIT = "commit="
 NUMBER_DIGITS = 12
-# A tag that starts like this replaces the commits from that number on.
-REPLACES = re.compile(r"^since(\d+)-")
-# Below this size, reading a whole table is quicker than working out which part of it is needed.
-LARGE_TABLE_BYTES = 64 << 20
-MAX_LISTED_VALUES = 1000
-MAX_BROADCAST_HASHES = 4_000_000
+# Readers pass over names that start with an underscore.
+TAG, READY, REPLACED, VISIBLE = "_tag", "_ready", "_replaced", "[^_.]*"
+# A stream takes about this much of a backlog in one batch.
+BATCH_BYTES = 4 << 30
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _number(commit: str) -> int:
-    return int(commit.removeprefix(f"{COMMIT}=")[:NUMBER_DIGITS])
+class Feed(NamedTuple):
+    """A source that keeps its order: a ``stream``, and the ``rows`` that a batch stands for."""
 
+    stream: DataFrame
+    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
-def commit_tag(commit: str) -> str:
-    """The tag in the name of a commit."""
-    return commit.partition("-")[2]
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """The feed with one more step applied to the rows of each batch."""
+        return Feed(self.stream, lambda batch: step(self.rows(batch)))
 
+    def also_woken_by(self, other: DataFrame) -> Self:
+        """The feed with a batch, if need be an empty one, whenever ``other`` has new rows."""
+        nothing = other.select().where(F.lit(False))
+        return Feed(self.stream.unionByName(nothing, allowMissingColumns=True), self.rows)
 
-def _first_replaced(commit: str) -> int:
-    replaces = REPLACES.match(commit_tag(commit))
-    return int(replaces[1]) if replaces else _number(commit)
 
+def _commit(number: int) -> str:
+    return f"{COMMIT}{number:0{NUMBER_DIGITS}d}"
 
-class AppendTable:
-    """A table that only grows. ``spark.read.parquet(path)`` reads it too."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
-    ):
+def _staging() -> str:
+    return f"_staging-{uuid.uuid4().hex}"
+
+
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._format = file_format
 
-    def commits(self) -> list[str]:
-        """The names of the commits, oldest first."""
-        return sorted(self.newest_commits())
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+
+class AppendTable(_Table):
+    """A table that only grows, by numbered subfolders that each appear whole or not at all."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+    ):
+        super().__init__(spark, path, schema)
+        self._format = file_format
+        self._last_number: int | None = None
 
     def newest_commits(self) -> Iterator[str]:
-        """The names of the commits, from the newest backwards."""
-        return self.folder.names_descending(f"{COMMIT}=*")
+        """The names of the subfolders, from the newest backwards."""
+        for commit in map(_commit, range(self._find_last_number(), 0, -1)):
+            if not self.folder.exists(commit):
+                return
+            yield commit
 
     def last_commit(self) -> str | None:
-        """The newest commit, if there is one."""
+        """The newest subfolder, if there is one."""
         return next(self.newest_commits(), None)
 
-    def find(self, tag: str | None) -> str | None:
-        """The commit that carries ``tag``, if there is one."""
-        return tag and self.folder.last(f"{COMMIT}={'?' * NUMBER_DIGITS}-{tag}")
+    def ends_with(self, tag: str | None) -> bool:
+        """Whether the newest commit carries this tag."""
+        return bool(tag) and self.folder.read_text(f"{self.last_commit()}/{TAG}") == tag
 
     def append(self, rows: DataFrame, tag: str | None = None) -> str:
-        """Add ``rows``, unless a commit with this ``tag`` exists. Return the commit's name."""
-        if done := self.find(tag):
+        """Add ``rows``, unless the newest commit has this ``tag``. Return the commit's name."""
+        if self.ends_with(tag):
             # A streaming aggregate saves its state only when its rows are computed.
             rows.write.format("noop").mode("append").save()
-            return done
-        staged = self.folder.child(f"_staging-{uuid.uuid4().hex}")
-        conform(rows, self.schema).write.save(staged, self._format)
-        return self.adopt(staged, tag)
-
-    def adopt(self, staged: str, tag: str | None = None) -> str:
+            return self.last_commit()
+        staged = _staging()
+        conform(rows, self.schema).write.save(self.folder.child(staged), self._format)
+        if tag:
+            self.folder.write_text(f"{staged}/{TAG}", tag)
+        return self.adopt(self.folder.child(staged))
+
+    def adopt(self, staged: str) -> str:
         """Turn a folder of files into the next commit."""
-        last = self.last_commit()
-        number = _number(last) + 1 if last else 1
-        commit = f"{COMMIT}={number:0{NUMBER_DIGITS}d}-{tag or uuid.uuid4().hex}"
+        commit = _commit(self._find_last_number() + 1)
         self.folder.move_in(staged, commit)
+        self._last_number += 1
         return commit
 
-    def read(self, commit: str | None = None) -> DataFrame:
-        """The rows of one commit, or of the whole table."""
-        if not (commit or self.folder.is_file() or self.folder.last()):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        path = self.folder.child(commit) if commit else self.folder.path
-        return self.spark.read.load(path, self._format, self.schema, recursiveFileLookup=True)
-
-    def read_numbered(self, commits: Sequence[str]) -> DataFrame:
-        """The rows of ``commits``, each with the ``commit_no`` that added it."""
-        if not commits:
-            return self.read().limit(0).withColumn("commit_no", F.lit(0).cast("long"))
-        paths = [self.folder.child(commit) for commit in commits]
-        schema = StructType([*self.schema, StructField(COMMIT, StringType())])
-        rows = self.spark.read.load(paths, self._format, schema, basePath=self.folder.path)
-        number = F.substring(COMMIT, 1, NUMBER_DIGITS).cast("long")
-        return rows.withColumn("commit_no", number).drop(COMMIT)
-
-    def stream(self) -> DataFrame:
-        """Follow the table. A micro-batch holds whole commits, in the order they were made."""
+    def read(self, *commits: str) -> DataFrame:
+        """The rows of the commits that are named, or else of the whole table."""
+        if not (commits or self.folder.is_file() or self.folder.last(VISIBLE)):
+            return self._no_rows()
+        paths = list(map(self.folder.child, commits)) or self.folder.path
+        return self.spark.read.load(paths, self._format, self.schema, recursiveFileLookup=True)
+
+    def stream(self, batch_bytes: int | None = BATCH_BYTES, **options: object) -> DataFrame:
+        """Follow the table, for jobs to which the order of its rows does not matter."""
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return self._follow(self._format, self.schema, **limit, **options)
+
+    def feed(self, batch_bytes: int = BATCH_BYTES) -> Feed:
+        """Follow the table by whole commits, in the order in which they were made.
+
+        Files that were put there in another way have no known order, so they cannot be spread
+        over several batches: with any of those, a batch takes all that has arrived.
+        """
+        names = self.folder.names_descending(VISIBLE)
+        if self.folder.is_file() or not all(name.startswith(COMMIT) for name in names):
+            return Feed(self.stream(batch_bytes=None))
+        files = self._follow("binaryFile", BINARY_FILE, maxBytesPerTrigger=batch_bytes)
+        return Feed(files.select("path"), self._commits_led_by)
+
+    def _commits_led_by(self, files: DataFrame) -> DataFrame:
+        """A commit's files may come in several batches; it belongs to that with its last file."""
+        arrived = {tuple(path.split("/")[-2:]) for (path,) in files.collect()}
+        commits = {commit for commit, _ in arrived}
+        if not all(commit.startswith(COMMIT) for commit in commits):
+            raise ValueError(f"{self.folder.path} now holds files that were not appended to it")
+        led = [c for c in commits if (c, self.folder.last(f"{c}/{VISIBLE}")) in arrived]
+        return self.read(*led) if led else self._no_rows()
+
+    def _follow(self, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
         path = self.folder.path
         if self.folder.is_file():
             # The file source refuses a single file, but takes a pattern that matches only it.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self.spark.readStream.load(path, self._format, self.schema, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(**options)
+        return reader.load(path, file_format, schema, recursiveFileLookup=True)
 
+    def _find_last_number(self) -> int:
+        """The folder is listed only once. After that, looking for the next number is enough."""
+        if self._last_number is None:
+            self._last_number = int((self.folder.last(f"{COMMIT}*") or "0").removeprefix(COMMIT))
+        while self.folder.exists(_commit(self._last_number + 1)):
+            self._last_number += 1
+        return self._last_number
 
-class KeyedTable:
-    """A table with one row per key, in place of ``MERGE INTO``, which plain Parquet lacks.
 
-    An upsert writes only the changed rows, and reading takes the newest row of each key. A row
-    for which ``deleted`` holds removes its key. Beyond ``max_commits``, the small commits are
-    merged into one, sorted by key, so that filters on the first key skip most files.
+class ResultTable(_Table):
+    """A table whose rows are replaced, by writing anew the partitions that hold them.
+
+    ``partition`` is an integer expression of the rows, which readers see as ``partition_name``.
+    Files that this object did not write are never deleted: when replaced, they move to the hidden
+    subfolder ``_replaced``. A swap that was cut short is finished by the next write.
     """
 
     def __init__(
@@ -126,144 +166,68 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        keys: Sequence[str],
-        *,
-        deleted: Column | None = None,
-        max_commits: int = 12,
+        partition_name: str = "part",
+        partition: Column | None = None,
     ):
-        self._log = AppendTable(spark, path, schema)
-        self.keys = list(keys)
-        self._values = [name for name in self._log.schema.names if name not in keys]
-        self._deleted = deleted
-        self._retained: Column | None = None
-        self._max_commits = max_commits
-        self._own_commits: list[str] = []
-
-    def tags(self) -> list[str]:
-        """The tags of the recent writes, oldest first."""
-        return [REPLACES.sub("", commit_tag(commit)) for commit in self._log.commits()]
-
-    def retain(self, condition: Column) -> None:
-        """Let go of the keys that fail ``condition``. They are neither read nor merged again."""
-        self._retained = condition
-
-    def read(self, needed: DataFrame | None = None) -> DataFrame:
-        """The current rows.
-
-        ``needed`` holds leading key columns. Rows that match none of its rows may be left out.
+        super().__init__(spark, path, schema)
+        self._partition_name = partition_name
+        self._partition = F.lit(0) if partition is None else partition
+        self._own_files: dict[str, set[str]] = {}
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._partitions())
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self.finish_swap()
+        self._rewrite(self._partitions(), rows)
+
+    def merge(self, rows: DataFrame, replacing: DataFrame) -> None:
+        """Take out the stored rows that match a row of ``replacing``, and put ``rows`` in.
+
+        ``replacing`` holds key columns that decide the partition, and covers all ``rows``.
         """
-        rows = self._newest(self._current_commits(), needed)
-        return rows if self._deleted is None else rows.where(~self._deleted)
-
-    @contextmanager
-    def looking_up(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Lend ``rows``, computed once, and the stored rows that a join with them needs."""
-        with self._computed_once(rows):
-            yield rows, self.read(rows)
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Insert, replace or delete by key. Return the rows that are stored under ``tag``."""
-        if len(self._current_commits()) > self._max_commits and not self._log.find(tag):
-            self._merge_small_commits()
-        return self._commit(rows, tag)
-
-    def add(self, amounts: DataFrame, tag: str) -> DataFrame:
-        """Add ``amounts``, one row per key, to the stored values. Return the changed totals."""
-        if not self._log.last_commit():
-            return self.upsert(amounts, tag)
-        not_stored = F.col("commit_no").isNull()
-        parts, totals, changed = [F.max("commit_no").alias("commit_no")], {}, not_stored
-        for name in self._values:
-            before, added = f"{name}_before", f"{name}_added"
-            parts.append(F.max_by(name, "commit_no").alias(before))
-            parts.append(F.max(F.when(not_stored, F.col(name))).alias(added))
-            total = F.zeroifnull(before) + F.col(added)
-            totals[name] = total.cast(self._log.schema[name].dataType)
-            changed |= F.col(added) != 0
-        with self._computed_once(amounts):
-            stored = self._versions(self._current_commits(), amounts)
-            both = stored.unionByName(amounts, allowMissingColumns=True)
-            merged = both.groupBy(self.keys).agg(*parts)
-            return self.upsert(merged.where(changed).withColumns(totals), tag)
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return them as stored."""
-        return self._replace_since(0, rows, tag)
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that no longer hold current rows, for a retention policy to clear."""
-        current = self._current_commits()
-        return [self._log.folder.child(c) for c in self._log.commits() if c not in current]
-
-    def _commit(self, rows: DataFrame, tag: str | None) -> DataFrame:
-        earlier = self._log.find(tag)
-        commit = self._log.append(rows, tag)
-        if commit != earlier:
-            self._own_commits.append(commit)
-        return self._log.read(commit)
-
-    def _replace_since(self, number: int, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        replaced = self._current_commits()
-        stored = self._commit(rows, f"since{number}-{tag or uuid.uuid4().hex}")
-        # What was just replaced stays for readers that are under way. Of what lies behind it,
-        # only the commits made in this run are removed.
-        in_use = replaced + self._current_commits()
-        for commit in [commit for commit in self._own_commits if commit not in in_use]:
-            self._log.folder.remove(commit)
-            self._own_commits.remove(commit)
-        return stored
-
-    def _merge_small_commits(self) -> None:
-        """Leave a large commit alone until half as much has come after it."""
-        commits = self._current_commits()
-        sizes = [self._log.folder.size(commit) for commit in commits]
-        first = len(commits) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        # Deletions can be forgotten only when no older commit remains.
-        rows = self._newest(commits[first:]) if first else self.read()
-        self._replace_since(_first_replaced(commits[first]), rows.orderBy(self.keys))
-
-    def _current_commits(self) -> list[str]:
-        current = []
-        for commit in reversed(self._log.commits()):
-            if not current or _number(commit) < _first_replaced(current[0]):
-                current.insert(0, commit)
-        return current
-
-    def _is_large(self) -> bool:
-        return sum(map(self._log.folder.size, self._current_commits())) > LARGE_TABLE_BYTES
-
-    def _computed_once(self, needed: DataFrame) -> AbstractContextManager:
-        return cached(needed) if self._is_large() else nullcontext()
-
-    def _newest(self, commits: Sequence[str], needed: DataFrame | None = None) -> DataFrame:
-        rows = self._versions(commits, needed)
-        if len(commits) > 1:
-            newest = (F.max_by(name, "commit_no").alias(name) for name in self._values)
-            rows = rows.groupBy(self.keys).agg(*newest)
-        return rows.select(self._log.schema.names)
-
-    def _versions(self, commits: Sequence[str], needed: DataFrame | None) -> DataFrame:
-        rows = self._log.read_numbered(commits)
-        if self._retained is not None:
-            rows = rows.where(self._retained)
-        if needed is None or not self._is_large():
-            return rows
-        keys = StructType([self._log.schema[name] for name in self.keys if name in needed.columns])
-        return _narrow(rows, conform(needed, keys))
-
-
-def _narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out rows that match none of ``keys``, as far as that can be done without a shuffle."""
-    # A list of values reaches the scan, where it skips whole files.
-    first = keys.columns[0]
-    values = keys.select(first).distinct().take(MAX_LISTED_VALUES + 1)
-    if len(values) <= MAX_LISTED_VALUES:
-        rows = rows.where(F.col(first).isin([row[0] for row in values]))
-    # Hashes have a fixed size, and a collision only lets one more row through.
-    if keys.count() <= MAX_BROADCAST_HASHES:
-        key_hash = F.xxhash64(*keys.columns)
-        hashes = F.broadcast(keys.select(key_hash.alias("key_hash")))
-        rows = rows.join(hashes, key_hash == F.col("key_hash"), "left_semi")
-    return rows
+        self.finish_swap()
+        values = replacing.select(self._partition).distinct().collect()
+        if touched := {f"{self._partition_name}={value}" for (value,) in values}:
+            stored = self._read(set(filter(self.folder.exists, touched)))
+            kept = stored.join(replacing, replacing.columns, "left_anti")
+            self._rewrite(touched, kept.unionByName(conform(rows, self.schema)))
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
+        """Insert or replace by ``keys``. A row for which ``deleted`` holds only removes its key."""
+        with cached_batch(batch) as rows:
+            self.merge(rows if deleted is None else rows.where(~deleted), rows.select(*keys))
+
+    def finish_swap(self) -> None:
+        """Put in place the partitions that are completely written, also by a run that broke off."""
+        for staged in self.folder.names_descending(f"{READY}/*"):
+            for name in self._partitions(f"{READY}/{staged}/"):
+                if name in self._own_files and self._own_files[name] == self._files(name):
+                    self.folder.remove(name)
+                elif self.folder.exists(name):
+                    self.folder.move_in(self.folder.child(name), f"{REPLACED}/{staged}/{name}")
+                self.folder.move_in(self.folder.child(f"{READY}/{staged}/{name}"), name)
+
+    def _partitions(self, below: str = "") -> set[str]:
+        return set(self.folder.names_descending(f"{below}{self._partition_name}=*"))
+
+    def _read(self, partitions: set[str]) -> DataFrame:
+        paths = sorted(map(self.folder.child, partitions))
+        return self.spark.read.load(paths, "parquet", self.schema) if paths else self._no_rows()
+
+    def _rewrite(self, partitions: set[str], rows: DataFrame) -> None:
+        staged = _staging()
+        placed = conform(rows, self.schema).withColumn(self._partition_name, self._partition)
+        placed.write.partitionBy(self._partition_name).parquet(self.folder.child(staged))
+        written = self._partitions(f"{staged}/")
+        for emptied in partitions - written:
+            self.folder.create(f"{staged}/{emptied}")
+        self.folder.move_in(self.folder.child(staged), f"{READY}/{staged}")
+        self.finish_swap()
+        self.folder.remove(f"{READY}/{staged}")
+        self._own_files |= {name: self._files(name) for name in partitions | written}
+
+    def _files(self, partition: str) -> set[str]:
+        return set(self.folder.names_descending(f"{partition}/*"))

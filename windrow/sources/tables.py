@@ -1,9 +1,11 @@
 """Reading Parquet inputs and checking them against their declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windrow.sources.schemas import TABLES
@@ -49,6 +51,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table of known size, which is read without starting Python on an executor."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def use_all_cores(df: DataFrame, above_rows: int = 0) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, if it has more than ``above_rows``.
 

@@ -6,9 +6,10 @@ tasks through Arrow's file systems. They are closures, which executors can run w
 
 import uuid
 from collections.abc import Iterator
-from operator import attrgetter
+from functools import cache, partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,18 @@ from pyspark.sql import functions as F
 from windrow.functions.text import file_text
 from windrow.session import with_settings
 from windrow.sources.folders import Folder
+from windrow.sources.stored import BATCH_BYTES, BINARY_FILE
+from windrow.sources.tables import small_table
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_SUBFOLDER = 500
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def write_files(files: DataFrame, folder: str, subfolders: int = 16) -> None:
+def write_files(files: DataFrame, folder: str) -> None:
     """Write each non-null ``file_bytes`` to ``<folder>/<subfolder>/<file_id>.txt``.
 
-    A file appears whole or not at all, so a stream may watch the folder and a task may run twice.
+    The more files there are, the more subfolders. A file appears whole or not at all, so a stream
+    may watch the folder and a task may run twice.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
@@ -32,18 +36,21 @@ def write_files(files: DataFrame, folder: str, subfolders: int = 16) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
+        create_once = cache(system.create_dir)
         for batch in batches:
             for row in batch.to_pylist():
-                home = f"{root}/{row['file_id'] % subfolders}"
+                home = f"{root}/{row['subfolder']}"
                 hidden = f"{home}/.{uuid.uuid4().hex}"
-                system.create_dir(home)
+                create_once(home)
                 with system.open_output_stream(hidden) as output:
                     output.write(row["file_bytes"])
                 system.move(hidden, f"{home}/{row['file_id']}.txt")
             yield batch.select(["file_id"])
 
-    present = files.where(F.col("file_bytes").isNotNull()).select("file_id", "file_bytes")
-    present.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    subfolder = F.pmod(F.xxhash64("file_id"), F.lit(files.count() // FILES_PER_SUBFOLDER + 1))
+    present = files.where(F.col("file_bytes").isNotNull())
+    placed = present.select("file_id", "file_bytes", subfolder.alias("subfolder"))
+    placed.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +70,7 @@ def stream_texts(spark: SparkSession, folder: str) -> DataFrame:
     session = with_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
     # It would also ignore a file that is moved in more than a week after it was written.
     reader = session.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return _as_texts(reader.load(folder, "binaryFile", BINARY_FILE))
 
 
@@ -77,27 +85,30 @@ def _as_texts(files: DataFrame) -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every visible empty file. The subfolders are shared out among the tasks."""
-    uri = Folder(spark, folder).uri
-    tasks = spark.sparkContext.defaultParallelism
+    """The ``path`` of every visible empty file.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+    One task lists the top of the folder, and its subfolders are shared out among all tasks.
+    """
+    uri, fields = Folder(spark, folder).uri, "path string, is_folder boolean"
 
-        def visible(path: str) -> list[fs.FileInfo]:
-            entries = sorted(system.get_file_info(fs.FileSelector(path)), key=attrgetter("path"))
-            return [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
+    def search(deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
 
-        def empty_among(entries: list[fs.FileInfo]) -> Iterator[str]:
-            for entry in entries:
-                if entry.type == fs.FileType.Directory:
-                    yield from empty_among(visible(entry.path))
-                elif entry.size == 0:
-                    yield entry.path
+        def inside(path: str) -> Iterator[dict]:
+            for entry in system.get_file_info(fs.FileSelector(path)):
+                is_folder = entry.type == fs.FileType.Directory
+                if entry.base_name.startswith((".", "_")):
+                    continue
+                if is_folder and deep:
+                    yield from inside(entry.path)
+                elif is_folder or entry.size == 0:
+                    yield {"path": entry.path, "is_folder": is_folder}
 
         for batch in batches:
-            for task in batch["id"].to_pylist():
-                paths = empty_among(visible(root)[task::tasks])
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                yield pa.RecordBatch.from_pylist(list(inside(path or root)), batch.schema)
 
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(find, "path string")
+    top = small_table(spark, [("", True)], fields).mapInArrow(partial(search, False), fields)
+    shared_out = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    return shared_out.mapInArrow(partial(search, True), fields).select("path")

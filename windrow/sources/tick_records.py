@@ -19,9 +19,10 @@ from windrow.sources.records import write_keyed
 from windrow.sources.topics import Topic
 
 
-def publish_ticks(ticks: DataFrame, topic: Topic) -> None:
+def publish_ticks(ticks: DataFrame, topic: Topic, *, ordered: bool = False) -> None:
     """Publish every row with the symbol as its key and the quote in eight bytes."""
-    write_keyed(ticks, topic, encode_text("symbol"), encode_long("tick_value"), ARRIVAL_ORDER)
+    key, value = encode_text("symbol"), encode_long("tick_value")
+    write_keyed(ticks, topic, key, value, ARRIVAL_ORDER, ordered=ordered)
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:
@@ -48,6 +49,15 @@ def encode_window_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def encode_window_results(results: DataFrame) -> DataFrame:
+    """Records keyed by symbol and window, with all other columns as JSON."""
+    values = results.drop("symbol", WINDOW_START).columns
+    return results.select(
+        encode_windowed_key("symbol", WINDOW_START).alias("msg_key"),
+        encode_text(F.to_json(F.struct(*values))).alias("msg_value"),
+    )
+
+
 def encode_window_count_strings(counts: DataFrame) -> DataFrame:
     """Records with the window start and ``ticks`` as decimal text. The symbol is not written."""
     return counts.select(

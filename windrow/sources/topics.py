@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.binary import decode_long, encode_long, header, header_value
 from windrow.sources.schemas import HEADERS
+from windrow.sources.stored import Feed
 
 EVENT_TIME_HEADER = "event_time"
 POSITIONS = "partition_no bigint, next_offset bigint"
@@ -33,8 +34,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Every record that the topic holds now."""
 
-    def stream(self, state_dir: str, start: Start = "earliest") -> DataFrame:
-        """Follow the topic, for a job whose progress is kept in ``state_dir``."""
+    def stream(self) -> DataFrame:
+        """Follow the topic from its beginning, for a job to which order does not matter."""
+
+    def feed(self, state_dir: str, start: Start = "earliest") -> Feed:
+        """Follow each partition in order, for a job whose progress is kept in ``state_dir``."""
 
     def publish(
         self, records: DataFrame, tag: str | None = None, order: Sequence[str] = ()
@@ -42,6 +46,7 @@ class Topic(Protocol):
         """Append ``records``. A retry gives the same ``tag`` again.
 
         Each partition is sorted by the integer columns in ``order``, which only copies may share.
+        On Kafka that sends each partition or key through one task, so ask only where it matters.
         """
 
 

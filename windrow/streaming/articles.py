@@ -1,185 +1,199 @@
 """Keeping the top articles of each industry current on a stream of page views."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from windrow.functions.page_lists import RANKING_TYPE, merge_rankings, render_top_pages
-from windrow.jobs.articles import (
-    DEPTH,
-    GROUP,
-    HOURLY,
-    collect_rankings,
-    filter_articles,
-    page_lists,
-)
+
+from windrow.functions.time import floor_to, millis
+from windrow.jobs.articles import DEPTH, GROUP, HOURLY, filter_articles, page_lists
 from windrow.jobs.ranking_chain import RANKED_FIELDS
-from windrow.operators.lateness import POSITION
-from windrow.operators.windows import WINDOW_START, Windows
+from windrow.operators.lateness import POSITION, aggregate_timely, with_clock
+from windrow.operators.windows import WINDOW_START, Windows, with_windows
 from windrow.sources.count_records import encode_count_changes
-from windrow.sources.page_view_records import FIELDS, decode_page_views
+from windrow.sources.page_view_records import decode_page_views
 from windrow.sources.ranking_records import encode_rankings
-from windrow.sources.stored import AppendTable, KeyedTable
+from windrow.sources.stored import AppendTable, Feed
 from windrow.sources.topics import Start, Topic
-from windrow.streaming.runner import Run, start_batches, to_changelog
-from windrow.streaming.state import WindowCounts
-
-STORED_RANKINGS = f"{WINDOW_START} bigint, industry string, ranking {RANKING_TYPE}, changed boolean"
-
-
-class RankingPublisher:
-    """Remembers the list of each window and industry, and publishes the lists that change."""
-
-    def __init__(self, run: Run, sink: Topic, depth: int):
-        self.table = KeyedTable(sink.spark, run.path("rankings"), STORED_RANKINGS, GROUP)
-        self._sink, self._depth = sink, depth
-
-    def raise_counts(self, risen: DataFrame, tag: str) -> None:
-        """Update the lists from the new totals of the pages whose counts rose.
-
-        While no count falls, a page can enter a list only when its own count changes. The stored
-        list and the best of the changed pages are therefore all that need to be compared.
-        """
-        merged = merge_rankings(F.col("ranking"), F.col("stored"), self._depth)
-        self._publish_changed(risen, merged, tag)
-
-    def replace_groups(self, counts: DataFrame, tag: str) -> None:
-        """Rank anew from all the counts of some groups. A null count stands for a deleted page."""
-        remaining = F.filter("ranking", lambda entry: entry["views"].isNotNull())
-        self._publish_changed(counts, remaining, tag)
-
-    def _publish_changed(self, counts: DataFrame, ranking: Column, tag: str) -> None:
-        with self.table.looking_up(collect_rankings(counts, self._depth)) as (leaders, stored):
-            rankings = (
-                leaders.join(stored.select(*GROUP, F.col("ranking").alias("stored")), GROUP, "left")
-                .withColumn("ranking", ranking)
-                .withColumn("changed", ~F.col("ranking.page").eqNullSafe(F.col("stored.page")))
-            )
-            changed = self.table.upsert(rankings, tag).where("changed")
-        lists = changed.withColumn("top_pages", render_top_pages(F.col("ranking.page")))
-        self._sink.publish(encode_rankings(lists), tag)
-
+from windrow.streaming.archive import WriterSchemas
+from windrow.streaming.lists import RisingLists
+from windrow.streaming.runner import (
+    COMMIT_INTERVAL,
+    BatchHandler,
+    Job,
+    Run,
+    Stage,
+    batch_number,
+    start_batches,
+    to_changelog,
+)
+from windrow.streaming.state import (
+    BEFORE_ALL,
+    EXPIRES,
+    Gate,
+    behind_shared_clock,
+    warn_unless_known,
+    window_totals,
+    without_markers,
+)
 
-def _page_counts(
-    spark: SparkSession, run: Run, windows: Windows, partitions: int | None
-) -> WindowCounts:
-    return WindowCounts(spark, run, windows, ["industry", "page"], "views", partitions)
+PAGE = ["industry", "page"]
 
 
-def _articles(views: DataFrame) -> DataFrame:
-    return filter_articles(views).select(*POSITION, "ts", "industry", "page")
+def ranked_columns(views: DataFrame) -> DataFrame:
+    """The article views, with only the columns that the jobs here need."""
+    return filter_articles(views).select(*POSITION, "ts", *RANKED_FIELDS)
 
 
 def start_top_articles(
     source: Topic,
-    schemas: Mapping[int, str],
+    schemas: Mapping[int, str] | AppendTable,
     sink: Topic,
     run: Run,
     *,
     windows: Windows = HOURLY,
     depth: int = DEPTH,
     start: Start = "earliest",
-) -> StreamingQuery:
-    """Rank the raw page views of ``source``, and publish each list to ``sink`` when it changes."""
-    counts = _page_counts(source.spark, run, windows, source.partitions)
-    rankings = RankingPublisher(run, sink, depth)
-    quarantine = run.quarantine(source.spark)
+) -> Job:
+    """Rank the raw page views of ``source``, and publish each list to ``sink`` when it changes.
+
+    A table of ``schemas`` is read again for each batch, so new ones need no restart.
+    """
+    totals = _page_totals(run, RisingLists(run, sink, depth))
+    count = _counter(source.spark, run, windows, source.partitions, totals)
+    known, quarantine = WriterSchemas(source.spark, run, schemas), run.quarantine(source.spark)
 
-    def rank(decoded: DataFrame, tag: str) -> None:
+    def rank(records: DataFrame, tag: str) -> None:
+        decoded = decode_page_views(records, known.for_batch(tag))
         with quarantine.screened(decoded, RANKED_FIELDS, tag) as views:
-            risen = counts.update(_articles(views), tag)
-        rankings.table.retain(counts.unreleased)
-        rankings.raise_counts(risen, tag)
+            count(views, tag)
 
-    decoded = decode_page_views(source.stream(run.state_dir, start), schemas)
-    return start_batches(decoded, "top_articles", run, rank, settings=(windows, depth))
+    records, settings = source.feed(run.state_dir, start), (windows, depth)
+    return start_batches(records, "top_articles", run, rank, stage=totals, settings=settings)
 
 
-def start_view_count_changelog(
-    views: DataFrame,
+def start_ranking_updates(
+    views: Feed,
     sink: Topic,
     run: Run,
     *,
+    partitions: int | None,
     windows: Windows = HOURLY,
-    partitions: int | None = None,
-) -> StreamingQuery:
+    depth: int = DEPTH,
+    commit: timedelta = COMMIT_INTERVAL,
+) -> Job:
+    """Publish every interim list: one for each changed industry and window at each commit.
+
+    A view belongs to the commit in which its partition's clock lies, and a list's header names
+    that commit's start. One micro-batch can thus hold many commits, and a backlog gives the lists
+    that would have been seen live. If a partition lags behind another by more than a batch, a
+    commit comes again with its views.
+    """
+    warn_unless_known(partitions)
+    gate = Gate(views.stream.sparkSession, run, windows, partitions)
+    lists = RisingLists(run, sink, depth, by_commit=True)
+
+    def rank(changed: DataFrame, tag: str) -> None:
+        # A page's count at a commit is its new total, less what later commits added.
+        steps = changed.select("*", F.inline_outer("latest.steps"))
+        risen = (F.col("views") - F.col("later")).alias("views")
+        lists(steps.select(EXPIRES, *GROUP, "commit_ms", "page", risen), tag)
+
+    merge = {"views": F.sum("views"), "latest": F.max("latest")}
+    totals = window_totals(run, PAGE, merge, rank, stage=lists)
+
+    def count(batch: DataFrame, tag: str) -> None:
+        articles = filter_articles(batch)
+        clocked = with_clock(gate.clocks.with_history(articles, tag))
+        stamped = clocked.where(F.col("msg_offset") > BEFORE_ALL).withColumn(
+            "commit_ms", floor_to(F.col("clock_ms"), millis(commit))
+        )
+        newest_first = Window.partitionBy(WINDOW_START, *PAGE).orderBy(F.desc("commit_ms"))
+        later = F.sum("views").over(newest_first) - F.col("views")
+        steps = F.collect_list(F.struct("commit_ms", "later")).alias("steps")
+        latest = F.struct(F.lit(batch_number(tag)).cast("long").alias("batch"), steps)
+        with gate.closers(articles, tag) as closers:
+            partials = (
+                _timely_views(stamped, windows, [*PAGE, "commit_ms"], closers)
+                .withColumn("later", later)
+                .groupBy(WINDOW_START, *PAGE)
+                .agg(F.sum("views").alias("views"), latest.alias("latest"))
+            )
+            totals(gate.with_marker(partials), tag)
+
+    settings = windows, depth, commit
+    return start_batches(views, "ranking_updates", run, count, stage=totals, settings=settings)
+
+
+def start_view_count_changelog(
+    views: Feed, sink: Topic, run: Run, *, partitions: int | None, windows: Windows = HOURLY
+) -> Job:
     """Publish the whole count of a page whenever it changes, for later stages to follow."""
-    counts = _page_counts(views.sparkSession, run, windows, partitions)
 
-    def publish(articles: DataFrame, tag: str) -> None:
-        sink.publish(encode_count_changes(counts.update(articles, tag)), tag)
+    def publish(changed: DataFrame, tag: str) -> None:
+        sink.publish(encode_count_changes(without_markers(changed)), tag)
 
-    return start_batches(
-        _articles(views), "view_count_changelog", run, publish, settings=(windows,)
-    )
+    totals = _page_totals(run, publish)
+    count = _counter(sink.spark, run, windows, partitions, totals)
+    return start_batches(views, "view_counts", run, count, stage=totals, settings=(windows,))
 
 
 def start_closed_rankings(
-    views: DataFrame,
+    views: Feed,
     sink: Topic,
     run: Run,
     *,
     partitions: int,
     windows: Windows = HOURLY,
     depth: int = DEPTH,
-) -> StreamingQuery:
+) -> Job:
     """Publish each list once, when all ``partitions`` with articles have closed its window."""
-    counts = _page_counts(views.sparkSession, run, windows, partitions)
 
-    def publish(articles: DataFrame, tag: str) -> None:
-        counts.update(articles, tag)
-        # The windows that earlier batches closed are released, so they are not read again.
-        closed = counts.table.read().where(F.col(WINDOW_START) < counts.clocks.open_from_ms())
-        sink.publish(encode_rankings(page_lists(closed, depth)), tag)
+    def publish(closed: DataFrame, tag: str) -> None:
+        sink.publish(encode_rankings(page_lists(without_markers(closed), depth)), tag)
 
-    return start_batches(_articles(views), "closed_rankings", run, publish, settings=(windows,))
+    totals = _page_totals(run, publish, when_closed=True)
+    count = _counter(sink.spark, run, windows, partitions, totals)
+    return start_batches(views, "closed_rankings", run, count, stage=totals, settings=(windows,))
 
 
 def start_watermarked_rankings(
     views: DataFrame, sink: Topic, run: Run, *, windows: Windows = HOURLY, depth: int = DEPTH
-) -> StreamingQuery:
-    """Keep the lists current under Spark's watermark, which trails by the grace of ``windows``.
+) -> Job:
+    """Keep the lists current under one clock for all partitions, with the grace of ``windows``.
 
-    The counts live in Spark's state store, so a batch costs only as much as its own records. In
-    return, which late views count depends on the batch boundaries, and a partition that lags by
-    more than the grace loses its views.
+    This saves the pass that judges each record by its own partition. In return, which late views
+    count depends on the batch boundaries, and a partition that lags by more than the grace loses
+    its views.
     """
-    size, hop, grace = (
-        f"{ms} milliseconds" for ms in (windows.size_ms, windows.hop_ms, windows.grace_ms)
-    )
-    counts = (
-        _articles(views)
-        .withWatermark("ts", grace)
-        .groupBy(F.window("ts", size, hop), "industry", "page")
-        .agg(F.count("*").alias("views"))
-        .select(F.unix_millis("window.start").alias(WINDOW_START), "industry", "page", "views")
-    )
-    rankings = RankingPublisher(run, sink, depth)
-    job = None
-
-    def rank(risen: DataFrame, tag: str) -> None:
-        # Spark has let go of the counts behind the last batch's watermark, so their lists can go.
-        progress = job and job.lastProgress
-        if progress and "watermark" in progress.eventTime:
-            watermark = F.lit(progress.eventTime["watermark"]).cast("timestamp")
-            rankings.table.retain(F.col(WINDOW_START) > F.unix_millis(watermark) - windows.size_ms)
-        rankings.raise_counts(risen, tag)
-
-    job = to_changelog(counts, "watermarked_rankings", run, rank, settings=(windows, depth))
-    return job
-
-
-def start_page_view_archive(
-    source: Topic, schemas: Mapping[int, str], archive: AppendTable, run: Run
-) -> StreamingQuery:
-    """Append every decodable page view of ``source`` to ``archive``, exactly once."""
-    quarantine = run.quarantine(source.spark)
-
-    def land(decoded: DataFrame, tag: str) -> None:
-        with quarantine.screened(decoded, list(FIELDS.values()), tag) as views:
-            archive.append(views, tag)
-
-    decoded = decode_page_views(source.stream(run.state_dir), schemas)
-    return start_batches(decoded, "page_view_archive", run, land)
+    windowed = behind_shared_clock(with_windows(filter_articles(views), windows), windows)
+    counts = windowed.groupBy(EXPIRES, *GROUP, "page").agg(F.count("*").alias("views"))
+    lists = RisingLists(run, sink, depth, watermark=lambda rows: behind_shared_clock(rows, windows))
+    return to_changelog(counts, "watermarked_rankings", run, lists, settings=(windows, depth))
+
+
+def _page_totals(run: Run, handle: BatchHandler, when_closed: bool = False) -> Stage:
+    return window_totals(run, PAGE, {"views": F.sum("views")}, handle, when_closed=when_closed)
+
+
+def _timely_views(
+    log: DataFrame, windows: Windows, keys: list[str], closers: DataFrame
+) -> DataFrame:
+    counts, merge = {"views": F.count("*")}, {"views": F.sum("views")}
+    return aggregate_timely(log, windows, keys, counts, merge, closers)
+
+
+def _counter(
+    spark: SparkSession, run: Run, windows: Windows, partitions: int | None, totals: Stage
+) -> BatchHandler:
+    """Counts the timely article views of each batch into ``totals``."""
+    warn_unless_known(partitions)
+    gate = Gate(spark, run, windows, partitions)
+
+    def count(views: DataFrame, tag: str) -> None:
+        articles = filter_articles(views)
+        with gate.closers(articles, tag) as closers:
+            totals(gate.with_marker(_timely_views(articles, windows, PAGE, closers)), tag)
+
+    return count

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.time import floor_to
 from windrow.operators.lateness import POSITION, audit_lateness, count_verdicts, with_first_open
@@ -10,52 +9,52 @@ from windrow.operators.windows import WINDOW_START, Windows, tumbling_windows
 from windrow.session import cached
 from windrow.sources.event_records import BUCKET
 from windrow.sources.records import encode_json_changes
-from windrow.sources.stored import AppendTable, KeyedTable
+from windrow.sources.stored import AppendTable
 from windrow.sources.topics import Topic
-from windrow.streaming.runner import Run, start_batches
-from windrow.streaming.state import BEFORE_ALL, PartitionClocks, clock_records
+from windrow.streaming.runner import Job, Run, Stage, start_batches
+from windrow.streaming.state import BEFORE_ALL, Gate, PartitionClocks
 
 EVENT_WINDOWS = tumbling_windows(BUCKET)
 EVENT_COUNTS = "window_start_ms bigint, accepted bigint, dropped bigint"
-CLOCKS = "partition_no bigint, final_clock timestamp"
 AUDITED = "partition_no bigint, msg_offset bigint, delay_ms bigint, label string"
 
 
 def start_event_counts(
     source: Topic, sink: Topic, dropped: AppendTable, run: Run, *, windows: Windows = EVENT_WINDOWS
-) -> StreamingQuery:
+) -> Job:
     """Publish the ``accepted`` and ``dropped`` counts of a window, as JSON, whenever they change.
 
     Records that miss all their windows go to ``dropped`` whole. A window can drop a record at any
     later time, so its two counts are never released.
     """
-    clocks = PartitionClocks(source.spark, run, windows)
-    counts = KeyedTable(source.spark, run.path("counts"), EVENT_COUNTS, [WINDOW_START])
+    gate = Gate(source.spark, run, windows, partitions=None)
     too_late = floor_to(F.unix_millis("ts"), windows.hop_ms) < F.col("first_open_ms")
+    sums = [F.sum(name).alias(name) for name in ("accepted", "dropped")]
+    totals = Stage(
+        run,
+        "totals",
+        lambda verdicts: verdicts.groupBy(WINDOW_START).agg(*sums),
+        lambda changed, tag: sink.publish(encode_json_changes(changed, [WINDOW_START]), tag),
+    )
 
     def count(records: DataFrame, tag: str) -> None:
-        with cached(records):
-            closers = clocks.advance(records, tag)
+        with cached(records), gate.closers(records, tag) as closers:
             dropped.append(with_first_open(records, windows, closers).where(too_late), tag)
-            changed = counts.add(count_verdicts(records, windows, [], closers), tag)
-        sink.publish(encode_json_changes(changed, [WINDOW_START]), tag)
+            totals(count_verdicts(records, windows, [], closers), tag)
 
-    return start_batches(
-        source.stream(run.state_dir), "event_counts", run, count, settings=(windows,)
-    )
+    records = source.feed(run.state_dir)
+    return start_batches(records, "event_counts", run, count, stage=totals, settings=(windows,))
 
 
-def start_lateness_audit(source: Topic, sink: AppendTable, run: Run) -> StreamingQuery:
+def start_lateness_audit(source: Topic, sink: AppendTable, run: Run) -> Job:
     """Append every record's position, ``delay_ms`` and ``label`` to ``sink``, exactly once."""
-    clocks = KeyedTable(source.spark, run.path("clocks"), CLOCKS, ["partition_no"])
+    clocks = PartitionClocks(source.spark, run)
 
     def audit(records: DataFrame, tag: str) -> None:
-        with cached(records.union(clock_records(clocks.read()))) as history:
-            audited = audit_lateness(history, repeats=False)
+        with cached(clocks.with_history(records.select(*POSITION, "ts"), tag)) as history:
+            audited = audit_lateness(history)
             sink.append(audited.where(F.col("msg_offset") > BEFORE_ALL), tag)
-            # The clocks move last, so a retry that still has labels to write finds the old ones.
-            latest = F.max("ts").alias("final_clock")
-            clocks.replace(history.groupBy("partition_no").agg(latest), tag)
+            latest = history.groupBy("partition_no").agg(F.unix_millis(F.max("ts")))
+            clocks.advance(latest.collect(), tag)
 
-    records = source.stream(run.state_dir).select(*POSITION, "ts")
-    return start_batches(records, "lateness_audit", run, audit)
+    return start_batches(source.feed(run.state_dir), "lateness_audit", run, audit)

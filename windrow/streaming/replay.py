@@ -1,72 +1,74 @@
 """Feeding a stored log to a streaming job, as if its records were arriving again."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from windrow.session import materialize, scratch_dir
+from windrow.session import scratch_dir
 from windrow.sources.folder_topic import FolderTopic
 from windrow.sources.folders import Folder
 from windrow.sources.stored import AppendTable
-from windrow.sources.tables import MANY_RECORDS, use_all_cores
-from windrow.sources.topics import partition_bounds
-
-MAX_BROADCAST_PARTITIONS = 1_000_000
-RECORDS_PER_CORE = 4_000_000
+from windrow.sources.tables import MANY_RECORDS, small_table, use_all_cores
+from windrow.streaming.runner import Job
 
 
 class Replay:
-    """A copy of a log that fills up in instalments.
+    """A ``copy`` of a log that fills up in a fixed number of instalments.
 
-    The files of a stored log are in no particular order. Each instalment holds the next range of
-    offsets of every partition, so a stream over the copy sees each partition in order. A large log
-    gets more ``instalments`` than asked for, so that micro-batches keep in step with the cluster.
+    The files of a stored log are in no particular order. Each instalment holds the next equal range
+    of offsets of every partition, so a stream over the copy sees each partition in order. With
+    ``along``, an integer column that never falls within a partition, the ranges are of that column
+    and the same for all partitions. The cuts depend on nothing but the log.
     """
 
-    def __init__(self, log: DataFrame, instalments: int = 2):
+    def __init__(self, log: DataFrame, instalments: int = 2, along: str | None = None):
         spark = log.sparkSession
         self._home = Folder(spark, scratch_dir(spark, "replay"))
-        self._copy = AppendTable(spark, self._home.child("log"), log.schema)
+        self._instalments = instalments
+        self.copy = AppendTable(spark, self._home.child("log"), log.schema)
+        self.copy.folder.create()
 
-        bounds = materialize(partition_bounds(log))
-        self.partitions, records = bounds.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
-        if self.partitions <= MAX_BROADCAST_PARTITIONS:
-            bounds = F.broadcast(bounds)
-        if records > MANY_RECORDS:
+        place = along or "msg_offset"
+        bounds = log.groupBy("partition_no").agg(F.min(place), F.max(place), F.count("*")).collect()
+        self.partitions = len(bounds)
+        if sum(records for *_, records in bounds) > MANY_RECORDS:
             log = use_all_cores(log)
-        batch_size = RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
-        number = _instalment(max(instalments, math.ceil(records / batch_size))).alias("number")
-        self._numbered = log.join(bounds, "partition_no").select(*log.columns, number)
-
-    def stream(self) -> DataFrame:
-        """The copy as a stream."""
-        return self._copy.stream()
+        ends = [value for row in bounds for value in row[1:3]]
+        ranges = [(row[0], min(ends), max(ends)) if along else row[:3] for row in bounds]
+        known = small_table(spark, ranges, "partition_no bigint, low bigint, high bigint")
+        # Decimals hold the distance between any two 64-bit numbers.
+        number = F.expr(f"({place} + 0.0 - low) * {instalments} DIV (high + 1.0 - low) AS number")
+        self._numbered = log.join(known, "partition_no").select(*log.columns, number)
 
     def topic(self) -> FolderTopic:
         """The copy as a topic, for a log of raw records."""
-        return FolderTopic(self._copy.spark, self._copy.folder.path, self.partitions)
+        return FolderTopic(self.copy.spark, self.copy.folder.path, self.partitions)
 
-    def feed(self, start_job: Callable[[], StreamingQuery]) -> None:
-        """After each instalment, start a job that stops when it has caught up, and wait for it."""
-        waiting = Folder(self._copy.spark, self._home.child("waiting"))
+    def deliveries(self) -> Iterator[int]:
+        """Add the instalments to the copy, and pause after each. At the end, remove the copy."""
         try:
-            self._numbered.write.partitionBy("number").parquet(waiting.path)
-            names = waiting.names_descending("number=*")
-            for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-                self._copy.adopt(waiting.child(name))
-                start_job().awaitTermination()
+            self._numbered.write.partitionBy("number").parquet(self._home.child("waiting"))
+            for number in range(self._instalments):
+                if self._home.exists(name := f"waiting/number={number}"):
+                    self.copy.adopt(self._home.child(name))
+                yield number
         finally:
             self._home.remove("waiting")
             self._home.remove("log")
 
+    def run(self, start_job: Callable[[], Job], between: Callable | None = None) -> None:
+        """Start a job, let it catch up with each instalment in turn, and stop it.
 
-def _instalment(instalments: int) -> Column:
-    """Which of so many equal ranges of its partition's offsets holds a record."""
-    first, end, offset = (
-        F.col(name).cast("double") for name in ("first_offset", "end_offset", "msg_offset")
-    )
-    progress = (offset - first) / F.greatest(end - first, F.lit(1))
-    return F.least(F.floor(progress * instalments), F.lit(instalments - 1))
+        ``between`` is called before every instalment but the first.
+        """
+        with closing(self.deliveries()) as deliveries:
+            job = start_job()
+            try:
+                for number in deliveries:
+                    job.processAllAvailable()
+                    if between and number + 1 < self._instalments:
+                        between()
+            finally:
+                job.stop()

@@ -1,22 +1,31 @@
-"""Starting a streaming job: where it keeps its state and how often it commits."""
+"""Starting a streaming job: where it keeps its state, how often it commits, and its stages.
 
+Spark allows only one updating aggregate in a query, and no batch operator before it. A job that
+needs more is a chain of queries, each of which hands its output to the next through a folder. All
+state that grows with the data thus lives in Spark's own state store.
+"""
+
+import json
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.time import SECOND, millis
-from windrow.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from windrow.session import SHUFFLE_PARTITIONS, shuffle_partitions, with_settings
 from windrow.sources.folders import Folder
 from windrow.sources.quarantine import Quarantine
+from windrow.sources.stored import AppendTable, Feed
 
 COMMIT_INTERVAL = 10 * SECOND
 AT_ONCE = timedelta(0)
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 STREAM_DEFAULTS = {
     # State lives off the heap, and a commit uploads only what changed.
@@ -24,14 +33,25 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job here has anything to publish without new records.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State that has expired is released with the next records, not by a batch of its own.
+    IDLE_BATCHES: "false",
+    "spark.sql.streaming.pollingDelay": "50ms",
     # A batch is cached too briefly for compression to pay off.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A restarted job reuses the code that was compiled for it before.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On a local disk a plain rename is atomic, and Hadoop writes checksums itself. Spark's own ways of
+# ensuring both would start several processes for every file.
+LOCAL_STATE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 # Takes a micro-batch and its tag. A batch that is run again after a crash has the same tag.
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -69,36 +89,162 @@ class Run:
         return {"processingTime": f"{millis(interval)} milliseconds"}
 
 
+class Stage:
+    """A further query of a job, which serves as the batch handler of the query before it.
+
+    It applies ``step`` to the stream of all rows handed to it, and passes each batch of the result
+    to ``handle``, which may call the next ``stage``. A call returns once the rows are in the
+    state, so a slow stage holds the job back and a failing one stops it. With ``when_closed``, an
+    aggregate gives each row only once, as soon as the watermark has passed it.
+    """
+
+    def __init__(
+        self,
+        run: Run,
+        name: str,
+        step: Callable[[DataFrame], DataFrame],
+        handle: BatchHandler,
+        *,
+        stage: Self | None = None,
+        when_closed: bool = False,
+    ):
+        self._run, self._next = Run(run.path(name), AT_ONCE), stage
+        self._name, self._step, self._handle, self._when_closed = name, step, handle, when_closed
+        self._inbox: AppendTable | None = None
+        self._job: Job | None = None
+        self._handed: str | None = None
+
+    def __call__(self, rows: DataFrame, tag: str) -> None:
+        # A new batch begins only after the one before it is committed, so that cannot come again.
+        self._discard_handed()
+        if self._job is None:
+            self._start(rows)
+        is_retry = self._inbox.ends_with(tag)
+        commit = self._inbox.append(rows, tag)
+        self._handed = None if is_retry else commit
+        self._job.processAllAvailable()
+
+    def stop(self, committed: str | None) -> None:
+        """End the query. ``committed`` is the tag of the last batch that its caller completed."""
+        if self._job is not None:
+            self._job.stop()
+            if self._inbox.ends_with(committed):
+                self._discard_handed()
+
+    def _start(self, rows: DataFrame) -> None:
+        settings = {
+            IDLE_BATCHES: str(self._when_closed).lower(),
+            "spark.sql.streaming.multipleWatermarkPolicy": "max",
+        }
+        spark = with_settings(rows.sparkSession, settings)
+        self._inbox = AppendTable(spark, self._run.path("inbox"), rows.schema.toNullable())
+        self._inbox.folder.create()
+        # What the stage has consumed may be removed while it lists the folder.
+        result = self._step(self._inbox.stream(batch_bytes=None, ignoreMissingFiles=True))
+        mode = "append" if self._when_closed else "update"
+        self._job = start_batches(
+            result, self._name, self._run, self._handle, stage=self._next, mode=mode
+        )
+
+    def _discard_handed(self) -> None:
+        if self._handed:
+            self._inbox.folder.remove(self._handed)
+            self._handed = None
+
+
+class Job:
+    """A running query and the stage that it feeds, with the controls of a ``StreamingQuery``."""
+
+    def __init__(self, query: StreamingQuery, identity: str, stage: Stage | None):
+        self.query = query
+        self._identity, self._stage = identity, stage
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that has arrived has passed through every stage."""
+        self.query.processAllAvailable()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool:
+        """Wait for the end, or for so many seconds. Say whether it came, or raise its error."""
+        try:
+            return self.query.awaitTermination(timeout) is not False
+        finally:
+            if not self.query.isActive:
+                self.stop()
+
+    def stop(self) -> None:
+        """End all queries. A batch that is cut short is run again at the next start."""
+        self.query.stop()
+        if self._stage is not None:
+            done = [p.batchId for p in self.query.recentProgress if "addBatch" in p.durationMs]
+            self._stage.stop(f"{self._identity}-{done[-1]}" if done else None)
+
+
+class BatchNotes:
+    """A small value that each batch leaves for the next, in two files that are used in turn."""
+
+    def __init__(self, spark: SparkSession, run: Run, name: str):
+        self._folder = Folder(spark, run.path(name))
+
+    def before(self, tag: str) -> object:
+        """What the batch before this one left; ``None`` for the first."""
+        number = batch_number(tag)
+        value = self._read(number - 1)
+        if value is None and number:
+            raise ValueError(f"{self._folder.path} is incomplete; start with an empty state folder")
+        return value
+
+    def settle(self, tag: str, value: object) -> object:
+        """Leave ``value``, unless an earlier try of this batch left one. Return what holds."""
+        number = batch_number(tag)
+        if (earlier := self._read(number)) is not None:
+            return earlier
+        self._folder.write_text(str(number % 2), json.dumps({number: value}) + "\n")
+        return value
+
+    def _read(self, number: int) -> object:
+        text = self._folder.read_text(str(number % 2)) or ""
+        # A write that a crash cut short lacks the last line feed.
+        return json.loads(text).get(str(number)) if text.endswith("\n") else None
+
+
+def batch_number(tag: str) -> int:
+    """Which of its job's batches carries this tag, from 0."""
+    return int(tag.rpartition("-")[2])
+
+
 def start_batches(
-    stream: DataFrame,
+    source: Feed | DataFrame,
     name: str,
     run: Run,
     handle: BatchHandler,
     *,
+    stage: Stage | None = None,
     settings: tuple = (),
     interval: timedelta = COMMIT_INTERVAL,
     mode: str = "append",
-) -> StreamingQuery:
-    """Start a job that passes each micro-batch of ``stream`` to ``handle``.
+) -> Job:
+    """Start a job that passes each micro-batch of ``source`` to ``handle``.
 
-    ``settings`` are those that shape its state, and so must stay the same when it restarts.
+    ``stage`` is the one that ``handle`` calls, if it is none itself. ``settings`` are those that
+    shape the state, and so must stay the same when the job restarts.
     """
-    spark = stream.sparkSession
+    feed = source if isinstance(source, Feed) else Feed(source)
+    spark = feed.stream.sparkSession
     identity = _identity(spark, run, f"{name}{settings}")
     writer = (
-        stream.writeStream.queryName(f"{name}-{identity}")
+        feed.stream.writeStream.queryName(f"{name}-{identity}")
         .outputMode(mode)
         .option("checkpointLocation", run.path("checkpoint"))
         .trigger(**run.trigger(interval))
-        .foreachBatch(lambda rows, number: handle(rows, f"{identity}-{number}"))
+        .foreachBatch(lambda batch, number: handle(feed.rows(batch), f"{identity}-{number}"))
     )
-    with _stream_defaults(spark):
-        return writer.start()
+    with _stream_defaults(spark, run):
+        return Job(writer.start(), identity, handle if isinstance(handle, Stage) else stage)
 
 
 def to_changelog(
     aggregate: DataFrame, name: str, run: Run, handle: BatchHandler, *, settings: tuple = ()
-) -> StreamingQuery:
+) -> Job:
     """Start a job that passes on the rows of a streaming ``aggregate`` whenever they change."""
     return start_batches(aggregate, name, run, handle, settings=settings, mode="update")
 
@@ -119,9 +265,11 @@ def _identity(spark: SparkSession, run: Run, job: str) -> str:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, run: Run) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as a job takes to start."""
     defaults = STREAM_DEFAULTS | {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+    if Folder(spark, run.state_dir).path.startswith("file:"):
+        defaults |= LOCAL_STATE_DEFAULTS
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -1,136 +1,194 @@
-"""State that Spark's own streaming operators cannot keep.
+"""Window state in Spark's store that is released by the clocks of all partitions.
 
 A watermark is one clock for all partitions and moves only between micro-batches, so it cannot give
-verdicts that are the same for every choice of batches. These classes run the batch operators on
-each batch instead, and carry what the next batch needs in keyed tables.
+verdicts that are the same for every choice of batches. A *gate* therefore judges each batch with
+the batch operators, and hands the next stage only partial aggregates of the accepted records. With
+them goes one *marker*, a row without a window that says which windows every partition has closed.
+Only markers move that stage's watermark, which thus releases state but never drops a record.
 """
 
-from collections.abc import Sequence
+import json
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from windrow.operators.changelog import latest_per_key
-from windrow.operators.lateness import POSITION, closing_offsets, count_verdicts, window_deadlines
-from windrow.operators.ordered import ARRIVAL_ORDER
-from windrow.operators.windows import WINDOW_START, Windows
-from windrow.sources.schemas import LONG, TEXT, columns
-from windrow.sources.stored import KeyedTable
-from windrow.streaming.runner import Run
+from windrow.operators.joins import MAX_BROADCAST_BYTES
+from windrow.operators.lateness import POSITION, closing_offsets, window_deadlines
+from windrow.operators.windows import WINDOW_START, Windows, named
+from windrow.session import cached
+from windrow.sources.tables import small_table
+from windrow.streaming.runner import BatchHandler, BatchNotes, Run, Stage
 
 BEFORE_ALL = -(2**63)
-CLOSERS = (
-    "partition_no bigint, slot_ms bigint, closers array<bigint>, final_clock timestamp, "
-    "open_from_ms bigint"
-)
+# State is released once the watermark has reached this time.
+EXPIRES = "expires"
+# In the year 2255, shortly before the times that pandas can hold end. Later windows are kept.
+LAST_EXPIRY_MS = 9 * 10**12
+# No timestamp lies this long after 1970.
+NEVER = "106751991 days"
 
-
-def clock_records(clocks: DataFrame) -> DataFrame:
-    """Each partition's ``final_clock`` as a record that comes before all of the next batch."""
-    return clocks.select(
-        "partition_no", F.lit(BEFORE_ALL).alias("msg_offset"), F.col("final_clock").alias("ts")
-    )
+logger = logging.getLogger(__name__)
 
 
 class PartitionClocks:
-    """The clock of every partition of a stream, and the windows that all of them have closed.
+    """The greatest time that each partition of a stream has shown, carried from batch to batch."""
 
-    No window counts as closed by all until ``partitions`` partitions have shown a record. If that
-    number is unknown, those seen so far decide.
-    """
+    def __init__(self, spark: SparkSession, run: Run):
+        self._notes = BatchNotes(spark, run, "clocks")
 
-    def __init__(
-        self, spark: SparkSession, run: Run, windows: Windows, partitions: int | None = None
-    ):
-        self._table = KeyedTable(spark, run.path("clocks"), CLOSERS, ["partition_no", "slot_ms"])
-        self._windows = windows
-        self._partitions = partitions or 1
-
-    def advance(self, log: DataFrame, tag: str, open_from_ms: int = BEFORE_ALL) -> DataFrame:
-        """Move the clocks through one batch, and return the closing offsets of its records."""
-        history = log.select(*POSITION, "ts").union(clock_records(self._table.read()))
-        closers = closing_offsets(history, self._windows.hop_ms, window_deadlines(self._windows))
-        stamped = closers.withColumn("open_from_ms", F.lit(open_from_ms).cast("long"))
-        return self._table.replace(stamped, tag).drop("open_from_ms")
-
-    def open_from_ms(self, before: str | None = None) -> int:
-        """The start of the oldest window that some partition still has open. It never falls.
-
-        With the tag of a batch, the answer is the one from ``before`` that batch, also on a retry.
-        """
-        tags = self._table.tags()
-        if not tags:
-            return BEFORE_ALL
-        earlier, slowest, partitions = (
-            self._table.read()
-            .agg(
-                F.coalesce(F.max("open_from_ms"), F.lit(BEFORE_ALL)),
-                F.unix_millis(F.min("final_clock")),
-                F.count_distinct("partition_no"),
-            )
-            .first()
+    def before(self, tag: str) -> dict[int, int]:
+        """The clock of each partition when this batch began, in milliseconds."""
+        return dict(self._notes.before(tag) or ())
+
+    def with_history(self, log: DataFrame, tag: str) -> DataFrame:
+        """A batch, and each earlier clock as a record at the offset ``BEFORE_ALL``."""
+        clocks = small_table(log.sparkSession, self.before(tag).items(), "number bigint, ms bigint")
+        records = clocks.selectExpr(
+            "number AS partition_no", f"{BEFORE_ALL}L AS msg_offset", "timestamp_millis(ms) AS ts"
         )
-        if before in tags or partitions < self._partitions:
-            return earlier
-        return max(earlier, self._windows.first_open(slowest))
+        return log.unionByName(records, allowMissingColumns=True)
+
+    def advance(self, clocks: Iterable[Sequence[int]], tag: str) -> dict[int, int]:
+        """Record pairs of a partition and its clock as the outcome of a batch."""
+        return dict(self._notes.settle(tag, sorted(clocks)))
 
 
-class WindowCounts:
-    """Counts per window and string ``keys``, without the records that came too late.
+class Gate:
+    """Finds where each partition closes each window, and which windows all ``partitions`` have.
 
-    A window's counts are released once every partition has closed it.
+    Without that number no window can be known to be closed by all, so none is ever released.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        run: Run,
-        windows: Windows,
-        keys: Sequence[str],
-        name: str,
-        partitions: int | None = None,
-    ):
-        schema = columns(**{WINDOW_START: LONG, **dict.fromkeys(keys, TEXT), name: LONG})
-        self.table = KeyedTable(spark, run.path("counts"), schema, [WINDOW_START, *keys])
-        self.clocks = PartitionClocks(spark, run, windows, partitions)
-        self.unreleased: Column = F.lit(True)
-        self._windows, self._keys, self._name = windows, keys, name
-
-    def update(self, log: DataFrame, tag: str) -> DataFrame:
-        """Count one batch, and return the whole count so far of every key that it changed."""
-        open_from_ms = self.clocks.open_from_ms(before=tag)
-        self.unreleased = F.col(WINDOW_START) >= open_from_ms
-        self.table.retain(self.unreleased)
-        closers = self.clocks.advance(log, tag, open_from_ms)
-        amounts = (
-            count_verdicts(log, self._windows, self._keys, closers)
-            .where((F.col("accepted") > 0) & self.unreleased)
-            .select(*self.table.keys, F.col("accepted").alias(self._name))
-        )
-        return self.table.add(amounts, tag)
+    def __init__(self, spark: SparkSession, run: Run, windows: Windows, partitions: int | None):
+        self.clocks = PartitionClocks(spark, run)
+        self._windows, self._partitions = windows, partitions
+        self._open_before = self._open_after = BEFORE_ALL
+
+    @contextmanager
+    def closers(self, log: DataFrame, tag: str) -> Iterator[DataFrame]:
+        """Move the clocks through one batch, and lend the closing offsets for its records."""
+        deadlines = window_deadlines(self._windows)
+        history = self.clocks.with_history(log.select(*POSITION, "ts"), tag)
+        with cached(closing_offsets(history, self._windows.hop_ms, deadlines)) as closers:
+            clock = F.unix_millis(F.max("final_clock"))
+            partitions = closers.groupBy("partition_no").agg(clock, F.count("*")).collect()
+            after = self.clocks.advance((row[:2] for row in partitions), tag)
+            self._open_before = self._open_from(self.clocks.before(tag))
+            self._open_after = self._open_from(after)
+            size = sum(slots for *_, slots in partitions) * 8 * (len(deadlines) + 8)
+            yield F.broadcast(closers) if size <= MAX_BROADCAST_BYTES else closers
+
+    def with_marker(self, partials: DataFrame) -> DataFrame:
+        """What the stage is to get for this batch. A row of a released window fails the job."""
+        start = F.col(WINDOW_START)
+        complaint = f"a record's window was released; are there over {self._partitions} partitions?"
+        checked = F.when(start >= self._open_before, start).otherwise(F.raise_error(complaint))
+        rows = with_expiry(partials.withColumn(WINDOW_START, checked))
+        closed_ms = min(max(self._open_after, 1), LAST_EXPIRY_MS) - 1
+        closed = F.timestamp_millis(F.lit(closed_ms)).alias(EXPIRES)
+        marker = partials.sparkSession.range(0, 1, 1, 1).select(closed)
+        return rows.unionByName(marker, allowMissingColumns=True)
+
+    def _open_from(self, clocks: dict[int, int]) -> int:
+        if not self._partitions or len(clocks) < self._partitions:
+            return BEFORE_ALL
+        # Unannounced partitions may lag behind, but what was released stays so.
+        return self._windows.first_open(sorted(clocks.values())[-self._partitions])
 
 
-class LatestValues:
-    """The last value of every key of a changelog, whatever order its batches come in.
+def warn_unless_known(partitions: int | None) -> None:
+    """Point out that a job will keep all its windows."""
+    if partitions is None:
+        logger.warning("no window is released, because the source does not say ?partitions=N")
 
-    ``schema`` lists the key columns and then the value. A deleted key keeps its row with a null
-    value, so that an older record cannot bring it back.
-    """
 
-    def __init__(self, spark: SparkSession, run: Run, schema: str):
-        declared = StructType.fromDDL(schema)
-        *self._keys, self._value = declared.names
-        old_value = {f"old_{self._value}": declared[self._value].dataType}
-        stored = StructType([*declared, *columns(msg_offset=LONG, partition_no=LONG, **old_value)])
-        self.table = KeyedTable(spark, run.path("latest"), stored, self._keys)
-
-    def update(self, log: DataFrame, tag: str) -> DataFrame:
-        """Apply one batch. Return the keys that it moved on, each also with ``old_<value>``."""
-        position = F.struct(*ARRIVAL_ORDER)
-        stored = self.table.read(log).select(
-            *self._keys, position.alias("stored_at"), F.col(self._value).alias(f"old_{self._value}")
-        )
-        newer = F.coalesce(position > F.col("stored_at"), F.lit(True))
-        arrived = latest_per_key(log, self._keys, [self._value])
-        return self.table.upsert(arrived.join(stored, self._keys, "left").where(newer), tag)
+def with_expiry(rows: DataFrame) -> DataFrame:
+    """Add ``EXPIRES``. A watermark starts at 1970, so earlier windows last until it has moved."""
+    expiry_ms = F.least(F.greatest(WINDOW_START, F.lit(1)), F.lit(LAST_EXPIRY_MS))
+    return rows.withColumn(EXPIRES, F.timestamp_millis(expiry_ms))
+
+
+def behind_shared_clock(rows: DataFrame, windows: Windows) -> DataFrame:
+    """Give rows a watermark that closes a window once a later one starts past its grace."""
+    delay = f"{windows.size_ms + windows.grace_ms} milliseconds"
+    return with_expiry(rows).withWatermark(EXPIRES, delay)
+
+
+def released_by_markers(rows: DataFrame) -> DataFrame:
+    """Give a stage's input a watermark that only the markers move."""
+    is_marker = F.col(WINDOW_START).isNull()
+    markers = rows.where(is_marker).withWatermark(EXPIRES, "0 seconds")
+    return markers.union(rows.where(~is_marker).withWatermark(EXPIRES, NEVER))
+
+
+def without_markers(rows: DataFrame) -> DataFrame:
+    """The rows of a stage that belong to a window."""
+    return rows.where(F.col(WINDOW_START).isNotNull()).drop(EXPIRES)
+
+
+def window_totals(
+    run: Run,
+    keys: Sequence[str],
+    merge: Mapping[str, Column],
+    handle: BatchHandler,
+    *,
+    stage: Stage | None = None,
+    when_closed: bool = False,
+) -> Stage:
+    """The stage that merges a gate's partial aggregates per window and key, markers too."""
+
+    def totals(partials: DataFrame) -> DataFrame:
+        groups = released_by_markers(partials).groupBy(EXPIRES, WINDOW_START, *keys)
+        return groups.agg(*named(merge))
+
+    return Stage(run, "totals", totals, handle, stage=stage, when_closed=when_closed)
+
+
+def fold_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    news: Column,
+    step: Callable[[object, object], tuple[object, list[dict]]],
+    fields: str,
+) -> DataFrame:
+    """Keep a small value per key, for what no built-in aggregate can do.
+
+    ``step`` takes the stored value, ``None`` at first, and the ``news`` of one row. It returns the
+    new value and any number of results with ``fields``. It must be a closure, so that executors
+    need not import it. If ``EXPIRES`` is among the keys, the watermark releases the value.
+    """
+    expiring = EXPIRES in keys
+
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> list[pd.DataFrame]:
+        identity, arrived = json.loads(key[0]), [row for batch in batches for row in batch.values]
+        if state.hasTimedOut:
+            state.remove()
+        # A marker's key has no fields.
+        if state.hasTimedOut or not identity:
+            return []
+        value, results = json.loads(state.get[0]) if state.exists else None, []
+        for _, text, *expiry in arrived:
+            value, found = step(value, json.loads(text))
+            results += (json.dumps(identity | result) for result in found)
+        state.update((json.dumps(value),))
+        if expiring:
+            state.setTimeoutTimestamp(max(expiry[0], state.getCurrentWatermarkMs()))
+        return [pd.DataFrame({"result": results})] if results else []
+
+    # JSON keeps nulls and all 64 bits of a number, which pandas would not.
+    plain = rows.select([key for key in keys if key != EXPIRES]).schema
+    packed = rows.select(
+        F.to_json(F.struct(*plain.names)).alias("key"),
+        F.to_json(news, {"ignoreNullFields": "false"}).alias("news"),
+        *([F.unix_millis(EXPIRES).alias("expires_ms"), EXPIRES] if expiring else []),
+    )
+    timeout = GroupStateTimeout.EventTimeTimeout if expiring else GroupStateTimeout.NoTimeout
+    results = packed.groupBy("key").applyInPandasWithState(
+        fold, "result string", "value string", "update", timeout
+    )
+    return results.select(F.inline(F.array(F.from_json("result", f"{plain.toDDL()}, {fields}"))))

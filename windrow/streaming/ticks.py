@@ -1,24 +1,43 @@
 """Streaming jobs on ticks: window counts, latest quotes, bars, and a consumer that resumes."""
 
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from windrow.functions.time import DAY, MINUTE, SECOND, time_bucket
+from windrow.functions.time import DAY, HOUR, MINUTE, SECOND, time_bucket
 from windrow.jobs.consumers import OFFSET_KEY, resume_positions
-from windrow.jobs.ticks import TICK_WINDOWS, complete_ticks
+from windrow.jobs.ticks import complete_ticks
 from windrow.operators.changelog import latest_per_key
+from windrow.operators.lateness import aggregate_timely
 from windrow.operators.ordered import ARRIVAL_ORDER
-from windrow.operators.windows import WINDOW_START, Windows, aggregate_windows, hopping_windows
+from windrow.operators.windows import (
+    WINDOW_START,
+    Windows,
+    hopping_windows,
+    window_span,
+    with_windows,
+)
+from windrow.session import cached_batch, materialize
 from windrow.sources.quarantine import is_corrupt
 from windrow.sources.schemas import COMMITTED_OFFSETS
-from windrow.sources.stored import AppendTable, KeyedTable
+from windrow.sources.stored import AppendTable, ResultTable
 from windrow.sources.tick_records import decode_ticks, encode_window_counts
 from windrow.sources.topics import End, Start, Topic, partition_bounds
-from windrow.streaming.runner import AT_ONCE, Run, start_batches, to_changelog
-from windrow.streaming.state import WindowCounts
+from windrow.streaming.runner import AT_ONCE, Job, Run, start_batches, to_changelog
+from windrow.streaming.state import (
+    EXPIRES,
+    Gate,
+    behind_shared_clock,
+    warn_unless_known,
+    window_totals,
+    without_markers,
+)
+
+# A topic, and how results become its records.
+Output = tuple[Topic, Callable[[DataFrame], DataFrame]]
 
 # A window takes late ticks until a day after it began.
 LIVE_TICK_WINDOWS = hopping_windows(MINUTE, 10 * SECOND, grace=DAY - MINUTE)
@@ -31,54 +50,90 @@ TICK_BARS = (
 
 def start_tick_windows(
     source: Topic,
-    sink: Topic,
+    outputs: Sequence[Output],
     run: Run,
     *,
     windows: Windows = LIVE_TICK_WINDOWS,
+    where: Column | str = "true",
+    aggregates: Mapping[str, Column] | None = None,
+    merge: Mapping[str, Column] | None = None,
     start: Start = "latest",
-) -> StreamingQuery:
-    """Count the ticks of each symbol and window, and publish every changed count at once."""
-    counts = WindowCounts(source.spark, run, windows, ["symbol"], "ticks", source.partitions)
+) -> Job:
+    """Aggregate the ticks of each symbol and window, and publish every changed result at once.
+
+    Only ticks that pass ``where`` take part or move a clock. A result counts its ``ticks``, and has
+    any further ``aggregates``. ``merge`` says how partial results of those combine, under the same
+    names; it is applied again to its own results.
+    """
+    if not (aggregates or {}).keys() <= (merge or {}).keys():
+        raise ValueError("every aggregate needs an expression that merges its partial results")
+    aggregates = {"ticks": F.count("*"), **(aggregates or {})}
+    merge = {"ticks": F.sum("ticks"), **(merge or {})}
+    warn_unless_known(source.partitions)
+    gate = Gate(source.spark, run, windows, source.partitions)
     quarantine = run.quarantine(source.spark)
 
-    def publish(decoded: DataFrame, tag: str) -> None:
-        with quarantine.screened(decoded, ["symbol"], tag) as ticks:
-            changed = counts.update(ticks, tag)
-        sink.publish(encode_window_counts(changed), tag)
+    def publish(changed: DataFrame, tag: str) -> None:
+        computed_once = cached_batch if len(outputs) > 1 else nullcontext
+        with computed_once(without_markers(changed)) as results:
+            for topic, encode in outputs:
+                topic.publish(encode(results), tag)
+
+    totals = window_totals(run, ["symbol"], merge, publish)
+
+    def aggregate(decoded: DataFrame, tag: str) -> None:
+        with quarantine.screened(decoded, ["symbol", "tick_value"], tag) as sound:
+            ticks = sound.where(where)
+            with gate.closers(ticks, tag) as closers:
+                partials = aggregate_timely(ticks, windows, ["symbol"], aggregates, merge, closers)
+                totals(gate.with_marker(partials), tag)
 
-    decoded = decode_ticks(source.stream(run.state_dir, start))
     return start_batches(
-        decoded, "tick_windows", run, publish, settings=(windows,), interval=AT_ONCE
+        source.feed(run.state_dir, start).transform(decode_ticks),
+        "tick_windows",
+        run,
+        aggregate,
+        stage=totals,
+        settings=(windows, where, aggregates, merge),
+        interval=AT_ONCE,
     )
 
 
 def start_count_changelog(
-    ticks: DataFrame, sink: Topic, run: Run, *, windows: Windows = TICK_WINDOWS
-) -> StreamingQuery:
-    """Publish every changed window count. No window ever closes, so ticks may come in any order."""
+    ticks: DataFrame, sink: Topic, run: Run, *, windows: Windows = LIVE_TICK_WINDOWS
+) -> Job:
+    """Publish every changed window count, with ticks in any order and one clock for them all.
+
+    Once that clock has passed a window's grace, its count is released and later ticks miss it.
+    """
 
     def publish(changed: DataFrame, tag: str) -> None:
         sink.publish(encode_window_counts(changed), tag)
 
-    counts = aggregate_windows(complete_ticks(ticks), windows, ["symbol"], {"ticks": F.count("*")})
+    windowed = behind_shared_clock(with_windows(complete_ticks(ticks), windows), windows)
+    counts = windowed.groupBy(EXPIRES, WINDOW_START, "symbol").agg(F.count("*").alias("ticks"))
     return to_changelog(counts, "count_changelog", run, publish, settings=(windows,))
 
 
-def latest_ticks_table(spark: SparkSession, path: str) -> KeyedTable:
+def latest_ticks_table(spark: SparkSession, path: str) -> ResultTable:
     """The table with the latest quote of each symbol."""
-    return KeyedTable(spark, path, LATEST_TICKS, ["symbol"], deleted=F.col("tick_value").isNull())
+    return ResultTable(spark, path, LATEST_TICKS)
 
 
-def start_latest_ticks(source: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
+def start_latest_ticks(source: Topic, table: ResultTable, run: Run) -> Job:
     """Keep a ``latest_ticks_table`` current. Null values delete; corrupt records are ignored."""
-    ticks = decode_ticks(source.stream(run.state_dir)).where(~is_corrupt())
+
+    def store(changed: DataFrame, tag: str) -> None:
+        table.upsert(changed, ["symbol"], deleted=F.col("tick_value").isNull())
+
+    ticks = decode_ticks(source.stream()).where(~is_corrupt())
     latest = latest_per_key(ticks, ["symbol"], ["tick_value", "ts"])
-    return to_changelog(latest, "latest_ticks", run, table.upsert)
+    return to_changelog(latest, "latest_ticks", run, store)
 
 
-def tick_bars_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table with one bar per window and symbol."""
-    return KeyedTable(spark, path, TICK_BARS, [WINDOW_START, "symbol"])
+def tick_bars_table(spark: SparkSession, path: str) -> ResultTable:
+    """The table with one bar per window and symbol, and one partition per hour."""
+    return ResultTable(spark, path, TICK_BARS, "hour_ms", window_span(HOUR))
 
 
 def tick_bars(ticks: DataFrame, size: timedelta = MINUTE) -> DataFrame:
@@ -98,37 +153,43 @@ def tick_bars(ticks: DataFrame, size: timedelta = MINUTE) -> DataFrame:
 
 
 def start_tick_bars(
-    ticks: DataFrame, table: KeyedTable, run: Run, *, size: timedelta = MINUTE
-) -> StreamingQuery:
+    ticks: DataFrame, table: ResultTable, run: Run, *, size: timedelta = MINUTE
+) -> Job:
     """Keep a ``tick_bars_table`` current. A tick revises its bar however late it comes."""
-    return to_changelog(tick_bars(ticks, size), "tick_bars", run, table.upsert, settings=(size,))
+
+    def store(changed: DataFrame, tag: str) -> None:
+        table.upsert(changed, [WINDOW_START, "symbol"])
+
+    return to_changelog(tick_bars(ticks, size), "tick_bars", run, store, settings=(size,))
 
 
-def offsets_table(spark: SparkSession, path: str) -> KeyedTable:
+def offsets_table(spark: SparkSession, path: str) -> ResultTable:
     """The table in which consumer groups keep their positions."""
-    return KeyedTable(spark, path, COMMITTED_OFFSETS, OFFSET_KEY)
+    return ResultTable(spark, path, COMMITTED_OFFSETS)
 
 
 def start_tick_consumer(
     source: Topic,
     group: str,
-    offsets: KeyedTable,
+    offsets: ResultTable,
     sink: AppendTable,
     run: Run,
     *,
     fallback: End = "latest",
-) -> StreamingQuery:
+) -> Job:
     """Decode ticks into ``sink`` from the offsets stored for ``group``, and store the new ones."""
     owner = {"consumer_group": F.lit(group), "topic": F.lit(source.name)}
+    offsets.finish_swap()
     stored = offsets.read().where(
         (F.col("consumer_group") == group) & (F.col("topic") == source.name)
     )
     # Storing the positions at once also records the partitions that have nothing to read.
-    positions = offsets.upsert(resume_positions(stored, source.read(), fallback).withColumns(owner))
+    positions = materialize(resume_positions(stored, source.read(), fallback))
+    offsets.upsert(positions.withColumns(owner), OFFSET_KEY)
 
-    def consume(ticks: DataFrame, tag: str) -> None:
-        ends = partition_bounds(sink.read(sink.append(ticks, tag)))
-        offsets.upsert(ends.withColumnRenamed("end_offset", "next_offset").withColumns(owner), tag)
+    def consume(records: DataFrame, tag: str) -> None:
+        ends = partition_bounds(sink.read(sink.append(decode_ticks(records), tag)))
+        offsets.upsert(ends.withColumns({"next_offset": F.col("end_offset"), **owner}), OFFSET_KEY)
 
-    ticks = decode_ticks(source.stream(run.state_dir, positions)).select(sink.schema.names)
-    return start_batches(ticks, "tick_consumer", run, consume, interval=AT_ONCE)
+    records = source.feed(run.state_dir, positions)
+    return start_batches(records, "tick_consumer", run, consume, interval=AT_ONCE)

@@ -1,18 +1,17 @@
 """Word frequencies over a folder in which text files keep arriving."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from windrow.jobs.words import word_frequencies
 from windrow.sources.records import encode_json_changes
 from windrow.sources.text_files import stream_texts
 from windrow.sources.topics import Topic
-from windrow.streaming.runner import Run, to_changelog
+from windrow.streaming.runner import Job, Run, to_changelog
 
 WORD_FREQUENCIES = "word string, occurrences bigint, files bigint"
 
 
-def start_word_frequencies(folder: str, sink: Topic, run: Run) -> StreamingQuery:
+def start_word_frequencies(folder: str, sink: Topic, run: Run) -> Job:
     """Publish a word's counts, as JSON, when they change. Files that are not UTF-8 add nothing."""
 
     def publish(changed: DataFrame, tag: str) -> None:
