@@ -55,7 +55,8 @@ def test_links_and_groups(spark, block_size):
     chain = [loners[:1]]
     for _ in range(8):
         chain.append(at_cosine(chain[-1], 0.96, chance))
-    crowd = at_cosine(np.repeat(loners[1:2], 100, axis=0), 0.976, chance)
+    # Half of the crowd lies so near its centre that it needs no comparing.
+    crowd = at_cosine(loners[[1] * 100], chance.uniform(0.96, 0.999, (100, 1)), chance)
     around = [at_cosine(loners[2:22], 0.951, chance), at_cosine(loners[22:42], 0.949, chance)]
     copies = [loners[42:45], loners[42:45], loners[45:48] * 1e20, crowd[:5]]
     vectors = chance.permutation(np.vstack([loners, *chain, crowd, *around, *copies]))

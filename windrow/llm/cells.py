@@ -6,11 +6,20 @@ cell, that of its most widely held key, so that a crowd of near copies falls int
 It also *visits* each larger cell in which a resident shares one of its keys.
 """
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.llm.batches import Arrays
+from windrow.llm.components import least_linked
 from windrow.session import materialize
 
+TILE = ["cell", "low", "high"]
+LINK_SUMS = "id bigint, other bigint, links bigint"
+
 
 def gather_in_cells(items: DataFrame) -> DataFrame:
     """From one row per ``id`` with its ``keys``, make rows of ``id``, ``cell`` and ``resident``.
@@ -34,3 +43,60 @@ def gather_in_cells(items: DataFrame) -> DataFrame:
         .selectExpr("id", "host.key AS cell", "host = home AS resident")
         .distinct()
     )
+
+
+def in_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Cut cells into blocks, and seat each member in a ``TILE`` with every block it must meet.
+
+    ``members`` also have the ``places`` they take in a block, and whether they are in the ``core``
+    of their cell, whose members are known to be linked. Two visitors do not meet, nor do two of
+    the core. Any other two meet in one tile, with one in its ``low`` block and one in the ``high``.
+    """
+    kinds = list(product((False, True), repeat=2))
+    is_of = [(F.col("resident") == resident) & (F.col("core") == core) for resident, core in kinds]
+    counts = [
+        F.least(F.ceil(F.sum(F.when(own, F.col("places"))) / block_size), F.count_if(own))
+        for own in is_of
+    ]
+    cells = materialize(members.groupBy("cell").agg(F.array(*counts).alias("blocks")))
+
+    def block(kind: int, index: Column) -> Column:
+        return index * len(kinds) + kind
+
+    def all_blocks(kind: int) -> Column:
+        some = F.array_repeat(F.lit(0), F.col("blocks")[kind].cast("int"))
+        return F.transform(some, lambda _, index: block(kind, index))
+
+    own_block, partners = [], []
+    for kind, (resident, core) in enumerate(kinds):
+        met = [n for n, (r, c) in enumerate(kinds) if (resident or r) and not (core and c)]
+        index = F.pmod(F.xxhash64("id"), F.col("blocks")[kind])
+        own_block.append(F.when(is_of[kind], block(kind, index)))
+        partners.append(F.when(is_of[kind], F.concat(*map(all_blocks, met))))
+    seats = members.join(cells, "cell").select(
+        *("id", "cell"),
+        F.coalesce(*own_block).alias("block"),
+        F.explode(F.coalesce(*partners)).alias("partner"),
+    )
+    return seats.selectExpr(
+        "id", "cell", "block", "least(block, partner) AS low", "greatest(block, partner) AS high"
+    )
+
+
+def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the two blocks of a tile, which are the same if a block meets itself."""
+    block = tile["block"].to_numpy()
+    return tuple(np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))
+
+
+def sum_up_links(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Arrays:
+    """The ``LINK_SUMS`` for links between rows of a tile, which each stand for some ``copies``.
+
+    A row with links gives the least id that it reaches in the tile, and the copies it links to.
+    """
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, left, copies[right])
+    np.add.at(links, right, copies[left])
+    linked = links > 0
+    return ids[linked], least_linked(ids, left, right)[linked], links[linked]

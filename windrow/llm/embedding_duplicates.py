@@ -2,24 +2,27 @@
 
 Equal vectors are searched once. Each is list-decoded to the spherical caps that hold it, vectors
 with a common cap gather in cells, and the cells are verified in tiles by matrix products. A tile
-gives one row per vector, never its pairs, and a crowded cell is spread over many tiles.
+gives one row per vector, never its pairs. In a crowded cell, the vectors within half the angle of
+its centre all link with each other, and are only counted; the rest is spread over many tiles.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.batches import Arrays, map_groups, with_computed
 from windrow.llm.cap_filters import CapFilters
-from windrow.llm.cells import gather_in_cells
-from windrow.llm.components import connected_components, least_linked
+from windrow.llm.cells import LINK_SUMS, TILE, gather_in_cells, in_tiles, sum_up_links, tile_sides
+from windrow.llm.components import connected_components
 from windrow.llm.vectors import count_and_width, to_matrix, to_unit_length, usable_vectors
 from windrow.session import materialize
 
-TILE = ["cell", "low", "high"]
+# Keeps rounding from putting a vector in the core whose links would fall just short.
+CORE_MARGIN = 1e-9
 
 
 def embedding_groups(
@@ -51,9 +54,13 @@ def embedding_groups(
     keyed = with_computed(distinct, F.col("vector"), "keys array<bigint>", decode)
     members = materialize(gather_in_cells(materialize(keyed.select("id", "keys"))))
 
-    tiles = _in_tiles(members, block_size).join(distinct, "id")
-    verify = partial(_verify, width, cosine)
-    found = materialize(map_groups(tiles, TILE, "id bigint, other bigint, links bigint", verify))
+    cores = materialize(_cores(members, distinct, cosine, block_size))
+    marked = members.join(cores, ["cell", "id", "resident"], "left").withColumns(
+        {"core": F.col("copies").isNotNull(), "places": F.lit(1)}
+    )
+    tiles = in_tiles(materialize(marked), block_size).join(distinct, "id")
+    verified = map_groups(tiles, TILE, LINK_SUMS, partial(_verify, width, cosine))
+    found = materialize(verified.union(_links_within(cores)))
     outcomes = (
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(found), "id", "left")
@@ -80,38 +87,52 @@ def _passed_filters(filters: CapFilters, width: int, vectors: pa.Array) -> Array
     return [filters.passed(to_unit_length(to_matrix(vectors, width))).to_lists()]
 
 
-def _in_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Cut cells into blocks, and pair each block of residents with itself and all later ones."""
-    residents, visitors = (
-        F.ceil(F.count_if(F.col("resident") == resides) / block_size) for resides in (True, False)
+def _cores(members: DataFrame, distinct: DataFrame, cosine: float, block_size: int) -> DataFrame:
+    """The members of crowded cells that lie within half the angle of the cell's mean direction."""
+    crowded = members.groupBy("cell").count().where(F.col("count") > block_size)
+    crowds = materialize(
+        members.join(materialize(crowded), "cell", "left_semi")
+        .join(distinct, "id")
+        .withColumn("vector", _direction(F.col("vector")))
     )
-    cells = members.groupBy("cell").agg(residents.alias("residents"), visitors.alias("visitors"))
-    return (
-        members.join(materialize(cells), "cell")
-        .selectExpr(
-            "id",
-            "cell",
-            "if(resident, 0, residents) + pmod(hash(id), if(resident, residents, visitors)) block",
-            "explode(sequence(0, residents + if(resident, visitors, 0) - 1)) AS partner",
-        )
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner")
+    centres = (
+        crowds.select("cell", F.posexplode("vector"))
+        .groupBy("cell", "pos")
+        .agg(F.sum("col").alias("sum"))
+        .groupBy("cell")
+        .agg(_direction(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]).alias("mean"))
     )
+    near = _sum(F.zip_with("vector", "mean", lambda own, mean: F.zeroifnull(own * mean)))
+    core = crowds.join(materialize(centres), "cell")
+    return core.where(near > math.sqrt((1 + cosine) / 2) + CORE_MARGIN).drop("vector", "mean")
 
 
-def _verify(width: int, cosine: float, tile: pa.RecordBatch) -> Arrays:
-    """For each vector with links in the tile: the least id that it reaches, and their number."""
-    ids, copies, block, low, high = (
-        tile[name].to_numpy() for name in ("id", "copies", "block", "low", "high")
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _direction(vector: Column) -> Column:
+    def divided(length: Column) -> Column:
+        return F.transform(vector, lambda value: F.try_divide(value, length))
+
+    return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value), divided)
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """The ``LINK_SUMS`` of each core. As in tiles, two visitors are left to their own cells."""
+    resident = F.col("resident")
+    totals = cores.groupBy("cell").agg(
+        F.min(F.when(resident, F.col("id"))).alias("other"),
+        F.sum(F.when(resident, F.col("copies"))).alias("residing"),
+        F.sum("copies").alias("all"),
     )
+    links = F.when(resident, F.col("all") - F.col("copies")).otherwise(F.col("residing"))
+    return cores.join(materialize(totals), "cell").select("id", "other", links)
+
+
+def _verify(width: int, cosine: float, tile: pa.RecordBatch) -> Arrays:
     units = to_unit_length(to_matrix(tile["vector"], width))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    left, right = tile_sides(tile)
     near = units[left] @ units[right].T >= cosine
-    if low[0] == high[0]:
-        near &= ids[left, None] < ids[right]
-    links = np.zeros(len(ids), np.int64)
-    links[left] += near @ copies[right]
-    links[right] += copies[left] @ near
-    rows, columns = np.nonzero(near)
-    linked = links > 0
-    return ids[linked], least_linked(ids, left[rows], right[columns])[linked], links[linked]
+    rows, columns = np.nonzero(np.triu(near, 1) if np.array_equal(left, right) else near)
+    return sum_up_links(tile, left[rows], right[columns])
