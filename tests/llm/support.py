@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -82,13 +83,15 @@ def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
 
 
 def brute_force_groups(rows: Iterable[tuple], width: int = 5, percent: int = 75) -> list[tuple]:
+    """Each document's id, number of shingles, group and number of links."""
     sets = {number: shingle_set(text, width) for number, text in rows}
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if not a.isdisjoint(b) and 100 * len(a & b) >= percent * len(a | b)
     ]
-    return [(n, len(sets[n]), least) for n, least in least_reachable(sets, links).items()]
+    counts = Counter(number for link in links for number in link)
+    return [(n, len(sets[n]), to, counts[n]) for n, to in least_reachable(sets, links).items()]
 
 
 def plain_spans(text: str) -> list[tuple]:

@@ -119,7 +119,13 @@ def test_no_link_is_missed(spark, monkeypatch, words, percent, block_size, most_
     found = near_duplicate_groups(
         documents(spark, texts), words=words, similarity=percent / 100, block_size=block_size
     )
-    assert_rows(found, brute_force_groups(enumerate(texts), words, percent))
+    assert_rows(found, [row[:3] for row in brute_force_groups(enumerate(texts), words, percent)])
+
+
+def test_every_link_is_counted_once(spark):
+    texts = hard_corpus()
+    found = near_duplicate_groups(documents(spark, texts), count_links=True, block_size=16)
+    assert_rows(found, brute_force_groups(enumerate(texts)))
 
 
 def test_one_row_of_each_group_stays(spark):

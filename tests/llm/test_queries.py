@@ -167,7 +167,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, result, texts, pieces):
         for name, _ in corpus_pipeline.STAGES[:-1]
     )
     assert set(good) < set(texts.items()) and len(good) > 0.8 * len(texts)
-    assert_rows(unique, [(n, texts[n]) for n, _, least in brute_force_groups(good) if n == least])
+    assert_rows(unique, {(least, texts[least]) for _, _, least, _ in brute_force_groups(good)})
     assert dict(masked).keys() == dict(unique).keys() and set(masked) != set(unique)
     assert not any(plain_spans(text) for _, text in masked)
     assert set(mixed) < set(masked) and set(Counter(mixed).values()) == {1, 2}

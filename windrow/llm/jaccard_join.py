@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.batches import Arrays, map_groups, spare_name, whole_text, with_computed
-from windrow.llm.cells import gather_in_cells
+from windrow.llm.cells import LINK_SUMS, TILE, gather_in_cells, in_tiles, sum_up_links, tile_sides
 from windrow.llm.components import connected_components, least_linked
 from windrow.llm.prefix_tree import similar_sets
 from windrow.llm.ragged import Ragged, offsets_of, ranges, run_offsets
@@ -39,7 +39,12 @@ BLOCK = ["cell", "part", "wave"]
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, words: int = 5, similarity: float = 0.75, block_size: int = 256
+    docs: DataFrame,
+    *,
+    words: int = 5,
+    similarity: float = 0.75,
+    count_links: bool = False,
+    block_size: int = 256,
 ) -> DataFrame:
     """Give each row its ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -47,6 +52,9 @@ def near_duplicate_groups(
     ``similarity``, and ``component_id`` is the least id reachable by links. No link is missed,
     and ``block_size`` changes only how the work is cut. Shingles are compared by 63-bit hashes.
 
+    ``count_links`` adds ``n_links``, the number of other documents linked directly. That rules out
+    the shortcut through a leader, so its work grows with the square of a crowd of near copies.
+
     A text with fewer words is one shingle; a null or blank one has none and links with nothing.
     Rows with the same id are in one group. A row with a null id links with nothing and gets a
     null ``component_id``.
@@ -60,15 +68,25 @@ def near_duplicate_groups(
     shingler = Shingler(words, _frequent_shingles(profiles))
 
     sets = profiles.where("id IS NOT NULL AND n_shingles > 0")
-    originals = materialize(sets.groupBy("fingerprint", "n_shingles").agg(F.min("id").alias("id")))
+    equal = sets.groupBy("fingerprint", "n_shingles")
+    originals = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     copies = sets.join(originals.selectExpr("fingerprint", "id AS other"), "fingerprint")
     searched = materialize(_with_search_keys(originals, texts, shingler, ratio))
-    links = _links_in_cells(searched, texts, partial(_join_block, shingler, ratio), block_size)
-
-    components = connected_components(links.union(copies.select("id", "other")))
-    return profiles.join(components, "id", "left").selectExpr(
-        "id AS doc_id", "n_shingles", "coalesce(component_id, id) AS component_id"
-    )
+    if count_links:
+        links = _counted_links(searched, texts, partial(_join_tile, shingler, ratio), block_size)
+    else:
+        links = _links_in_cells(searched, texts, partial(_join_block, shingler, ratio), block_size)
+
+    ends = ["id", "other"]
+    components = connected_components(links.select(ends).union(copies.select(ends)))
+    groups = profiles.join(components, "id", "left")
+    columns = ["id AS doc_id", "n_shingles", "coalesce(component_id, id) AS component_id"]
+    if not count_links:
+        return groups.selectExpr(*columns)
+    sums = originals.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    counts = sums.selectExpr("fingerprint", "copies - 1 + zeroifnull(links) AS links")
+    counted = groups.join(counts, "fingerprint", "left")
+    return counted.selectExpr(*columns, "if(id IS NULL, 0, zeroifnull(links)) AS n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, *, words: int = 5, similarity: float = 0.75) -> DataFrame:
@@ -128,7 +146,7 @@ def _prefixes(shingler: Shingler, similarity: Fraction, texts: pa.Array) -> Arra
 def _with_search_keys(
     originals: DataFrame, texts: DataFrame, shingler: Shingler, similarity: Fraction
 ) -> DataFrame:
-    """The ``id``, ``n_shingles`` and ``keys`` of the sets that may have a similar one.
+    """The ``id``, ``n_shingles``, ``copies`` and ``keys`` of the sets that may have a partner.
 
     The prefixes of two similar sets have as many shingles in common as the surplus of their
     intersection. A set can therefore strike off one fewer than that, and the rarest common shingle
@@ -150,8 +168,9 @@ def _with_search_keys(
     )
     common = similarity * SURPLUS
     struck = F.expr(f"(n_shingles * {common.numerator} - 1) DIV {common.denominator}")
+    sizes = F.min("n_shingles").alias("n_shingles"), F.sum("copies").alias("copies")
     return (
-        shared.join(originals.groupBy("id").agg(F.min("n_shingles").alias("n_shingles")), "id")
+        shared.join(originals.groupBy("id").agg(*sizes), "id")
         .where(F.size("keys") > struck)
         .withColumn("keys", F.slice("keys", 1, (F.size("keys") - struck).cast("int")))
     )
@@ -167,8 +186,7 @@ def _links_in_cells(
         fields = "cell bigint, id bigint, other bigint, with_leader boolean"
         return materialize(map_groups(texts.join(seats, "id"), BLOCK, fields, join_block))
 
-    places = F.greatest(F.col("n_shingles") / SHINGLES_PER_PLACE, F.lit(1))
-    blocks = F.least(F.ceil(F.sum(places) / block_size), F.count("*"))
+    blocks = F.least(F.ceil(F.sum(_places()) / block_size), F.count("*"))
     typical = searched.select("id", "n_shingles", F.expr("size(keys) / n_shingles AS typical"))
     members = materialize(gather_in_cells(searched).join(typical, "id"))
     leader = F.max(F.struct("typical", "id"))["id"]
@@ -195,6 +213,20 @@ def _links_in_cells(
     return first.union(second).select("id", "other")
 
 
+def _counted_links(
+    searched: DataFrame, texts: DataFrame, join_tile: partial, block_size: int
+) -> DataFrame:
+    """The ``LINK_SUMS`` of all similar pairs, each of which is found exactly once."""
+    sizes = searched.select("id", _places().alias("places"), F.lit(False).alias("core"))
+    tiles = in_tiles(materialize(gather_in_cells(searched).join(sizes, "id")), block_size)
+    seats = broadcast_if_small(tiles.join(searched.select("id", "copies"), "id"))
+    return materialize(map_groups(texts.join(seats, "id"), TILE, LINK_SUMS, join_tile))
+
+
+def _places() -> Column:
+    return F.greatest(F.col("n_shingles") / SHINGLES_PER_PLACE, F.lit(1))
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(count))
 
@@ -210,3 +242,8 @@ def _join_block(shingler: Shingler, similarity: Fraction, block: pa.RecordBatch)
     sets = shingler.sets(block["text"])
     least = least_linked(ids, *similar_sets(sets, stored, probes, similarity))
     return block["cell"], ids, least, np.isin(least, least[ids == block["leader"].to_numpy()])
+
+
+def _join_tile(shingler: Shingler, similarity: Fraction, tile: pa.RecordBatch) -> Arrays:
+    sets = shingler.sets(tile["text"])
+    return sum_up_links(tile, *similar_sets(sets, *tile_sides(tile), similarity))
