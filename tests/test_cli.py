@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_tables
-from tests.support import T0, assert_rows, at, record, view, view_record
+from tests.support import T0, assert_rows, at, long_bytes, record, view, view_record
 from windrow.cli import build_parser, main
 from windrow.jobs.rankings_table import rankings_table
 from windrow.sources.folder_topic import FolderTopic
@@ -21,7 +21,7 @@ TABLES = {
     "page_views": [view(0, T0, "a"), view(1, T0, "b"), view(2, T0, "b")],
     "page_view_topic": [view_record(view(3, T0, "c"))],
     "ticks": [(0, 0, at(T0), "A", 100), (1, 0, at(T0 + 1), "A", 101)],
-    "tick_topic": [record(0, T0, b"A", b"not a number")],
+    "tick_topic": [record(0, T0, b"A", b"not a number"), record(1, T0, b"A", long_bytes(100))],
 }
 
 

@@ -85,28 +85,34 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def crashing(monkeypatch):
-    """Run a job that dies after every new write to any table, and restart it until it ends."""
+    """Run a job that dies after every new write to any table, and restart it until it ends.
+
+    The result is the number of deaths.
+    """
     adopt, merge = AppendTable.adopt, ResultTable.merge
 
-    def adopt_and_crash(self, staged):
-        adopt(self, staged)
-        raise InterruptedError("crash")
-
-    def merge_and_crash(self, *rows):
-        merge(self, *rows)
-        raise InterruptedError("crash")
-
-    def run_to_the_end(start_job, merges_at=0):
-        for crashes in count():
-            try:
-                with monkeypatch.context() as patch:
-                    patch.setattr(AppendTable, "adopt", adopt_and_crash)
-                    if crashes == merges_at:
-                        patch.setattr(ResultTable, "merge", merge_and_crash)
+    def run_to_the_end(start_job):
+        deaths = []
+
+        def adopt_and_crash(self, staged):
+            deaths.append(adopt(self, staged))
+            raise InterruptedError("crash")
+
+        def merge_and_crash_once(self, *rows):
+            merge(self, *rows)
+            if self not in deaths:
+                deaths.append(self)
+                raise InterruptedError("crash")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(AppendTable, "adopt", adopt_and_crash)
+            patch.setattr(ResultTable, "merge", merge_and_crash_once)
+            while True:
+                try:
                     start_job().awaitTermination()
-                return crashes
-            except StreamingQueryException as error:
-                assert "InterruptedError: crash" in str(error) and crashes < 10
+                    return len(deaths)
+                except StreamingQueryException as error:
+                    assert "InterruptedError: crash" in str(error) and len(deaths) < 10
 
     return run_to_the_end
 
@@ -357,7 +363,7 @@ def test_a_shorter_list_leaves_no_stale_places(spark, source, run, tmp_path, cra
     )
     rankings.start_ranked_pages(source, places, run).awaitTermination()
     send(source, [ranking(3, b"x", b"a\nc\n"), ranking(4, b"y", None), ranking(5, b"z", b"old")])
-    assert crashing(lambda: rankings.start_ranked_pages(source, places, run), merges_at=2) == 3
+    assert crashing(lambda: rankings.start_ranked_pages(source, places, run)) == 3
     assert_rows(places.read(), [("x", T0, 1, "a"), ("x", T0, 2, "c"), ("z", T0, 1, "new")])
 
 
@@ -448,7 +454,7 @@ def test_a_consumer_resumes_from_stored_offsets(
     offsets, read = ticks.offsets_table(spark, str(tmp_path / "offsets")), table(TICKS)
     others = [("others", "source", 2, 5)]
     own = [("group", "source", 0, 6), ("group", "source", 1, 4)]
-    offsets.replace(frame(spark, own + others, COMMITTED_OFFSETS))
+    offsets.overwrite(frame(spark, own + others, COMMITTED_OFFSETS))
     send(source, [tick(offset, T0, partition) for offset in (5, 6) for partition in range(3)])
     for state in (run, replace(run, state_dir=str(tmp_path / "elsewhere"))):
         job = ticks.start_tick_consumer(source, "group", offsets, read, state, fallback=fallback)

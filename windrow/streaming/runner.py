@@ -36,6 +36,8 @@ STREAM_DEFAULTS = {
     # State that has expired is released with the next records, not by a batch of its own.
     IDLE_BATCHES: "false",
     "spark.sql.streaming.pollingDelay": "50ms",
+    # A stop during the first batch can leave a temporary file, which must not block the restart.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # A batch is cached too briefly for compression to pay off.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A restarted job reuses the code that was compiled for it before.

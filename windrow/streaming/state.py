@@ -177,7 +177,8 @@ def fold_by_key(
             results += (json.dumps(identity | result) for result in found)
         state.update((json.dumps(value),))
         if expiring:
-            state.setTimeoutTimestamp(max(expiry[0], state.getCurrentWatermarkMs()))
+            # A timeout needs the watermark to pass it, where an aggregate needs it only reached.
+            state.setTimeoutTimestamp(max(expiry[0] - 1, state.getCurrentWatermarkMs(), 1))
         return [pd.DataFrame({"result": results})] if results else []
 
     # JSON keeps nulls and all 64 bits of a number, which pandas would not.
