@@ -32,6 +32,7 @@ from windrow.session import materialize
 MAX_FREQUENT_SHINGLES = 500_000
 # A set of more shingles than this takes several places in a block.
 SHINGLES_PER_PLACE = 1024
+SIZE_CLASS_RATIO = 1.1
 # A set offers this share of its shingles beyond the shortest prefix that would do.
 SURPLUS = Fraction(1, 16)
 PROFILE = "n_shingles bigint, fingerprint binary, repeated array<bigint>, holders array<bigint>"
@@ -186,11 +187,9 @@ def _links_in_cells(
         fields = "cell bigint, id bigint, other bigint, with_leader boolean"
         return materialize(map_groups(texts.join(seats, "id"), BLOCK, fields, join_block))
 
-    blocks = F.least(F.ceil(F.sum(_places()) / block_size), F.count("*"))
     typical = searched.select("id", "n_shingles", F.expr("size(keys) / n_shingles AS typical"))
     members = materialize(gather_in_cells(searched).join(typical, "id"))
-    leader = F.max(F.struct("typical", "id"))["id"]
-    cells = materialize(members.groupBy("cell").agg(blocks.alias("parts"), leader.alias("leader")))
+    cells = materialize(_parts_and_leaders(members, block_size))
     parts = F.when(F.col("id") == F.col("leader"), _all_of("parts"))
     part = F.explode(parts.otherwise(F.array(_one_of("parts"))))
     seats = materialize(members.join(cells, "cell").withColumn("part", part))
@@ -201,7 +200,8 @@ def _links_in_cells(
     )
     if strays.isEmpty():
         return first.select("id", "other")
-    waves = materialize(strays.groupBy("cell").agg(blocks.alias("waves")))
+    count = _blocks(F.sum(_places()), F.count("*"), block_size)
+    waves = materialize(strays.groupBy("cell").agg(count.alias("waves")))
     roles = {"stored": F.col("hosts"), "probes": ~F.col("hosts")}
     hosts = seats.join(waves, "cell").withColumns(
         {"wave": F.explode(_all_of("waves")), "hosts": F.lit(True)}
@@ -213,6 +213,20 @@ def _links_in_cells(
     return first.union(second).select("id", "other")
 
 
+def _parts_and_leaders(members: DataFrame, block_size: int) -> DataFrame:
+    """Each cell's number of blocks, and of its sets of the commonest size the most ``typical``."""
+    size_class = F.floor(F.log(SIZE_CLASS_RATIO, "n_shingles"))
+    classes = members.groupBy("cell", size_class).agg(
+        F.count("*").alias("sets"),
+        F.sum(_places()).alias("places"),
+        F.max(F.struct("typical", "id")).alias("best"),
+    )
+    return classes.groupBy("cell").agg(
+        _blocks(F.sum("places"), F.sum("sets"), block_size).alias("parts"),
+        F.max(F.struct("sets", "best"))["best"]["id"].alias("leader"),
+    )
+
+
 def _counted_links(
     searched: DataFrame, texts: DataFrame, join_tile: partial, block_size: int
 ) -> DataFrame:
@@ -227,6 +241,10 @@ def _places() -> Column:
     return F.greatest(F.col("n_shingles") / SHINGLES_PER_PLACE, F.lit(1))
 
 
+def _blocks(places: Column, sets: Column, block_size: int) -> Column:
+    return F.least(F.ceil(places / block_size), sets)
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(count))
 
