@@ -60,7 +60,7 @@ def piece_digests() -> list[Column]:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-matching licence of each document, and all licences that it names."""
     named = F.array_join(F.array_sort(F.array_distinct("matches.licence")), ",")
-    scanned = scan_licences(_spread_documents(spark, data_dir))
+    scanned = scan_licences(_read(spark, data_dir, "documents"))
     return scanned.select("doc_id", "licence", "dice", named.alias("licences"))
 
 

@@ -44,7 +44,7 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
         raise ValueError("there must be at least one shard")
     key, place, first_slot = spare_name(), spare_name(), spare_name()
     size = F.zeroifnull(F.octet_length("text")).cast("long") + 1
-    keyed = docs.drop("shard", "slot").withColumns({"size": size, key: _key(seed)})
+    keyed = docs.withColumns({"size": size, key: _key(seed)})
     splitters, sizes, rows = _balanced_ranges(
         materialize(keyed.select(F.col(key).alias("key"), "size")), shards
     )
