@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.page_lists import most_viewed_first
-from windrow.functions.time import HOUR
+from windrow.functions.time import DAY
 from windrow.jobs.articles import GROUP, HOURLY, filter_articles
 from windrow.operators.changelog import latest_per_key
 from windrow.operators.lateness import POSITION
@@ -61,9 +61,7 @@ class ViewCountTable:
     def __init__(self, spark: SparkSession, path: str, windows: Windows = HOURLY):
         self._spark, self._windows = spark, windows
         self._ledger = Folder(spark, f"{path}/ledger")
-        self._counts = ResultTable(
-            spark, f"{path}/counts", PAGE_COUNTS, "hour_ms", window_span(HOUR)
-        )
+        self._counts = ResultTable(spark, f"{path}/counts", PAGE_COUNTS, "day_ms", window_span(DAY))
 
     def read(self) -> DataFrame:
         """The ``views`` of each window, industry and page."""
