@@ -56,7 +56,7 @@ from windrow.sources.tick_records import (
 )
 from windrow.streaming import articles, events, page_counts, rankings, ticks, words
 from windrow.streaming.archive import TRACED_VIEWS, start_page_view_archive
-from windrow.streaming.runner import COMMIT_INTERVAL, Run
+from windrow.streaming.runner import COMMIT_INTERVAL, Run, Stage, start_batches
 
 ONE_AM, TWO_AM = T0 + HOUR_MS, T0 + 2 * HOUR_MS
 
@@ -237,6 +237,32 @@ def test_a_partition_that_appears_late_loses_nothing_in_silence(table, sink, run
             count_views(behind)
 
 
+def test_a_job_does_not_go_on_without_one_of_its_stages(table, run, tmp_path):
+    numbers, handed = table("n bigint"), []
+
+    def start(state_dir):
+        own = Run(state_dir, 0 * SECOND)
+        stage = Stage(own, "last", lambda rows: rows, lambda rows, _: handed.extend(rows.collect()))
+        return start_batches(numbers.feed(), "first", own, stage), stage
+
+    send(numbers, [(1,)])
+    job, stage = start(run.state_dir)
+    job.processAllAvailable()
+    stage.stop(committed=None)
+    send(numbers, [(2,)])
+    with pytest.raises(StreamingQueryException, match="stopped before the rest"):
+        job.awaitTermination()
+
+    shutil.copytree(run.state_dir, tmp_path / "part", ignore=shutil.ignore_patterns("last"))
+    with pytest.raises(StreamingQueryException, match="last is missing"):
+        start(str(tmp_path / "part"))[0].awaitTermination()
+
+    job, _ = start(run.state_dir)
+    job.processAllAvailable()
+    job.stop()
+    assert handed == [(1,), (2,)]
+
+
 def test_a_backlog_arrives_in_several_batches_and_in_order(spark, table, sink, run):
     views = table(PAGE_VIEWS)
     for first, times in ((0, (T0, T0)), (2, (ONE_AM, T0)), (4, (T0, ONE_AM))):

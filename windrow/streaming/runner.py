@@ -120,11 +120,13 @@ class Stage:
         # A new batch begins only after the one before it is committed, so that cannot come again.
         self._discard_handed()
         if self._job is None:
-            self._start(rows)
+            self._start(rows, tag)
         is_retry = self._inbox.ends_with(tag)
         commit = self._inbox.append(rows, tag)
         self._handed = None if is_retry else commit
         self._job.processAllAvailable()
+        if not self._job.query.isActive:
+            raise RuntimeError(f"the stage {self._name} was stopped before the rest of its job")
 
     def stop(self, committed: str | None) -> None:
         """End the query. ``committed`` is the tag of the last batch that its caller completed."""
@@ -133,7 +135,9 @@ class Stage:
             if self._inbox.ends_with(committed):
                 self._discard_handed()
 
-    def _start(self, rows: DataFrame) -> None:
+    def _start(self, rows: DataFrame, tag: str) -> None:
+        if batch_number(tag) and not Folder(rows.sparkSession, self._run.state_dir).exists():
+            raise ValueError(f"{self._run.state_dir} is missing; start with an empty state folder")
         settings = {
             IDLE_BATCHES: str(self._when_closed).lower(),
             "spark.sql.streaming.multipleWatermarkPolicy": "max",
