@@ -35,8 +35,7 @@ def with_clock(log: DataFrame) -> DataFrame:
     order, latest = arrival_order(log, ["partition_no"]), {"clock_ms": F.unix_millis("ts")}
     blocks = materialize(block_totals(log, order, maxima=latest))
     count, fullest = blocks.agg(F.count("*"), F.zeroifnull(F.max(ROWS))).first()
-    if count <= MAX_ROWS_PER_WINDOW:
-        order = replace(order, levels=0)
+    order = replace(order, levels=0 if count <= MAX_ROWS_PER_WINDOW else 2)
     if fullest <= MAX_ROWS_PER_WINDOW:
         return with_running(log, order, maxima=latest, blocks=blocks)
     # Only a flood of copies can fill a block like this. They are judged once, and joined back.

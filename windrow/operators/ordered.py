@@ -20,9 +20,9 @@ RANGE = "_range"
 ROWS = "_rows"
 BLOCK_OFFSETS_PER_TASK = 256
 MAX_BLOCK_OFFSETS = 65_536
-# One task connects at most 2 to this power of blocks. Three such levels cover all 64-bit offsets.
-LEVEL_BITS = 18
-MAX_ROWS_PER_WINDOW = 1 << LEVEL_BITS
+MAX_ROWS_PER_WINDOW = 4 * MAX_BLOCK_OFFSETS
+# A level groups 2 to this power of blocks, and so leaves a millionth as many to connect.
+LEVEL_BITS = 20
 # A key's records are ordered like this, even when they are spread over several partitions.
 ARRIVAL_ORDER = ("msg_offset", "partition_no")
 
@@ -52,7 +52,7 @@ def arrival_order(log: DataFrame, keys: Sequence[str]) -> BlockedOrder:
     """
     length = min(BLOCK_OFFSETS_PER_TASK * shuffle_partitions(log.sparkSession), MAX_BLOCK_OFFSETS)
     block = F.shiftright("msg_offset", length.bit_length() - 1)
-    return BlockedOrder(keys, ARRIVAL_ORDER, block, levels=2)
+    return BlockedOrder(keys, ARRIVAL_ORDER, block, levels=1)
 
 
 def with_previous(
