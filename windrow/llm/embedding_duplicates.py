@@ -60,7 +60,7 @@ def embedding_groups(
     )
     tiles = in_tiles(materialize(marked), block_size).join(distinct, "id")
     verified = map_groups(tiles, TILE, LINK_SUMS, partial(_verify, width, cosine))
-    found = materialize(verified.union(_links_within(cores)))
+    found = materialize(verified).union(materialize(_links_within(cores)))
     outcomes = (
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(found), "id", "left")
