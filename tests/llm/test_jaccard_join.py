@@ -128,6 +128,13 @@ def test_every_link_is_counted_once(spark):
     assert_rows(found, brute_force_groups(enumerate(texts)))
 
 
+def test_a_flood_of_one_row_counts_as_copies(spark):
+    rows = [(1, "a b c d e f g h")] * 20_000 + [(2, "a b c d e f g"), (3, "something else")]
+    found = near_duplicate_groups(frame(spark, rows, DOCUMENTS), count_links=True)
+    expected = [(1, 1, 20_000, 20_000), (2, 1, 20_000, 1), (3, 3, 0, 1)]
+    assert_rows(found.groupBy("doc_id", "component_id", "n_links").count(), expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [
         (7, "a b c d e f g h"),

@@ -11,6 +11,7 @@
    sets go on to probe the tree of every block of their cell.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -57,7 +58,8 @@ def near_duplicate_groups(
     the shortcut through a leader, so its work grows with the square of a crowd of near copies.
 
     A text with fewer words is one shingle; a null or blank one has none and links with nothing.
-    Rows with the same id are in one group. A row with a null id links with nothing and gets a
+    A repeated row is searched once and counts as a copy. Different texts under one id are in one
+    group, and their links are not told apart. A row with a null id links with nothing and gets a
     null ``component_id``.
     """
     if words < 1 or not 0 < similarity <= 1:
@@ -67,6 +69,7 @@ def near_duplicate_groups(
     profile = partial(_profile, Shingler(words))
     profiles = materialize(with_computed(texts, F.col("text"), PROFILE, profile).drop("text"))
     shingler = Shingler(words, _frequent_shingles(profiles))
+    texts = _thin_repeats(texts.where("id IS NOT NULL"), "id", lambda rows: rows.distinct())
 
     sets = profiles.where("id IS NOT NULL AND n_shingles > 0")
     equal = sets.groupBy("fingerprint", "n_shingles")
@@ -98,12 +101,24 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, similarity: float =
     groups = near_duplicate_groups(docs, words=words, similarity=similarity).dropna()
     surplus = groups.where("doc_id != component_id").select("doc_id")
     kept = docs.join(broadcast_if_small(surplus), "doc_id", "left_anti").to(docs.schema)
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
+    return _thin_repeats(kept, "doc_id", _first_of_each_id)
+
+
+def _thin_repeats(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass only the rows that share their ``key`` through ``thin``. Null keys are not shared."""
+    counts = rows.select(key).dropna().groupBy(key).count()
+    repeated = broadcast_if_small(counts.where("count > 1").select(key))
+    if repeated.isEmpty():
+        return rows
+    thinned = materialize(thin(rows.join(repeated, key, "left_semi")))
+    return rows.join(repeated, key, "left_anti").union(thinned).to(rows.schema)
+
+
+def _first_of_each_id(docs: DataFrame) -> DataFrame:
+    """Each task sends at most one row of an id to the shuffle, however many it holds."""
     place = spare_name()
     same_id = Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json(F.struct("*")))
-    numbered = kept.withColumn(place, F.row_number().over(same_id))
-    return numbered.where((F.col(place) == 1) | F.col("doc_id").isNull()).drop(place)
+    return docs.withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1).drop(place)
 
 
 def _profile(shingler: Shingler, texts: pa.Array) -> Arrays:
