@@ -10,6 +10,7 @@ from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame
 from windrow.llm import mixing
 from windrow.llm.mixing import apply_mix, cycling_weights, named_weights, plan_mix
+from windrow.session import with_settings
 
 SOURCED = "doc_id bigint, source string, text string"
 
@@ -26,6 +27,14 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above(spark):
     assert_rows(plan.select("source", "target", "taken"), expected)
 
 
+def test_weights_cycle_across_the_ranges_of_many_sources(spark):
+    uncoalesced = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = [*sorted(f"host{number}" for number in range(299)), None]
+    docs = sized(uncoalesced, [(name, 2) for name in reversed(names)])
+    plan = plan_mix(docs, cycling_weights([3, 1, 2]))
+    assert_rows(plan.select("source", "target"), list(zip(names, [3.0, 1.0, 2.0] * 100)))
+
+
 def test_every_source_comes_within_half_a_document_and_reruns_agree(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 8)
     chance = random.Random(0)
@@ -51,14 +60,15 @@ def test_large_and_small_documents_have_the_same_chance(spark):
 
 def test_odd_rows_are_repeated_as_planned(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "x\x0by"), (2, None, None)]
-    rows += [(3, "unwanted", "w " * 200_000), (4, "wordless", "")]
+    rows += [(1, "a", "z"), (3, "unwanted", "w " * 200_000), (4, "wordless", "")]
     docs = with_clashing_columns(frame(spark, rows, SOURCED))
     plan = plan_mix(docs, named_weights({"unwanted": -1}, default=1))
-    expected = [(1, 4, 8), (None, 2, 4), (2, 0, 0), (3, 200_000, 0), (4, 0, 0)]
+    expected = [(1, 2, 4), (1, 2, 4), (1, 1, 2), (None, 2, 4)]
+    expected += [(2, 0, 0), (3, 200_000, 0), (4, 0, 0)]
     assert_rows(plan.select("doc_id", "size", "taken"), expected)
     mixed = apply_mix(docs, plan)
     assert mixed.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, None: 2, 2: 2}
+    assert Counter(row.doc_id for row in mixed.collect()) == {1: 6, None: 2, 2: 2}
 
 
 def test_an_empty_table(spark):

@@ -12,15 +12,17 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.batches import spare_name
 from windrow.llm.words import WORD
 from windrow.operators.joins import broadcast_if_small
+from windrow.operators.ordered import RANGE, in_ranges, with_running
 from windrow.session import materialize
 
 FAN_IN = 64
+DOCUMENT = ["doc_id", "source"]
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -33,36 +35,31 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cycling_weights(cycle: Sequence[float]) -> Column:
     """Weights that repeat along the sources, in the order of their code points with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.array(*map(F.lit, cycle))[place % len(cycle)]
+    return F.array(*map(F.lit, cycle))[(F.col("source_rank") - 1) % len(cycle)]
 
 
 def plan_mix(
     docs: DataFrame, weight: Column, *, scale: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Decide how many ``copies`` of each document a mix takes.
+    """Decide how many ``copies`` of each row a mix takes.
 
-    The ``size`` of a document is its number of words. The sources share ``scale`` times all sizes
-    by ``weight``, an expression over the table that has one row per ``source`` with its
-    ``source_size``. No ``target`` exceeds ``max_copies`` times the source's size; the excess is
-    shared among the others by weight. The words ``taken`` from a source miss its target by at most
-    half of one document, the one left at the root, which is rounded to the nearer side. The result
+    The ``size`` of a row is its number of words. The sources share ``scale`` times all sizes by
+    ``weight``, an expression of a ``source``, its ``source_size`` and its ``source_rank`` by name,
+    from 1. No ``target`` exceeds ``max_copies`` times the source's size; the excess is shared
+    among the others by weight. The words ``taken`` from a source miss its target by at most half
+    of one document, the one left at the root, which is rounded to the nearer side. The result
     depends on the ``seed``, but not on the order or partitioning of the rows.
 
     Null is a source and an id like any other. A null or negative weight counts as 0. A document
     without words gets only the whole copies that all of its source get. Rows with the same id and
-    source are one document, whose size is their sum.
+    source are drawn as one document: each keeps its own size, and all get the same copies.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("the scale cannot be negative, and at least one copy must be allowed")
-    words = F.zeroifnull(F.regexp_count("text", F.lit(WORD)))
-    sized = materialize(docs.groupBy("doc_id", "source").agg(F.sum(words).alias("size")))
-    totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
-    sources = materialize(
-        sized.groupBy("source")
-        .agg(*totals)
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    )
+    words = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
+    sized = materialize(docs.select(*DOCUMENT, words.alias("size")))
+    positive = F.greatest(weight.cast("double"), F.lit(0.0))
+    sources = materialize(_ranked_sources(sized).withColumn("weight", positive))
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     targets = sources.withColumn("target", _target(sources, scale, max_copies))
     rated = _join_null_safe(sized, targets.withColumn("rate", rate), ["source"])
@@ -70,7 +67,7 @@ def plan_mix(
     most_documents = sources.agg(F.max("documents")).first()[0] or 0
     winners = _round_up(rated, most_documents, seed).withColumn("extra", F.lit(1))
     copies = F.floor("rate") + F.zeroifnull("extra")
-    return _join_null_safe(rated, winners, ["doc_id", "source"]).select(
+    return _join_null_safe(rated, winners, DOCUMENT).select(
         *("doc_id", "source", "size", "source_size", "target"),
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
@@ -80,10 +77,17 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Give each row as often as the ``plan`` says, with its columns as they are."""
     copies, copy = spare_name(), spare_name()
-    taken = plan.where("copies > 0").select("doc_id", "source", F.col("copies").alias(copies))
+    taken = plan.where("copies > 0").select(*DOCUMENT, F.col("copies").alias(copies)).distinct()
     repeats = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
-    repeated = _join_null_safe(docs, taken, ["doc_id", "source"]).withColumn(copy, repeats)
-    return repeated.drop(copies, copy)
+    return _join_null_safe(docs, taken, DOCUMENT).withColumn(copy, repeats).drop(copies, copy)
+
+
+def _ranked_sources(sized: DataFrame) -> DataFrame:
+    """One row per source. They are ranked range by range, as they can be as many as web hosts."""
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
+    by_name = [F.col("source").asc_nulls_last()]
+    ranged, order = in_ranges(sized.groupBy("source").agg(*totals), [], by_name)
+    return with_running(ranged, order, sums={"source_rank": F.lit(1)}).drop(RANGE)
 
 
 def _join_null_safe(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,7 +115,8 @@ def _round_up(rated: DataFrame, most_documents: int, seed: int) -> DataFrame:
     """The ``source`` and ``doc_id`` of the documents that get one more than their whole copies."""
     leaf = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("documents") / FAN_IN))
     mass = F.col("size") * (F.col("rate") - F.floor("rate"))
-    undecided = rated.select("source", leaf.alias("node"), "doc_id", "size", mass.alias("mass"))
+    whole = rated.groupBy(*DOCUMENT, "documents", "rate").agg(F.sum("size").alias("size"))
+    undecided = whole.select("source", leaf.alias("node"), "doc_id", "size", mass.alias("mass"))
     nobody = _state(F.lit(None).cast("long"), F.lit(0), F.lit(0), F.array().cast("array<bigint>"))
 
     winners, width = [], most_documents
