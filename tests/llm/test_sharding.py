@@ -39,6 +39,18 @@ def test_shards_are_even_despite_a_flood_of_copies(spark, monkeypatch, samples_p
     assert len(homes) == len(texts)
 
 
+def test_floods_of_repeated_rows_are_cut_alike_however_they_are_partitioned(spark):
+    rows = [*enumerate(uneven_texts(4000)), *[(7, "y" * 90), (None, "z" * 200)] * 1500]
+    docs = frame(spark, rows, DOCUMENTS)
+    placed = assign_shards(docs, 8)
+    assert placed.columns == ["doc_id", "text", "size", "shard", "slot"]
+    found = placed.collect()
+    assert_rows([row[:2] for row in found], rows)
+    sizes = shard_sizes(found)
+    assert len(sizes) == 8 and max(sizes.values()) < 1.06 * min(sizes.values())
+    assert_rows(assign_shards(docs.repartition(5), 8), found)
+
+
 def test_written_shards_do_not_depend_on_partitioning(spark, tmp_path):
     docs, path = documents(spark, uneven_texts(300)), str(tmp_path / "shards")
     write_shards(docs.repartition(7), path, 3)

@@ -4,6 +4,7 @@ Documents are ordered by a key, the hash of their text and then their id, which
 and keeps equal texts side by side. Quantiles of a size-weighted sample of keys cut that order into
 many ranges. The ranges are measured exactly, overfull ones are sampled and cut again, and runs of
 ranges make the shards. Rows are numbered within their range, so no task handles a whole shard.
+A *flood*, one row repeated more often than a range can hold, is cut by the numbers of its copies.
 """
 
 import math
@@ -19,9 +20,10 @@ from windrow.llm.batches import Arrays, spare_name, with_computed
 from windrow.llm.ragged import offsets_of
 from windrow.session import materialize
 
-# A key is two numbers of this many hex digits. The first alone stands for the start of its text.
+# A key is two numbers of this many hex digits, and three in a flood. The first alone stands for
+# the start of its text.
 DIGITS = 16
-KEY_TYPE = f"S{2 * DIGITS}"
+KEY_TYPE = f"S{3 * DIGITS}"
 RANGES_PER_SHARD = 256
 RANGE_BYTES = 128 << 20
 # This bounds the samples, splitters and range sizes that leave the executors.
@@ -36,18 +38,24 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` there, from 0 without gaps.
 
     The size is the UTF-8 bytes of the text plus 1 for a separator, so 1 for a null text. Equal
-    texts share a shard, unless they would fill more than a twentieth of it. Rows equal in text and
-    id always do, and take neighbouring slots. With very few documents, some shards stay empty. The
-    result depends on the ``seed``, but not on the order or partitioning of the rows.
+    texts share a shard, unless they would fill more than a twentieth of it. That holds for repeated
+    rows too, and a null id counts as 0. With very few documents, some shards stay empty. The result
+    depends on the ``seed``, but not on the order or partitioning of the rows, except that rows
+    equal in text and id may trade places.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     key, place, first_slot = spare_name(), spare_name(), spare_name()
     size = F.zeroifnull(F.octet_length("text")).cast("long") + 1
     keyed = docs.withColumns({"size": size, key: _key(seed)})
-    splitters, sizes, rows = _balanced_ranges(
-        materialize(keyed.select(F.col(key).alias("key"), "size")), shards
-    )
+    records = _records(keyed, key)
+    total, count = records.agg(F.zeroifnull(F.sum("size")), F.count("*")).first()
+    wanted = min(max(shards * RANGES_PER_SHARD, math.ceil(total / RANGE_BYTES)), MAX_RANGES)
+    floods = materialize(_floods(records, total, count, wanted).toDF(key))
+    if not floods.isEmpty():
+        keyed = _number_copies(keyed, key, F.broadcast(floods))
+        records = _records(keyed, key)
+    splitters, sizes, rows = _balanced_ranges(records, total, count, wanted)
     shard = _shard_of_ranges(splitters, sizes, shards)
     rows_before = offsets_of(rows)
     first_slots = rows_before[:-1] - rows_before[np.searchsorted(shard, shard)]
@@ -70,7 +78,35 @@ def write_shards(docs: DataFrame, path: str, shards: int, *, seed: int = 0) -> N
 
 def _key(seed: int) -> Column:
     numbers = F.xxhash64("text", F.lit(seed)), F.zeroifnull(F.col("doc_id").cast("long"))
-    return F.concat(*(F.lpad(F.hex(number), DIGITS, "0") for number in numbers))
+    return F.concat(*map(_digits, numbers))
+
+
+def _digits(number: Column) -> Column:
+    return F.lpad(F.hex(number), DIGITS, "0")
+
+
+def _records(keyed: DataFrame, key: str) -> DataFrame:
+    return materialize(keyed.select(F.col(key).alias("key"), "size"))
+
+
+def _floods(records: DataFrame, total: int, count: int, wanted: int) -> DataFrame:
+    """Repeated keys with over a range's share of the bytes or rows, so under ``2 * wanted``."""
+    groups = records.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    too_much = (F.col("size") > total / wanted) | (F.col("copies") > count / wanted)
+    return groups.where((F.col("copies") > 1) & too_much).select("key")
+
+
+def _number_copies(keyed: DataFrame, key: str, floods: DataFrame) -> DataFrame:
+    """Extend the keys of each flood by 1, 2, 3 and so on, counting input partitions apart."""
+    part, before = spare_name(), spare_name()
+    flooded = keyed.join(floods, key, "left_semi")
+    copies = materialize(flooded.withColumn(part, F.spark_partition_id()))
+    earlier = F.sum(F.count("*")).over(Window.partitionBy(key).orderBy(part)) - F.count("*")
+    starts = copies.groupBy(key, part).agg(earlier.alias(before))
+    number = F.col(before) + F.row_number().over(Window.partitionBy(key, part).orderBy(key))
+    numbered = copies.join(starts, [key, part]).withColumn(key, F.concat(key, _digits(number)))
+    others = keyed.join(floods, key, "left_anti")
+    return others.union(numbered.drop(part, before)).to(keyed.schema.toNullable())
 
 
 def _as_keys(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,13 +117,13 @@ def _range_of(splitters: np.ndarray, keys: pa.Array) -> Arrays:
     return [np.searchsorted(splitters, _as_keys(keys), "right") - 1]
 
 
-def _balanced_ranges(records: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The least key of each range, its bytes and its rows."""
-    total, count = records.agg(F.zeroifnull(F.sum("size")), F.count("*")).first()
+def _balanced_ranges(
+    records: DataFrame, total: int, count: int, wanted: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least key of each of about ``wanted`` ranges, its bytes and its rows."""
     splitters, sizes, rows = np.array([b""], KEY_TYPE), np.array([total]), np.array([count])
     # A record weighs its size plus the mean size, which bounds a range in rows as well as in bytes.
     mean = total / max(count, 1)
-    wanted = min(max(shards * RANGES_PER_SHARD, math.ceil(total / RANGE_BYTES)), MAX_RANGES)
     quota = 2 * total / wanted
     overfull = rows > 1
     while overfull.any():
