@@ -1,30 +1,114 @@
-"""Licence scans, against comparing every passage with every template."""
+"""Licence scans, against comparing every passage and window with every template."""
 
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 from tests.llm.support import ODD_TEXTS, documents, nonsense, with_clashing_columns
 from tests.support import assert_rows, plan_of
-from windrow.llm.licence_texts import MIT_GRANT, TEMPLATES, Template
+from windrow.llm.licence_texts import (
+    BSD_GRANT,
+    BSD_THIRD_CLAUSE,
+    MIT_GRANT,
+    TEMPLATES,
+    Template,
+)
 from windrow.llm.licences import scan_licences
 
+RESERVED = "All-Rights-Reserved"
+DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+
+def plain_words(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
 
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(pairwise(plain_words(text)))
+
+
+TEMPLATE_SETS = [(name, bigrams(text), len(plain_words(text)) - 1) for name, text in TEMPLATES]
 
 
-TEMPLATE_SETS = [(licence, bigrams(text)) for licence, text in TEMPLATES]
+def score(own, name, template):
+    return -2 * len(own & template) / (len(own) + len(template)), name, frozenset(own & template)
+
+
+def plain_windows(text, threshold):
+    words, found, kept = plain_words(text), [], []
+    pairs = list(pairwise(words))
+    for name, template, length in TEMPLATE_SETS:
+        length = min(length, len(pairs))
+        for start in {min(i, len(pairs) - length) for i, p in enumerate(pairs) if p in template}:
+            match = score(set(pairs[start : start + length]), name, template)
+            if -match[0] >= threshold:
+                found.append((start, start + length, len(template), match))
+    for start, end, size, match in sorted(found):
+        weakness, span = (size - 2 * len(match[2]), *match[:2]), set(range(start, end))
+        if kept and 2 * len(span & kept[-1][1]) > min(len(span), len(kept[-1][1])):
+            if weakness >= kept[-1][0]:
+                continue
+            kept.pop()
+        kept.append((weakness, span, (*match, " ".join(words[start : end + 1]))))
+    return {match for *_, match in kept}
 
 
 def plain_matches(text, threshold=0.8):
     ends = r"\n(?:[^\w\n]|_)*\n", r"\n", r"\n|[.!?][ \t-\r]"
-    found = []
+    found, windows = [], plain_windows(text, threshold)
     for passage in {text, *(part for end in ends for part in re.split(end, text))}:
         own = bigrams(passage)
-        scores = ((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in TEMPLATE_SETS)
-        found.append((*min(scores), passage))
-    return [(name, -dice, passage) for dice, name, passage in sorted(found) if -dice >= threshold]
+        dice, name, shared = min(score(own, name, t) for name, t, _ in TEMPLATE_SETS)
+        if -dice >= threshold and not any(w[1] != name and w[2] > shared for w in windows):
+            found.append((dice, name, shared, passage))
+    found += [w for w in windows if not any(p[1] == w[1] and p[2] >= w[2] for p in found)]
+    in_order = sorted((name == RESERVED, dice, name, passage) for dice, name, _, passage in found)
+    return [(name, -dice, passage) for _, dice, name, passage in in_order]
+
+
+def named_licences(spark, texts):
+    scanned = scan_licences(documents(spark, texts))
+    return scanned.selectExpr("text", "licence", "array_distinct(matches.licence)", "dice")
+
+
+def test_standard_bsd_files_are_told_apart(spark):
+    def licence_file(grant):
+        clauses = [textwrap.fill(part, 72) for part in re.split(r"\s(?=\d\. )", grant)]
+        return "\n\n".join(["Copyright (c) Nobody\nAll rights reserved.", *clauses, DISCLAIMER])
+
+    # The copyright holder is made up for the test.
+    two, three = licence_file(BSD_GRANT), licence_file(f"{BSD_GRANT} {BSD_THIRD_CLAUSE}")
+    expected = {
+        two: ["BSD-2-Clause"],
+        re.sub(r"\d\. ", "* ", two): ["BSD-2-Clause"],
+        three: ["BSD-3-Clause"],
+        three.replace("the copyright holder", "Nobody and Sons"): ["BSD-3-Clause"],
+        f"{three}\n\n{two}": ["BSD-2-Clause", "BSD-3-Clause"],
+    }
+    rows = [(text, names[0], [*names, RESERVED]) for text, names in expected.items()]
+    assert_rows(named_licences(spark, expected).drop("dice"), rows)
+
+
+def test_every_wording_is_found_when_wrapped_inside_prose(spark):
+    prose = "and so the story goes on without a full stop " * 5
+    expected = {
+        textwrap.fill(f"{prose}{text} {prose}", width): name
+        for name, text in TEMPLATES
+        for width in (30, 72)
+    }
+    # Its first line alone is as near to version 2.
+    expected["This work is licensed under the GNU General Public License,\nversion 3."] = "GPL-3.0"
+    rows = [(text, name, [name], plain_matches(text)[0][1]) for text, name in expected.items()]
+    assert_rows(named_licences(spark, expected), rows)
 
 
 def test_notices_are_found_wherever_and_however_they_stand(spark):

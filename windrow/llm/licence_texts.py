@@ -10,6 +10,8 @@ class Template(NamedTuple):
     text: str
 
 
+# Grants nothing, and also stands above the grant in many licence files.
+RESERVED = "All-Rights-Reserved"
 # How a one-line notice names each licence.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -95,5 +97,5 @@ TEMPLATES = (
     Template("LGPL-3.0", GNU_HEADER.format("Lesser General", 3)),
     Template("AGPL-3.0", GNU_HEADER.format("Affero General", 3)),
     Template("Unlicense", UNLICENSE_GRANT),
-    Template("All-Rights-Reserved", "All rights reserved."),
+    Template(RESERVED, "All rights reserved."),
 )

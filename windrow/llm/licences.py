@@ -3,7 +3,8 @@
 A passage of p bigrams can reach a coefficient of d with a template of t bigrams only if
 2 min(p, t) >= d (p + t), and only if it shares t d / (2 - d) bigrams with it. The second bound is
 tried on the whole text first, which clears nearly every document without cutting it into passages.
-The scan is one projection, with no join and no shuffle.
+The templates that pass it are also slid along the words, so a notice is found however it is wrapped
+and whatever surrounds it. The scan is one projection, with no join and no shuffle.
 """
 
 import json
@@ -12,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm.licence_texts import TEMPLATES, Template
+from windrow.llm.licence_texts import RESERVED, TEMPLATES, Template
 
 # The templates travel in the query plan.
 MAX_TEMPLATE_BYTES = 8 << 20
@@ -29,8 +30,13 @@ def scan_licences(
 
     Each sentence, line and paragraph, and the text as a whole, is compared with the templates,
     regardless of case, punctuation and spacing. A distinct ``passage`` matches its nearest template
-    if their coefficient is at least ``threshold``. Matches go from the best down, and ties go to
-    the first licence by name. A text without any, a null one too, has a null licence and dice.
+    if their coefficient is at least ``threshold``. Each template is also compared with every window
+    of as many words that begins with one of its bigrams. A window is listed, as plain lower-case
+    words, unless a passage already holds that notice. It displaces passages that hold only a part
+    of the notice and take it for another licence.
+
+    Matches go from the best down, with ``RESERVED`` after all grants, and ties go to the first
+    licence by name. A text without any, a null one too, has a null licence and dice.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and up to 1")
@@ -49,11 +55,9 @@ def scan_licences(
         cuts = (F.split(text, end) for end in PASSAGE_ENDS)
         passages = F.array_distinct(F.concat(F.array(text), *cuts))
         nearest = F.transform(passages, lambda passage: _nearest(passage, candidates, threshold))
-        best_first = F.transform(
-            F.sort_array(F.array_compact(nearest)),
-            lambda match: F.struct(match["licence"], -match["negated"], match["passage"]),
-        )
-        return F.when(F.size(candidates) > 0, best_first.cast(MATCHES)).otherwise(F.array())
+        windows = _let(_words(text), lambda words: _windows(words, candidates, threshold))
+        notices = _let(windows, lambda found: _reconcile(F.array_compact(nearest), found))
+        return F.when(F.size(candidates) > 0, _best_first(notices)).otherwise(F.array())
 
     found = _let(_let(F.array_intersect(known, _bigrams(text)), within_reach), matches)
     best = F.get("matches", 0)
@@ -67,19 +71,24 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def _bigrams(text: Column) -> Column:
-    """The hash of each pair of neighbouring words, which are runs of letters and digits."""
+def _words(text: Column) -> Column:
+    """The runs of letters and digits, in lower case and with one spelling of "license"."""
     plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
+
 
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.transform(F.slice(words, 2, count), lambda word, i: F.xxhash64(words[i], word))
+def _pairs(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.transform(F.slice(words, 2, count), lambda word, i: F.xxhash64(words[i], word))
 
-    return _let(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+
+def _bigrams(text: Column) -> Column:
+    """The hash of each pair of neighbouring words."""
+    return _let(_words(text), _pairs)
 
 
 def _compile(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column, Column]:
-    """As constants: each template's ``licence`` and ``bigrams``, and the bigrams of them all."""
+    """As constants: each template's ``licence``, ``bigrams`` and ``length``, and all bigrams."""
 
     def constant(value: list, kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(value)), kind)
@@ -87,34 +96,144 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column
     if sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes")
     texts = constant([text for _, text in templates], "array<string>")
-    sets = F.transform(texts, lambda text: F.array_distinct(_bigrams(text)))
+    in_order = spark.range(0, 1, 1, 1).select(F.transform(texts, _bigrams)).first()[0]
     compiled = [
-        {"licence": licence, "bigrams": bigrams}
-        for (licence, _), bigrams in zip(templates, spark.range(0, 1, 1, 1).select(sets).first()[0])
+        {"licence": licence, "bigrams": sorted(set(bigrams)), "length": len(bigrams)}
+        for (licence, _), bigrams in zip(templates, in_order)
         if bigrams
     ]
     known = sorted({bigram for template in compiled for bigram in template["bigrams"]})
-    kind = "array<struct<licence: string, bigrams: array<bigint>>>"
+    kind = "array<struct<licence: string, bigrams: array<bigint>, length: int>>"
     return constant(compiled, kind), constant(known, "array<bigint>")
 
 
+def _score(bigrams: Column, template: Column) -> Column:
+    """The coefficient, ``negated`` for sorting, the ``licence`` and the ``shared`` bigrams."""
+
+    def scored(shared: Column) -> Column:
+        dice = 2 * F.size(shared) / (F.size(bigrams) + F.size(template["bigrams"]))
+        licence = template["licence"].alias("licence")
+        return F.struct((-dice).alias("negated"), licence, shared.alias("shared"))
+
+    return _let(F.array_intersect(template["bigrams"], bigrams), scored)
+
+
+def _match(score: Column, passage: Column) -> Column:
+    fields = (score[name].alias(name) for name in ("negated", "licence", "shared"))
+    return F.struct(*fields, passage.alias("passage"))
+
+
 def _nearest(passage: Column, candidates: Column, threshold: float) -> Column:
-    """The passage's best match, with its coefficient negated for sorting, or null."""
+    """The passage's best match, or null."""
 
     def best(bigrams: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-
         def of_fitting_size(template: Column) -> Column:
-            smaller = F.least(F.size(bigrams), F.size(template["bigrams"]))
-            return dice(smaller, template) >= threshold
-
-        def match(template: Column) -> Column:
-            negated = -dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
-            licence = template["licence"].alias("licence")
-            return F.struct(negated.alias("negated"), licence, passage.alias("passage"))
+            own, other = F.size(bigrams), F.size(template["bigrams"])
+            return 2 * F.least(own, other) / (own + other) >= threshold
 
-        scored = F.transform(F.filter(candidates, of_fitting_size), match)
-        return F.array_min(F.filter(scored, lambda found: -found["negated"] >= threshold))
+        fitting = F.filter(candidates, of_fitting_size)
+        scores = F.transform(fitting, lambda template: _score(bigrams, template))
+        reached = F.filter(scores, lambda score: -score["negated"] >= threshold)
+        return F.array_min(F.transform(reached, lambda score: _match(score, passage)))
 
     return _let(F.array_distinct(_bigrams(passage)), best)
+
+
+def _windows(words: Column, candidates: Column, threshold: float) -> Column:
+    """The distinct matches among windows of words, one for each notice."""
+
+    def slide_all(bigrams: Column) -> Column:
+        each = F.transform(candidates, lambda template: _slide(bigrams, template, threshold))
+        return F.sort_array(F.flatten(each))
+
+    def match(window: Column) -> Column:
+        own = F.transform(F.sequence(window["start"], window["end"]), lambda i: words[i])
+        return _match(window["score"], F.array_join(own, " "))
+
+    notices = _let(_let(_pairs(words), slide_all), _one_per_notice)
+    return F.array_distinct(F.transform(notices, match))
+
+
+def _slide(bigrams: Column, template: Column, threshold: float) -> Column:
+    """The template's windows that reach the threshold. None juts out past the end of the text."""
+    wanted, length = template["bigrams"], F.least(template["length"], F.size(bigrams))
+    needed = F.ceil(F.size(wanted) * (threshold / (2 - threshold)) - ROUNDING).cast("int")
+
+    def starts(hits: Column) -> Column:
+        dense = F.filter(hits, lambda hit, i: F.get(hits, i + needed - 1) < hit + length)
+        last = F.size(bigrams) - length
+        return F.array_distinct(F.transform(dense, lambda hit: F.least(hit, last)))
+
+    def window(start: Column) -> Column:
+        own = F.transform(F.sequence(start, start + length - 1), lambda i: bigrams[i])
+        score = _score(F.array_distinct(own), template).alias("score")
+        end, size = (start + length).alias("end"), F.size(wanted).alias("size")
+        return F.struct(start.alias("start"), end, size, score)
+
+    places = F.transform(bigrams, lambda pair, i: F.when(F.array_contains(wanted, pair), i))
+    windows = F.transform(_let(F.array_compact(places), starts), window)
+    return F.filter(windows, lambda found: -found["score"]["negated"] >= threshold)
+
+
+def _one_per_notice(windows: Column) -> Column:
+    """Go through sorted windows, and drop the weaker of two that share over half of the shorter.
+
+    Strength is the template's bigrams found less those missing. The coefficient would not do: the
+    first two clauses of a three-clause BSD licence match the two-clause template perfectly.
+    """
+
+    def weakness(window: Column) -> Column:
+        score = window["score"]
+        deficit = window["size"] - 2 * F.size(score["shared"])
+        return F.struct(deficit, score["negated"], score["licence"])
+
+    # The state is copied at every step, so it holds only the windows' indices.
+    def step(state: Column, i: Column) -> Column:
+        last, window = windows[state["last"]], windows[i]
+        overlap = F.least(last["end"], window["end"]) - window["start"]
+        shorter = F.least(last["end"] - last["start"], window["end"] - window["start"])
+        moved_on = state.withField("last", i)
+        settled = moved_on.withField("kept", with_last(state))
+        stronger = F.when(weakness(window) < weakness(last), moved_on).otherwise(state)
+        return F.when(2 * overlap > shorter, stronger).otherwise(settled)
+
+    def with_last(state: Column) -> Column:
+        return F.concat(state["kept"], F.array(state["last"]))
+
+    first = F.struct(F.array().cast("array<int>").alias("kept"), F.lit(0).alias("last"))
+    kept = F.aggregate(F.transform(windows, lambda _, i: i), first, step, with_last)
+    return F.array_compact(F.transform(kept, lambda i: F.get(windows, i)))
+
+
+def _reconcile(passages: Column, windows: Column) -> Column:
+    """The passages that are no part of another licence's notice, and the windows that they miss."""
+
+    def holds(whole: Column, part: Column) -> Column:
+        return F.size(F.array_except(part["shared"], whole["shared"])) == 0
+
+    def stands(passage: Column) -> Column:
+        def displaces(window: Column) -> Column:
+            differs = window["licence"] != passage["licence"]
+            return differs & holds(window, passage) & ~holds(passage, window)
+
+        return ~F.exists(windows, displaces)
+
+    def with_missed(kept: Column) -> Column:
+        def is_missed(window: Column) -> Column:
+            name = window["licence"]
+            return ~F.exists(kept, lambda other: (other["licence"] == name) & holds(other, window))
+
+        return F.concat(kept, F.filter(windows, is_missed))
+
+    return _let(F.filter(passages, stands), with_missed)
+
+
+def _best_first(matches: Column) -> Column:
+    def sortable(match: Column) -> Column:
+        fields = (match[name].alias(name) for name in ("negated", "licence", "passage"))
+        return F.struct((match["licence"] == RESERVED).alias("reserved"), *fields)
+
+    return F.transform(
+        F.sort_array(F.transform(matches, sortable)),
+        lambda match: F.struct(match["licence"], -match["negated"], match["passage"]),
+    ).cast(MATCHES)
