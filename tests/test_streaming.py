@@ -378,6 +378,34 @@ def test_totals_take_an_old_count_out_only_once(table, sink, run, crashing):
     assert_rows(totals, [(T0, "telco", 1, 2)])
 
 
+@pytest.mark.parametrize(
+    ("start_job", "published"),
+    [
+        (
+            page_counts.start_rankings_from_changes,
+            [lines(*range(299, 199, -1)), lines(*range(298, 198, -1)), ""],
+        ),
+        (
+            page_counts.start_industry_totals,
+            ['{"pages":300,"views":44850}', '{"pages":300,"views":44551}', '{"pages":0,"views":0}'],
+        ),
+    ],
+)
+def test_a_large_group_is_stored_page_by_page(spark, table, sink, run, start_job, published):
+    changes, pages = table(PAGE_COUNT_CHANGES), range(300)
+    for batch in (
+        [change(page, str(page), page) for page in pages],
+        [change(300, "299", 0)],
+        [change(301, "7", 7)],
+        [change(400 + page, str(page), None) for page in pages],
+    ):
+        send(changes, batch)
+        start_job(changes.stream(), sink, run).awaitTermination()
+    values = sink.read().orderBy("msg_offset").select(F.col("msg_value").cast("string"))
+    assert [text for (text,) in values.collect()] == published
+    assert_rows(stored_keys(spark, run.state_dir), [(T0, "telco", str(page)) for page in pages])
+
+
 def ranking(offset, industry, text):
     return record(offset, T0, industry + long_bytes(T0), text)
 

@@ -206,16 +206,16 @@ def count_views(spark: SparkSession, views: str, partitions: int, sink: Topic, r
     return live_articles.start_view_count_changelog(feed, sink, run, partitions=partitions)
 
 
-def rank_changes(source: Topic, sink: Topic, run: Run, buckets: int = live_counts.BUCKETS) -> Job:
+def rank_changes(source: Topic, sink: Topic, run: Run) -> Job:
     """Follow the counts from count-views, and publish each list when it changes."""
     changes = count_records.decode_count_changes(source.stream())
-    return live_counts.start_rankings_from_changes(changes, sink, run, buckets=buckets)
+    return live_counts.start_rankings_from_changes(changes, sink, run)
 
 
-def total_changes(source: Topic, sink: Topic, run: Run, buckets: int = live_counts.BUCKETS) -> Job:
+def total_changes(source: Topic, sink: Topic, run: Run) -> Job:
     """Follow the counts from count-views, and publish each industry's totals when they change."""
     changes = count_records.decode_count_changes(source.stream())
-    return live_counts.start_industry_totals(changes, sink, run, buckets=buckets)
+    return live_counts.start_industry_totals(changes, sink, run)
 
 
 def report(spark: SparkSession, source: Topic, run: Run, output: str | None = None) -> Job:

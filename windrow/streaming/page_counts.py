@@ -1,130 +1,98 @@
 """Following a changelog of page counts that can rise, fall or vanish.
 
-When a listed page falls, any other may move up, so all counts must be kept. The pages of a window
-and industry are dealt into buckets. One stage keeps each bucket's counts and sums up the buckets
-that changed; the next keeps those summaries and combines them. A change costs as much as its
-bucket, so ``buckets`` should suit the largest group. It must stay the same when a job restarts.
+When a listed page falls, any other may move up, so all counts must be kept. Spark's store holds one
+row per window, industry and page. A batch writes the rows that it changes, and scans all rows to
+sum up anew the groups that it touched. A further stage remembers each group's summary, whose size
+does not grow with the group, and publishes those that changed.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.page_lists import RANKING_TYPE
-from windrow.jobs.articles import DEPTH, GROUP
+from windrow.jobs.articles import DEPTH, GROUP, collect_rankings
 from windrow.jobs.page_counts import COUNT_KEY, count_changes
 from windrow.operators.changelog import latest_per_key
-from windrow.operators.ordered import ARRIVAL_ORDER
+from windrow.operators.joins import broadcast_if_small
+from windrow.session import cached_batch
 from windrow.sources.records import encode_json_changes
 from windrow.sources.topics import Topic
 from windrow.streaming.lists import LISTS, publish_lists
-from windrow.streaming.runner import Job, Run, Stage, start_batches
+from windrow.streaming.runner import BatchHandler, Job, Run, Stage, start_batches
 from windrow.streaming.state import fold_by_key
 
-BUCKETS = 32
 TOTALS = "pages bigint, views decimal(38,0)"
 INDUSTRY_TOTALS = f"window_start_ms bigint, industry string, {TOTALS}"
 
-# Takes a bucket's counts before a batch, ``None`` for a new bucket, and after it.
-Summary = Callable[[dict[str, int] | None, dict[str, int]], list[dict]]
-
 
 def start_rankings_from_changes(
-    changes: DataFrame, sink: Topic, run: Run, *, depth: int = DEPTH, buckets: int = BUCKETS
+    changes: DataFrame, sink: Topic, run: Run, *, depth: int = DEPTH
 ) -> Job:
     """Publish each list when it changes. With an empty state folder it rebuilds them all."""
 
-    def best(counts: dict[str, int]) -> list[dict]:
-        pages = sorted(counts, key=lambda page: (-counts[page], page))[:depth]
-        return [{"page": page, "views": counts[page]} for page in pages]
-
-    def leaders(before: dict | None, after: dict) -> list[dict]:
-        ranking = best(after)
-        return [{"ranking": ranking}] if before is None or best(before) != ranking else []
-
-    def listed(by_bucket: dict[str, dict]) -> list[str]:
-        counts = {page: views for part in by_bucket.values() for page, views in part.items()}
-        return [entry["page"] for entry in best(counts)]
-
-    def combine(before: dict | None, changed: list[dict]) -> tuple[dict, list[dict]]:
-        after = dict(before or {})
-        for part in changed:
-            after[str(part["bucket"])] = {e["page"]: e["views"] for e in part["ranking"]}
-        pages = listed(after)
-        return after, [{"pages": pages}] if before is None or listed(before) != pages else []
-
-    def gather(summaries: DataFrame, tag: str) -> None:
-        changed = F.collect_list(F.struct("bucket", "ranking")).alias("changed")
-        lists(summaries.groupBy(GROUP).agg(changed), tag)
-
-    lists = Stage(
-        run,
-        "lists",
-        lambda groups: fold_by_key(groups, GROUP, F.col("changed"), combine, LISTS),
-        partial(publish_lists, sink),
-    )
-    step = _per_bucket(leaders, f"ranking {RANKING_TYPE}")
-    counts = Stage(run, "counts", step, gather, stage=lists)
-    return _start(changes, "rankings_from_changes", run, counts, buckets, depth)
-
-
-def start_industry_totals(
-    changes: DataFrame, sink: Topic, run: Run, *, buckets: int = BUCKETS
-) -> Job:
+    def ranked(counts: DataFrame) -> DataFrame:
+        # Deleted pages rank last and go only now, so that a group without others gets its row.
+        listed = F.filter("ranking", lambda entry: entry["views"].isNotNull())
+        summary = F.struct(listed["page"].alias("pages")).alias("summary")
+        return collect_rankings(counts, depth).select(*GROUP, summary)
+
+    lists = _when_changed(run, "lists", LISTS, partial(publish_lists, sink))
+    return _start(changes, "rankings_from_changes", run, ranked, lists, depth)
+
+
+def start_industry_totals(changes: DataFrame, sink: Topic, run: Run) -> Job:
     """Publish the ``pages`` and ``views`` of a window and industry, as JSON, when they change.
 
     Each new count goes into the total as the one it replaces comes out.
     """
 
-    def difference(before: dict | None, after: dict) -> list[dict]:
-        old = before or {}
-        pages, views = len(after) - len(old), sum(after.values()) - sum(old.values())
-        return [{"pages": pages, "views": views, "new": before is None}]
-
-    def summed(rows: DataFrame, *also: Column) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("pages", "views"))
-        return rows.groupBy(GROUP).agg(*sums, *also)
-
-    def add(differences: DataFrame, tag: str) -> None:
-        net = summed(differences, F.bool_or("new").alias("new"))
-        totals(net.where("new OR pages != 0 OR views != 0").drop("new"), tag)
+    def summed(counts: DataFrame) -> DataFrame:
+        views = F.sum(F.zeroifnull("views").cast("decimal(38,0)"))
+        summary = F.struct(F.count("views").alias("pages"), views.alias("views"))
+        return counts.groupBy(GROUP).agg(summary.alias("summary"))
 
     def publish(changed: DataFrame, tag: str) -> None:
         sink.publish(encode_json_changes(changed, GROUP), tag)
 
-    totals = Stage(run, "totals", summed, publish)
-    step = _per_bucket(difference, f"{TOTALS}, new boolean")
-    counts = Stage(run, "counts", step, add, stage=totals)
-    return _start(changes, "industry_totals", run, counts, buckets)
-
+    totals = _when_changed(run, "totals", TOTALS, publish)
+    return _start(changes, "industry_totals", run, summed, totals)
 
-def _per_bucket(summary: Summary, fields: str) -> Callable[[DataFrame], DataFrame]:
-    """The step that applies each bucket's ``records`` and gives its ``summary``."""
 
-    def counts(latest: dict[str, list]) -> dict[str, int]:
-        return {page: views for page, (_, views) in latest.items() if views is not None}
+def _when_changed(run: Run, name: str, fields: str, publish: BatchHandler) -> Stage:
+    """The stage that passes on the ``fields`` of each ``summary`` that differs from the last."""
 
-    def apply(before: dict | None, records: list[dict]) -> tuple[dict, list[dict]]:
-        # A deleted page keeps its position, so that an older record cannot bring it back.
-        after = dict(before or {})
-        for record in records:
-            if record["page"] not in after or after[record["page"]][0] < record["position"]:
-                after[record["page"]] = [record["position"], record["views"]]
-        return after, summary(before and counts(before), counts(after))
+    def compare(before: dict | None, after: dict) -> tuple[dict, list[dict]]:
+        return after, [after] if after != before else []
 
-    return lambda rows: fold_by_key(rows, [*GROUP, "bucket"], F.col("records"), apply, fields)
+    def changed(groups: DataFrame) -> DataFrame:
+        return fold_by_key(groups, GROUP, F.col("summary"), compare, fields)
 
+    return Stage(run, name, changed, publish)
 
-def _start(changes: DataFrame, name: str, run: Run, counts: Stage, buckets: int, *more: int) -> Job:
-    """Hand on the last record of each page of a batch, one row per bucket."""
-    bucket = F.pmod(F.xxhash64("page"), F.lit(buckets)).alias("bucket")
-    record = F.struct("page", F.array(*ARRIVAL_ORDER).alias("position"), "views")
 
-    def deal(batch: DataFrame, tag: str) -> None:
-        latest = latest_per_key(batch, COUNT_KEY, ["views"])
-        counts(latest.groupBy(*GROUP, bucket).agg(F.collect_list(record).alias("records")), tag)
-
-    settings = buckets, *more
-    return start_batches(count_changes(changes), name, run, deal, stage=counts, settings=settings)
+def _start(
+    changes: DataFrame,
+    name: str,
+    run: Run,
+    summarize: Callable[[DataFrame], DataFrame],
+    stage: Stage,
+    *settings: int,
+) -> Job:
+    """Keep each page's last record, and hand on a summary of each group that a batch touches."""
+
+    def hand_on(state: DataFrame, tag: str) -> None:
+        with cached_batch(state) as counts:
+            group = F.struct(*GROUP)
+            touched = counts.where("touched").select(group.alias("group")).distinct()
+            pages = counts.join(broadcast_if_small(touched), group == F.col("group"), "left_semi")
+            stage(summarize(pages.drop("touched")), tag)
+
+    # A batch keeps its time when it is run again. A clock that is set back only marks more rows.
+    now = F.current_timestamp()
+    stamped = count_changes(changes).withColumn("seen", now)
+    # A deleted page keeps its position, so that an older record cannot bring it back.
+    latest = latest_per_key(stamped, COUNT_KEY, ["views"], F.max("seen").alias("seen"))
+    rows = latest.select(*COUNT_KEY, "views", (F.col("seen") >= now).alias("touched"))
+    return start_batches(rows, name, run, hand_on, stage=stage, settings=settings, mode="complete")
