@@ -1,5 +1,7 @@
 """Single steps of the larger jobs, to run alone when their intermediate rows are wanted."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +104,14 @@ def write_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last count per symbol and window in a changelog that takes ticks in any order."""
-    work = Workspace(spark, "to_changelog")
-    replay, sink = Replay(read_table(spark, data_dir, "ticks")), work.topic("tick_windows")
-    replay.run(lambda: start_count_changelog(replay.copy.stream(batch_bytes=None), sink, work.run))
+    """The last count per symbol and window in a changelog that takes ticks in any order.
+
+    The grace spans the whole table, so no window is released while a tick for it can still come.
+    """
+    work, ticks = Workspace(spark, "to_changelog"), read_table(spark, data_dir, "ticks")
+    ms = F.unix_millis("ts")
+    windows = replace(TICK_WINDOWS, grace_ms=ticks.agg(F.max(ms) - F.min(ms)).first()[0] or 0)
+    replay, sink = Replay(ticks, instalments=3), work.topic("tick_windows")
+    arriving = replay.copy.stream(batch_bytes=None)
+    replay.run(lambda: start_count_changelog(arriving, sink, work.run, windows=windows))
     return current_window_counts(sink.read()).select("symbol", WINDOW_START, "ticks")
