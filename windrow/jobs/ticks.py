tick_count_changelog: shuffle ticks before their windows

Symptom: On 1 million ticks (11 MB), tick_count_changelog wrote 326 MB of shuffle and read 402 MB.
Evidence: Every tick travelled once per window, and every window was cut into offset blocks of about two ticks. Connecting the blocks wrote 162 MB, and the last shuffle 149 MB for 8.9 million rows.
Fix: Shuffle ticks by symbol and span of time, and expand their windows afterwards. Only hot spans are still cut into blocks; their list is bounded by the partition count, so it is safe to broadcast.
Effect: at 1 GB of input CPU 546 -> 426 s, shuffle 2.65 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 3024 -> 1692 s, shuffle 15.45 -> 2.63 GB, spill 1.27 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 1288 -> 906 MB; with hot keys, at 1 GB of input CPU 542 -> 411 s, shuffle 2.48 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -1,5 +1,6 @@
 """Window statistics and quality checks on stored ticks. A tick needs a symbol and a quote."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,19 +8,30 @@ from pyspark.sql import functions as F
 
 from windrow.functions.time import MINUTE, SECOND, millis, time_bucket
 from windrow.operators.joins import broadcast_if_small
-from windrow.operators.ordered import ARRIVAL_ORDER, arrival_order, with_running
+from windrow.operators.ordered import (
+    ARRIVAL_ORDER,
+    BLOCK,
+    arrival_order,
+    block_totals,
+    with_running,
+)
 from windrow.operators.ranking import lower_medians, top_n_per_group
+from windrow.operators.skew import HOT, mark_hot
 from windrow.operators.windows import (
+    SPAN,
     WINDOW_START,
     Windows,
     aggregate_windows,
     count_windows,
     hopping_windows,
-    with_windows,
+    with_spans,
+    with_windows_of_span,
 )
+from windrow.session import SHUFFLE_PARTITIONS
 
 TICK_WINDOWS = hopping_windows(60 * SECOND, 10 * SECOND)
 NORMAL_QUOTES = (100, 999)
+SYMBOL_SPAN = ("symbol", SPAN)
 
 
 def complete_ticks(ticks: DataFrame) -> DataFrame:
@@ -70,8 +82,28 @@ def top_symbols(ticks: DataFrame, windows: Windows = TICK_WINDOWS, depth: int =
 def tick_count_changelog(ticks: DataFrame, windows: Windows = TICK_WINDOWS) -> DataFrame:
     """The count of each of a tick's windows just after the tick arrived. Repeats count once."""
     distinct = complete_ticks(ticks).select(*ARRIVAL_ORDER, "ts", "symbol").distinct()
-    order = arrival_order(ticks, [WINDOW_START, "symbol"])
-    return with_running(with_windows(distinct, windows).drop("ts"), order, sums={"ticks": F.lit(1)})
+    order, count = arrival_order(ticks, [WINDOW_START, *SYMBOL_SPAN]), {"ticks": F.lit(1)}
+    # Only hot spans are cut into blocks. A quiet one would get a block for almost every tick.
+    spans = mark_hot(with_spans(distinct, windows), SYMBOL_SPAN)
+    blocks = block_totals(with_windows_of_span(spans.where(HOT), windows), order, sums=count)
+    cut = spans.withColumn(BLOCK, F.when(F.col(HOT), order.block)).drop(HOT)
+    return with_running(
+        with_windows_of_span(_shuffle_by_span(cut), windows).drop("ts"),
+        replace(order, block=F.col(BLOCK)),
+        sums=count,
+        blocks=blocks,
+        shuffle=_shuffle_by_span,
+    ).drop(SPAN)
+
+
+def _shuffle_by_span(rows: DataFrame) -> DataFrame:
+    """Bring each block of a symbol's span together.
+
+    Left alone, Spark merges tasks by the size of the ticks, before their windows multiply them.
+    Spans fill tasks less evenly than single windows, so they get twice the session's partitions.
+    """
+    tasks = 2 * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return rows.repartition(tasks, *SYMBOL_SPAN, BLOCK)
 
 
 def tick_gaps(ticks: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:

@@ -5,7 +5,7 @@ each block, and only one or two rows per block travel on to connect the blocks.
 very many blocks, as when its offsets lie far apart, those rows are cut into blocks in turn.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -119,21 +119,31 @@ def with_running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     blocks: DataFrame | None = None,
+    shuffle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add running ``sums`` and ``maxima``, up to and including each row.
 
-    ``blocks`` are the ``block_totals`` of the same arguments, if the caller has them already.
+    ``blocks`` are the ``block_totals`` of the same arguments, if the caller has them already. They
+    may leave out keys that have only one block.
+
+    If ``df`` has been through a ``shuffle`` by ``BLOCK`` and some of the keys, the rows that
+    connect the blocks take the same one, and ``df`` stays where it is.
     """
     sums, maxima = sums or {}, maxima or {}
     if blocks is None:
         blocks = block_totals(df, order, sums=sums, maxima=maxima)
     totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
     rows = df.withColumns({BLOCK: order.block, **sums, **maxima})
-    return _accumulate(rows, blocks.drop(ROWS), order, totals, Window.currentRow)
+    return _accumulate(rows, blocks.drop(ROWS), order, totals, Window.currentRow, shuffle)
 
 
 def _accumulate(
-    rows: DataFrame, blocks: DataFrame, order: BlockedOrder, totals: dict[str, Column], until: int
+    rows: DataFrame,
+    blocks: DataFrame,
+    order: BlockedOrder,
+    totals: dict[str, Column],
+    until: int,
+    shuffle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replace each value by its running total, which ends ``until`` rows after its own."""
 
@@ -152,7 +162,7 @@ def _accumulate(
         carried = blocks.withColumns(running(order.keys, [BLOCK], -1))
     return (
         rows.withColumn("_real", F.lit(True))
-        .unionByName(carried, allowMissingColumns=True)
+        .unionByName(shuffle(carried) if shuffle else carried, allowMissingColumns=True)
         .withColumns(running([*order.keys, BLOCK], ["_real", *order.order], until))
         .where("_real")
         .drop(BLOCK, "_real")

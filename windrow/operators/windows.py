@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from windrow.functions.time import floor_to, millis
 
 WINDOW_START = "window_start_ms"
+SPAN = "_span"
 # About how many rows a task may make of its panes. It holds them in memory to merge them.
 WINDOW_ROWS_PER_TASK = 1_000_000
+# Windows per span. Short spans fill tasks evenly, and long ones leave few rows to travel twice.
+SPAN_LENGTH = 4
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,22 @@ def window_span(span: timedelta) -> Column:
     return floor_to(F.col(WINDOW_START), millis(span))
 
 
+def with_spans(df: DataFrame, windows: Windows) -> DataFrame:
+    """Give each row once for every ``SPAN`` of time in which some of its windows start.
+
+    Rows that are shuffled by span bring whole windows together, without travelling once for each.
+    """
+    span_ms = SPAN_LENGTH * windows.size_ms
+    reach = Windows(span_ms + windows.size_ms - windows.pane_ms, span_ms)
+    return df.withColumn(SPAN, reach.starts(F.unix_millis("ts")))
+
+
+def with_windows_of_span(df: DataFrame, windows: Windows) -> DataFrame:
+    """``with_windows`` for rows from ``with_spans``: each gets those that start in its span."""
+    own_span = floor_to(F.col(WINDOW_START), SPAN_LENGTH * windows.size_ms)
+    return with_windows(df, windows).where(own_span.eqNullSafe(F.col(SPAN)))
+
+
 def aggregate_panes(
     df: DataFrame,
     windows: Windows,
