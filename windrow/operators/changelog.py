drop_resent_views: shuffle each page view once

Symptom: On 3 million page views (46 MB), drop_resent_views wrote and read 360 MB of shuffle.
Evidence: first_sends grouped by content and offset, then by content. Under 1% of the rows merged, so whole rows travelled twice: 176 MB and 184 MB.
Fix: Shuffle by content once, and count offsets and rows in one sorted pass. A first scan looks for floods of a single view; those keep the two aggregates, so no task gets them whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 315 s, shuffle 3.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.81 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 1695 -> 1125 s, shuffle 22.42 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 4.87 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 839 -> 168 MB; with hot keys, at 1 GB of input CPU 402 -> 336 s, shuffle 3.66 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.80 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.operators.ordered import ARRIVAL_ORDER, arrival_order, with_previous
+from windrow.operators.skew import HOT, mark_hot
 
 
 def latest_per_key(
@@ -39,10 +40,34 @@ def to_retractions(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def first_sends(log: DataFrame, content: Sequence[str]) -> DataFrame:
     """One row per distinct ``content`` in a partition, at the offset where it was first sent.
 
-    ``sends`` counts the offsets it came under and ``copies`` its rows.
+    ``sends`` counts the offsets it came under and ``copies`` its rows. Rows are shuffled once,
+    unless a first pass finds so many of one content that they must be shared among tasks.
     """
-    per_offset = log.groupBy("partition_no", *content, "msg_offset").count()
-    return per_offset.groupBy("partition_no", *content).agg(
+    keys = [*content, "partition_no"]
+    rows = mark_hot(log.select(*keys, "msg_offset"), keys)
+    ordinary = _sends_by_sorting(rows.where(~F.col(HOT)), keys)
+    hot = _sends_in_two_steps(rows.where(HOT), keys)
+    firsts = ordinary.unionByName(hot)
+    return firsts.select("partition_no", *content, "msg_offset", "sends", "copies")
+
+
+def _sends_by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count each key's offsets and rows from the newest back, and keep the row where that ends."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("msg_offset"))
+    counted = rows.select(
+        *keys,
+        "msg_offset",
+        F.dense_rank().over(newest_first).cast("long").alias("sends"),
+        F.row_number().over(newest_first).cast("long").alias("copies"),
+        F.lead(F.lit(True)).over(newest_first).isNull().alias("_oldest"),
+    )
+    return counted.where("_oldest").drop("_oldest")
+
+
+def _sends_in_two_steps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count per offset first, so that no task gets all the rows of a key."""
+    per_offset = rows.groupBy(*keys, "msg_offset").count()
+    return per_offset.groupBy(*keys).agg(
         F.min("msg_offset").alias("msg_offset"),
         F.count("*").alias("sends"),
         F.sum("count").alias("copies"),
